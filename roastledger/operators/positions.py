@@ -1,0 +1,13 @@
+"""Appending rows to a list whose order matters."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def placed_after(added: DataFrame, positions: DataFrame) -> DataFrame:
+    """Shift the `row_id` of added rows past every value of the one-column table `positions`."""
+    last = positions.agg(F.zeroifnull(F.max(positions.columns[0]))).first()[0]
+    first = added.agg(F.zeroifnull(F.min("row_id"))).first()[0]
+    return added.withColumn("row_id", F.col("row_id") - first + last + 1)

@@ -11,9 +11,9 @@ from roastledger.models import two_stage
 from roastledger.operators.months import monthly_totals
 from roastledger.operators.sizing import reused
 from roastledger.plans import customers, matching, series, skus
-from roastledger.plans.catalog import build_catalog
+from roastledger.plans.catalog import describe_products, list_products
 from roastledger.plans.sales import build_fact, select_channel, split_channels
-from roastledger.plans.summaries import monthly_summaries
+from roastledger.plans.summaries import PRODUCT_FILTERS, monthly_summaries
 from roastledger.settings import DEFAULTS, Settings
 from roastledger.sources.csv_files import read_csv_feed
 from roastledger.sources.feeds import (
@@ -26,6 +26,8 @@ from roastledger.sources.feeds import (
     InputError,
     read_parquet_feed,
 )
+from roastledger.sources.folders import exists
+from roastledger.sources.parallel import side_by_side
 
 
 class SalesAnalysis:
@@ -36,39 +38,35 @@ class SalesAnalysis:
 
     def __init__(
         self,
+        spark: SparkSession,
         read: Callable[[Feed], DataFrame],
         settings: Settings = DEFAULTS,
         dimension: DataFrame | None = None,
         fact: DataFrame | None = None,
     ) -> None:
+        self.spark = spark
         self.input = cache(read)
         self.settings = settings
         self._given_dimension = dimension
         self._given_fact = fact
 
     @classmethod
-    def from_parquet(
+    def from_folder(
         cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS
     ) -> SalesAnalysis:
-        """Read each input from `<folder>/<table>.parquet`."""
-        return cls(lambda feed: read_parquet_feed(spark, folder, feed), settings)
+        """Read each input from `<folder>/<table>.parquet` or, without that, `<feed>.csv`."""
 
-    @classmethod
-    def from_csv(
-        cls,
-        spark: SparkSession,
-        folder: str,
-        settings: Settings = DEFAULTS,
-        line_breaks: bool = True,
-    ) -> SalesAnalysis:
-        """Read each input from `<folder>/<feed>.csv`, a file or a folder of parts."""
-        return cls(
-            lambda feed: read_csv_feed(spark, f"{folder}/{feed.name}.csv", feed, line_breaks),
-            settings,
-        )
+        def read(feed: Feed) -> DataFrame:
+            if exists(spark, f"{folder}/{feed.table}.parquet"):
+                return read_parquet_feed(spark, folder, feed)
+            return read_csv_feed(spark, f"{folder}/{feed.name}.csv", feed, settings.csv_line_breaks)
+
+        return cls(spark, read, settings)
 
     @classmethod
-    def from_frames(cls, settings: Settings = DEFAULTS, **frames: DataFrame) -> SalesAnalysis:
+    def from_frames(
+        cls, spark: SparkSession, settings: Settings = DEFAULTS, **frames: DataFrame
+    ) -> SalesAnalysis:
         """Take the inputs as DataFrames, passed by feed name."""
 
         def read(feed: Feed) -> DataFrame:
@@ -76,23 +74,40 @@ class SalesAnalysis:
                 raise InputError(f"No DataFrame was given for {feed.name}")
             return feed.check(frames[feed.name])
 
-        return cls(read, settings)
+        return cls(spark, read, settings)
 
     def using(
         self, dimension: DataFrame | None = None, fact: DataFrame | None = None
     ) -> SalesAnalysis:
         """The same inputs and settings with a given dimension or fact."""
-        return SalesAnalysis(self.input, self.settings, dimension, fact)
+        return SalesAnalysis(self.spark, self.input, self.settings, dimension, fact)
+
+    def with_attributes(self, *attributes: str) -> SalesAnalysis:
+        """The same analysis, with only these dimension columns joined to the lines.
+
+        The dimension is measured before the join, and a narrow one stays small enough to
+        broadcast for several times as many SKUs.
+        """
+        if self._given_fact is not None:
+            return self
+        return self.using(self.dimension.select("sku", "unit_lbs", *attributes))
+
+    def inputs(self, *feeds: Feed) -> list[DataFrame]:
+        """Open and check several inputs at once."""
+        return side_by_side(self.spark, self.input, feeds)
+
+    @cached_property
+    def _products(self) -> DataFrame:
+        return reused(list_products(self.input(SKU_HEADER)))
 
     @cached_property
     def catalog(self) -> DataFrame:
         """One row per product key."""
-        sheets = self.input(SKU_HEADER), self.input(SKU_DETAIL)
-        return reused(build_catalog(*sheets, self.settings.rules))
+        return describe_products(self._products, self.input(SKU_DETAIL), self.settings.rules)
 
     @cached_property
     def _keyed_skus(self) -> DataFrame:
-        return reused(skus.assign_keys(self.input(SKU_LIST), self.catalog, self.settings.rules))
+        return reused(skus.assign_keys(self.input(SKU_LIST), self._products, self.settings.rules))
 
     @cached_property
     def product_keys(self) -> DataFrame:
@@ -102,6 +117,7 @@ class SalesAnalysis:
     @cached_property
     def decoded_skus(self) -> DataFrame:
         """One row per listed SKU, with every intermediate result of decoding it."""
+        self.inputs(SKU_HEADER, SKU_DETAIL, SKU_LIST)
         return skus.decode_skus(self._keyed_skus, self.product_keys, self.settings.rules)
 
     @cached_property
@@ -148,7 +164,7 @@ class SalesAnalysis:
     @cached_property
     def summaries(self) -> DataFrame:
         """Monthly pounds and mean price per pound by channel and product attributes."""
-        return monthly_summaries(self.sales)
+        return monthly_summaries(self.with_attributes(*PRODUCT_FILTERS).sales)
 
     @cached_property
     def customer_growth(self) -> DataFrame:
@@ -159,7 +175,7 @@ class SalesAnalysis:
     @cached_property
     def wholesale_series(self) -> DataFrame:
         """Monthly b2b pounds beside the running customer count."""
-        monthly = monthly_totals(self.channel("b2b"), "lbs")
+        monthly = monthly_totals(self.with_attributes().channel("b2b"), "lbs")
         return series.pounds_and_customers(monthly, self.customer_growth)
 
     @cached_property
@@ -170,5 +186,5 @@ class SalesAnalysis:
     @cached_property
     def origin_series(self) -> DataFrame:
         """Monthly pounds of every channel and origin."""
-        monthly = monthly_totals(self.sales, "lbs", series.ORIGIN_SERIES)
+        monthly = monthly_totals(self.with_attributes("origin").sales, "lbs", series.ORIGIN_SERIES)
         return series.origin_series(monthly, self.settings.window)

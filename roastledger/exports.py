@@ -1,15 +1,15 @@
-"""Jobs that run the analysis and publish its results as CSV.
+"""Jobs that run the analysis and publish its results as files.
 
 A job's outputs appear together under `<output folder>/current`, or not at all. Running it again
-replaces them, so after a stop it is simply started again.
+replaces them, so after a stop it is simply started again. Give each job its own output folder.
 """
 
 from __future__ import annotations
 
 import logging
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,17 +18,22 @@ from roastledger.analysis import SalesAnalysis
 from roastledger.functions.channels import CHANNELS
 from roastledger.functions.numbers import total
 from roastledger.models import two_stage
+from roastledger.operators.sizing import stored
 from roastledger.plans.sales import channel_counts
 from roastledger.plans.skus import DIMENSION_COLUMNS
-from roastledger.plans.summaries import PRODUCT_FILTERS, write_channel_files
+from roastledger.plans.summaries import PRODUCT_FILTERS, SUMMARY_KEYS
 from roastledger.settings import DEFAULTS, Settings
 from roastledger.sources.csv_files import read_csv_text, write_csv
-from roastledger.sources.feeds import FEEDS
+from roastledger.sources.feeds import FEEDS, require_columns
 from roastledger.sources.folders import publishing
-from roastledger.sources.scratch import checkpoint, spool
+from roastledger.sources.parallel import side_by_side
+from roastledger.sources.scratch import checkpoint, save, spool
 
 log = logging.getLogger(__name__)
 
+# The control figures of a run, by name.
+Report = dict[str, Any]
+
 CURRENT = "current"
 
 # The outputs of a full run, each with the column that holds its pounds.
@@ -38,16 +43,16 @@ POUNDS_COLUMNS = {
     "b2b_monthly_series": "lbs",
     "b2b_forecast": "monthly_sales_forecast",
 }
-_FACT_COLUMNS_USED = ("created_at", "source", "unit_type", *PRODUCT_FILTERS, "lbs", "unit_price")
-
 
-@dataclass(frozen=True)
-class RunReport:
-    """The figures by which to judge a full run."""
-
-    coverage: dict[str, float | None]
-    channel_rows: dict[str, int]
-    fits: list[dict[str, object]]
+# The exported columns that are not text.
+_DIMENSION_TYPES = {
+    "sku_row_id": "bigint",
+    "cost": "double",
+    "geisha": "boolean",
+    "microlot": "boolean",
+    "unit_lbs": "double",
+}
+_SUMMARY_TYPES = {"year": "int", "month": "int", "sales": "double", "unit_price": "double"}
 
 
 def replacing_outputs(spark: SparkSession, output_folder: str) -> AbstractContextManager[str]:
@@ -55,58 +60,120 @@ def replacing_outputs(spark: SparkSession, output_folder: str) -> AbstractContex
     return publishing(spark, output_folder, CURRENT, replace=True)
 
 
-def export_dimension(dimension: DataFrame, output_folder: str) -> None:
-    """Publish the SKU dimension as the output `sku_dimension`."""
-    with replacing_outputs(dimension.sparkSession, output_folder) as draft:
-        write_csv(dimension.select(*DIMENSION_COLUMNS), f"{draft}/sku_dimension")
+def export_dimension(analysis: SalesAnalysis, output_folder: str) -> None:
+    """Publish the SKU dimension as the CSV output `sku_dimension`."""
+    with replacing_outputs(analysis.spark, output_folder) as draft:
+        _write_dimension(analysis, draft)
 
 
-def export_summaries(summaries: DataFrame, output_folder: str) -> DataFrame:
-    """Publish the dashboard feed as the outputs `b2c`, `b2b` and `retail`; return its rows."""
-    with replacing_outputs(summaries.sparkSession, output_folder) as draft:
-        return write_channel_files(summaries, draft)
+def export_fact(analysis: SalesAnalysis, output_folder: str, channel: str | None = None) -> Report:
+    """Publish the fact, or one channel of it, as the Parquet output `sales_fact`."""
+    fact = analysis.fact if channel is None else analysis.channel(channel)
+    with replacing_outputs(analysis.spark, output_folder) as draft:
+        fact_rows = save(fact, f"{draft}/sales_fact").count()
+    return _reported(output_folder, coverage=analysis.coverage.first().asDict(), rows=fact_rows)
 
 
-def export_all(analysis: SalesAnalysis, output_folder: str) -> RunReport:
-    """Publish every output of `POUNDS_COLUMNS`, building the dimension and the fact only once."""
-    for feed in FEEDS:
-        analysis.input(feed)
-    dimension = spool(analysis.dimension)
-    fact = spool(analysis.using(dimension).fact.select(*_FACT_COLUMNS_USED))
-    analysis = analysis.using(dimension, fact)
-    series = checkpoint(analysis.wholesale_series)
-    forecast = two_stage.forecast(series, analysis.settings)
+def export_summaries(analysis: SalesAnalysis, output_folder: str) -> DataFrame:
+    """Publish the dashboard feed as the CSV outputs `b2c`, `b2b` and `retail`; return its rows."""
+    with replacing_outputs(analysis.spark, output_folder) as draft:
+        return _write_summaries(analysis, draft)
+
+
+def export_forecast(analysis: SalesAnalysis, output_folder: str) -> Report:
+    """Publish the CSV outputs `b2b_monthly_series` and `b2b_forecast`."""
+    with replacing_outputs(analysis.spark, output_folder) as draft:
+        fits = _write_forecast(analysis, draft)
+    return _reported(output_folder, fits=fits)
 
-    with replacing_outputs(fact.sparkSession, output_folder) as draft:
-        write_csv(dimension.select(*DIMENSION_COLUMNS), f"{draft}/sku_dimension")
-        write_channel_files(analysis.summaries, draft)
-        write_csv(series.orderBy("month_end"), f"{draft}/b2b_monthly_series")
-        write_csv(forecast.orderBy("month_index"), f"{draft}/b2b_forecast")
 
-    report = RunReport(
+def full_run(
+    spark: SparkSession, input_folder: str, output_folder: str, settings: Settings = DEFAULTS
+) -> Report:
+    """The whole analysis, from a folder of five inputs to the six outputs of `POUNDS_COLUMNS`.
+
+    All inputs are checked before anything is computed. The dimension and the fact are built
+    once, and the outputs are then written from them side by side.
+    """
+    analysis = SalesAnalysis.from_folder(spark, input_folder, settings)
+    analysis.inputs(*FEEDS)
+    dimension = stored(analysis.dimension)
+    fact = analysis.using(dimension).with_attributes(*PRODUCT_FILTERS).fact
+    used = ("created_at", "source", "unit_type", *PRODUCT_FILTERS, "lbs", "unit_price")
+    analysis = analysis.using(dimension, spool(fact.select(*used)))
+
+    with replacing_outputs(spark, output_folder) as draft:
+        writers = (_write_forecast, _write_summaries, _write_dimension)
+        fits, *_ = side_by_side(spark, lambda write: write(analysis, draft), writers)
+    return _reported(
+        output_folder,
         coverage=analysis.coverage.first().asDict(),
-        channel_rows=dict(channel_counts(fact).collect()),
-        fits=[line.asDict() for line in two_stage.fit_report(series).collect()],
+        channel_rows=dict(channel_counts(analysis.fact).collect()),
+        fits=fits,
     )
-    log.info("Published %s/%s: %s", output_folder, CURRENT, report)
-    return report
 
 
-def run_from_csv(
-    spark: SparkSession, input_folder: str, output_folder: str, settings: Settings = DEFAULTS
-) -> RunReport:
-    """The whole analysis, from a folder of five CSV inputs to six CSV outputs."""
-    return export_all(SalesAnalysis.from_csv(spark, input_folder, settings), output_folder)
+def _write_dimension(analysis: SalesAnalysis, folder: str) -> None:
+    write_csv(analysis.dimension.select(*DIMENSION_COLUMNS), f"{folder}/sku_dimension")
+
+
+def _write_summaries(analysis: SalesAnalysis, folder: str) -> DataFrame:
+    ordered = checkpoint(analysis.summaries.orderBy(*SUMMARY_KEYS))
+
+    def write(channel: str) -> None:
+        unused = ("channel",) if channel == "b2c" else ("channel", "source")
+        write_csv(ordered.where(F.col("channel") == channel).drop(*unused), f"{folder}/{channel}")
+
+    side_by_side(analysis.spark, write, CHANNELS)
+    return ordered
+
+
+def _write_forecast(analysis: SalesAnalysis, folder: str) -> list[Report]:
+    series = checkpoint(analysis.wholesale_series)
+    forecast = two_stage.forecast(series, analysis.settings)
+    write_csv(series.orderBy("month_end"), f"{folder}/b2b_monthly_series")
+    write_csv(forecast.orderBy("month_index"), f"{folder}/b2b_forecast")
+    return [line.asDict() for line in two_stage.fit_report(series).collect()]
+
+
+def _reported(output_folder: str, **figures: Any) -> Report:
+    log.info("Published %s/%s: %s", output_folder, CURRENT, figures)
+    return figures
+
+
+def read_output(
+    spark: SparkSession, output_folder: str, name: str, types: dict[str, str]
+) -> DataFrame:
+    """Read a published CSV output back, as text except for the columns in `types`."""
+    rows = read_csv_text(spark, f"{output_folder}/{CURRENT}/{name}")
+    require_columns(rows.columns, types, f"The output {name}")
+    return rows.withColumns({column: F.col(column).cast(kind) for column, kind in types.items()})
+
+
+def read_dimension(spark: SparkSession, output_folder: str) -> DataFrame:
+    """A published SKU dimension, ready to build a fact with."""
+    return read_output(spark, output_folder, "sku_dimension", _DIMENSION_TYPES)
+
+
+def read_summaries(spark: SparkSession, output_folder: str) -> DataFrame:
+    """The three published channel files as one table again."""
+    b2c, b2b, retail = (
+        read_output(spark, output_folder, name, _SUMMARY_TYPES).withColumn("channel", F.lit(name))
+        for name in CHANNELS
+    )
+    together = b2c.unionByName(b2b.unionByName(retail), allowMissingColumns=True)
+    return together.select(*SUMMARY_KEYS, "sales", "unit_price")
 
 
 def measure_outputs(spark: SparkSession, output_folder: str) -> DataFrame:
     """Read a full run's outputs back and give each one's control totals: rows and pounds."""
-    measured = [
-        read_csv_text(spark, f"{output_folder}/{CURRENT}/{name}").agg(
+
+    def measure(name: str) -> DataFrame:
+        pounds = POUNDS_COLUMNS[name]
+        return read_output(spark, output_folder, name, {pounds: "double"}).agg(
             F.lit(name).alias("output_name"),
             F.count("*").alias("row_count"),
-            total(F.col(pounds).cast("double")).alias("total_lbs"),
+            total(pounds).alias("total_lbs"),
         )
-        for name, pounds in POUNDS_COLUMNS.items()
-    ]
-    return reduce(DataFrame.unionByName, measured)
+
+    return reduce(DataFrame.unionByName, side_by_side(spark, measure, list(POUNDS_COLUMNS)))

@@ -13,14 +13,24 @@ CHANNELS = ("b2c", "b2b", "retail")
 CONSUMER_SOURCES = {"DTC": "Online", "Retail": "In Store"}
 
 
-def channel_of(source: Column, unit_type: Column) -> Column:
-    """A line's channel, null for any other source.
+def channel_rules(source: Column, unit_type: Column) -> dict[str, Column]:
+    """For each channel, whether a line belongs to it. These filters reach a Parquet scan.
 
     Source `Retail` is the till, so it is b2c. Channel `retail` is the coffee that the seller
     books wholesale to its own cafes.
     """
-    wholesale = F.when(unit_type == "Internal", "retail").otherwise("b2b")
-    return F.when(source.isin(*CONSUMER_SOURCES), "b2c").when(source == "Wholesale", wholesale)
+    wholesale, own_cafe = source == "Wholesale", unit_type.eqNullSafe("Internal")
+    return {
+        "b2c": source.isin(*CONSUMER_SOURCES),
+        "b2b": wholesale & ~own_cafe,
+        "retail": wholesale & own_cafe,
+    }
+
+
+def channel_of(source: Column, unit_type: Column) -> Column:
+    """A line's channel, null if it belongs to none."""
+    rules = channel_rules(source, unit_type)
+    return F.coalesce(*(F.when(belongs, name) for name, belongs in rules.items()))
 
 
 def consumer_source_label(source: Column) -> Column:

@@ -1,7 +1,10 @@
-"""Control over how often an expression is evaluated."""
+"""Control over how and where expressions are evaluated."""
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +17,8 @@ def computed_once(expensive: Column) -> Column:
     a generated column.
     """
     return F.explode(F.array(expensive))
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's task functions along with the job, so executors need not install them."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

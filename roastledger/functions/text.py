@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 # What exports write in place of a missing value.
 MISSING_WORDS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null")
 
+# The characters with the Unicode property White_Space.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 _NUMBER = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 
@@ -20,7 +26,7 @@ def quoted(name: str) -> str:
 
 def strip_whitespace(text: Column | str) -> Column:
     """Remove outer Unicode white space; `trim` would leave tabs and no-break spaces."""
-    return F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def first_word(text: Column | str) -> Column:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from roastledger.settings import DateWindow
 
+_WALL_TIME = "timestamp_ntz"
+
 # 2016-03-05, then optionally 14:07:09 with a fraction. A zone may follow but is not captured.
 _ISO_TIME = (
     r"^(?!0000)\d{4}-\d\d-\d\d"
@@ -19,17 +21,30 @@ _US_TIME = r"^(\d\d?)/(\d\d?)/(?!0000)(\d{4})( \d\d?:\d\d)?\z"
 def parse_wall_time(text: Column) -> Column:
     """Read an ISO or US-style time as a `timestamp_ntz`, ignoring any zone it carries.
 
-    Other text and impossible dates give null. The patterns are checked before casting because
-    the cast alone would also take fragments such as `2016` or `2016-3`.
+    Other text and impossible dates give null. The shape is checked before casting because the
+    cast alone would also take fragments such as `2016` or `2016-3`.
+    """
+    trimmed = F.trim(text)
+    as_iso = F.coalesce(
+        F.when(trimmed.rlike(_ISO_TIME), F.regexp_extract(trimmed, _ISO_TIME, 0)),
+        F.when(trimmed.rlike(_US_TIME), F.regexp_replace(trimmed, _US_TIME, "$3-$1-$2$4")),
+    )
+    return F.coalesce(_parse_commonest_form(text), as_iso.try_cast(_WALL_TIME))
+
+
+def _parse_commonest_form(text: Column) -> Column:
+    """Read `2016-03-05 14:07:09` without a regular expression, which would triple a scan's cost.
+
+    With a fraction appended, only text that ends in seconds still casts. If that text starts
+    with a four-digit year and has 19 characters, all its other parts must have two digits.
     """
-    text = F.trim(text)
-    us_as_iso = F.when(text.rlike(_US_TIME), F.regexp_replace(text, _US_TIME, "$3-$1-$2$4"))
-    return F.coalesce(F.regexp_substr(text, F.lit(_ISO_TIME)), us_as_iso).try_cast("timestamp_ntz")
+    plausible = (F.octet_length(text) == 19) & (text >= "1") & (F.instr(text, "-") == 5)
+    return F.when(plausible, F.concat(text, F.lit(".0")).try_cast(_WALL_TIME))
 
 
 def in_window(time: Column, window: DateWindow) -> Column:
     """Whether a wall time lies in the window; null for a null time."""
-    start, end = (F.lit(str(day)).cast("timestamp_ntz") for day in (window.start, window.end))
+    start, end = (F.lit(str(day)).cast(_WALL_TIME) for day in (window.start, window.end))
     return (time >= start) & (time < end)
 
 

@@ -24,9 +24,9 @@ def least_squares(y: str, x: str, over: WindowSpec | None = None) -> Column:
         return of(F.min(paired)) < of(F.max(paired))
 
     points, x_varies, y_varies = of(F.regr_count(y, x)), varies(x, y), varies(y, x)
-    sxy = of(F.regr_sxy(y, x))
-    slope = F.when(x_varies & y_varies, F.try_divide(sxy, of(F.regr_sxx(y, x)))).when(points > 0, 0.0)
-    r2 = F.when(y_varies, F.try_divide(slope * sxy, of(F.regr_syy(y, x)))).when(points > 1, 1.0)
+    sxy, sxx, syy = of(F.regr_sxy(y, x)), of(F.regr_sxx(y, x)), of(F.regr_syy(y, x))
+    slope = F.when(x_varies & y_varies, F.try_divide(sxy, sxx)).when(points > 0, 0.0)
+    r2 = F.when(y_varies, F.try_divide(slope * sxy, syy)).when(points > 1, 1.0)
     return F.struct(
         points.alias("points"),
         slope.alias("slope"),

@@ -60,7 +60,9 @@ def _fitted(series: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     )
 
 
-def residuals(series: DataFrame, keys: Sequence[str] = (), time: str = "elapsed_month") -> DataFrame:
+def residuals(
+    series: DataFrame, keys: Sequence[str] = (), time: str = "elapsed_month"
+) -> DataFrame:
     """Actual against fitted values of both lines, month by month."""
     return _fitted(series, keys, time).select(
         *keys, "month_end", "lbs", "customers", "fitted_lbs", "residual", "fitted_customers"
@@ -108,7 +110,9 @@ def forecast_intervals(
     return central.join(bounds, "month_index", "left")
 
 
-def origin_forecast(series: DataFrame, growth: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def origin_forecast(
+    series: DataFrame, growth: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The forecast of every series in `origin_series`."""
     return forecast(with_customers(series, growth), settings, ORIGIN_SERIES, "month_index")
 

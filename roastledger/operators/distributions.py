@@ -64,11 +64,12 @@ def kernel_density(
     group, bandwidth = Window.partitionBy(*keys), F.col("_bandwidth")
     scott = F.stddev_samp(value).over(group) * F.pow(F.count(value).over(group), -1 / 5)
     first, last = F.col("_low") - 3 * bandwidth, F.col("_high") + 3 * bandwidth
-    distance = (F.col("x") - F.col(value)) / bandwidth
+    distance = (F.col("x") - F.col("_value")) / bandwidth
     kernel = F.exp(-distance * distance / 2) / (bandwidth * math.sqrt(2 * math.pi))
     return (
         rows.withColumns(
             {
+                "_value": F.col(value),
                 "_bandwidth": scott,
                 "_low": F.min(value).over(group),
                 "_high": F.max(value).over(group),

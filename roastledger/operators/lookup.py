@@ -7,9 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roastledger.functions.text import quoted
-from roastledger.operators.sizing import broadcast_limit, has_tiny_sources, measure_bytes
-from roastledger.sources.scratch import checkpoint
+from roastledger.operators.sizing import (
+    auto_broadcast_threshold,
+    has_tiny_sources,
+    measure,
+    memory_limit,
+    shuffle_partitions,
+    stored,
+)
 
 # Only so many keys can each hold a thousandth of the rows; rarer ones are not salted.
 MAX_HOT_KEYS = 1000
@@ -28,8 +33,8 @@ def lookup_join(
 ) -> DataFrame:
     """Join `rows` to a lookup `table` on equal keys. `how` is `left` or `inner`.
 
-    The table is computed once and measured. If it fits the broadcast limit, `rows` is not
-    shuffled at all. If not, both sides are shuffled and each hot key is salted: its rows are
+    The table is computed once and measured. If it fits in memory, it is broadcast and `rows` is
+    not shuffled. If not, both sides are shuffled and each hot key is salted: its rows are
     dealt out by a hash of the `spread_by` columns, which keeps retried tasks consistent, and its
     table rows are copied to meet them.
 
@@ -44,17 +49,19 @@ def lookup_join(
     if has_tiny_sources(rows) and has_tiny_sources(table):
         return _join(rows, F.broadcast(table), on, how, match_nulls)
 
-    table = checkpoint(table)
-    limit = broadcast_limit(table.sparkSession)
-    if limit >= 0 and measure_bytes(table) <= limit:
+    spark, table = table.sparkSession, stored(table)
+    size = measure(table, on)
+    if size.total <= memory_limit(spark) and auto_broadcast_threshold(spark) >= 0:
         return _join(rows, F.broadcast(table), on, how, match_nulls)
 
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(spark)
     hot = _hot_key_hashes(rows if key_profile is None else key_profile, on, partitions)
     ways = F.when(F.xxhash64(*on).isin(hot), 4 * partitions).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), ways))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return _join(dealt, copied.hint("merge"), [*on, "_salt"], how, match_nulls).drop("_salt")
+    # Hashing spares sorting the many rows, but only merging can spill an oversized part to disk.
+    strategy = "shuffle_hash" if size.largest_part <= memory_limit(spark) else "merge"
+    return _join(dealt, copied.hint(strategy), [*on, "_salt"], how, match_nulls).drop("_salt")
 
 
 def _hot_key_hashes(rows: DataFrame, on: Sequence[str], partitions: int) -> list[int]:
@@ -74,8 +81,7 @@ def _join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, match_nulls: bool
 ) -> DataFrame:
     if not match_nulls:
-        added = [name for name in table.columns if name not in on]
-        return rows.join(table, list(on), how).select(*map(quoted, rows.columns + added))
+        return rows.join(table, list(on), how)
     aliases = {key: f"_table_{key}" for key in on}
     equal = [F.equal_null(key, alias) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())

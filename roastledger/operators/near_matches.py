@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roastledger.operators.sizing import spread_out
+
 
 def nearest_within_one_edit(probes: DataFrame, entries: DataFrame) -> DataFrame:
     """For each probe text, describe the entries at its smallest edit distance, if that is 0 or 1.
@@ -31,8 +33,8 @@ def nearest_within_one_edit(probes: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
     def wanted(edit: str, applies: Column, at: Column, remainder: Column) -> Column:
-        return F.when(
-            applies, F.struct(F.lit(edit).alias("edit"), at.alias("gap"), remainder.alias("rest"))
+        return F.struct(
+            F.when(applies, edit).alias("edit"), at.alias("gap"), remainder.alias("rest")
         )
 
     inside, whole = gap.between(1, F.length(text)), F.lit(0)
@@ -46,7 +48,8 @@ def nearest_within_one_edit(probes: DataFrame, entries: DataFrame) -> DataFrame:
     weight = F.when(edit == "insert", F.col("weight_as_insertion")).otherwise(F.col("weight"))
     return (
         _with_gaps(probes, F.length(text) + 1)
-        .select("text", F.inline(F.array_compact(lookups)))
+        .select("text", F.inline(lookups))
+        .where(edit.isNotNull())
         .join(patterns.hint("merge"), ["gap", "rest"])
         .groupBy("text")
         .agg(
@@ -59,6 +62,8 @@ def nearest_within_one_edit(probes: DataFrame, entries: DataFrame) -> DataFrame:
 
 def _with_gaps(texts: DataFrame, last_gap: Column) -> DataFrame:
     gap = F.col("gap")
-    return texts.withColumn("gap", F.explode(F.sequence(F.lit(0), last_gap))).withColumn(
-        "rest", F.concat(F.left("text", gap - 1), F.substr("text", gap + 1))
+    return (
+        spread_out(texts, F.xxhash64("text"))
+        .withColumn("gap", F.explode(F.sequence(F.lit(0), last_gap)))
+        .withColumn("rest", F.concat(F.left("text", gap - 1), F.substr("text", gap + 1)))
     )

@@ -26,7 +26,8 @@ def _slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
 
     The boundaries come from a random sample, so they are fixed by a checkpoint before use.
     """
-    return checkpoint(rows.repartitionByRange(*order_by).withColumn("_slice", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*order_by)
+    return checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
 
 
 def running_totals(

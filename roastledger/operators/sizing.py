@@ -1,26 +1,29 @@
-"""Size checks that choose between a join's strategies. They never affect a result."""
+"""Size checks that choose how work is laid out. They never affect a result."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, NullType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from roastledger.sources.scratch import checkpoint
+from roastledger.functions.text import quoted
+from roastledger.sources.scratch import spool
 
-BROADCAST_LIMIT_KEY = "spark.roastledger.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+MEMORY_LIMIT_KEY = "spark.roastledger.lookupMemoryBytes"
+DEFAULT_MEMORY_LIMIT = 128 * 1024 * 1024
 
 
-def _auto_broadcast_threshold(spark: SparkSession) -> int:
-    return spark._jconf.autoBroadcastJoinThreshold()
+def memory_limit(spark: SparkSession) -> int:
+    """Most bytes of measured lookup rows that a task or a broadcast may hold."""
+    return int(spark.conf.get(MEMORY_LIMIT_KEY, str(DEFAULT_MEMORY_LIMIT)))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """Most bytes of measured rows to broadcast; negative if the session forbids broadcasts."""
-    if _auto_broadcast_threshold(spark) < 0:
-        return -1
-    return int(spark.conf.get(BROADCAST_LIMIT_KEY, str(DEFAULT_BROADCAST_LIMIT)))
+def auto_broadcast_threshold(spark: SparkSession) -> int:
+    """Spark's own threshold in bytes; negative if the session forbids broadcast joins."""
+    return spark._jconf.autoBroadcastJoinThreshold()
 
 
 def has_tiny_sources(rows: DataFrame) -> bool:
@@ -30,24 +33,50 @@ def has_tiny_sources(rows: DataFrame) -> bool:
     """
     if rows.isStreaming:
         return False
-    threshold = _auto_broadcast_threshold(rows.sparkSession)
+    threshold = auto_broadcast_threshold(rows.sparkSession)
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return all(
         sources.apply(i).computeStats().sizeInBytes() <= threshold for i in range(sources.size())
     )
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows as a plain read of a table: written to shared storage unless they already are."""
+    step = rows._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return rows if step.nodeName() in ("LogicalRelation", "LocalRelation") else spool(rows)
+
+
 def reused(rows: DataFrame) -> DataFrame:
-    """Mark rows that several steps read: they are checkpointed unless recomputing is cheaper."""
-    return rows if has_tiny_sources(rows) else checkpoint(rows)
+    """Mark rows that several steps read: they are stored unless recomputing them is cheaper."""
+    return rows if has_tiny_sources(rows) else stored(rows)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_out(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Use every shuffle partition, for rows that are small now but about to multiply."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *by)
+
+
+class Size(NamedTuple):
+    """Bytes in memory: of a whole table, and of its largest part once shuffled by key."""
+
+    total: int
+    largest_part: int
 
 
-def measure_bytes(rows: DataFrame) -> int:
-    """Scan the rows for their size in memory: eight bytes a field, plus any text it holds."""
+def measure(rows: DataFrame, keys: Sequence[str]) -> Size:
+    """Scan the rows for their size, at eight bytes a field plus whatever the field points to."""
     width = F.lit(8 * (len(rows.columns) + 1)).cast("long")
     for field in rows.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
-            width += F.zeroifnull(F.octet_length(field.name))
-        elif not isinstance(field.dataType, (AtomicType, NullType)):
-            width += F.zeroifnull(F.octet_length(F.to_json(field.name))) * 4
-    return rows.agg(F.sum(width)).first()[0] or 0
+            width += F.zeroifnull(F.octet_length(quoted(field.name)))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            width += F.zeroifnull(F.octet_length(F.to_json(quoted(field.name)))) * 4
+    part = F.pmod(F.hash(*keys), F.lit(shuffle_partitions(rows.sparkSession)))
+    parts = rows.groupBy(part).agg(F.sum(width).alias("bytes"))
+    return Size(*parts.agg(F.zeroifnull(F.sum("bytes")), F.zeroifnull(F.max("bytes"))).first())

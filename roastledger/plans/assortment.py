@@ -77,8 +77,10 @@ def frequent_skus(lines: DataFrame, share: float = 0.005, tolerance: float = 0.0
         )
     )
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})")
+    # Grouping by a constant yields no row for no input; Spark fails to combine zero sketches.
     return (
-        sketches.agg(top.alias("top"), F.sum("line_count").alias("total_lines"))
+        sketches.groupBy(F.lit(True))
+        .agg(top.alias("top"), F.sum("line_count").alias("total_lines"))
         .select(F.inline("top").alias("sku", "lines_estimate"), "total_lines")
         .where(F.col("lines_estimate") >= (share - tolerance / 2) * F.col("total_lines"))
     )

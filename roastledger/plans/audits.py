@@ -98,7 +98,11 @@ def profile_lines(
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """One row per group of raw lines that record the same sale."""
+    """One row per group of raw lines that record the same sale.
+
+    Load days are counted through a set, which the calendar keeps small; a distinct count would
+    shuffle every line a second time.
+    """
     return (
         without_nan(lines)
         .groupBy(*SALE_IDENTITY)
@@ -106,7 +110,7 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
             F.min("row_id").alias("first_row_id"),
             F.max("row_id").alias("last_row_id"),
             F.count("*").alias("copies"),
-            F.count_distinct("loaded_on").alias("load_days"),
+            F.size(F.collect_set("loaded_on")).cast("long").alias("load_days"),
         )
         .where(F.col("copies") > 1)
         .select("first_row_id", "last_row_id", "sku", "copies", "load_days")

@@ -21,25 +21,36 @@ from roastledger.sources.feeds import SKU_DETAIL, SKU_HEADER
 ATTRIBUTES = ("sub_name", "origin", "roast_level", "type", "blend", "cost", "geisha", "microlot")
 
 
+def list_products(header: DataFrame) -> DataFrame:
+    """The first header row of each product key: enough to match SKUs to products."""
+    products = SKU_HEADER.check(header).select(
+        F.col("row_id").alias("header_row_id"),
+        product_key().alias("sku_index"),
+        *("category", "class", "subclass", "sub_name"),
+    )
+    return keep_first(products, ["sku_index"], "header_row_id")
+
+
 def build_catalog(
     header: DataFrame, detail: DataFrame, rules: ProductRules = DEFAULTS.rules
 ) -> DataFrame:
-    """One row per product key, from its first header row and that subclass's first detail row.
+    """One row per product key, from its first header row and that subclass's first detail row."""
+    return describe_products(list_products(header), detail, rules)
+
+
+def describe_products(
+    products: DataFrame, detail: DataFrame, rules: ProductRules = DEFAULTS.rules
+) -> DataFrame:
+    """Complete `list_products` to the catalog.
 
     Both sheets are reduced to their first rows before they meet, so repeats never multiply.
     """
-    products = SKU_HEADER.check(header).select(
-        F.col("row_id").alias("header_row_id"),
-        product_key().alias("sku_index"),
-        *("category", "class", "subclass", "sub_name"),
-    )
     described = lookup_join(
-        keep_first(products, ["sku_index"], "header_row_id"),
+        products,
         _coffees(SKU_DETAIL.check(detail)),
         ["subclass"],
         spread_by=["header_row_id"],
         match_nulls=True,
-        key_profile=header,
     )
     sheet_type, blend = F.col("type"), blend_label(F.col("origin"))
     labelled = fill_costs(reused(described), rules).withColumns(

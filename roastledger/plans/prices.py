@@ -67,7 +67,7 @@ def outliers(sales: DataFrame, factor: float = 8.0) -> DataFrame:
     direction = F.when(price > usual * factor, "high").when(price < usual / factor, "low")
     return (
         lookup_join(priced, medians, product, "inner", spread_by=["row_id"])
-        .withColumn("direction", direction)
+        .select(*priced.columns, usual, direction.alias("direction"))
         .where(F.col("direction").isNotNull())
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roastledger.functions.channels import CHANNELS, channel_of
+from roastledger.functions.channels import CHANNELS, channel_of, channel_rules
 from roastledger.functions.numbers import nan_to_null
 from roastledger.functions.text import quoted
 from roastledger.operators.lookup import lookup_join
@@ -56,16 +56,19 @@ def build_fact(
     """
     require_columns(dimension.columns, ["sku", "unit_lbs"], "The SKU dimension")
     taken = {*dimension.columns, "lbs", "unit_price", "channel"} - {"sku"}
-    clashes = {name: f"line_{name}" for name in lines.columns if name.lower() in taken}
+    lines = lines.withColumnsRenamed(
+        {name: f"line_{name}" for name in lines.columns if name.lower() in taken}
+    )
     matched = lookup_join(
-        analysed_lines(lines.withColumnsRenamed(clashes), window),
+        analysed_lines(lines, window),
         dimension.where(F.col("unit_lbs").isNotNull()),
         ["sku"],
         "inner",
         spread_by=["row_id"],
         key_profile=lines if key_profile is None else key_profile,
     )
-    ids_first = sorted(matched.columns, key=lambda name: name not in ("row_id", "sku_row_id"))
+    columns = dict.fromkeys(lines.columns + dimension.columns)
+    ids_first = sorted(columns, key=lambda name: name not in ("row_id", "sku_row_id"))
     return matched.select(
         *map(quoted, ids_first),
         (F.col("unit_lbs") * F.col("quantity")).alias("lbs"),
@@ -87,7 +90,8 @@ def select_channel(fact: DataFrame, channel: str) -> DataFrame:
     """The fact rows of one channel, with `channel` added."""
     if channel not in CHANNELS:
         raise ValueError(f"Unknown channel {channel!r}; choose one of {', '.join(CHANNELS)}")
-    return with_channel(fact).where(F.col("channel") == channel)
+    belongs = channel_rules(F.col("source"), F.col("unit_type"))[channel]
+    return fact.where(belongs).withColumn("channel", F.lit(channel))
 
 
 def channel_counts(fact: DataFrame) -> DataFrame:

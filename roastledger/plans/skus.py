@@ -22,7 +22,6 @@ from roastledger.functions.products import (
 from roastledger.functions.text import first_word
 from roastledger.operators.lookup import lookup_join
 from roastledger.operators.prefixes import prefix_matches
-from roastledger.operators.sizing import reused
 from roastledger.plans.catalog import ATTRIBUTES
 from roastledger.settings import DEFAULTS, ProductRules
 from roastledger.sources.feeds import SKU_LIST
@@ -31,16 +30,16 @@ DIMENSION_COLUMNS = ("sku_row_id", "sku", *ATTRIBUTES, "unit_lbs")
 
 
 def assign_keys(
-    sku_list: DataFrame, catalog: DataFrame, rules: ProductRules = DEFAULTS.rules
+    sku_list: DataFrame, products: DataFrame, rules: ProductRules = DEFAULTS.rules
 ) -> DataFrame:
-    """Give each listed SKU its product key, `sku_index`.
+    """Give each listed SKU its product key, `sku_index`, from the catalog or `list_products`.
 
     Of the catalog's variant keys that the SKU starts with, the last in the catalog wins, even
     if another is longer; `longer_key_lost` says when. Without one, the key is the SKU's start.
     """
     skus = SKU_LIST.check(sku_list).select(F.col("row_id").alias("sku_row_id"), "sku", "item_name")
     key_length = F.length("sku_index")
-    variants = catalog.select("sku_index", "header_row_id").where(key_length > rules.key_length)
+    variants = products.select("sku_index", "header_row_id").where(key_length > rules.key_length)
     matches = (
         prefix_matches(skus, "sku_row_id", "sku", variants, "sku_index")
         .groupBy("sku_row_id")
@@ -106,14 +105,6 @@ def decode_skus(
     return described.withColumns({"unit_code": code, "unit_lbs": unit_lbs})
 
 
-def build_dimension(
-    sku_list: DataFrame, catalog: DataFrame, rules: ProductRules = DEFAULTS.rules
-) -> DataFrame:
-    """All steps at once: `decode_skus` of a raw SKU list."""
-    keyed = reused(assign_keys(sku_list, catalog, rules))
-    return decode_skus(keyed, describe_keys(keyed, catalog, rules), rules)
-
-
 def weigh_bags(sku_list: DataFrame, rules: ProductRules = DEFAULTS.rules) -> DataFrame:
     """Each listed SKU with a `unit_lbs` read from its own text alone.
 

@@ -12,11 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roastledger.functions.channels import CHANNELS, consumer_source_label
+from roastledger.functions.channels import consumer_source_label
 from roastledger.functions.numbers import total
 from roastledger.functions.times import month_end
-from roastledger.sources.csv_files import write_csv
-from roastledger.sources.scratch import checkpoint
 
 PRODUCT_FILTERS = ("origin", "blend", "roast_level", "type")
 SUMMARY_KEYS = ("channel", "year", "month", "origin", "source", "blend", "roast_level", "type")
@@ -45,15 +43,6 @@ def monthly_summaries(sales: DataFrame) -> DataFrame:
     )
 
 
-def write_channel_files(summaries: DataFrame, folder: str) -> DataFrame:
-    """Write one sorted CSV output per channel into a new folder; return the rows written."""
-    ordered = checkpoint(summaries.orderBy(*SUMMARY_KEYS))
-    for channel in CHANNELS:
-        unused = ("channel",) if channel == "b2c" else ("channel", "source")
-        write_csv(ordered.where(F.col("channel") == channel).drop(*unused), f"{folder}/{channel}")
-    return ordered
-
-
 def rollups(sales: DataFrame) -> DataFrame:
     """Totals for every combination of the dashboard's six filters; null stands for "all".
 

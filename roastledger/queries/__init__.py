@@ -1,5 +1,5 @@
-"""Ready-made reports. Each takes `(spark, folder)` and returns a DataFrame.
+"""Ready-made reports. Each takes `(spark, folder, settings)` and returns a DataFrame.
 
-The folder holds the inputs as Parquet tables. `sql/` restates the exact reports in plain DuckDB
+The folder holds the inputs as Parquet or CSV. `sql/` restates the exact reports in plain DuckDB
 SQL, as an independent definition to test them against.
 """

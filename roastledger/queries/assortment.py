@@ -6,46 +6,73 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roastledger.analysis import SalesAnalysis
 from roastledger.plans import assortment, prices, skus
-from roastledger.sources.feeds import TRANSACTIONS, read_parquet_feed
+from roastledger.settings import DEFAULTS, Settings
+from roastledger.sources.feeds import TRANSACTIONS
 
 
-def top_products_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def top_products_by_month(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each channel's ten best-selling products of every month."""
-    return assortment.top_products(SalesAnalysis.from_parquet(spark, folder).sales)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes("sku_index")
+    return assortment.top_products(analysis.sales)
 
 
-def sku_volume_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def sku_volume_ranking(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """All sold SKUs ranked by pounds, with their cumulative share."""
-    return assortment.volume_ranking(SalesAnalysis.from_parquet(spark, folder).fact)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes()
+    return assortment.volume_ranking(analysis.fact)
 
 
-def undocumented_key_backlog(spark: SparkSession, folder: str) -> DataFrame:
+def undocumented_key_backlog(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Which missing catalog entries to write first, by pounds sold."""
-    analysis = SalesAnalysis.from_parquet(spark, folder)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings)
     inferred = skus.inferred_origins(analysis.product_keys)
-    return assortment.documentation_backlog(inferred, analysis.fact)
+    fact = analysis.with_attributes("sku_index", "geisha").fact
+    return assortment.documentation_backlog(inferred, fact)
 
 
-def approx_frequent_skus(spark: SparkSession, folder: str) -> DataFrame:
+def approx_frequent_skus(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The SKUs that dominate the raw lines, listed or not, with estimated counts."""
-    return assortment.frequent_skus(read_parquet_feed(spark, folder, TRANSACTIONS))
+    analysis = SalesAnalysis.from_folder(spark, folder, settings)
+    return assortment.frequent_skus(analysis.input(TRANSACTIONS))
 
 
-def green_margin_by_origin(spark: SparkSession, folder: str) -> DataFrame:
+def green_margin_by_origin(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Revenue against green coffee cost per channel, month and origin."""
-    return prices.green_margins(SalesAnalysis.from_parquet(spark, folder).sales)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes("origin", "cost")
+    return prices.green_margins(analysis.sales)
 
 
-def price_by_grade_and_size(spark: SparkSession, folder: str) -> DataFrame:
+def price_by_grade_and_size(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Prices per pound across package sizes and coffee grades."""
-    return prices.by_grade_and_size(SalesAnalysis.from_parquet(spark, folder).sales)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes(
+        "geisha", "microlot"
+    )
+    return prices.by_grade_and_size(analysis.sales)
 
 
-def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+def price_outliers(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sales priced far from their product's usual price, as when typed in cents."""
-    return prices.outliers(SalesAnalysis.from_parquet(spark, folder).sales)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes(
+        "sku_row_id", "sku_index"
+    )
+    return prices.outliers(analysis.sales)
 
 
-def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_price_quantiles(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The estimated spread of prices per pound in each channel and month."""
-    return prices.monthly_quantiles(SalesAnalysis.from_parquet(spark, folder).sales)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes()
+    return prices.monthly_quantiles(analysis.sales)

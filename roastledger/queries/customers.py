@@ -6,34 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roastledger.analysis import SalesAnalysis
 from roastledger.plans import customers
-from roastledger.sources.feeds import CUSTOMERS, read_parquet_feed
+from roastledger.settings import DEFAULTS, Settings
+from roastledger.sources.feeds import CUSTOMERS
 
 
-def customer_growth(spark: SparkSession, folder: str) -> DataFrame:
+def customer_growth(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """New customers per month and their running total."""
-    return SalesAnalysis.from_parquet(spark, folder).customer_growth
+    return SalesAnalysis.from_folder(spark, folder, settings).customer_growth
 
 
-def customer_first_seen_audit(spark: SparkSession, folder: str) -> DataFrame:
+def customer_first_seen_audit(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Customers counted as new in a later month than they first appeared."""
-    return customers.counted_late(read_parquet_feed(spark, folder, CUSTOMERS))
+    analysis = SalesAnalysis.from_folder(spark, folder, settings)
+    return customers.counted_late(analysis.input(CUSTOMERS), settings.window)
 
 
-def active_customers_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+def active_customers_by_channel(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Active, new and cumulative buyers per channel and month, counted from the sales."""
-    return customers.active_customers(SalesAnalysis.from_parquet(spark, folder).sales)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes()
+    return customers.active_customers(analysis.sales)
 
 
-def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def customer_cohort_retention(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How many of each month's new buyers come back in each later month."""
-    return customers.cohort_retention(SalesAnalysis.from_parquet(spark, folder).sales)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes()
+    return customers.cohort_retention(analysis.sales, settings.window)
 
 
-def b2b_reorder_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def b2b_reorder_gaps(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each wholesale account's reorder rhythm and how long it has been silent."""
-    return customers.reorder_gaps(SalesAnalysis.from_parquet(spark, folder).channel("b2b"))
+    analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes()
+    return customers.reorder_gaps(analysis.channel("b2b"), settings.window)
 
 
-def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_active_customers(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimated distinct buyers of the last twelve months per channel, origin and month."""
-    return customers.trailing_buyers(SalesAnalysis.from_parquet(spark, folder).sales)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes("origin")
+    return customers.trailing_buyers(analysis.sales)

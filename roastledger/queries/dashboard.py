@@ -5,31 +5,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roastledger.analysis import SalesAnalysis
-from roastledger.exports import export_summaries
+from roastledger.exports import export_summaries, read_summaries
 from roastledger.operators.dedup import flag_repeats
 from roastledger.operators.sizing import reused
 from roastledger.plans import summaries
+from roastledger.settings import DEFAULTS, Settings
 from roastledger.sources.scratch import scratch_folder
 
 
-def channel_summaries(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def channel_summaries(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store: str | None = None
+) -> DataFrame:
     """Export monthly pounds and mean prices as one CSV output per channel, and return them."""
-    rows = SalesAnalysis.from_parquet(spark, folder).summaries
-    return export_summaries(rows, store or scratch_folder(spark, "dashboard"))
+    analysis = SalesAnalysis.from_folder(spark, folder, settings)
+    return export_summaries(analysis, store or scratch_folder(spark, "dashboard"))
 
 
-def dashboard_rollups(spark: SparkSession, folder: str) -> DataFrame:
+def channel_export(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store: str | None = None
+) -> DataFrame:
+    """The summaries as the dashboard will see them: exported, then read back from the files."""
+    store = store or scratch_folder(spark, "dashboard")
+    channel_summaries(spark, folder, settings, store)
+    return read_summaries(spark, store)
+
+
+def dashboard_rollups(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Pounds and mean price for every combination of the dashboard's filters."""
-    return summaries.rollups(SalesAnalysis.from_parquet(spark, folder).sales)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes(
+        *summaries.PRODUCT_FILTERS
+    )
+    return summaries.rollups(analysis.sales)
 
 
-def summary_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def summary_reconciliation(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Why the dashboard's pounds differ from the fact's, per channel and month."""
-    analysis = SalesAnalysis.from_parquet(spark, folder)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes(
+        "sku_row_id", "geisha", *summaries.PRODUCT_FILTERS
+    )
     flagged = flag_repeats(reused(analysis.dimension), "sku", "sku_row_id")
     return summaries.reconcile(analysis.using(flagged).sales)
 
 
-def late_pounds_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def late_pounds_by_month(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How each month's pounds kept changing after its close as late lines arrived."""
-    return summaries.late_pounds(SalesAnalysis.from_parquet(spark, folder).sales)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes()
+    return summaries.late_pounds(analysis.sales)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roastledger.analysis import SalesAnalysis
 from roastledger.functions.products import name_or_unknown
+from roastledger.settings import DEFAULTS, Settings
 from roastledger.sources import deliveries
 from roastledger.sources.feeds import (
     CUSTOMERS,
@@ -20,7 +21,6 @@ from roastledger.sources.feeds import (
     SKU_LIST,
     TRANSACTIONS,
     Feed,
-    read_parquet_feed,
 )
 from roastledger.sources.scratch import scratch_folder, spool
 from roastledger.stores.catalog import CatalogStore, revise_sheets
@@ -33,80 +33,101 @@ def _place(spark: SparkSession, store: str | None, name: str) -> str:
     return f"{store}/{name}" if store else scratch_folder(spark, name)
 
 
-def _receive(spark: SparkSession, folder: str, store: str | None, *feeds: Feed) -> list[DataFrame]:
-    records = read_parquet_feed(spark, folder, DELIVERIES)
-    return deliveries.receive(records, feeds, _place(spark, store, "quarantine"))
+def _receive(analysis: SalesAnalysis, store: str | None, *feeds: Feed) -> list[DataFrame]:
+    quarantine = _place(analysis.spark, store, "quarantine")
+    return deliveries.receive(analysis.input(DELIVERIES), feeds, quarantine)
 
 
-def csv_file_validation(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def csv_file_validation(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store: str | None = None
+) -> DataFrame:
     """Check every delivered file, quarantine what cannot be read, and count records by status."""
-    classified = deliveries.classify_records(read_parquet_feed(spark, folder, DELIVERIES))
+    records = SalesAnalysis.from_folder(spark, folder, settings).input(DELIVERIES)
+    classified = deliveries.classify_records(records)
     deliveries.quarantine(classified, _place(spark, store, "quarantine"))
     return deliveries.file_report(classified)
 
 
-def read_transaction_files(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def read_transaction_files(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store: str | None = None
+) -> DataFrame:
     """The delivered sale lines as typed rows, whatever each file's column order."""
-    (lines,) = _receive(spark, folder, store, TRANSACTIONS)
+    (lines,) = _receive(SalesAnalysis.from_folder(spark, folder, settings), store, TRANSACTIONS)
     return lines.drop("note", "loaded_on")
 
 
-def read_sku_list_files(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def read_sku_list_files(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store: str | None = None
+) -> DataFrame:
     """The delivered SKUs with their names, `Unknown` for unnamed ones."""
-    (skus,) = _receive(spark, folder, store, SKU_LIST)
+    (skus,) = _receive(SalesAnalysis.from_folder(spark, folder, settings), store, SKU_LIST)
     return skus.withColumn("item_name", name_or_unknown("item_name"))
 
 
-def read_catalog_files(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def read_catalog_files(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store: str | None = None
+) -> DataFrame:
     """The delivered rows of both catalog sheets in one table with short column names."""
     sheets = (SKU_HEADER, SKU_DETAIL)
+    received = _receive(SalesAnalysis.from_folder(spark, folder, settings), store, *sheets)
     header, detail = (
         rows.select("row_id", F.lit(feed.name).alias("feed"), *(f.name for f in feed.required))
-        for feed, rows in zip(sheets, _receive(spark, folder, store, *sheets))
+        for feed, rows in zip(sheets, received)
     )
     return header.unionByName(detail, allowMissingColumns=True)
 
 
-def customer_file_merge(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def customer_file_merge(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store: str | None = None
+) -> DataFrame:
     """Store the customer register, add the delivered newcomers, and return it."""
-    register = CustomerRegister(spark, _place(spark, store, "customers"))
-    register.merge(read_parquet_feed(spark, folder, CUSTOMERS))
-    register.merge(*_receive(spark, folder, store, CUSTOMERS))
+    analysis = SalesAnalysis.from_folder(spark, folder, settings)
+    register = CustomerRegister(spark, _place(spark, store, "customers"), settings.window)
+    register.merge(analysis.input(CUSTOMERS))
+    register.merge(*_receive(analysis, store, CUSTOMERS))
     return register.read()
 
 
-def sku_dimension_upsert(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def sku_dimension_upsert(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store: str | None = None
+) -> DataFrame:
     """Store the SKU dimension, upsert the delivered SKUs, and return it.
 
     Appended SKUs have no row in the SKU list, so their `sku_row_id` is null.
     """
-    analysis = SalesAnalysis.from_parquet(spark, folder)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings)
     catalog = spool(analysis.catalog)
-    dimension = DimensionStore(spark, _place(spark, store, "dimension"))
+    dimension = DimensionStore(spark, _place(spark, store, "dimension"), settings.rules)
     dimension.build(analysis.input(SKU_LIST), catalog)
-    dimension.upsert(read_sku_list_files(spark, folder, store), catalog)
+    dimension.upsert(*_receive(analysis, store, SKU_LIST), catalog)
     listed_at = F.when(~F.col("appended"), F.col("sku_row_id"))
     return dimension.read().withColumn("sku_row_id", listed_at).drop("sku_index", "appended")
 
 
-def catalog_revision_merge(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def catalog_revision_merge(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store: str | None = None
+) -> DataFrame:
     """Store the catalog, merge the delivered revisions of both sheets, and return it."""
-    analysis = SalesAnalysis.from_parquet(spark, folder)
-    catalog = CatalogStore(spark, _place(spark, store, "catalog"))
-    catalog.build(analysis.input(SKU_HEADER), analysis.input(SKU_DETAIL))
-    catalog.merge(*_receive(spark, folder, store, SKU_HEADER, SKU_DETAIL))
+    analysis = SalesAnalysis.from_folder(spark, folder, settings)
+    catalog = CatalogStore(spark, _place(spark, store, "catalog"), settings.rules)
+    catalog.build(*analysis.inputs(SKU_HEADER, SKU_DETAIL))
+    catalog.merge(*_receive(analysis, store, SKU_HEADER, SKU_DETAIL))
     return catalog.products()
 
 
-def summary_restatement(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def summary_restatement(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store: str | None = None
+) -> DataFrame:
     """Restate the stored summaries under the revised catalog and show how pounds moved."""
-    before = SalesAnalysis.from_parquet(spark, folder)
+    before = SalesAnalysis.from_folder(spark, folder, settings)
     summaries = SummaryStore(spark, _place(spark, store, "summaries"))
     summaries.publish(before.summaries)
 
-    revisions = _receive(spark, folder, store, SKU_HEADER, SKU_DETAIL)
-    header, detail = revise_sheets(before.input(SKU_HEADER), before.input(SKU_DETAIL), *revisions)
+    revisions = _receive(before, store, SKU_HEADER, SKU_DETAIL)
+    header, detail = revise_sheets(*before.inputs(SKU_HEADER, SKU_DETAIL), *revisions)
     after = SalesAnalysis.from_frames(
+        spark,
+        settings,
         sku_header=spool(header),
         sku_detail=spool(detail),
         sku_list=before.input(SKU_LIST),

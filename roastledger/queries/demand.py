@@ -7,61 +7,78 @@ from pyspark.sql import DataFrame, SparkSession
 from roastledger.analysis import SalesAnalysis
 from roastledger.models import trends, two_stage
 from roastledger.plans import series
+from roastledger.settings import DEFAULTS, Settings
 
 
-def origin_monthly_series(spark: SparkSession, folder: str) -> DataFrame:
+def origin_monthly_series(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Gap-free monthly pounds, with running totals, for every channel and origin."""
-    return SalesAnalysis.from_parquet(spark, folder).origin_series
+    return SalesAnalysis.from_folder(spark, folder, settings).origin_series
 
 
-def origin_growth_rates(spark: SparkSession, folder: str) -> DataFrame:
+def origin_growth_rates(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each origin's moving average, year-on-year growth and share of its channel."""
-    return series.growth_rates(origin_monthly_series(spark, folder))
+    return series.growth_rates(origin_monthly_series(spark, folder, settings))
 
 
-def seasonal_profile(spark: SparkSession, folder: str) -> DataFrame:
+def seasonal_profile(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each channel's mean monthly pounds by month of the year."""
-    return series.seasonal_profile(SalesAnalysis.from_parquet(spark, folder).sales)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes()
+    return series.seasonal_profile(analysis.sales)
 
 
-def seasonal_interval(spark: SparkSession, folder: str) -> DataFrame:
+def seasonal_interval(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The seasonal profile with 95% bootstrap error bars."""
-    return series.seasonal_interval(SalesAnalysis.from_parquet(spark, folder).sales)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes()
+    return series.seasonal_interval(analysis.sales)
 
 
-def origin_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def origin_forecast(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The two-stage forecast for every channel and origin."""
-    analysis = SalesAnalysis.from_parquet(spark, folder)
-    return two_stage.origin_forecast(analysis.origin_series, analysis.customer_growth)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings)
+    return two_stage.origin_forecast(analysis.origin_series, analysis.customer_growth, settings)
 
 
-def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_backtest(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """That forecast's out-of-sample error by horizon, beside a no-change forecast's."""
-    analysis = SalesAnalysis.from_parquet(spark, folder)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings)
     return two_stage.backtest(analysis.origin_series, analysis.customer_growth)
 
 
-def green_coffee_budget(spark: SparkSession, folder: str) -> DataFrame:
+def green_coffee_budget(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Next year's pounds to buy and their cost, by origin and month."""
-    analysis = SalesAnalysis.from_parquet(spark, folder)
-    return two_stage.green_budget(analysis.sales, analysis.customer_growth)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes("origin", "cost")
+    return two_stage.green_budget(analysis.sales, analysis.customer_growth, settings)
 
 
-def seasonal_regression_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def seasonal_regression_forecast(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A forecast with both trend and season for every channel and origin."""
-    return trends.seasonal_forecast(origin_monthly_series(spark, folder))
+    return trends.seasonal_forecast(origin_monthly_series(spark, folder, settings), settings)
 
 
-def robust_origin_trends(spark: SparkSession, folder: str) -> DataFrame:
+def robust_origin_trends(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A trend per channel and origin that a few bulk orders cannot drag away."""
-    return trends.robust_trends(origin_monthly_series(spark, folder))
+    return trends.robust_trends(origin_monthly_series(spark, folder, settings))
 
 
-def sku_trend_fits(spark: SparkSession, folder: str) -> DataFrame:
+def sku_trend_fits(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A trend line for every SKU, to find rising and fading ones."""
-    return trends.sku_trends(SalesAnalysis.from_parquet(spark, folder).fact)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes()
+    return trends.sku_trends(analysis.fact, settings.window)
 
 
-def product_smoothing_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def product_smoothing_forecast(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Next month's pounds for every product, weighted towards recent months."""
-    return trends.smoothing_forecast(SalesAnalysis.from_parquet(spark, folder).fact)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes("sku_index")
+    return trends.smoothing_forecast(analysis.fact, settings.window)

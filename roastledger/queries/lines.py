@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 from roastledger.analysis import SalesAnalysis
 from roastledger.operators.time_filter import keep_window
 from roastledger.plans import audits, matching, sales
-from roastledger.settings import DEFAULTS, DateWindow
-from roastledger.sources.feeds import SKU_LIST, TRANSACTIONS, read_parquet_feed
+from roastledger.settings import DEFAULTS, Settings
+from roastledger.sources.feeds import SKU_LIST, TRANSACTIONS
 
 
-def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
+def clean_transactions(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The raw lines without fake ones, missing prices filled from net sales."""
-    return sales.clean_lines(read_parquet_feed(spark, folder, TRANSACTIONS))
+    analysis = SalesAnalysis.from_folder(spark, folder, settings)
+    return sales.clean_lines(analysis.input(TRANSACTIONS))
 
 
-def date_window(spark: SparkSession, folder: str, window: DateWindow = DEFAULTS.window) -> DataFrame:
+def date_window(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The parsed time, year and month of each line inside the window."""
-    return keep_window(read_parquet_feed(spark, folder, TRANSACTIONS), window).select(
+    analysis = SalesAnalysis.from_folder(spark, folder, settings)
+    return keep_window(analysis.input(TRANSACTIONS), settings.window).select(
         "row_id",
         "created_at",
         F.year("created_at").alias("year"),
@@ -27,48 +31,63 @@ def date_window(spark: SparkSession, folder: str, window: DateWindow = DEFAULTS.
     )
 
 
-def sales_fact(spark: SparkSession, folder: str) -> DataFrame:
+def sales_fact(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each matched line with its product attributes, pounds and price per pound."""
-    return SalesAnalysis.from_parquet(spark, folder).fact.drop("sku_index")
+    return SalesAnalysis.from_folder(spark, folder, settings).fact.drop("sku_index")
 
 
-def channel_split(spark: SparkSession, folder: str) -> DataFrame:
+def channel_split(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The fact rows that belong to a selling channel, with that channel."""
-    return SalesAnalysis.from_parquet(spark, folder).sales.drop("sku_index")
+    return SalesAnalysis.from_folder(spark, folder, settings).sales.drop("sku_index")
 
 
-def channel_counts(spark: SparkSession, folder: str) -> DataFrame:
+def channel_counts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The number of fact rows in each channel."""
-    return sales.channel_counts(SalesAnalysis.from_parquet(spark, folder).fact)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes()
+    return sales.channel_counts(analysis.fact)
 
 
-def unmatched_transactions(spark: SparkSession, folder: str) -> DataFrame:
+def unmatched_transactions(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The lines that the fact loses for lack of a usable SKU, with the reason."""
-    return matching.unmatched_lines(SalesAnalysis.from_parquet(spark, folder).marked_lines)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings)
+    return matching.unmatched_lines(analysis.marked_lines)
 
 
-def join_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def join_coverage(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many lines find a SKU with a known weight."""
-    return SalesAnalysis.from_parquet(spark, folder).coverage
+    return SalesAnalysis.from_folder(spark, folder, settings).coverage
 
 
-def daily_match_counts(spark: SparkSession, folder: str) -> DataFrame:
+def daily_match_counts(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Matched and unmatched lines day by day, to see whether losses cluster in time."""
-    return matching.daily_match_counts(SalesAnalysis.from_parquet(spark, folder).marked_lines)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings)
+    return matching.daily_match_counts(analysis.marked_lines)
 
 
-def unmatched_sku_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+def unmatched_sku_suggestions(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The listed SKU that each mistyped SKU probably means."""
-    analysis = SalesAnalysis.from_parquet(spark, folder)
-    return matching.suggest_skus(analysis.input(TRANSACTIONS), analysis.input(SKU_LIST))
+    analysis = SalesAnalysis.from_folder(spark, folder, settings)
+    return matching.suggest_skus(*analysis.inputs(TRANSACTIONS, SKU_LIST))
 
 
-def transaction_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+def transaction_quality_profile(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every raw line accounted for by source: where it drops out and what it lacks."""
-    analysis = SalesAnalysis.from_parquet(spark, folder)
-    return audits.profile_lines(analysis.input(TRANSACTIONS), analysis.weighed_skus)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings)
+    lines = analysis.input(TRANSACTIONS)
+    return audits.profile_lines(lines, analysis.weighed_skus, settings.window)
 
 
-def repeated_transaction_lines(spark: SparkSession, folder: str) -> DataFrame:
+def repeated_transaction_lines(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Sales that were entered or exported more than once."""
-    return audits.repeated_lines(read_parquet_feed(spark, folder, TRANSACTIONS))
+    analysis = SalesAnalysis.from_folder(spark, folder, settings)
+    return audits.repeated_lines(analysis.input(TRANSACTIONS))

@@ -5,57 +5,73 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roastledger.analysis import SalesAnalysis
+from roastledger.exports import export_dimension, read_dimension
 from roastledger.plans import audits, catalog, skus
+from roastledger.settings import DEFAULTS, Settings
 from roastledger.sources.feeds import SKU_DETAIL, SKU_HEADER
+from roastledger.sources.scratch import scratch_folder
 
 
-def catalog_build(spark: SparkSession, folder: str) -> DataFrame:
+def catalog_build(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The clean catalog, one row per product key."""
-    return SalesAnalysis.from_parquet(spark, folder).catalog.drop("cost_source")
+    return SalesAnalysis.from_folder(spark, folder, settings).catalog.drop("cost_source")
 
 
-def catalog_costs(spark: SparkSession, folder: str) -> DataFrame:
+def catalog_costs(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's green coffee cost per pound, and where the figure comes from."""
-    return SalesAnalysis.from_parquet(spark, folder).catalog.select(
+    return SalesAnalysis.from_folder(spark, folder, settings).catalog.select(
         "header_row_id", "sku_index", "origin", "cost", "cost_source"
     )
 
 
-def distinct_origins(spark: SparkSession, folder: str) -> DataFrame:
+def distinct_origins(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every spelling of an origin in the catalog, with its number of products."""
-    return catalog.distinct_origins(SalesAnalysis.from_parquet(spark, folder).catalog)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings)
+    return catalog.distinct_origins(analysis.catalog)
 
 
-def sku_key_match(spark: SparkSession, folder: str) -> DataFrame:
+def sku_key_match(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each listed SKU's product key, and whether the catalog documents it."""
-    return SalesAnalysis.from_parquet(spark, folder).decoded_skus.select(
+    return SalesAnalysis.from_folder(spark, folder, settings).decoded_skus.select(
         "sku_row_id", "sku", "sku_index", "sku_index_length", "documented"
     )
 
 
-def inferred_origins(spark: SparkSession, folder: str) -> DataFrame:
+def inferred_origins(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The origin and blend class guessed for each undocumented product key."""
-    return skus.inferred_origins(SalesAnalysis.from_parquet(spark, folder).product_keys)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings)
+    return skus.inferred_origins(analysis.product_keys)
 
 
-def sku_weights(spark: SparkSession, folder: str) -> DataFrame:
+def sku_weights(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each listed SKU's unit code and package weight in pounds."""
-    return SalesAnalysis.from_parquet(spark, folder).decoded_skus.select(
+    return SalesAnalysis.from_folder(spark, folder, settings).decoded_skus.select(
         "sku_row_id", "sku", "unit_code", "unit_lbs"
     )
 
 
-def sku_dimension(spark: SparkSession, folder: str) -> DataFrame:
+def sku_dimension(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each listed SKU with its product attributes and package weight."""
-    return SalesAnalysis.from_parquet(spark, folder).dimension.select(*skus.DIMENSION_COLUMNS)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings)
+    return analysis.dimension.select(*skus.DIMENSION_COLUMNS)
 
 
-def catalog_audit(spark: SparkSession, folder: str) -> DataFrame:
+def sku_dimension_export(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store: str | None = None
+) -> DataFrame:
+    """The SKU dimension as later jobs will see it: exported as CSV, then read back."""
+    store = store or scratch_folder(spark, "dimension")
+    export_dimension(SalesAnalysis.from_folder(spark, folder, settings), store)
+    return read_dimension(spark, store)
+
+
+def catalog_audit(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The sheet rows that building the catalog drops, overrides or cannot use."""
-    analysis = SalesAnalysis.from_parquet(spark, folder)
-    return audits.audit_catalog(analysis.input(SKU_HEADER), analysis.input(SKU_DETAIL))
+    analysis = SalesAnalysis.from_folder(spark, folder, settings)
+    return audits.audit_catalog(*analysis.inputs(SKU_HEADER, SKU_DETAIL))
 
 
-def sku_list_audit(spark: SparkSession, folder: str) -> DataFrame:
+def sku_list_audit(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The listed SKUs that double sales, lose them or may weigh them wrongly."""
-    return audits.audit_sku_list(SalesAnalysis.from_parquet(spark, folder).decoded_skus)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings)
+    return audits.audit_sku_list(analysis.decoded_skus, settings.rules)

@@ -7,44 +7,55 @@ from pyspark.sql import DataFrame, SparkSession
 from roastledger.analysis import SalesAnalysis
 from roastledger.models import two_stage
 from roastledger.operators import distributions
+from roastledger.settings import DEFAULTS, Settings
 
 
-def b2b_monthly_series(spark: SparkSession, folder: str) -> DataFrame:
+def b2b_monthly_series(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Monthly wholesale pounds beside the running customer count."""
-    return SalesAnalysis.from_parquet(spark, folder).wholesale_series
+    return SalesAnalysis.from_folder(spark, folder, settings).wholesale_series
 
 
-def b2b_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def b2b_forecast(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A year of wholesale pounds, forecast from the trend in customers."""
-    return SalesAnalysis.from_parquet(spark, folder).wholesale_forecast
+    return SalesAnalysis.from_folder(spark, folder, settings).wholesale_forecast
 
 
-def b2b_forecast_intervals(spark: SparkSession, folder: str) -> DataFrame:
+def b2b_forecast_intervals(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The wholesale forecast with 95% bootstrap bounds."""
-    return two_stage.forecast_intervals(b2b_monthly_series(spark, folder))
+    return two_stage.forecast_intervals(b2b_monthly_series(spark, folder, settings), settings)
 
 
-def b2b_regression_fits(spark: SparkSession, folder: str) -> DataFrame:
+def b2b_regression_fits(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Coefficients and in-sample quality of the forecast's two lines."""
-    return two_stage.fit_report(b2b_monthly_series(spark, folder))
+    return two_stage.fit_report(b2b_monthly_series(spark, folder, settings))
 
 
-def b2b_residuals(spark: SparkSession, folder: str) -> DataFrame:
+def b2b_residuals(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Actual against fitted monthly values of both lines."""
-    return two_stage.residuals(b2b_monthly_series(spark, folder))
+    return two_stage.residuals(b2b_monthly_series(spark, folder, settings))
 
 
-def residual_histogram(spark: SparkSession, folder: str) -> DataFrame:
+def residual_histogram(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The residuals of the pounds line as a ten-bin density histogram."""
-    bins = distributions.histogram(b2b_residuals(spark, folder), "residual")
+    bins = distributions.histogram(b2b_residuals(spark, folder, settings), "residual")
     return bins.withColumnRenamed("count", "residuals")
 
 
-def residual_normal_fit(spark: SparkSession, folder: str) -> DataFrame:
+def residual_normal_fit(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The normal distribution that fits those residuals best."""
-    return distributions.normal_fit(b2b_residuals(spark, folder), "residual")
+    return distributions.normal_fit(b2b_residuals(spark, folder, settings), "residual")
 
 
-def residual_density(spark: SparkSession, folder: str) -> DataFrame:
+def residual_density(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A smooth estimate of those residuals' density."""
-    return distributions.kernel_density(b2b_residuals(spark, folder), "residual")
+    return distributions.kernel_density(b2b_residuals(spark, folder, settings), "residual")

@@ -92,11 +92,16 @@ class ProductRules:
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything that a run can vary."""
+    """Everything that a run can vary.
+
+    CSV fields may hold line breaks, which ties each file to one task. Turn `csv_line_breaks`
+    off for exports known to have none, and large files are split among many.
+    """
 
     window: DateWindow = field(default_factory=DateWindow)
     rules: ProductRules = field(default_factory=ProductRules)
     forecast_year: int = 2018
+    csv_line_breaks: bool = True
 
 
 DEFAULTS = Settings()

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roastledger.functions.text import null_if_missing, quoted
+from roastledger.functions.text import null_if_missing
 from roastledger.sources.feeds import Feed, InputError, require_columns
 from roastledger.sources.folders import exists
 from roastledger.sources.scratch import spool
@@ -18,15 +20,13 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
-def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
-    """Read a CSV file, or a folder of parts with equal headers, with every column as text.
-
-    Fields may hold line breaks, which ties each file to one task. Pass `line_breaks=False` for
-    exports known to have none, and large files are split as usual.
-    """
+def read_csv_text(
+    spark: SparkSession, path: str, header: bool = True, line_breaks: bool = True
+) -> DataFrame:
+    """Read a CSV file, or a folder of parts, with every column as text."""
     if not exists(spark, path):
         raise InputError(f"The input {path} does not exist")
-    return spark.read.csv(path, header=True, escape='"', multiLine=line_breaks, enforceSchema=False)
+    return spark.read.csv(path, header=header, escape='"', multiLine=line_breaks)
 
 
 def read_csv_feed(
@@ -35,43 +35,60 @@ def read_csv_feed(
     """Read one input by header name with its declared types, and number its rows from 1.
 
     Missing-value words become null, absent optional columns are added as null, and undeclared
-    columns pass through as text. The files are parsed once, here; later steps read a columnar
-    copy.
+    columns pass through as text. The parts of a folder follow each other by name and must share
+    their header. The files are parsed once, here; later steps read a columnar copy.
     """
-    raw = read_csv_text(spark, path, line_breaks)
-    headers = raw.columns[: len(feed.fields)] if feed.leading_only else raw.columns
-    require_columns(headers, [field.header for field in feed.required], path)
+    records = read_csv_text(spark, path, header=False, line_breaks=line_breaks)
+    cells = records.columns[: len(feed.fields)] if feed.leading_only else records.columns
+    header = list(records.select(cells).first() or ())
+    require_columns(header, [field.header for field in feed.required], path)
+    parsed = records.select(
+        *_bind(header, cells, feed),
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_counter"),
+        (F.array(cells) == F.lit(header)).alias("_is_header"),
+    )
+    return _number_rows(spool(parsed))
+
 
-    text = {header: F.col(quoted(header)) for header in headers}
+def _bind(header: Sequence[str | None], cells: Sequence[str], feed: Feed) -> list[Column]:
+    """The feed's typed fields, then the other named columns. Of equal names the first counts."""
+    unbound = {name: F.col(cells[header.index(name)]) for name in header if name}
     absent = F.lit(None).cast("string")
-    declared = [field.parse(text.pop(field.header, absent)) for field in feed.fields]
+    bound = [field.parse(unbound.pop(field.header, absent)) for field in feed.fields]
     taken = {"row_id", *(field.name for field in feed.fields)}
-    passed = [
-        null_if_missing(value).alias(f"file_{header}" if header.lower() in taken else header)
-        for header, value in text.items()
-    ]
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    counter = F.monotonically_increasing_id()
-    return _number_rows(
-        spool(raw.select(*declared, *passed, split.alias("_split"), counter.alias("_counter")))
-    )
+    for name, text in unbound.items():
+        while name.lower() in taken:
+            name = f"extra_{name}"
+        taken.add(name.lower())
+        bound.append(null_if_missing(text).alias(name))
+    return bound
 
 
-def _number_rows(rows: DataFrame) -> DataFrame:
-    """Turn a counter that is consecutive within each file split into the position overall.
+def _number_rows(records: DataFrame) -> DataFrame:
+    """Drop each file's header and give the other records their position in the whole input.
 
-    Spark hands splits to tasks by size, so the counter alone does not follow the files. The
-    table of shifts has one row per split, the same list that Spark keeps to plan the scan.
+    `_counter` is consecutive within a file split, but Spark hands splits to tasks by size, so
+    each split is shifted to its place. The table of splits is as long as the list that Spark
+    itself keeps to plan the scan, which bounds both the window and the broadcast.
     """
+    opens_file = F.col("_split.file_block_start") == 0
     earlier = Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    shift = F.zeroifnull(F.sum("_rows").over(earlier)) + 1 - F.col("_first")
-    shifts = (
-        rows.groupBy("_split")
-        .agg(F.min("_counter").alias("_first"), F.count("*").alias("_rows"))
-        .select("_split", shift.alias("_shift"))
+    splits = spool(
+        records.groupBy("_split")
+        .agg(
+            (F.min("_counter") + opens_file.cast("int")).alias("_first"),
+            (F.count("*") - opens_file.cast("int")).alias("_rows"),
+            (opens_file & ~F.min_by("_is_header", "_counter")).alias("_strays"),
+        )
+        .withColumn("_before", F.zeroifnull(F.sum("_rows").over(earlier)))
     )
+    if stray := splits.where("_strays").select("_split.file_path").first():
+        raise InputError(f"The header of {stray.file_path} differs from that of the other parts")
+    offset = F.col("_counter") - F.col("_first")
     return (
-        rows.join(F.broadcast(shifts), "_split")
-        .select((F.col("_counter") + F.col("_shift")).alias("row_id"), "*")
-        .drop("_split", "_counter", "_shift")
+        records.join(F.broadcast(splits), "_split")
+        .where(offset >= 0)
+        .select((F.col("_before") + offset + 1).alias("row_id"), "*")
+        .drop(*splits.columns, "_counter", "_is_header")
     )

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roastledger.plans.customers import first_sightings
 from roastledger.plans.matching import match_lines, unmatched_skus
 from roastledger.plans.sales import build_fact, split_channels
-from roastledger.plans.summaries import SUMMARY_KEYS, monthly_summaries
+from roastledger.plans.summaries import PRODUCT_FILTERS, SUMMARY_KEYS, monthly_summaries
 from roastledger.settings import DEFAULTS, DateWindow
 from roastledger.sources.tables import KeyedTable
 from roastledger.streaming.inbox import Inbox
@@ -32,7 +32,8 @@ class _LiveAggregate:
         return self._table.read()
 
     def _follow(self, inbox: Inbox, aggregate: DataFrame) -> StreamingQuery:
-        return inbox.start(aggregate, "update", self._store, self._table.folder)
+        writer = inbox.writer(aggregate, "update", self._table.folder)
+        return writer.foreachBatch(self._store).start()
 
     def _store(self, changed: DataFrame, batch: int) -> None:
         if self._table.has(batch):
@@ -48,7 +49,8 @@ class LiveSummaries(_LiveAggregate):
     keys = SUMMARY_KEYS
 
     def start(self, lines: Inbox, dimension: DataFrame) -> StreamingQuery:
-        fact = build_fact(lines.stream(), dimension, self._window, lines.arrived())
+        skus = dimension.select("sku", "unit_lbs", *PRODUCT_FILTERS)
+        fact = build_fact(lines.stream(), skus, self._window, lines.arrived())
         return self._follow(lines, monthly_summaries(split_channels(fact)))
 
 

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from roastledger.operators.sizing import stored
 from roastledger.plans.matching import match_lines, unmatched_lines
 from roastledger.plans.sales import build_fact, with_channel
 from roastledger.settings import DEFAULTS, DateWindow
-from roastledger.sources.scratch import spool
-from roastledger.sources.tables import BatchTable
 from roastledger.streaming.inbox import Inbox
 
 LIVE_FACT_COLUMNS = (
@@ -19,30 +18,32 @@ LIVE_FACT_COLUMNS = (
 
 
 class LiveFact:
-    """Every arriving line ends up exactly once in the fact or among the unmatched lines.
+    """Every analysed line ends up exactly once in the fact or among the unmatched lines.
 
-    No state is kept. Each of the two tables stores a batch number once, so a replay only
-    completes whichever of them a stop had cut off.
+    Each of the two tables is written by a stateless query of its own. Spark's file sink logs
+    which files belong to finished batches, so a replay after a stop doubles nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, window: DateWindow = DEFAULTS.window):
+        self._spark = spark
         self._folder = folder
-        self._fact = BatchTable(spark, f"{folder}/fact")
-        self._unmatched = BatchTable(spark, f"{folder}/unmatched")
         self._window = window
 
-    def start(self, lines: Inbox, dimension: DataFrame) -> StreamingQuery:
-        skus = spool(dimension.select("sku_row_id", "sku", "origin", "unit_lbs"))
+    def start(self, lines: Inbox, dimension: DataFrame) -> list[StreamingQuery]:
+        skus = stored(dimension.select("sku_row_id", "sku", "origin", "unit_lbs"))
+        fact = build_fact(lines.stream(), skus, self._window, lines.arrived())
+        marked = match_lines(lines.stream(), skus, self._window, lines.arrived())
+        return [
+            self._append(lines, with_channel(fact).select(*LIVE_FACT_COLUMNS), "fact"),
+            self._append(lines, unmatched_lines(marked), "unmatched"),
+        ]
 
-        def store(arrived: DataFrame, batch: int) -> None:
-            fact = with_channel(build_fact(arrived, skus, self._window))
-            self._fact.append(batch, fact.select(*LIVE_FACT_COLUMNS))
-            self._unmatched.append(batch, unmatched_lines(match_lines(arrived, skus, self._window)))
-
-        return lines.start(lines.stream(), "append", store, self._folder)
+    def _append(self, lines: Inbox, rows: DataFrame, table: str) -> StreamingQuery:
+        folder = f"{self._folder}/{table}"
+        return lines.writer(rows, "append", folder).format("parquet").start(f"{folder}/rows")
 
     def read(self) -> DataFrame:
-        return self._fact.read().drop("batch")
+        return self._spark.read.parquet(f"{self._folder}/fact/rows")
 
     def read_unmatched(self) -> DataFrame:
-        return self._unmatched.read().drop("batch")
+        return self._spark.read.parquet(f"{self._folder}/unmatched/rows")

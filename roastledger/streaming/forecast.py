@@ -36,7 +36,8 @@ class LiveForecast:
                 forecast(series, self._settings).write.parquet(f"{draft}/forecast")
 
         monthly_lbs = monthly_totals(select_channel(fact, "b2b"), "lbs")
-        return lines.start(monthly_lbs, "complete", republish, self._tables.folder)
+        writer = lines.writer(monthly_lbs, "complete", self._tables.folder)
+        return writer.foreachBatch(republish).start()
 
     def read(self) -> DataFrame:
         """The last published forecast."""

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from roastledger.sources.feeds import Feed
 
@@ -33,10 +32,8 @@ class Inbox:
         """What is in the folder now, as a plain table."""
         return self.spark.read.schema(self.feed.schema).parquet(self.folder)
 
-    def start(
-        self, result: DataFrame, mode: str, store: Callable[[DataFrame, int], None], folder: str
-    ) -> StreamingQuery:
-        """Hand each batch of `result` and its number to `store`.
+    def writer(self, result: DataFrame, mode: str, folder: str) -> DataStreamWriter:
+        """A writer for a stream derived from this inbox, on the inbox's schedule.
 
         Progress is kept in the job's own `folder`, beside its tables, so that the two cannot
         part. After a stop the last batch may come again, under the same number.
@@ -46,6 +43,4 @@ class Inbox:
             result.writeStream.outputMode(mode)
             .option("checkpointLocation", f"{folder}/progress")
             .trigger(**trigger)
-            .foreachBatch(store)
-            .start()
         )

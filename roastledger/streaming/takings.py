@@ -39,10 +39,11 @@ class LiveTakings:
         self._days_allowed = days_allowed
 
     def start(self, lines: Inbox) -> StreamingQuery:
-        real = without_nan(lines.stream()).where(~is_fake_line())
-        timed = keep_window(real.withColumn("sold_at", F.col("created_at")), self._window, "sold_at")
+        # Copies are recognised by the raw text of their time, so a second column is parsed.
+        raw = without_nan(lines.stream()).withColumn("sold_at", F.col("created_at"))
+        timed = keep_window(raw.where(~is_fake_line()), self._window, "sold_at")
         dated = timed.withColumn("sale_date", F.to_date("sold_at")).drop("sold_at")
-        return lines.start(dated, "append", self._store, self._folder)
+        return lines.writer(dated, "append", self._folder).foreachBatch(self._store).start()
 
     def _store(self, lines: DataFrame, batch: int) -> None:
         delay = F.datediff("loaded_on", "sale_date")

@@ -1,17 +1,29 @@
-"""Comparing Spark results with expected rows and with the SQL definitions."""
+"""Building small inputs, and comparing results with expected rows or SQL definitions."""
 
 from __future__ import annotations
 
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
-
-from roastledger.sources.feeds import DELIVERIES, FEEDS
-
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+from roastledger.sources.feeds import Feed
+
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "boolean": pa.bool_(),
+    "date": pa.date32(),
+    "double": pa.float64(),
+    "int": pa.int32(),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 DUCKDB_TYPES = {
     "bigint": "BIGINT",
     "boolean": "BOOLEAN",
@@ -23,6 +35,40 @@ DUCKDB_TYPES = {
 }
 
 
+def _arrow(schema: str, rows: Iterable[Sequence]) -> pa.Table:
+    """Rows that are shorter than the schema are padded with nulls."""
+    columns = [column.replace("`", "").split() for column in schema.split(",")]
+    layout = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns])
+    return pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout)
+
+
+def frame(spark: SparkSession, schema: str | Feed, rows: Iterable[Sequence]) -> DataFrame:
+    schema = schema.schema if isinstance(schema, Feed) else schema
+    return spark.createDataFrame(_arrow(schema, rows), schema)
+
+
+def write_file(path: Path, feed: Feed, rows: Iterable[Sequence]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow(feed.schema, rows), path)
+
+
+def numbered(rows: Iterable[Sequence], start: int = 1) -> list[tuple]:
+    return [(row_id, *row) for row_id, row in enumerate(rows, start)]
+
+
+@contextmanager
+def session_conf(spark: SparkSession, settings: dict[str, str]):
+    """Apply some settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
@@ -30,10 +76,9 @@ def data_folder(scale: str) -> str:
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory connection with the folder's input tables as views."""
     connection = duckdb.connect()
-    for feed in (*FEEDS, DELIVERIES):
-        path = Path(folder, f"{feed.table}.parquet")
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {feed.table} AS FROM '{files}'")
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from roastledger.operators.months import monthly_totals
 from roastledger.operators.sizing import reused
 from roastledger.plans import customers, matching, series, skus
 from roastledger.plans.catalog import describe_products, list_products
+from roastledger.plans.revisions import apply_delivery
 from roastledger.plans.sales import build_fact, select_channel, split_channels
 from roastledger.plans.summaries import PRODUCT_FILTERS, monthly_summaries
 from roastledger.settings import DEFAULTS, Settings
@@ -92,6 +93,16 @@ class SalesAnalysis:
             return self
         return self.using(self.dimension.select("sku", "unit_lbs", *attributes))
 
+    def with_deliveries(self, delivered: Mapping[Feed, DataFrame]) -> SalesAnalysis:
+        """The analysis of the raw inputs as they will be once these rows are taken in."""
+
+        def read(feed: Feed) -> DataFrame:
+            if feed not in delivered:
+                return self.input(feed)
+            return apply_delivery(feed, self.input(feed), delivered[feed])
+
+        return SalesAnalysis(self.spark, read, self.settings)
+
     def inputs(self, *feeds: Feed) -> list[DataFrame]:
         """Open and check several inputs at once."""
         return side_by_side(self.spark, self.input, feeds)

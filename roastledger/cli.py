@@ -11,13 +11,22 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from roastledger import exports, queries
 from roastledger.analysis import SalesAnalysis
 from roastledger.functions.channels import CHANNELS
 from roastledger.session import build_session
 from roastledger.settings import DEFAULTS, DateWindow, ProductRules, Settings
-from roastledger.sources.feeds import InputError
+from roastledger.sources.feeds import CUSTOMERS, TRANSACTIONS, InputError
+from roastledger.stores.fact import FactStore
+from roastledger.streaming.aggregates import LiveFirstSightings, LiveSummaries, LiveUnmatchedSkus
+from roastledger.streaming.fact import LiveFact
+from roastledger.streaming.forecast import LiveForecast
+from roastledger.streaming.inbox import Inbox, await_all
+from roastledger.streaming.takings import LiveTakings
+
+LIVE_JOBS = ("fact", "summaries", "unmatched", "takings", "forecast", "sightings")
 
 
 def reports() -> dict[str, Callable[..., DataFrame]]:
@@ -38,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     day, window = date.fromisoformat, DEFAULTS.window
     job = argparse.ArgumentParser(add_help=False)
     job.add_argument("--input", required=True, help="folder with the inputs, as CSV or Parquet")
-    job.add_argument("--output", required=True, help="results appear in OUTPUT/current")
+    job.add_argument("--output", required=True, help="the job's own folder for its results")
     job.add_argument("--start", type=day, default=window.start, help="first day analysed")
     job.add_argument("--end", type=day, default=window.end, help="first day left out")
     job.add_argument("--year", type=int, default=DEFAULTS.forecast_year, help="year to forecast")
@@ -51,11 +60,19 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("dimension", parents=[job], help="write the SKU dimension")
     fact = commands.add_parser("fact", parents=[job], help="write the sales fact")
     fact.add_argument("--channel", choices=CHANNELS, help="only this selling channel")
-    fact.add_argument("--dimension", help="output folder of an earlier `dimension` or `run`")
     commands.add_parser("summaries", parents=[job], help="write the dashboard feed")
     commands.add_parser("forecast", parents=[job], help="write the wholesale forecast")
     report = commands.add_parser("report", parents=[job], help="write any report as Parquet")
     report.add_argument("name", choices=reports(), metavar="NAME", help="see `list`")
+    report.add_argument("--store", help="where merges keep their tables from run to run")
+    load = commands.add_parser("load", parents=[job], help="add the lines to a stored fact")
+    load.add_argument("--batch", type=int, required=True, help="this delivery's number")
+    follow = commands.add_parser("follow", parents=[job], help="keep a result current as a stream")
+    follow.add_argument("job", choices=LIVE_JOBS)
+    follow.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
+    follow.add_argument("--every", help="such as '5 minutes'; by default, stop when caught up")
+    for command in (fact, load, follow):
+        command.add_argument("--dimension", help="output folder of an earlier `dimension` or `run`")
     commands.add_parser("list", help="describe the reports")
     return parser
 
@@ -69,30 +86,58 @@ def _settings(args: argparse.Namespace) -> Settings:
     )
 
 
-def _write_report(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+def _write_report(analysis: SalesAnalysis, args: argparse.Namespace) -> None:
     report = reports()[args.name]
     keeps_files = "store" in inspect.signature(report).parameters
-    with exports.replacing_outputs(spark, args.output) as draft:
-        extra = {"store": f"{draft}/store"} if keeps_files else {}
-        report(spark, args.input, settings, **extra).write.parquet(f"{draft}/{args.name}")
+    with exports.replacing_outputs(analysis.spark, args.output) as draft:
+        extra = {"store": args.store or f"{draft}/store"} if keeps_files else {}
+        rows = report(analysis.spark, args.input, analysis.settings, **extra)
+        rows.write.parquet(f"{draft}/{args.name}")
+
+
+def _start_stream(analysis: SalesAnalysis, args: argparse.Namespace) -> list[StreamingQuery]:
+    spark, settings = analysis.spark, analysis.settings
+    feed = CUSTOMERS if args.job == "sightings" else TRANSACTIONS
+    inbox = Inbox(spark, args.inbox, feed, interval=args.every)
+    place = (spark, args.output, settings.window)
+    match args.job:
+        case "fact":
+            return LiveFact(*place).start(inbox, analysis.dimension)
+        case "summaries":
+            return [LiveSummaries(*place).start(inbox, analysis.dimension)]
+        case "unmatched":
+            return [LiveUnmatchedSkus(*place).start(inbox, analysis.weighed_skus)]
+        case "takings":
+            return [LiveTakings(*place).start(inbox)]
+        case "sightings":
+            return [LiveFirstSightings(*place).start(inbox)]
+    job = LiveForecast(spark, args.output, settings)
+    return [job.start(inbox, analysis.dimension, analysis.customer_growth)]
 
 
 def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> exports.Report:
     analysis = SalesAnalysis.from_folder(spark, args.input, settings)
+    if getattr(args, "dimension", None):
+        analysis = analysis.using(exports.read_dimension(spark, args.dimension))
     match args.command:
         case "run":
             return exports.full_run(spark, args.input, args.output, settings)
-        case "fact":
-            given = exports.read_dimension(spark, args.dimension) if args.dimension else None
-            return exports.export_fact(analysis.using(given), args.output, args.channel)
-        case "forecast":
-            return exports.export_forecast(analysis, args.output)
         case "dimension":
             exports.export_dimension(analysis, args.output)
+        case "fact":
+            return exports.export_fact(analysis, args.output, args.channel)
         case "summaries":
             exports.export_summaries(analysis, args.output)
+        case "forecast":
+            return exports.export_forecast(analysis, args.output)
         case "report":
-            _write_report(spark, args, settings)
+            _write_report(analysis, args)
+        case "load":
+            store = FactStore(spark, args.output, settings.window)
+            store.load(args.batch, analysis.input(TRANSACTIONS), analysis.dimension)
+            return {"finished_batches": store.finished_batches()}
+        case "follow":
+            await_all(_start_stream(analysis, args))
     return {}
 
 
@@ -110,4 +155,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         figures = _run(build_session(), args, _settings(args))
     except InputError as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
-    print(json.dumps({"output": f"{args.output}/{exports.CURRENT}", **figures}, indent=2))
+    print(json.dumps({"output": args.output, **figures}, indent=2))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roastledger.functions.numbers import total
 from roastledger.functions.times import month_end
 from roastledger.operators.ordering import running_totals, top_per_group
+from roastledger.plans.sales import is_documented
 
 # Sketches of this many map tasks are merged before the last merge, which runs in one task.
 _SKETCH_FAN_IN = 256
@@ -40,7 +41,7 @@ def volume_ranking(fact: DataFrame) -> DataFrame:
 def documentation_backlog(inferred: DataFrame, fact: DataFrame) -> DataFrame:
     """Rank the undocumented product keys of `skus.inferred_origins` by pounds sold."""
     sold = (
-        fact.where(F.col("geisha").isNull())
+        fact.where(~is_documented())
         .groupBy("sku_index")
         .agg(
             F.count("*").alias("fact_rows"),

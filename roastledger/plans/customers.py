@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roastledger.functions.numbers import ratio
+from roastledger.functions.numbers import ratio, total
 from roastledger.functions.times import in_window, month_end, months_apart
 from roastledger.operators.dedup import keep_first
 from roastledger.operators.months import by_month, fill_months, monthly_totals, running_sum
@@ -120,6 +120,33 @@ def reorder_gaps(sales: DataFrame, window: DateWindow = DEFAULTS.window) -> Data
     )
 
 
+def trace_returns(fact: DataFrame) -> DataFrame:
+    """Set each day's return of a SKU by a known customer against that customer's purchases.
+
+    `last_bought` is their latest purchase of it up to that day. A negative `balance_lbs` means
+    that more has come back than they ever bought. Lines are first reduced to one row a day, so
+    no customer's history of a SKU is longer than the calendar.
+    """
+    lbs, holding = F.col("lbs"), ("customer_id", "sku")
+    so_far = Window.partitionBy(*holding).orderBy("day")
+    last_bought = F.max(F.when(F.col("bought_lbs") > 0, F.col("day"))).over(so_far)
+    return (
+        fact.where(F.col("customer_id").isNotNull())
+        .groupBy(*holding, F.to_date("created_at").alias("day"))
+        .agg(
+            total(lbs, where=lbs > 0).alias("bought_lbs"),
+            total(-lbs, where=lbs < 0).alias("returned_lbs"),
+        )
+        .select(
+            *(*holding, F.col("day").alias("return_date"), "returned_lbs"),
+            last_bought.alias("last_bought"),
+            F.datediff("day", last_bought).alias("days_held"),
+            F.sum(F.col("bought_lbs") - F.col("returned_lbs")).over(so_far).alias("balance_lbs"),
+        )
+        .where(F.col("returned_lbs") > 0)
+    )
+
+
 def trailing_buyers(sales: DataFrame, months: int = 12, sketch_bits: int = 13) -> DataFrame:
     """Estimate each channel and origin's distinct buyers over the last `months` months.
 

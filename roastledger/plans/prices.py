@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roastledger.functions.numbers import total
+from roastledger.functions.numbers import ratio, total
 from roastledger.functions.products import grade_label
-from roastledger.functions.times import month_end
+from roastledger.functions.times import month_end, month_index
 from roastledger.operators.lookup import lookup_join
 from roastledger.operators.ordering import middle_values
+from roastledger.settings import DEFAULTS, DateWindow
 from roastledger.sources.scratch import checkpoint, spool
 
 QUANTILES = {"p10": 0.10, "p50": 0.50, "p90": 0.90, "p99": 0.99}
@@ -32,6 +35,43 @@ def green_margins(sales: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(sales: DataFrame, window: DateWindow = DEFAULTS.window) -> DataFrame:
+    """Explain each channel's change in revenue since the same month a year earlier.
+
+    SKUs sold in both months account for a volume, a mix and a price effect, and the others for
+    a gain or a loss. The five add up to the change. Returns and unpriced rows are left out.
+    """
+    lbs, revenue, is_prior = F.col("lbs"), F.col("revenue"), F.col("months_on") > 0
+    per_sku = (
+        sales.where((lbs > 0) & F.col("price").isNotNull())
+        .groupBy("channel", "sku", month_end())
+        .agg(F.sum(lbs).alias("lbs"), F.sum(F.col("price") * F.col("quantity")).alias("revenue"))
+        .withColumn("months_on", F.explode(F.lit([0, 12])))
+        .withColumn("month_end", month_end(F.add_months("month_end", "months_on")))
+        .where(month_index("month_end", window).between(13, window.months))
+        .groupBy("channel", "sku", "month_end")
+        .agg(
+            total(lbs, where=is_prior).alias("prior_lbs"),
+            total(revenue, where=is_prior).alias("prior_revenue"),
+            total(lbs, where=~is_prior).alias("lbs"),
+            total(revenue, where=~is_prior).alias("revenue"),
+        )
+    )
+    prior_lbs, prior_revenue = F.col("prior_lbs"), F.col("prior_revenue")
+    kept = partial(total, where=(lbs > 0) & (prior_lbs > 0))
+    at_prior_mix = F.zeroifnull(kept(lbs) * ratio(kept(prior_revenue), kept(prior_lbs)))
+    at_prior_prices = kept(lbs * ratio(prior_revenue, prior_lbs))
+    return per_sku.groupBy("channel", "month_end").agg(
+        total(prior_revenue).alias("prior_revenue"),
+        (at_prior_mix - kept(prior_revenue)).alias("volume_effect"),
+        (at_prior_prices - at_prior_mix).alias("mix_effect"),
+        (kept(revenue) - at_prior_prices).alias("price_effect"),
+        total(revenue, where=prior_lbs == 0).alias("gained_skus"),
+        total(-prior_revenue, where=lbs == 0).alias("lost_skus"),
+        total(revenue).alias("revenue"),
+    )
+
+
 def by_grade_and_size(sales: DataFrame) -> DataFrame:
     """Plain mean, pound-weighted mean and exact median price per channel, grade and size."""
     keys = ["channel", "grade", "unit_lbs"]

@@ -100,6 +100,11 @@ def channel_counts(fact: DataFrame) -> DataFrame:
     return with_channel(fact).agg(*counts).unpivot([], list(CHANNELS), "channel", "fact_rows")
 
 
+def is_documented() -> Column:
+    """Whether the catalog knows a row's product; only then are its grade flags set."""
+    return F.col("geisha").isNotNull()
+
+
 def is_purchase() -> Column:
     """Whether a row shows a known customer buying something."""
     return (F.col("quantity") > 0) & F.col("customer_id").isNotNull()

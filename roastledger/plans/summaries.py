@@ -7,6 +7,7 @@ that have a channel.
 from __future__ import annotations
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from roastledger.functions.channels import consumer_source_label
 from roastledger.functions.numbers import total
 from roastledger.functions.times import month_end
+from roastledger.plans.sales import is_documented
 
 PRODUCT_FILTERS = ("origin", "blend", "roast_level", "type")
 SUMMARY_KEYS = ("channel", "year", "month", "origin", "source", "blend", "roast_level", "type")
@@ -67,7 +69,7 @@ def reconcile(sales: DataFrame) -> DataFrame:
 
     `sales` also needs `repeated`, true where the dimension row repeats an earlier listing.
     """
-    documented = F.col("geisha").isNotNull()
+    documented = is_documented()
     return sales.groupBy("channel", month_end()).agg(
         total("lbs").alias("fact_lbs"),
         total("lbs", where=is_complete()).alias("summary_lbs"),
@@ -91,10 +93,25 @@ def late_pounds(sales: DataFrame) -> DataFrame:
 
 def compare_summaries(before: DataFrame, after: DataFrame) -> DataFrame:
     """Pounds per channel, month and origin in two versions of the summaries."""
-    both = before.withColumn("revised", F.lit(False)).unionByName(
-        after.withColumn("revised", F.lit(True))
-    )
-    return both.groupBy("channel", "year", "month", "origin").agg(
-        total("sales", where=~F.col("revised")).alias("sales_before"),
-        total("sales", where=F.col("revised")).alias("sales_after"),
+    return _compare(before, after, ["channel", "year", "month", "origin"], sales=F.col("sales"))
+
+
+def compare_sales(before: DataFrame, after: DataFrame) -> DataFrame:
+    """All pounds and undocumented pounds per channel and month in two versions of the sales."""
+    lbs = F.col("lbs")
+    keys = ["channel", month_end()]
+    return _compare(before, after, keys, lbs=lbs, undocumented_lbs=F.when(~is_documented(), lbs))
+
+
+def _compare(
+    before: DataFrame, after: DataFrame, keys: Sequence[Column | str], **amounts: Column
+) -> DataFrame:
+    both = before.withColumn("side", F.lit("before")).unionByName(
+        after.withColumn("side", F.lit("after"))
     )
+    totals = [
+        total(amount, where=F.col("side") == side).alias(f"{name}_{side}")
+        for name, amount in amounts.items()
+        for side in ("before", "after")
+    ]
+    return both.groupBy(*keys).agg(*totals)

@@ -52,6 +52,12 @@ def green_margin_by_origin(
     return prices.green_margins(analysis.sales)
 
 
+def revenue_bridge(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each channel's year-on-year change in revenue, split into volume, mix, price and range."""
+    analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes()
+    return prices.revenue_bridge(analysis.sales, settings.window)
+
+
 def price_by_grade_and_size(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -45,6 +45,12 @@ def b2b_reorder_gaps(spark: SparkSession, folder: str, settings: Settings = DEFA
     return customers.reorder_gaps(analysis.channel("b2b"), settings.window)
 
 
+def returns_traced(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each return with the purchase that it follows, to find refunds that no sale explains."""
+    analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes()
+    return customers.trace_returns(analysis.fact)
+
+
 def approx_active_customers(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

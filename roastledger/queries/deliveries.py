@@ -1,7 +1,7 @@
 """Reading delivered files and merging them into stored tables.
 
 Quarantines and tables go under `store`, by default a folder that lasts only as long as the
-application. To maintain tables across runs, use `roastledger.stores` directly.
+application. A table is built from the inputs when the store lacks it; later runs only merge.
 """
 
 from __future__ import annotations
@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from roastledger.analysis import SalesAnalysis
 from roastledger.functions.products import name_or_unknown
+from roastledger.plans.summaries import compare_sales
 from roastledger.settings import DEFAULTS, Settings
 from roastledger.sources import deliveries
 from roastledger.sources.feeds import (
     CUSTOMERS,
     DELIVERIES,
+    FEEDS,
     SKU_DETAIL,
     SKU_HEADER,
     SKU_LIST,
@@ -23,7 +25,7 @@ from roastledger.sources.feeds import (
     Feed,
 )
 from roastledger.sources.scratch import scratch_folder, spool
-from roastledger.stores.catalog import CatalogStore, revise_sheets
+from roastledger.stores.catalog import CatalogStore
 from roastledger.stores.customers import CustomerRegister
 from roastledger.stores.dimension import DimensionStore
 from roastledger.stores.summaries import SummaryStore
@@ -38,6 +40,10 @@ def _receive(analysis: SalesAnalysis, store: str | None, *feeds: Feed) -> list[D
     return deliveries.receive(analysis.input(DELIVERIES), feeds, quarantine)
 
 
+def _after_deliveries(analysis: SalesAnalysis, store: str | None, *feeds: Feed) -> SalesAnalysis:
+    return analysis.with_deliveries(dict(zip(feeds, _receive(analysis, store, *feeds))))
+
+
 def csv_file_validation(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store: str | None = None
 ) -> DataFrame:
@@ -83,7 +89,8 @@ def customer_file_merge(
     """Store the customer register, add the delivered newcomers, and return it."""
     analysis = SalesAnalysis.from_folder(spark, folder, settings)
     register = CustomerRegister(spark, _place(spark, store, "customers"), settings.window)
-    register.merge(analysis.input(CUSTOMERS))
+    if not register.exists():
+        register.merge(analysis.input(CUSTOMERS))
     register.merge(*_receive(analysis, store, CUSTOMERS))
     return register.read()
 
@@ -98,7 +105,8 @@ def sku_dimension_upsert(
     analysis = SalesAnalysis.from_folder(spark, folder, settings)
     catalog = spool(analysis.catalog)
     dimension = DimensionStore(spark, _place(spark, store, "dimension"), settings.rules)
-    dimension.build(analysis.input(SKU_LIST), catalog)
+    if not dimension.exists():
+        dimension.build(analysis.input(SKU_LIST), catalog)
     dimension.upsert(*_receive(analysis, store, SKU_LIST), catalog)
     listed_at = F.when(~F.col("appended"), F.col("sku_row_id"))
     return dimension.read().withColumn("sku_row_id", listed_at).drop("sku_index", "appended")
@@ -110,7 +118,8 @@ def catalog_revision_merge(
     """Store the catalog, merge the delivered revisions of both sheets, and return it."""
     analysis = SalesAnalysis.from_folder(spark, folder, settings)
     catalog = CatalogStore(spark, _place(spark, store, "catalog"), settings.rules)
-    catalog.build(*analysis.inputs(SKU_HEADER, SKU_DETAIL))
+    if not catalog.exists():
+        catalog.build(*analysis.inputs(SKU_HEADER, SKU_DETAIL))
     catalog.merge(*_receive(analysis, store, SKU_HEADER, SKU_DETAIL))
     return catalog.products()
 
@@ -121,16 +130,15 @@ def summary_restatement(
     """Restate the stored summaries under the revised catalog and show how pounds moved."""
     before = SalesAnalysis.from_folder(spark, folder, settings)
     summaries = SummaryStore(spark, _place(spark, store, "summaries"))
-    summaries.publish(before.summaries)
-
-    revisions = _receive(before, store, SKU_HEADER, SKU_DETAIL)
-    header, detail = revise_sheets(*before.inputs(SKU_HEADER, SKU_DETAIL), *revisions)
-    after = SalesAnalysis.from_frames(
-        spark,
-        settings,
-        sku_header=spool(header),
-        sku_detail=spool(detail),
-        sku_list=before.input(SKU_LIST),
-        transactions=before.input(TRANSACTIONS),
-    )
-    return summaries.restate(after.summaries)
+    if not summaries.exists():
+        summaries.publish(before.summaries)
+    return summaries.restate(_after_deliveries(before, store, SKU_HEADER, SKU_DETAIL).summaries)
+
+
+def delivery_impact(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store: str | None = None
+) -> DataFrame:
+    """How each channel's months will change once the deliveries of all five feeds are loaded."""
+    before = SalesAnalysis.from_folder(spark, folder, settings)
+    after = _after_deliveries(before, store, *FEEDS)
+    return compare_sales(*(side.with_attributes("geisha").sales for side in (before, after)))

@@ -32,13 +32,22 @@ def date_window(spark: SparkSession, folder: str, settings: Settings = DEFAULTS)
 
 
 def sales_fact(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each matched line with its product attributes, pounds and price per pound."""
+    """Each matched line with its product attributes, pounds and price per pound.
+
+    `exports.export_fact` writes it and reports how many lines were matched.
+    """
     return SalesAnalysis.from_folder(spark, folder, settings).fact.drop("sku_index")
 
 
-def channel_split(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The fact rows that belong to a selling channel, with that channel."""
-    return SalesAnalysis.from_folder(spark, folder, settings).sales.drop("sku_index")
+def channel_split(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, channel: str | None = None
+) -> DataFrame:
+    """The fact rows that belong to a selling channel, or to the one named, with their channel.
+
+    `exports.export_fact` writes one channel and reports its size.
+    """
+    analysis = SalesAnalysis.from_folder(spark, folder, settings)
+    return (analysis.sales if channel is None else analysis.channel(channel)).drop("sku_index")
 
 
 def channel_counts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -18,7 +18,10 @@ def b2b_monthly_series(
 
 
 def b2b_forecast(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """A year of wholesale pounds, forecast from the trend in customers."""
+    """A year of wholesale pounds, forecast from the trend in customers.
+
+    `exports.export_forecast` writes it and reports both fitted lines.
+    """
     return SalesAnalysis.from_folder(spark, folder, settings).wholesale_forecast
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -24,3 +25,19 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     settings = SparkConf().setAll(list({**RECOMMENDED_CONF, **(conf or {})}.items()))
     builder = SparkSession.builder.appName("roastledger").config(conf=settings)
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Apply some SQL settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

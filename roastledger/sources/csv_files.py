@@ -12,6 +12,9 @@ from roastledger.sources.feeds import Feed, InputError, require_columns
 from roastledger.sources.folders import exists
 from roastledger.sources.scratch import spool
 
+# With a marker that no text contains, only a bare empty field is null and "" stays empty text.
+_NULL = "\x00null\x00"
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new CSV folder. Text keeps its outer spaces, which Spark would trim by default."""
@@ -26,7 +29,7 @@ def read_csv_text(
     """Read a CSV file, or a folder of parts, with every column as text."""
     if not exists(spark, path):
         raise InputError(f"The input {path} does not exist")
-    return spark.read.csv(path, header=header, escape='"', multiLine=line_breaks)
+    return spark.read.csv(path, header=header, escape='"', multiLine=line_breaks, nullValue=_NULL)
 
 
 def read_csv_feed(

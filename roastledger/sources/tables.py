@@ -37,6 +37,9 @@ class TableSet:
     def _newest(self) -> int:
         return max(_numbered(self.spark, self.folder, "version="), default=-1)
 
+    def exists(self) -> bool:
+        return self._newest() >= 0
+
     def next_version(self) -> AbstractContextManager[str]:
         """A folder to write every table into; it becomes the set once the block succeeds."""
         return publishing(self.spark, self.folder, f"version={self._newest() + 1}")
@@ -119,6 +122,9 @@ class KeyedTable:
     def _next_version(self) -> int:
         return max(self._snapshots.next_batch(), self._upserts.next_batch())
 
+    def exists(self) -> bool:
+        return self._next_version() > 0
+
     def has(self, version: int) -> bool:
         """Whether the upsert with this number has been applied."""
         return self._upserts.has(version)

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastledger.functions.products import product_key
-from roastledger.operators.dedup import keep_first, keep_last
-from roastledger.operators.positions import placed_after
 from roastledger.plans.catalog import ATTRIBUTES, build_catalog
+from roastledger.plans.revisions import apply_delivery, sheet_rows
 from roastledger.settings import DEFAULTS, ProductRules
-from roastledger.sources.feeds import SKU_DETAIL, SKU_HEADER, Feed
-from roastledger.sources.scratch import checkpoint, save
+from roastledger.sources.feeds import SKU_DETAIL, SKU_HEADER
+from roastledger.sources.scratch import save
 from roastledger.sources.tables import TableSet
 
 
@@ -26,19 +24,24 @@ class CatalogStore:
         self._tables = TableSet(spark, folder)
         self._rules = rules
 
+    def exists(self) -> bool:
+        return self._tables.exists()
+
     def build(self, header: DataFrame, detail: DataFrame) -> None:
         """Store these sheets and their catalog in place of whatever was there."""
         with self._tables.next_version() as draft:
-            header = save(_sheet_rows(header, SKU_HEADER, False), f"{draft}/header")
-            detail = save(_sheet_rows(detail, SKU_DETAIL, False), f"{draft}/detail")
+            header = save(sheet_rows(SKU_HEADER, header), f"{draft}/header")
+            detail = save(sheet_rows(SKU_DETAIL, detail), f"{draft}/detail")
             novelty = header.select(F.col("row_id").alias("header_row_id"), "is_new")
             catalog = build_catalog(header, detail, self._rules).join(novelty, "header_row_id")
             catalog.write.parquet(f"{draft}/catalog")
 
     def merge(self, header_revisions: DataFrame, detail_revisions: DataFrame) -> None:
-        """Apply delivered rows as `revise_sheets` does. Doing so twice changes nothing."""
-        sheets = self._tables.read("header"), self._tables.read("detail")
-        self.build(*revise_sheets(*sheets, header_revisions, detail_revisions))
+        """Update known products and add new ones. Doing so twice changes nothing."""
+        self.build(
+            apply_delivery(SKU_HEADER, self._tables.read("header"), header_revisions),
+            apply_delivery(SKU_DETAIL, self._tables.read("detail"), detail_revisions),
+        )
 
     def read(self) -> DataFrame:
         """The rows of `build_catalog`, with `is_new` for products that came by delivery."""
@@ -47,38 +50,3 @@ class CatalogStore:
     def products(self) -> DataFrame:
         """Just the attributes of each product that has a key."""
         return self.read().dropna(subset="sku_index").select("sku_index", *ATTRIBUTES, "is_new")
-
-
-def revise_sheets(
-    header: DataFrame, detail: DataFrame, header_revisions: DataFrame, detail_revisions: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Apply delivered rows to both sheets, leaving one row per product key and per subclass.
-
-    The last delivered row of a key replaces it whole, nulls included, and keeps its place in
-    the sheet. New keys go to the end and are marked `is_new`. Rows without a key are ignored.
-    """
-    return (
-        _revise(header, header_revisions, SKU_HEADER, product_key()),
-        _revise(detail, detail_revisions, SKU_DETAIL, F.col("subclass")),
-    )
-
-
-def _sheet_rows(sheet: DataFrame, feed: Feed, is_new: bool) -> DataFrame:
-    flag = "is_new" if "is_new" in sheet.columns else F.lit(is_new).alias("is_new")
-    return feed.check(sheet).select("row_id", *(field.name for field in feed.required), flag)
-
-
-def _revise(sheet: DataFrame, revisions: DataFrame, feed: Feed, key: Column) -> DataFrame:
-    current = keep_first(_sheet_rows(sheet, feed, False).withColumn("key", key), ["key"])
-    keyed = _sheet_rows(revisions, feed, True).withColumn("key", key).dropna(subset="key")
-    latest = placed_after(checkpoint(keep_last(keyed, ["key"])), sheet.select("row_id"))
-    return (
-        current.unionByName(latest)
-        .groupBy("key")
-        .agg(
-            F.min("row_id").alias("row_id"),
-            *(F.max_by(field.name, "row_id").alias(field.name) for field in feed.required),
-            F.bool_and("is_new").alias("is_new"),
-        )
-        .drop("key")
-    )

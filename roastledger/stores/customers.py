@@ -20,6 +20,9 @@ class CustomerRegister:
         self._table = BatchTable(spark, folder)
         self._window = window
 
+    def exists(self) -> bool:
+        return bool(self._table.batches())
+
     def merge(self, sightings: DataFrame) -> None:
         """Add the ids that the register lacks. The first merge founds the register."""
         batch = self._table.next_batch()

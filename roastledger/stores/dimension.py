@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastledger.operators.dedup import keep_last
 from roastledger.operators.lookup import lookup_join
-from roastledger.operators.positions import placed_after
 from roastledger.operators.sizing import reused
+from roastledger.plans.revisions import sku_list_changes
 from roastledger.plans.skus import DIMENSION_COLUMNS, assign_keys, decode_skus, describe_keys
 from roastledger.settings import DEFAULTS, ProductRules
 from roastledger.sources.scratch import spool
@@ -28,6 +27,9 @@ class DimensionStore:
         self._table = KeyedTable(spark, folder, ["sku_row_id"])
         self._rules = rules
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def build(self, sku_list: DataFrame, catalog: DataFrame) -> None:
         """Store the dimension of this list in place of whatever was there."""
         keyed = assign_keys(sku_list, catalog, self._rules).withColumn("appended", F.lit(False))
@@ -40,15 +42,9 @@ class DimensionStore:
         siblings of every changed one are decoded again with it.
         """
         stored = self._table.read()
-        named = delivered.select("row_id", "sku", "item_name").dropna(subset="sku")
-        latest = spool(keep_last(named, ["sku"]))
-        renamed = lookup_join(
-            stored.drop("item_name"), latest, ["sku"], "inner", spread_by=["sku_row_id"]
-        )
-        unlisted = latest.join(stored.select("sku").distinct(), "sku", "left_anti")
-        added = assign_keys(
-            placed_after(spool(unlisted), stored.select("sku_row_id")), catalog, self._rules
-        ).withColumn("appended", F.lit(True))
+        listed = stored.select(*_LISTING).withColumn("row_id", F.col("sku_row_id"))
+        renamed, unlisted = sku_list_changes(listed, delivered)
+        added = assign_keys(unlisted, catalog, self._rules).withColumn("appended", F.lit(True))
         changed = spool(renamed.select(*_LISTING).unionByName(added.select(*_LISTING)))
 
         siblings = lookup_join(

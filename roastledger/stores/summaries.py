@@ -14,6 +14,9 @@ class SummaryStore:
     def __init__(self, spark: SparkSession, folder: str):
         self._table = KeyedTable(spark, folder, SUMMARY_KEYS)
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def publish(self, summaries: DataFrame) -> None:
         self._table.replace(summaries)
 

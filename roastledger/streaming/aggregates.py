@@ -32,8 +32,7 @@ class _LiveAggregate:
         return self._table.read()
 
     def _follow(self, inbox: Inbox, aggregate: DataFrame) -> StreamingQuery:
-        writer = inbox.writer(aggregate, "update", self._table.folder)
-        return writer.foreachBatch(self._store).start()
+        return inbox.start(aggregate, "update", self._table.folder, self._store)
 
     def _store(self, changed: DataFrame, batch: int) -> None:
         if self._table.has(batch):

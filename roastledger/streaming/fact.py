@@ -33,15 +33,12 @@ class LiveFact:
         skus = stored(dimension.select("sku_row_id", "sku", "origin", "unit_lbs"))
         fact = build_fact(lines.stream(), skus, self._window, lines.arrived())
         marked = match_lines(lines.stream(), skus, self._window, lines.arrived())
+        measured = with_channel(fact).select(*LIVE_FACT_COLUMNS)
         return [
-            self._append(lines, with_channel(fact).select(*LIVE_FACT_COLUMNS), "fact"),
-            self._append(lines, unmatched_lines(marked), "unmatched"),
+            lines.start(measured, "append", f"{self._folder}/fact"),
+            lines.start(unmatched_lines(marked), "append", f"{self._folder}/unmatched"),
         ]
 
-    def _append(self, lines: Inbox, rows: DataFrame, table: str) -> StreamingQuery:
-        folder = f"{self._folder}/{table}"
-        return lines.writer(rows, "append", folder).format("parquet").start(f"{folder}/rows")
-
     def read(self) -> DataFrame:
         return self._spark.read.parquet(f"{self._folder}/fact/rows")
 

@@ -36,8 +36,7 @@ class LiveForecast:
                 forecast(series, self._settings).write.parquet(f"{draft}/forecast")
 
         monthly_lbs = monthly_totals(select_channel(fact, "b2b"), "lbs")
-        writer = lines.writer(monthly_lbs, "complete", self._tables.folder)
-        return writer.foreachBatch(republish).start()
+        return lines.start(monthly_lbs, "complete", self._tables.folder, republish)
 
     def read(self) -> DataFrame:
         """The last published forecast."""

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
+from roastledger.session import session_conf
 from roastledger.sources.feeds import Feed
 
 
@@ -16,6 +18,9 @@ class Inbox:
 
     With an `interval` such as "5 minutes", jobs keep watching the folder. Without one, they
     work off what is there and stop, ready to resume from that point.
+
+    Spark cannot resize a stateful stream's shuffles, and commits state for each partition in
+    every batch. Set `partitions` to about the number of cores if the session's is far higher.
     """
 
     spark: SparkSession
@@ -23,6 +28,7 @@ class Inbox:
     feed: Feed
     files_per_batch: int = 1000
     interval: str | None = None
+    partitions: int | None = None
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(self.feed.schema)
@@ -32,15 +38,37 @@ class Inbox:
         """What is in the folder now, as a plain table."""
         return self.spark.read.schema(self.feed.schema).parquet(self.folder)
 
-    def writer(self, result: DataFrame, mode: str, folder: str) -> DataStreamWriter:
-        """A writer for a stream derived from this inbox, on the inbox's schedule.
+    def start(
+        self,
+        result: DataFrame,
+        mode: str,
+        folder: str,
+        store: Callable[[DataFrame, int], None] | None = None,
+    ) -> StreamingQuery:
+        """Run a stream derived from this inbox, handing each batch and its number to `store`.
 
-        Progress is kept in the job's own `folder`, beside its tables, so that the two cannot
-        part. After a stop the last batch may come again, under the same number.
+        Without `store`, rows are appended to `<folder>/rows`. Progress is kept in the job's own
+        folder, beside its tables, so that the two cannot part. After a stop the last batch may
+        come again, under the same number.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
+        writer = (
             result.writeStream.outputMode(mode)
             .option("checkpointLocation", f"{folder}/progress")
             .trigger(**trigger)
         )
+        own = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
+        with session_conf(self.spark, own):
+            if store is None:
+                return writer.format("parquet").start(f"{folder}/rows")
+            return writer.foreachBatch(store).start()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until every query has ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()

@@ -43,7 +43,7 @@ class LiveTakings:
         raw = without_nan(lines.stream()).withColumn("sold_at", F.col("created_at"))
         timed = keep_window(raw.where(~is_fake_line()), self._window, "sold_at")
         dated = timed.withColumn("sale_date", F.to_date("sold_at")).drop("sold_at")
-        return lines.writer(dated, "append", self._folder).foreachBatch(self._store).start()
+        return lines.start(dated, "append", self._folder, self._store)
 
     def _store(self, lines: DataFrame, batch: int) -> None:
         delay = F.datediff("loaded_on", "sale_date")
@@ -68,8 +68,8 @@ class LiveTakings:
         sales = lines.select("sale_date", *SALE_IDENTITY)
         if not self._counted.batches():
             return sales.distinct()
-        first, last = sales.agg(F.min("sale_date"), F.max("sale_date")).first()
-        earlier = self._counted.read().where(F.col("sale_date").between(first, last))
+        days = sales.agg(F.collect_set("sale_date")).first()[0]
+        earlier = self._counted.read().where(F.col("sale_date").isin(days))
         same_sale = [sales[name].eqNullSafe(earlier[name]) for name in SALE_IDENTITY]
         return sales.distinct().join(earlier, same_sale, "left_anti")
 

@@ -3,9 +3,10 @@ from __future__ import annotations
 import pytest
 
 from roastledger import SalesAnalysis, build_session
+from roastledger.session import session_conf
 from roastledger.sources.scratch import spool
 from tests import awkward
-from tests.support import data_folder, session_conf
+from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")

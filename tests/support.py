@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable, Sequence
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -56,19 +55,6 @@ def numbered(rows: Iterable[Sequence], start: int = 1) -> list[tuple]:
     return [(row_id, *row) for row_id, row in enumerate(rows, start)]
 
 
-@contextmanager
-def session_conf(spark: SparkSession, settings: dict[str, str]):
-    """Apply some settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 

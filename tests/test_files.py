@@ -6,12 +6,13 @@ import json
 import pytest
 
 from roastledger import InputError, cli, exports
-from roastledger.sources.csv_files import read_csv_feed, write_csv
+from roastledger.session import session_conf
+from roastledger.sources.csv_files import read_csv_feed, read_csv_text, write_csv
 from roastledger.sources.deliveries import receive
 from roastledger.sources.feeds import CUSTOMERS, DELIVERIES, SKU_LIST, TRANSACTIONS
 from roastledger.sources.tables import BatchTable
 from tests import shop
-from tests.support import assert_rows, frame, numbered, session_conf
+from tests.support import assert_rows, frame, numbered
 
 
 def read_parts(folder):
@@ -35,6 +36,12 @@ def test_text_survives_writing_and_reading(spark, tmp_path):
     assert_rows(read_csv_feed(spark, str(tmp_path / "skus"), SKU_LIST), numbered(zip(texts, texts)))
 
 
+def test_outputs_keep_empty_text_apart_from_null(spark, tmp_path):
+    rows = [("", None), (None, "NA")]
+    write_csv(frame(spark, "a string, b string", rows), str(tmp_path / "out"))
+    assert_rows(read_csv_text(spark, str(tmp_path / "out")), rows)
+
+
 def test_columns_bind_by_name_with_declared_types(spark, tmp_path):
     path = tmp_path / "lines.csv"
     path.write_text(
@@ -147,7 +154,7 @@ def test_the_command_line_builds_a_channel_from_an_exported_dimension(spark, tmp
     options = [f"--dimension={skus}", "--channel=b2b", "--end=2015-03-01"]
     cli.main(["fact", f"--input={inputs}", f"--output={fact}", *options])
     figures = json.loads(capsys.readouterr().out)
-    written = spark.read.parquet(f"{figures['output']}/sales_fact")
+    written = spark.read.parquet(f"{figures['output']}/current/sales_fact")
     assert (figures["rows"], figures["coverage"]["unmatched_lines"]) == (2, 1)
     assert_rows(written.select("row_id", "lbs"), [(1, 10.0), (2, 15.0)])
 

@@ -16,7 +16,8 @@ from roastledger.functions.csv_text import split_record, unquote
 from roastledger.functions.products import unit_code
 from roastledger.functions.text import parse_dollars, strip_whitespace
 from roastledger.functions.times import parse_wall_time
-from tests.support import frame, numbered, session_conf
+from roastledger.session import session_conf
+from tests.support import frame, numbered
 
 
 def evaluate(spark, expression, texts):

@@ -21,7 +21,8 @@ from roastledger.operators.near_matches import nearest_within_one_edit
 from roastledger.operators.ordering import middle_values, running_totals
 from roastledger.operators.prefixes import prefix_matches
 from roastledger.operators.sizing import MEMORY_LIMIT_KEY
-from tests.support import assert_rows, frame, numbered, session_conf
+from roastledger.session import session_conf
+from tests.support import assert_rows, frame, numbered
 
 few = settings(max_examples=6, deadline=None, database=None)
 

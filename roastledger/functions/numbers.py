@@ -25,12 +25,3 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     """The value held between two bounds; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-
-def count_up(first: Column | int, last: Column | int) -> Column:
-    """The integers from `first` to `last`, none if `last` is smaller.
-
-    `sequence` alone would count down in that case.
-    """
-    first, last = F.lit(first), F.lit(last)
-    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())

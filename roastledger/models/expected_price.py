@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roastledger.functions.times import month_end, months_apart
@@ -21,9 +21,10 @@ def predict_prices(sales: DataFrame, training_end: date) -> DataFrame:
     """Train on the priced sales before `training_end` and predict all later ones.
 
     A regression explains the log price by channel, package, grade, green cost and time. To that
-    is added the SKU's own median deviation, or its product's for a SKU not sold before; medians
-    keep prices typed in cents from spoiling a SKU. Training reads monthly means per SKU, so a
-    best seller weighs no more, in the fit or in any task, than a SKU sold once a month.
+    is added the SKU's own median deviation, which prices typed in cents cannot spoil. A SKU not
+    sold before takes the mean deviation of its product, or failing that of all SKUs. Training
+    reads monthly means, so a best seller weighs no more, in the fit or in any task, than a SKU
+    sold once a month.
     """
     price, is_past = F.col("unit_price"), F.col("is_past")
     priced = spool(
@@ -43,42 +44,40 @@ def predict_prices(sales: DataFrame, training_end: date) -> DataFrame:
             F.median(F.col("log_price") - regular).alias("sku_effect")
         )
     )
-    by_product = by_sku.groupBy("sku_index").agg(
-        F.percentile_approx("sku_effect", 0.5).alias("product_effect")
-    )
+    by_product = by_sku.groupBy("sku_index").agg(F.avg("sku_effect").alias("product_effect"))
+    overall = by_sku.agg(F.zeroifnull(F.avg("sku_effect"))).first()[0]
 
     later = priced.where(~is_past)
     scored = lookup_join(later, by_sku.drop("sku_index"), ["sku"], spread_by=["row_id"])
     scored = lookup_join(scored, by_product, ["sku_index"], spread_by=["row_id"], key_profile=later)
-    predicted = F.exp(regular + F.coalesce("sku_effect", "product_effect", F.lit(0.0)))
+    predicted = F.exp(regular + F.coalesce("sku_effect", "product_effect", F.lit(overall)))
     return scored.select(
         "row_id", "sku_row_id", "unit_price", predicted.alias("predicted_unit_price")
     )
 
 
-def _features(training_end: date) -> list[Column]:
-    size, cost = F.log("unit_lbs"), F.log(F.when(F.col("cost") < math.inf, F.col("cost")))
-    features = [
-        F.col("channel") == "b2b",
-        F.col("channel") == "retail",
-        size,
-        size * size,
-        cost,
-        cost.isNull(),
-        F.col("geisha"),
-        F.col("microlot"),
-        F.col("blend") == "Blend",
-        months_apart(F.lit(training_end), "month_end"),
-    ]
-    return [F.zeroifnull(feature.cast("double")) for feature in features]
-
-
 def _fit_regular_price(history: DataFrame, training_end: date) -> Column:
-    """The fitted log price as an expression; 0, a dollar a pound, if there is no history."""
+    """The fitted log price, up to a constant, as an expression; 0 if there is no history.
+
+    Channels sell different SKUs and the range changes over time, so those effects are learned
+    from differences within each SKU only.
+    """
     if history.isEmpty():
         return F.lit(0.0)
-    features = _features(training_end)
-    examples = history.select(array_to_vector(F.array(*features)).alias("features"), "log_price")
+    channel, size, cost = F.col("channel"), F.log("unit_lbs"), F.log("cost")
+    market = _numbers(
+        channel == "b2b", channel == "retail", months_apart(F.lit(training_end), "month_end")
+    )
+    product = _numbers(
+        *(size, size * size, cost, cost.isNull()),
+        *(F.col("geisha"), F.col("microlot"), F.col("blend") == "Blend"),
+    )
+    within_sku = [feature - F.avg(feature).over(Window.partitionBy("sku")) for feature in market]
+    examples = history.withColumn("features", array_to_vector(F.array(*within_sku, *product)))
     model = LinearRegression(labelCol="log_price", solver="normal", regParam=1e-3).fit(examples)
-    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
-    return sum(terms, F.lit(model.intercept))
+    terms = zip([*market, *product], model.coefficients)
+    return sum((feature * float(weight) for feature, weight in terms), F.lit(0.0))
+
+
+def _numbers(*features: Column) -> list[Column]:
+    return [F.zeroifnull(feature.cast("double")) for feature in features]

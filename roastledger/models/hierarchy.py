@@ -1,7 +1,7 @@
 """One forecast for the whole range, from channels down to SKUs, in which all levels add up.
 
-Every series at every level picks its own model by how well it would have forecast the last few
-months. Totals are far steadier than their parts, so the levels are then reconciled from the top:
+Every series at every level picks its own model by how well it would have forecast the last
+year. Totals are far steadier than their parts, so the levels are then reconciled from the top:
 each parent's forecast is shared among its children in proportion to their own forecasts
 (Athanasopoulos, Ahmed and Hyndman, 2009).
 """
@@ -32,12 +32,15 @@ PATH = tuple(LEVELS.values())
 MODELS = ("recent_mean", "yearly_mean", "linear_trend", "customer_driven", "seasonal_trend")
 MIN_MONTHS_FOR_A_LINE = 12
 
+# Models are tested without each of these last stretches, so on every season and horizon.
+HOLDOUT_MONTHS = (12, 9, 6, 3)
+
 # Added to every share, so that children who all forecast nothing split their parent evenly.
 _TOKEN_LBS = 1e-9
 
 
 def reconciled_forecast(
-    sales: DataFrame, growth: DataFrame, settings: Settings = DEFAULTS, holdout_months: int = 6
+    sales: DataFrame, growth: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Twelve rows per series, whose path columns are null below its `level`.
 
@@ -46,8 +49,6 @@ def reconciled_forecast(
     months, null for a series too young to be tested.
     """
     window = settings.window
-    if not 0 < holdout_months < window.months:
-        raise ValueError(f"Cannot hold out {holdout_months} of {window.months} months")
     customers = np.full(window.months, np.nan)
     for month, count in growth.select(month_index("month_end", window), "customers").collect():
         customers[month - 1] = count
@@ -56,7 +57,7 @@ def reconciled_forecast(
     @F.pandas_udf("model string, holdout_rmse double, base array<double>")
     def own_forecast(months: pd.Series, lbs: pd.Series) -> pd.DataFrame:
         history = _history_matrix(months, lbs, len(customers))
-        return _best_forecasts(history, customers, holdout_months, january + np.arange(12))
+        return _best_forecasts(history, customers, january + np.arange(12))
 
     base = spool(
         _all_series(sales, window)
@@ -119,16 +120,14 @@ def _history_matrix(months: pd.Series, lbs: pd.Series, width: int) -> np.ndarray
 
 
 def _best_forecasts(
-    history: np.ndarray, customers: np.ndarray, holdout: int, targets: np.ndarray
+    history: np.ndarray, customers: np.ndarray, targets: np.ndarray
 ) -> pd.DataFrame:
-    """Try every model without the last months, then refit each series' best on all of them."""
-    cut, series = history.shape[1] - holdout, np.arange(len(history))
+    """Test every model on each series, then refit the series' best on all of its months."""
     with np.errstate(invalid="ignore", divide="ignore"):
-        trials = _forecasts(history[:, :cut], customers[:cut], cut + 1 + np.arange(holdout))
+        errors = _holdout_errors(history, customers)
         finals = _forecasts(history, customers, targets)
-    errors = np.sqrt(np.mean((trials - history[:, cut:]) ** 2, axis=2))
     usable = ~np.isnan(errors) & ~np.isnan(finals).any(axis=2)
-    best = np.where(usable, errors.round(9), np.inf).argmin(axis=0)
+    best, series = np.where(usable, errors.round(9), np.inf).argmin(axis=0), np.arange(len(history))
     return pd.DataFrame(
         {
             "model": np.take(MODELS, best),
@@ -138,26 +137,41 @@ def _best_forecasts(
     )
 
 
+def _holdout_errors(history: np.ndarray, customers: np.ndarray) -> np.ndarray:
+    """Root mean squared error by model and series, over all the holdouts.
+
+    Where a model had too little history, it is charged the error of the simplest one.
+    """
+    last = history.shape[1]
+    misses = [np.empty((len(MODELS), len(history), 0))]
+    for cut in (last - held for held in HOLDOUT_MONTHS if held < last):
+        trials = _forecasts(history[:, :cut], customers[:cut], np.arange(cut, last) + 1)
+        misses.append(np.where(np.isnan(trials), trials[0], trials) - history[:, cut:])
+    return np.sqrt(_means(np.concatenate(misses, axis=2) ** 2)).squeeze(axis=2)
+
+
 def _forecasts(history: np.ndarray, customers: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Pounds by model, series and target month; NaN where a model has too little history."""
-    last = history.shape[1]
-    months = np.arange(1.0, last + 1)
+    months = np.arange(history.shape[1]) + 1
     intercept, slope = _lines(history, months)
     customers_at_0, customers_a_month = _lines(customers[np.newaxis], months)
     lbs_at_0, lbs_a_customer = _lines(history, customers)
-    lag = 12 * np.maximum(np.ceil((targets - last) / 12).astype(int), 1)
+    drift = _means(history[:, 12:] - history[:, :-12]) / 12
+    levels = history - drift * months
+    seasons = np.hstack([_means(levels[:, (target - 1) % 12 :: 12]) for target in targets])
     by_model = [
         _means(history[:, -3:]),
         _means(history[:, -12:]),
         intercept + slope * targets,
         lbs_at_0 + lbs_a_customer * (customers_at_0 + customers_a_month * targets),
-        history.take(targets - lag - 1, axis=1, mode="clip") + slope * lag,
+        seasons + drift * targets,
     ]
     return np.stack(np.broadcast_arrays(*by_model)).clip(min=0)
 
 
 def _means(values: np.ndarray) -> np.ndarray:
-    return np.nansum(values, axis=1, keepdims=True) / np.sum(~np.isnan(values), 1, keepdims=True)
+    """Means along the last axis, which is kept; NaN where there is nothing to average."""
+    return np.nansum(values, -1, keepdims=True) / np.sum(~np.isnan(values), -1, keepdims=True)
 
 
 def _lines(y: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -27,7 +27,7 @@ def buying_habits(sales: DataFrame) -> DataFrame:
     )
 
 
-def segment_customers(sales: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
+def segment_customers(sales: DataFrame, segments: int = 5, starts: int = 4) -> DataFrame:
     """Add a k-means `segment` to `buying_habits`, numbered from 1 by rising volume.
 
     Volume and frequency are compared on a log scale, and all three measures are standardised.

@@ -60,7 +60,7 @@ def lookup_join(
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), ways))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     # Hashing spares sorting the many rows, but only merging can spill an oversized part to disk.
-    strategy = "shuffle_hash" if size.largest_part <= memory_limit(spark) else "merge"
+    strategy = "shuffle_hash" if size.largest_part <= memory_limit(spark) / 2 else "merge"
     return _join(dealt, copied.hint(strategy), [*on, "_salt"], how, match_nulls).drop("_salt")
 
 

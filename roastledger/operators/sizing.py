@@ -17,7 +17,7 @@ DEFAULT_MEMORY_LIMIT = 128 * 1024 * 1024
 
 
 def memory_limit(spark: SparkSession) -> int:
-    """Most bytes of measured lookup rows that a task or a broadcast may hold."""
+    """Most bytes of measured lookup rows to broadcast; a single task may hold half of it."""
     return int(spark.conf.get(MEMORY_LIMIT_KEY, str(DEFAULT_MEMORY_LIMIT)))
 
 

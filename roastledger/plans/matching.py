@@ -85,11 +85,13 @@ def suggest_skus(lines: DataFrame, sku_list: DataFrame) -> DataFrame:
     """
     has_sku, text = F.col("sku").isNotNull(), F.upper(F.trim("sku")).alias("text")
     listed = sku_list.where(has_sku).groupBy("sku").agg(F.min("row_id").alias("row_id"))
+    # Not an anti-join: Spark may move one ahead of the count and shuffle a hot SKU's raw lines.
     unlisted = reused(
         lines.where(has_sku)
         .groupBy("sku")
         .agg(F.count("*").alias("line_count"))
-        .join(listed, "sku", "left_anti")
+        .join(listed, "sku", "left")
+        .where(F.col("row_id").isNull())
         .select("sku", "line_count", text)
     )
     nearest = nearest_within_one_edit(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roastledger.functions.evaluation import computed_once
 from roastledger.functions.products import product_key
 from roastledger.operators.dedup import keep_first, keep_last
 from roastledger.operators.lookup import lookup_join
@@ -52,9 +53,10 @@ def _revise_sheet(feed: Feed, key: Column, sheet: DataFrame, delivered: DataFram
     New keys go to the end and are marked `is_new`. Deliveries without a key are ignored.
     """
     current = keep_first(sheet_rows(feed, sheet).withColumn("key", key), ["key"])
-    keyed = sheet_rows(feed, delivered, is_new=True).withColumn("key", key).dropna(subset="key")
+    keyed = sheet_rows(feed, delivered, is_new=True).withColumn("key", computed_once(key))
+    latest = keep_last(keyed.dropna(subset="key"), ["key"])
     return (
-        current.unionByName(_placed_after(keep_last(keyed, ["key"]), sheet))
+        current.unionByName(_placed_after(latest, sheet))
         .groupBy("key")
         .agg(
             F.min("row_id").alias("row_id"),

@@ -11,8 +11,9 @@ from roastledger.sources.csv_files import read_csv_feed, read_csv_text, write_cs
 from roastledger.sources.deliveries import receive
 from roastledger.sources.feeds import CUSTOMERS, DELIVERIES, SKU_LIST, TRANSACTIONS
 from roastledger.sources.tables import BatchTable
+from roastledger.streaming.aggregates import LiveSummaries
 from tests import shop
-from tests.support import assert_rows, frame, numbered
+from tests.support import assert_rows, frame, numbered, write_file
 
 
 def read_parts(folder):
@@ -166,6 +167,22 @@ def test_the_command_line_writes_any_report(spark, tmp_path):
     assert sorted(row.customers for row in growth.collect()) == [1, 2, 2, 4]
 
 
+def test_the_command_line_loads_a_batch_once(spark, tmp_path, capsys):
+    inputs = shop.write_csv_inputs(tmp_path / "in")
+    for _ in range(2):
+        cli.main(["load", "--batch=7", f"--input={inputs}", f"--output={tmp_path}/fact"])
+        assert json.loads(capsys.readouterr().out)["finished_batches"] == [7]
+    assert spark.read.parquet(f"{tmp_path}/fact").count() == 10
+
+
+def test_the_command_line_follows_an_inbox(spark, tmp_path):
+    inputs, live = shop.write_csv_inputs(tmp_path / "in"), f"{tmp_path}/live"
+    write_file(tmp_path / "new" / "1.parquet", TRANSACTIONS, numbered(shop.LINES))
+    options = [f"--input={inputs}", f"--inbox={tmp_path}/new", f"--output={live}"]
+    cli.main(["follow", "summaries", *options])
+    assert_rows(LiveSummaries(spark, live).read(), shop.SUMMARIES)
+
+
 def test_a_missing_input_stops_the_run_before_it_writes(spark, tmp_path, capsys):
     inputs = shop.write_csv_inputs(tmp_path / "in", without="customers")
     with pytest.raises(SystemExit) as stop:

@@ -208,5 +208,5 @@ def test_each_series_gets_the_model_that_fits_it(spark):
     assert [chosen[sku].model for sku in shapes] == [
         *("recent_mean", "linear_trend", "seasonal_trend", "recent_mean")
     ]
-    assert [chosen[sku].base_lbs for sku in ("flat", "rising", "new")] == pytest.approx([4, 86, 3])
+    assert [chosen[sku].base_lbs for sku in shapes] == pytest.approx([4, 86, 50, 3])
     assert chosen["new"].holdout_rmse is None

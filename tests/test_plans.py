@@ -4,13 +4,15 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from roastledger import SalesAnalysis
-from roastledger.plans import assortment
-from roastledger.sources.feeds import TRANSACTIONS
+from roastledger.plans import assortment, matching
+from roastledger.session import session_conf
+from roastledger.sources.feeds import SKU_LIST, TRANSACTIONS
 from roastledger.sources.scratch import spool
 from roastledger.stores.fact import FactStore
-from tests.support import data_folder
+from tests.support import data_folder, frame
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +67,20 @@ def test_top_products_are_cut_before_their_groups_are_gathered(analysis, dimensi
     assert "row_number(), 10, Partial" in text
 
 
+def test_a_hot_month_is_written_by_several_tasks(spark, dimension, tmp_path):
+    sku = dimension.dropna().first().sku
+    one_line = frame(spark, TRANSACTIONS, [(0, "2016-03-05", sku, 1, 9, 9)])
+    lines = one_line.withColumn("row_id", F.explode(F.sequence(F.lit(1), F.lit(50_000))))
+    with session_conf(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"}):
+        FactStore(spark, str(tmp_path)).load(0, lines.repartition(8), dimension)
+    assert len(list(tmp_path.glob("batch=0/month_end=2016-03-31/*.parquet"))) >= 4
+
+
+def test_raw_lines_are_counted_before_typos_are_looked_up(analysis, plan):
+    text = plan(matching.suggest_skus(*analysis.inputs(TRANSACTIONS, SKU_LIST)))
+    assert not re.search("LeftAnti|Cartesian|NestedLoop", text)
+
+
 def test_one_stored_month_is_read_without_the_others(analysis, dimension, plan, tmp_path):
     store = FactStore(analysis.spark, str(tmp_path))
     store.load(0, analysis.input(TRANSACTIONS), dimension)

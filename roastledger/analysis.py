@@ -46,8 +46,8 @@ class SalesAnalysis:
         fact: DataFrame | None = None,
     ) -> None:
         self.spark = spark
-        self.input = cache(read)
         self.settings = settings
+        self._read = cache(read)
         self._given_dimension = dimension
         self._given_fact = fact
 
@@ -103,6 +103,10 @@ class SalesAnalysis:
 
         return SalesAnalysis(self.spark, read, self.settings)
 
+    def input(self, feed: Feed) -> DataFrame:
+        """A raw input, opened and checked once."""
+        return self._read(feed)
+
     def inputs(self, *feeds: Feed) -> list[DataFrame]:
         """Open and check several inputs at once."""
         return side_by_side(self.spark, self.input, feeds)

@@ -34,12 +34,12 @@ def lookup_join(
     """Join `rows` to a lookup `table` on equal keys. `how` is `left` or `inner`.
 
     The table is computed once and measured. If it fits in memory, it is broadcast and `rows` is
-    not shuffled. If not, both sides are shuffled and each hot key is salted: its rows are
-    dealt out by a hash of the `spread_by` columns, which keeps retried tasks consistent, and its
-    table rows are copied to meet them.
+    not shuffled. If not, both sides are shuffled and each hot key is salted: its rows are dealt
+    out by a hash of the `spread_by` columns, which keeps retried tasks consistent, and its table
+    rows are copied to meet them.
 
-    The table must not have more rows than its sources. Then measuring can be skipped when all
-    sources are so small that Spark would broadcast them whole.
+    The table must not have more rows than its sources, so that their size bounds its own. It is
+    not measured again if all sources are so small that Spark would broadcast them whole.
 
     Hot keys are looked for in `key_profile`, by default `rows` itself. Give one if the keys can
     be read more cheaply elsewhere, or if `rows` is a stream.
@@ -65,7 +65,11 @@ def lookup_join(
 
 
 def _hot_key_hashes(rows: DataFrame, on: Sequence[str], partitions: int) -> list[int]:
-    """Hashes of the keys that would fill more than half a shuffle partition by themselves."""
+    """Hashes of the keys that would fill more than half a shuffle partition by themselves.
+
+    The sample only decides which keys are salted; every row is joined either way. The first of
+    the counts is the rollup's total.
+    """
     counts = (
         rows.select(F.xxhash64(*on).alias("key"))
         .sample(PROFILE_FRACTION, seed=0)

@@ -20,7 +20,7 @@ _LISTING = ("sku_row_id", "sku", "item_name", "sku_index", "appended")
 class DimensionStore:
     """The SKU dimension, kept equal to a full rebuild while only affected rows are rewritten.
 
-    Upserts assume the catalog that the dimension was built with; rebuild after revising it.
+    Upserts assume the catalog that the dimension was built with; `refresh` after revising it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: ProductRules = DEFAULTS.rules):
@@ -56,6 +56,13 @@ class DimensionStore:
         ).join(changed, "sku_row_id", "left_anti")
         self._table.upsert(self._decode(changed.unionByName(siblings.select(*_LISTING)), catalog))
 
+    def refresh(self, catalog: DataFrame) -> None:
+        """Decode every stored SKU again under a revised catalog, keeping earlier upserts."""
+        stored = self._table.read()
+        keyed = assign_keys(stored.withColumnRenamed("sku_row_id", "row_id"), catalog, self._rules)
+        flagged = keyed.join(stored.select("sku_row_id", "appended"), "sku_row_id")
+        self._table.replace(self._decode(flagged, catalog))
+
     def read(self) -> DataFrame:
         """The dimension, ready for `build_fact`. Appended rows are numbered after listed ones."""
         return self._table.read().select(*DIMENSION_COLUMNS, "sku_index", "appended")

@@ -35,7 +35,7 @@ class Inbox:
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
     def arrived(self) -> DataFrame:
-        """What is in the folder now, as a plain table."""
+        """What is in the folder now. Jobs look for hot keys in it when they start."""
         return self.spark.read.schema(self.feed.schema).parquet(self.folder)
 
     def start(

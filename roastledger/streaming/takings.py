@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roastledger.functions.numbers import total
 from roastledger.operators.time_filter import keep_window
 from roastledger.plans.sales import SALE_IDENTITY, is_fake_line, without_nan
 from roastledger.settings import DEFAULTS, DateWindow
-from roastledger.sources.tables import BatchTable
+from roastledger.sources.tables import BatchTable, KeyedTable
 from roastledger.streaming.inbox import Inbox
 
 DAY_AND_SOURCE = ("sale_date", "source")
+MEASURES = ("line_count", "net_sales", "late_lines")
 
 
 class LiveTakings:
@@ -21,7 +21,8 @@ class LiveTakings:
 
     Lateness is a fact about the line, its `loaded_on`, and not about when the stream meets it,
     so no watermark could say when to forget a sale. The sales counted so far are therefore kept
-    in a table instead of in streaming state, and a batch reads only the days that it touches.
+    in a table instead of in streaming state, and a batch looks back only as far as the first
+    one that counted any of its days.
     """
 
     def __init__(
@@ -34,7 +35,7 @@ class LiveTakings:
         self._folder = folder
         self._counted = BatchTable(spark, f"{folder}/counted")
         self._late = BatchTable(spark, f"{folder}/late")
-        self._increments = BatchTable(spark, f"{folder}/increments")
+        self._totals = KeyedTable(spark, f"{folder}/totals", DAY_AND_SOURCE)
         self._window = window
         self._days_allowed = days_allowed
 
@@ -46,37 +47,52 @@ class LiveTakings:
         return lines.start(dated, "append", self._folder, self._store)
 
     def _store(self, lines: DataFrame, batch: int) -> None:
+        """Each table takes a batch once and the totals come last, so a replay only catches up."""
+        if self._totals.has(batch):
+            return
         delay = F.datediff("loaded_on", "sale_date")
         is_late = F.coalesce(delay > self._days_allowed, F.lit(False))
         self._late.append(batch, lines.where(is_late))
-        self._counted.append(batch, self._not_yet_counted(lines.where(~is_late)))
+        self._counted.append(batch, self._not_yet_counted(lines.where(~is_late), batch))
+        self._totals.upsert(self._changed_totals(batch), batch)
 
-        counted = self._counted.read([batch]).withColumn("late", F.lit(False))
-        late = self._late.read([batch]).withColumn("late", F.lit(True))
-        increments = (
-            counted.unionByName(late.select(counted.columns))
-            .groupBy(*DAY_AND_SOURCE)
+    def _not_yet_counted(self, lines: DataFrame, batch: int) -> DataFrame:
+        sales = lines.select("sale_date", *SALE_IDENTITY).distinct()
+        if not self._totals.exists():
+            return sales
+        same_days = F.col("sale_date").isin(lines.agg(F.collect_set("sale_date")).first()[0])
+        since = self._totals.read().where(same_days).agg(F.min("first_batch")).first()[0]
+        if since is None:
+            return sales
+        earlier = self._counted.read(range(since, batch)).where(same_days)
+        same_sale = [sales[name].eqNullSafe(earlier[name]) for name in SALE_IDENTITY]
+        return sales.join(earlier, same_sale, "left_anti")
+
+    def _changed_totals(self, batch: int) -> DataFrame:
+        """New totals for the groups in this batch, each with the `first_batch` it counted in."""
+        counted = self._counted.read([batch]).select(
+            *(*DAY_AND_SOURCE, "batch", F.col("batch").alias("first_batch")),
+            F.lit(1).alias("line_count"),
+            F.col("line_item_net_sales").alias("net_sales"),
+        )
+        late = self._late.read([batch]).withColumn("late_lines", F.lit(1))
+        parts = counted.unionByName(late, allowMissingColumns=True)
+        if self._totals.exists():
+            parts = parts.unionByName(self._totals.read(), allowMissingColumns=True)
+        return (
+            parts.groupBy(*DAY_AND_SOURCE)
             .agg(
-                F.count_if(~F.col("late")).alias("line_count"),
-                total("line_item_net_sales", where=~F.col("late")).alias("net_sales"),
-                F.count_if("late").alias("late_lines"),
+                *(F.zeroifnull(F.sum(name)).alias(name) for name in MEASURES),
+                F.min("first_batch").alias("first_batch"),
+                F.count("batch").alias("arrivals"),
             )
+            .where(F.col("arrivals") > 0)
+            .drop("arrivals")
         )
-        self._increments.append(batch, increments)
-
-    def _not_yet_counted(self, lines: DataFrame) -> DataFrame:
-        sales = lines.select("sale_date", *SALE_IDENTITY)
-        if not self._counted.batches():
-            return sales.distinct()
-        days = sales.agg(F.collect_set("sale_date")).first()[0]
-        earlier = self._counted.read().where(F.col("sale_date").isin(days))
-        same_sale = [sales[name].eqNullSafe(earlier[name]) for name in SALE_IDENTITY]
-        return sales.distinct().join(earlier, same_sale, "left_anti")
 
     def read(self) -> DataFrame:
         """The totals as of the last finished batch."""
-        measures = (F.sum(name).alias(name) for name in ("line_count", "net_sales", "late_lines"))
-        return self._increments.read().groupBy(*DAY_AND_SOURCE).agg(*measures)
+        return self._totals.read().drop("first_batch")
 
     def read_late(self) -> DataFrame:
         """The lines that were set aside."""

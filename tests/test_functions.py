@@ -83,7 +83,7 @@ def fields(record):
     return F.transform(split_record(record), unquote)
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.text('a ,"\n\r\\☕'), min_size=1), min_size=10))
 def test_records_survive_a_trip_through_csv(spark, records):
     def written(record):

@@ -24,7 +24,7 @@ from roastledger.operators.sizing import MEMORY_LIMIT_KEY
 from roastledger.session import session_conf
 from tests.support import assert_rows, frame, numbered
 
-few = settings(max_examples=6, deadline=None, database=None)
+few = settings(max_examples=6, deadline=None, derandomize=True)
 
 
 def skewed_rows(spark):

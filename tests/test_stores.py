@@ -79,6 +79,10 @@ def test_an_upsert_equals_a_rebuild_but_writes_only_what_it_affects(spark, tmp_p
         assert_rows(store.read().drop("sku_row_id", "appended"), rebuilt)
     assert spark.read.parquet(f"{tmp_path}/upserts/batch=1").count() == 4
 
+    revised = shop.analysis(spark, sku_list=merged, sku_header=shop.HEADER[:5])
+    store.refresh(revised.catalog)
+    assert_rows(store.read().drop("sku_row_id", "appended"), revised.dimension.drop("sku_row_id"))
+
 
 def test_a_catalog_revision_reaches_products_that_were_not_delivered(spark, tmp_path, interrupt):
     store = CatalogStore(spark, str(tmp_path))

@@ -127,7 +127,10 @@ def catalog_revision_merge(
 def summary_restatement(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store: str | None = None
 ) -> DataFrame:
-    """Restate the stored summaries under the revised catalog and show how pounds moved."""
+    """Restate the stored summaries under the revised catalog and show how pounds moved.
+
+    The revised catalog is the folder's two sheets with all of the folder's deliveries applied.
+    """
     before = SalesAnalysis.from_folder(spark, folder, settings)
     summaries = SummaryStore(spark, _place(spark, store, "summaries"))
     if not summaries.exists():

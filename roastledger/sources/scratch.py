@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+from tempfile import gettempdir
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,14 +12,12 @@ from roastledger.sources.folders import temporary_folder
 def _shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`; only a local session may do without one."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = temporary_folder(spark, tempfile.gettempdir(), "roastledger")
+    named = spark.conf.get("spark.checkpoint.dir", None)
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+        if not named and not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(named or temporary_folder(spark, gettempdir(), "roastledger"))
+    return named or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

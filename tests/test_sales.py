@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from roastledger import DateWindow, Settings
 from roastledger.models import two_stage
 from roastledger.operators.distributions import normal_fit
+from roastledger.plans.customers import trace_returns
+from roastledger.plans.prices import revenue_bridge
 from roastledger.plans.sales import build_fact, channel_counts, clean_lines
 from roastledger.sources.feeds import TRANSACTIONS
 from roastledger.sources.scratch import spool
 from tests import shop
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 
 @pytest.fixture(scope="module")
@@ -105,3 +107,30 @@ def test_window_and_year_are_parameters(spark, dimension):
     forecast = shop.analysis(spark, settings).using(dimension).wholesale_forecast
     # Customers 1, 1, 3 and pounds 15, 0, 25; January 2016 is the twelfth month from February.
     assert_rows(forecast.where("month = 'Jan'"), [(12, "Jan", 35 / 3, 8.75 * 35 / 3 - 1.25)])
+
+
+def test_revenue_bridge_separates_volume_mix_and_price(spark):
+    before, after = datetime(2015, 2, 28), datetime(2016, 2, 29)
+    sold = [
+        *[("cheap", before, 10, 1), ("dear", before, 10, 3), ("old", before, 1, 5)],
+        *[("cheap", after, 10, 2), ("dear", after, 30, 3), ("new", after, 1, 7)],
+        *[("dear", after, -4, 3), ("dear", after, 4, None)],
+    ]
+    sales = frame(spark, "sku string, created_at timestamp_ntz, lbs double, price double", sold)
+    bridge = revenue_bridge(sales.withColumns({"quantity": F.col("lbs"), "channel": F.lit("b2c")}))
+    expected = [
+        ("b2c", date(2016, 2, 29), 45.0, 40.0, 20.0, 10.0, 7.0, -5.0, 117.0),
+        ("b2c", date(2017, 2, 28), 117.0, 0.0, 0.0, 0.0, 0.0, -117.0, 0.0),
+    ]
+    assert_rows(bridge, expected)
+
+
+def test_returns_are_traced_to_earlier_purchases_only(spark):
+    moves = [("A", 1, 2), ("A", 4, -1), ("A", 9, 5), ("B", 2, -3), ("B", 3, 3), (None, 2, -1)]
+    rows = [(customer, "K1", datetime(2016, 1, day), lbs) for customer, day, lbs in moves]
+    schema = "customer_id string, sku string, created_at timestamp_ntz, lbs double"
+    expected = [
+        ("A", "K1", date(2016, 1, 4), 1.0, date(2016, 1, 1), 3, 1.0),
+        ("B", "K1", date(2016, 1, 2), 3.0, None, None, -3.0),
+    ]
+    assert_rows(trace_returns(frame(spark, schema, rows)), expected)

@@ -1,12 +1,21 @@
 """Stored tables under merges, replays and interruptions."""
 
 from datetime import date, datetime
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from roastledger.queries.deliveries import customer_file_merge
 from roastledger.sources import folders
-from roastledger.sources.feeds import CUSTOMERS, SKU_DETAIL, SKU_HEADER, SKU_LIST, TRANSACTIONS
+from roastledger.sources.feeds import (
+    CUSTOMERS,
+    DELIVERIES,
+    SKU_DETAIL,
+    SKU_HEADER,
+    SKU_LIST,
+    TRANSACTIONS,
+)
 from roastledger.sources.scratch import scratch_folder, spool
 from roastledger.sources.tables import KeyedTable
 from roastledger.stores.catalog import CatalogStore
@@ -15,7 +24,7 @@ from roastledger.stores.dimension import DimensionStore
 from roastledger.stores.fact import FactStore
 from roastledger.stores.summaries import SummaryStore
 from tests import shop
-from tests.support import assert_rows, frame, numbered
+from tests.support import assert_rows, frame, numbered, write_file
 
 
 @pytest.fixture
@@ -39,6 +48,21 @@ def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert folder.startswith(shared)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=cluster), "test")
+
+
+def test_a_merge_report_carries_on_from_its_store(spark, awkward_folder, tmp_path):
+    first = customer_file_merge(spark, awkward_folder, store=str(tmp_path / "store")).collect()
+    records = ["customer_id,created_at", "late,2017-01-01", f"{first[0].customer_id},2015-01-01"]
+    delivery = numbered(("customers", "next.csv", record) for record in records)
+    write_file(tmp_path / "next" / "csv_records.parquet", DELIVERIES, delivery)
+    second = customer_file_merge(spark, str(tmp_path / "next"), store=str(tmp_path / "store"))
+    assert_rows(second, [*first, ("late", datetime(2017, 1, 1), True)])
+
+
 def test_upserts_replays_and_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], compact_every=3)
     expected = {}

@@ -91,7 +91,7 @@ class SalesAnalysis:
         """
         if self._given_fact is not None:
             return self
-        return self.using(self.dimension.select("sku", "unit_lbs", *attributes))
+        return self.using(self._dimension_for_lines.select("sku", "unit_lbs", *attributes))
 
     def with_deliveries(self, delivered: Mapping[Feed, DataFrame]) -> SalesAnalysis:
         """The analysis of the raw inputs as they will be once these rows are taken in."""
@@ -142,6 +142,13 @@ class SalesAnalysis:
             return self._given_dimension
         return self.decoded_skus.select(*skus.DIMENSION_COLUMNS, "sku_index")
 
+    @cached_property
+    def _dimension_for_lines(self) -> DataFrame:
+        """The dimension, built only once the lines that it is for have passed their check."""
+        if self._given_dimension is None:
+            self.inputs(SKU_HEADER, SKU_DETAIL, SKU_LIST, TRANSACTIONS)
+        return self.dimension
+
     @cached_property
     def weighed_skus(self) -> DataFrame:
         """The cheapest table that says which listed SKUs have a weight."""
@@ -165,7 +172,7 @@ class SalesAnalysis:
         """One row per matched sale line and listing of its SKU."""
         if self._given_fact is not None:
             return self._given_fact
-        return build_fact(self.input(TRANSACTIONS), self.dimension, self.settings.window)
+        return build_fact(self.input(TRANSACTIONS), self._dimension_for_lines, self.settings.window)
 
     @cached_property
     def sales(self) -> DataFrame:

@@ -67,18 +67,12 @@ def lookup_join(
 def _hot_key_hashes(rows: DataFrame, on: Sequence[str], partitions: int) -> list[int]:
     """Hashes of the keys that would fill more than half a shuffle partition by themselves.
 
-    The sample only decides which keys are salted; every row is joined either way. The first of
-    the counts is the rollup's total.
+    The sample only decides which keys are salted; every row is joined either way.
     """
-    counts = (
-        rows.select(F.xxhash64(*on).alias("key"))
-        .sample(PROFILE_FRACTION, seed=0)
-        .rollup("key")
-        .agg(F.count("*").alias("n"))
-        .orderBy(F.desc("n"), "key")
-        .take(MAX_HOT_KEYS + 1)
-    )
-    return [row.key for row in counts[1:] if 2 * partitions * row.n > counts[0].n]
+    keys = rows.select(F.xxhash64(*on).alias("key")).sample(PROFILE_FRACTION, seed=0)
+    counts = keys.groupBy("key").count()
+    hot = counts.where(F.col("count") * 2 * partitions > counts.agg(F.sum("count")).scalar())
+    return [row.key for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
 def _join(

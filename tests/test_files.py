@@ -90,7 +90,7 @@ def test_only_the_first_two_columns_of_a_sku_list_count(spark, tmp_path):
 
 
 def test_bad_deliveries_are_quarantined_and_the_rest_goes_on(spark, tmp_path):
-    # Made-up files, deliberately corrupted.
+    # Corrupted files, made up for the test.
     files = {
         "a.csv": ["created_at,customer_id", "2016-01-01,007", "", 'x,"cut', "1,2,3"],
         "b.csv": ["customer,created_at", "008,2016-01-01"],

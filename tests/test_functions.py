@@ -41,7 +41,7 @@ def strict_time(text):
 
 
 def test_times_agree_with_a_strict_parser_on_mangled_text(spark):
-    # Valid times, deliberately corrupted by up to three random edits.
+    # Made up for the test: valid times, corrupted by up to three random edits.
     valid = ["2016-03-05 14:07:09", "2016-02-29T23:59:59.25-07:00", "2016-03-05", "3/15/2016 4:07"]
     rng, texts = random.Random(1), []
     for _ in range(30_000):
@@ -95,7 +95,7 @@ def test_records_survive_a_trip_through_csv(spark, records):
 
 
 def test_broken_quoting_is_recognised(spark):
-    # Deliberately corrupted records.
+    # Corrupted records, made up for the test.
     broken = ['a,"open', 'a"b', '"a"b', '"a" ,b', ' "a"', '"a""', "a\nb"]
     assert evaluate(spark, fields, broken) == [None] * len(broken)
 

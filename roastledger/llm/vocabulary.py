@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
-import regex
 from tokenizers import Tokenizer
 
 GONE = -1
@@ -20,7 +20,10 @@ _BYTE_OF_LETTER = {ord(letter): byte for byte, letter in _LETTER_OF_BYTE.items()
 
 # Word patterns: of vocabularies that drop white space, and of those that keep it.
 _BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+# Basic Latin through Latin Extended-B: no combining marks, and nothing that NFC changes.
+_LATIN = "".join(map(chr, range(0x250)))
 
 # The normalizer and pre-tokenizer of the two families of vocabularies that are supported.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
@@ -86,10 +89,10 @@ class Vocabulary:
         library = Tokenizer.from_str(definition)
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
         self._folds = spec["normalizer"] is not None
-        self._latin_words = regex.compile(_BARE_WORDS if self._folds else _SPACED_WORDS)
-        added = "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) or "(?!)"
-        self._added = regex.compile(f"({added})")
-        self._unusual = regex.compile(rf"[^\t-\r -\u024f]|{added}")
+        self._latin_words = _for_latin(_BARE_WORDS if self._folds else _SPACED_WORDS)
+        added = "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or "(?!)"
+        self._added = re.compile(f"({added})")
+        self._unusual = re.compile(rf"[^\t-\r -{_LATIN[-1]}]|{added}")
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> Vocabulary:
@@ -155,6 +158,13 @@ class Vocabulary:
         return applied
 
 
+def _for_latin(pattern: str) -> re.Pattern:
+    """A word pattern with its classes of letters and numbers written out for Latin text."""
+    known = _LATIN + _LATIN.lower()
+    letters, numbers = ("".join(filter(test, known)) for test in (str.isalpha, str.isnumeric))
+    return re.compile(pattern.replace(r"\p{L}", letters).replace(r"\p{N}", numbers))
+
+
 def _check_supported(spec: dict) -> None:
     """Refuse a file whose tokens would come out differently from the library's."""
     model, added = spec["model"], spec["added_tokens"]
@@ -163,7 +173,7 @@ def _check_supported(spec: dict) -> None:
         "word splitting": [spec["normalizer"], spec["pre_tokenizer"]] not in (_VERBATIM, _FOLDED),
         "decoder": spec["decoder"] is not None and spec["decoder"]["type"] != "ByteLevel",
         "added tokens": any(
-            any(map(token.get, _ADDED_TOKEN_OPTIONS)) or regex.search(r"\s", token["content"])
+            any(map(token.get, _ADDED_TOKEN_OPTIONS)) or re.search(r"\s", token["content"])
             for token in added
         ),
     }

@@ -23,7 +23,7 @@ from roastledger.llm.columns import convert_column, readable_text
 from roastledger.llm.vocabulary import GONE, Vocabulary, spelled_bytes
 from roastledger.llm.word_memo import TEXT_PORTION, WordMemo
 
-IDS_PORTION = 1 << 18
+IDS_PORTION = 1 << 17
 _ID_BYTES = 4
 
 

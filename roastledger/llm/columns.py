@@ -14,7 +14,7 @@ from roastledger.functions.text import quoted
 from roastledger.llm.arrays import offsets_of, portions
 
 # Tasks work through an Arrow batch in portions of this many bytes, which bounds their memory.
-PORTION_SIZE = 2 << 20
+PORTION_SIZE = 1 << 20
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
@@ -69,6 +69,8 @@ def convert_column(
             for part in portions(offsets_of(batch.columns[-1]), portion_size):
                 *passed, values = batch[part].columns
                 yield pa.record_batch([*passed, convert(values)], numbers)
+            # A reused worker would otherwise keep the memory of its largest batch for good.
+            pa.default_memory_pool().release_unused()
 
     schema = StructType([*rows.schema[:-1], StructField(numbers[-1], kind)])
     return rows.mapInArrow(in_portions, schema).toDF(*others, target)

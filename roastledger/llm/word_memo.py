@@ -13,9 +13,9 @@ from roastledger.llm import arrays
 from roastledger.llm.vocabulary import Vocabulary
 
 # Larger portions than usual, since more of their words are repeats.
-TEXT_PORTION = 8 << 20
+TEXT_PORTION = 4 << 20
 MOST_WORDS = 500_000
-PIECES_AT_ONCE = 50_000
+PIECES_AT_ONCE = 10_000
 
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roastledger.models import two_stage
 from roastledger.operators.months import monthly_totals
-from roastledger.operators.sizing import reused
+from roastledger.operators.sizing import stored
 from roastledger.plans import customers, matching, series, skus
 from roastledger.plans.catalog import describe_products, list_products
 from roastledger.plans.revisions import apply_delivery
@@ -113,7 +113,7 @@ class SalesAnalysis:
 
     @cached_property
     def _products(self) -> DataFrame:
-        return reused(list_products(self.input(SKU_HEADER)))
+        return stored(list_products(self.input(SKU_HEADER)))
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -122,12 +122,15 @@ class SalesAnalysis:
 
     @cached_property
     def _keyed_skus(self) -> DataFrame:
-        return reused(skus.assign_keys(self.input(SKU_LIST), self._products, self.settings.rules))
+        return stored(skus.assign_keys(self.input(SKU_LIST), self._products, self.settings.rules))
 
     @cached_property
     def product_keys(self) -> DataFrame:
         """One row per product key that a listed SKU has, documented or not."""
-        return skus.describe_keys(self._keyed_skus, self.catalog, self.settings.rules)
+        # Both halves start from the products, so those are stored before the halves part.
+        _ = self._products
+        halves = side_by_side(self.spark, partial(getattr, self), ("_keyed_skus", "catalog"))
+        return skus.describe_keys(*halves, self.settings.rules)
 
     @cached_property
     def decoded_skus(self) -> DataFrame:

@@ -8,16 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roastledger.operators.sizing import (
-    auto_broadcast_threshold,
-    has_tiny_sources,
-    measure,
+    allows_broadcasts,
+    largest_part,
     memory_limit,
     shuffle_partitions,
-    stored,
+    stored_with_size,
 )
 
-# Only so many keys can each hold a thousandth of the rows; rarer ones are not salted.
-MAX_HOT_KEYS = 1000
 PROFILE_FRACTION = 0.02
 
 
@@ -33,25 +30,18 @@ def lookup_join(
 ) -> DataFrame:
     """Join `rows` to a lookup `table` on equal keys. `how` is `left` or `inner`.
 
-    The table is computed once and measured. If it fits in memory, it is broadcast and `rows` is
-    not shuffled. If not, both sides are shuffled and each hot key is salted: its rows are dealt
-    out by a hash of the `spread_by` columns, which keeps retried tasks consistent, and its table
-    rows are copied to meet them.
-
-    The table must not have more rows than its sources, so that their size bounds its own. It is
-    not measured again if all sources are so small that Spark would broadcast them whole.
+    The table is computed once and its decoded bytes are measured, however small its files are.
+    If it fits in memory, it is broadcast and `rows` is not shuffled. If not, both sides are
+    shuffled and each hot key is salted: its rows are dealt out by a hash of the `spread_by`
+    columns, which keeps retried tasks consistent, and its table rows are copied to meet them.
 
     Hot keys are looked for in `key_profile`, by default `rows` itself. Give one if the keys can
-    be read more cheaply elsewhere, or if `rows` is a stream.
+    be read more cheaply elsewhere.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup join is 'left' or 'inner', not {how!r}")
-    if has_tiny_sources(rows) and has_tiny_sources(table):
-        return _join(rows, F.broadcast(table), on, how, match_nulls)
-
-    spark, table = table.sparkSession, stored(table)
-    size = measure(table, on)
-    if size.total <= memory_limit(spark) and auto_broadcast_threshold(spark) >= 0:
+    spark, (table, size) = table.sparkSession, stored_with_size(table)
+    if size <= memory_limit(spark) and allows_broadcasts(spark):
         return _join(rows, F.broadcast(table), on, how, match_nulls)
 
     partitions = shuffle_partitions(spark)
@@ -60,19 +50,20 @@ def lookup_join(
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), ways))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     # Hashing spares sorting the many rows, but only merging can spill an oversized part to disk.
-    strategy = "shuffle_hash" if size.largest_part <= memory_limit(spark) / 2 else "merge"
+    strategy = "shuffle_hash" if largest_part(table, on) <= memory_limit(spark) / 2 else "merge"
     return _join(dealt, copied.hint(strategy), [*on, "_salt"], how, match_nulls).drop("_salt")
 
 
 def _hot_key_hashes(rows: DataFrame, on: Sequence[str], partitions: int) -> list[int]:
     """Hashes of the keys that would fill more than half a shuffle partition by themselves.
 
-    The sample only decides which keys are salted; every row is joined either way.
+    There are fewer than two per partition. The sample only decides which keys are salted; every
+    row is joined either way.
     """
     keys = rows.select(F.xxhash64(*on).alias("key")).sample(PROFILE_FRACTION, seed=0)
     counts = keys.groupBy("key").count()
     hot = counts.where(F.col("count") * 2 * partitions > counts.agg(F.sum("count")).scalar())
-    return [row.key for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    return [row.key for row in hot.collect()]
 
 
 def _join(

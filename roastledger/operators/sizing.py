@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from roastledger.functions.text import quoted
-from roastledger.sources.scratch import spool
+from roastledger.sources.scratch import checkpoint
 
 MEMORY_LIMIT_KEY = "spark.roastledger.lookupMemoryBytes"
 DEFAULT_MEMORY_LIMIT = 128 * 1024 * 1024
@@ -21,62 +20,56 @@ def memory_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(MEMORY_LIMIT_KEY, str(DEFAULT_MEMORY_LIMIT)))
 
 
-def auto_broadcast_threshold(spark: SparkSession) -> int:
-    """Spark's own threshold in bytes; negative if the session forbids broadcast joins."""
-    return spark._jconf.autoBroadcastJoinThreshold()
+def allows_broadcasts(spark: SparkSession) -> bool:
+    return spark._jconf.autoBroadcastJoinThreshold() >= 0
 
 
-def has_tiny_sources(rows: DataFrame) -> bool:
-    """Whether every source behind the rows is under Spark's own broadcast threshold.
-
-    This reads statistics only. A source of unknown size counts as large.
-    """
-    if rows.isStreaming:
-        return False
-    threshold = auto_broadcast_threshold(rows.sparkSession)
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(
-        sources.apply(i).computeStats().sizeInBytes() <= threshold for i in range(sources.size())
-    )
-
-
-def stored(rows: DataFrame) -> DataFrame:
-    """The rows as a plain read of a table: written to shared storage unless they already are."""
+def _is_plain_read(rows: DataFrame) -> bool:
     step = rows._jdf.queryExecution().analyzed()
     while step.nodeName() in ("Project", "Filter"):
         step = step.child()
-    return rows if step.nodeName() in ("LogicalRelation", "LocalRelation") else spool(rows)
-
+    return step.nodeName() in ("LogicalRelation", "LocalRelation", "LogicalRDD")
 
-def reused(rows: DataFrame) -> DataFrame:
-    """Mark rows that several steps read: they are stored unless recomputing them is cheaper."""
-    return rows if has_tiny_sources(rows) else stored(rows)
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Rows that several steps read: checkpointed, unless they are a plain read already.
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    With `cleanCheckpoints` on, Spark removes the files once nothing refers to the rows any more.
+    """
+    return rows if _is_plain_read(rows) else checkpoint(rows)
 
 
-def spread_out(rows: DataFrame, *by: Column | str) -> DataFrame:
-    """Use every shuffle partition, for rows that are small now but about to multiply."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *by)
+def stored_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The `stored` rows and their decoded bytes, counted in the pass that stores them."""
+    size = F.zeroifnull(F.sum(_row_bytes(rows))).alias("bytes")
+    if _is_plain_read(rows):
+        return rows, rows.agg(size).first()[0]
+    observation = Observation()
+    return checkpoint(rows.observe(observation, size)), observation.get["bytes"]
 
 
-class Size(NamedTuple):
-    """Bytes in memory: of a whole table, and of its largest part once shuffled by key."""
-
-    total: int
-    largest_part: int
+def largest_part(rows: DataFrame, keys: Sequence[str]) -> int:
+    """The decoded bytes of the largest partition, were the rows shuffled by these keys."""
+    part = F.pmod(F.hash(*keys), F.lit(shuffle_partitions(rows.sparkSession)))
+    parts = rows.groupBy(part).agg(F.sum(_row_bytes(rows)).alias("bytes"))
+    return parts.agg(F.zeroifnull(F.max("bytes"))).first()[0]
 
 
-def measure(rows: DataFrame, keys: Sequence[str]) -> Size:
-    """Scan the rows for their size, at eight bytes a field plus whatever the field points to."""
+def _row_bytes(rows: DataFrame) -> Column:
+    """Eight bytes a field, plus whatever the field points to."""
     width = F.lit(8 * (len(rows.columns) + 1)).cast("long")
     for field in rows.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             width += F.zeroifnull(F.octet_length(quoted(field.name)))
         elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
             width += F.zeroifnull(F.octet_length(F.to_json(quoted(field.name)))) * 4
-    part = F.pmod(F.hash(*keys), F.lit(shuffle_partitions(rows.sparkSession)))
-    parts = rows.groupBy(part).agg(F.sum(width).alias("bytes"))
-    return Size(*parts.agg(F.zeroifnull(F.sum("bytes")), F.zeroifnull(F.max("bytes"))).first())
+    return width
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_out(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Use every shuffle partition, for rows that are small now but about to multiply."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *by)

@@ -13,7 +13,6 @@ from roastledger.functions.products import blend_label, product_key, season_labe
 from roastledger.functions.text import look_up, parse_dollars
 from roastledger.operators.dedup import keep_first
 from roastledger.operators.lookup import lookup_join
-from roastledger.operators.sizing import reused
 from roastledger.settings import DEFAULTS, ProductRules
 from roastledger.sources.feeds import SKU_DETAIL, SKU_HEADER
 
@@ -53,7 +52,7 @@ def describe_products(
         match_nulls=True,
     )
     sheet_type, blend = F.col("type"), blend_label(F.col("origin"))
-    labelled = fill_costs(reused(described), rules).withColumns(
+    labelled = fill_costs(described, rules).withColumns(
         {
             "sku_index_length": F.length("sku_index"),
             "roast_level": F.lower("roast_level"),

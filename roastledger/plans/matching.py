@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roastledger.functions.numbers import total
 from roastledger.operators.lookup import lookup_join
 from roastledger.operators.near_matches import nearest_within_one_edit
-from roastledger.operators.sizing import reused
+from roastledger.operators.sizing import stored
 from roastledger.plans.sales import analysed_lines
 from roastledger.settings import DEFAULTS, DateWindow
 
@@ -86,7 +86,7 @@ def suggest_skus(lines: DataFrame, sku_list: DataFrame) -> DataFrame:
     has_sku, text = F.col("sku").isNotNull(), F.upper(F.trim("sku")).alias("text")
     listed = sku_list.where(has_sku).groupBy("sku").agg(F.min("row_id").alias("row_id"))
     # Not an anti-join: Spark may move one ahead of the count and shuffle a hot SKU's raw lines.
-    unlisted = reused(
+    unlisted = stored(
         lines.where(has_sku)
         .groupBy("sku")
         .agg(F.count("*").alias("line_count"))

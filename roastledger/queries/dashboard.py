@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roastledger.analysis import SalesAnalysis
 from roastledger.exports import export_summaries, read_summaries
 from roastledger.operators.dedup import flag_repeats
-from roastledger.operators.sizing import reused
+from roastledger.operators.sizing import stored
 from roastledger.plans import summaries
 from roastledger.settings import DEFAULTS, Settings
 from roastledger.sources.scratch import scratch_folder
@@ -45,7 +45,7 @@ def summary_reconciliation(
     analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes(
         "sku_row_id", "geisha", *summaries.PRODUCT_FILTERS
     )
-    flagged = flag_repeats(reused(analysis.dimension), "sku", "sku_row_id")
+    flagged = flag_repeats(stored(analysis.dimension), "sku", "sku_row_id")
     return summaries.reconcile(analysis.using(flagged).sales)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastledger.operators.lookup import lookup_join
-from roastledger.operators.sizing import reused
+from roastledger.operators.sizing import stored
 from roastledger.plans.revisions import sku_list_changes
 from roastledger.plans.skus import DIMENSION_COLUMNS, assign_keys, decode_skus, describe_keys
 from roastledger.settings import DEFAULTS, ProductRules
@@ -41,14 +41,14 @@ class DimensionStore:
         An undocumented SKU takes its attributes from the first SKU of its key, so the stored
         siblings of every changed one are decoded again with it.
         """
-        stored = self._table.read()
-        listed = stored.select(*_LISTING).withColumn("row_id", F.col("sku_row_id"))
+        current = self._table.read()
+        listed = current.select(*_LISTING).withColumn("row_id", F.col("sku_row_id"))
         renamed, unlisted = sku_list_changes(listed, delivered)
         added = assign_keys(unlisted, catalog, self._rules).withColumn("appended", F.lit(True))
         changed = spool(renamed.select(*_LISTING).unionByName(added.select(*_LISTING)))
 
         siblings = lookup_join(
-            stored.where(~F.col("documented")),
+            current.where(~F.col("documented")),
             changed.select("sku_index").distinct(),
             ["sku_index"],
             "inner",
@@ -58,9 +58,9 @@ class DimensionStore:
 
     def refresh(self, catalog: DataFrame) -> None:
         """Decode every stored SKU again under a revised catalog, keeping earlier upserts."""
-        stored = self._table.read()
-        keyed = assign_keys(stored.withColumnRenamed("sku_row_id", "row_id"), catalog, self._rules)
-        flagged = keyed.join(stored.select("sku_row_id", "appended"), "sku_row_id")
+        current = self._table.read()
+        keyed = assign_keys(current.withColumnRenamed("sku_row_id", "row_id"), catalog, self._rules)
+        flagged = keyed.join(current.select("sku_row_id", "appended"), "sku_row_id")
         self._table.replace(self._decode(flagged, catalog))
 
     def read(self) -> DataFrame:
@@ -68,6 +68,6 @@ class DimensionStore:
         return self._table.read().select(*DIMENSION_COLUMNS, "sku_index", "appended")
 
     def _decode(self, keyed: DataFrame, catalog: DataFrame) -> DataFrame:
-        keyed = reused(keyed)
+        keyed = stored(keyed)
         decoded = decode_skus(keyed, describe_keys(keyed, catalog, self._rules), self._rules)
         return decoded.select(*dict.fromkeys((*DIMENSION_COLUMNS, *_LISTING, "documented")))

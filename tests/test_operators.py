@@ -22,6 +22,7 @@ from roastledger.operators.ordering import middle_values, running_totals
 from roastledger.operators.prefixes import prefix_matches
 from roastledger.operators.sizing import MEMORY_LIMIT_KEY
 from roastledger.session import session_conf
+from roastledger.sources.scratch import save
 from tests.support import assert_rows, frame, numbered
 
 few = settings(max_examples=6, deadline=None, derandomize=True)
@@ -170,3 +171,12 @@ def test_density_integrates_to_one_and_needs_spread(spark):
     curve = kernel_density(rows, "x", ["g"]).orderBy("grid_index").toPandas()
     assert set(curve.g) == {1}
     assert np.trapezoid(curve.density, curve.x) == pytest.approx(1, abs=0.005)
+
+
+def test_a_small_file_with_a_huge_decoded_size_is_not_broadcast(spark, tmp_path):
+    names = spark.range(2_000, numPartitions=1).toDF("key")
+    table = save(names.withColumn("name", F.lit("x" * 100_000)), str(tmp_path / "table"))
+    assert sum(file.stat().st_size for file in (tmp_path / "table").iterdir()) < 1_000_000
+    rows = frame(spark, "id bigint, key bigint", [(1, 1)])
+    joined = lookup_join(rows, table, ["key"], spread_by=["id"])
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()

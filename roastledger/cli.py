@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roastledger import exports, queries
 from roastledger.analysis import SalesAnalysis
 from roastledger.functions.channels import CHANNELS
+from roastledger.functions.times import compile_form
 from roastledger.session import build_session
 from roastledger.settings import DEFAULTS, DateWindow, ProductRules, Settings
 from roastledger.sources.feeds import CUSTOMERS, TRANSACTIONS, InputError
@@ -43,6 +44,14 @@ def reports() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _time_form(form: str) -> str:
+    try:
+        compile_form(form)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+    return form
+
+
 def _parser() -> argparse.ArgumentParser:
     day, window = date.fromisoformat, DEFAULTS.window
     job = argparse.ArgumentParser(add_help=False)
@@ -50,6 +59,14 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--output", required=True, help="the job's own folder for its results")
     job.add_argument("--start", type=day, default=window.start, help="first day analysed")
     job.add_argument("--end", type=day, default=window.end, help="first day left out")
+    job.add_argument("--origin-month", type=day, default=window.origin_month, help="month 1")
+    job.add_argument(
+        "--time-form",
+        type=_time_form,
+        action="append",
+        default=[],
+        help="also read times such as 'YYYY-MM-DD HH:MM'; may be repeated",
+    )
     job.add_argument("--year", type=int, default=DEFAULTS.forecast_year, help="year to forecast")
     job.add_argument("--strict-units", action="store_true", help="fail on an unknown unit code")
     job.add_argument("--one-line-records", action="store_true", help="allow splitting CSV files")
@@ -79,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _settings(args: argparse.Namespace) -> Settings:
     return Settings(
-        window=DateWindow(args.start, args.end),
+        window=DateWindow(args.start, args.end, args.origin_month, tuple(args.time_form)),
         rules=ProductRules(strict_units=args.strict_units),
         forecast_year=args.year,
         csv_line_breaks=not args.one_line_records,

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,19 +20,53 @@ _ISO_TIME = (
 # 3/5/2016, then optionally 14:07.
 _US_TIME = r"^(\d\d?)/(\d\d?)/(?!0000)(\d{4})( \d\d?:\d\d)?\z"
 
+_FORM_PARTS = re.compile("(YYYY|MM?|DD?|HH?|SS?)")
+_PART_NAMES = {"Y": "year", "M": "month", "D": "day", "H": "hour", "S": "second"}
+
 
-def parse_wall_time(text: Column) -> Column:
+def parse_wall_time(text: Column, further_forms: Sequence[str] = ()) -> Column:
     """Read an ISO or US-style time as a `timestamp_ntz`, ignoring any zone it carries.
 
-    Other text and impossible dates give null. The shape is checked before casting because the
-    cast alone would also take fragments such as `2016` or `2016-3`.
+    Failing that, the first of the `further_forms` that fits decides. Other text and impossible
+    dates give null. The shape is checked before casting because the cast alone would also take
+    fragments such as `2016` or `2016-3`.
     """
     trimmed = F.trim(text)
     as_iso = F.coalesce(
         F.when(trimmed.rlike(_ISO_TIME), F.regexp_extract(trimmed, _ISO_TIME, 0)),
         F.when(trimmed.rlike(_US_TIME), F.regexp_replace(trimmed, _US_TIME, "$3-$1-$2$4")),
     )
-    return F.coalesce(_parse_commonest_form(text), as_iso.try_cast(_WALL_TIME))
+    further = (parse_in_form(text, form) for form in further_forms)
+    return F.coalesce(_parse_commonest_form(text), as_iso.try_cast(_WALL_TIME), *further)
+
+
+def parse_in_form(text: Column, form: str) -> Column:
+    """The wall time if the whole text, outer spaces aside, is a possible time in the form."""
+    pattern, as_iso = compile_form(form)
+    trimmed = F.trim(text)
+    rewritten = F.when(trimmed.rlike(pattern), F.regexp_replace(trimmed, pattern, as_iso))
+    return rewritten.try_cast(_WALL_TIME)
+
+
+def compile_form(form: str) -> tuple[str, str]:
+    """The pattern of a form such as `D.M.YYYY HH:MM:SS`, and the replacement that gives ISO.
+
+    A single letter stands for one or two digits. `M` is the minute if it follows the hour, and
+    otherwise the month. Every other character stands for itself.
+    """
+    pattern, parts = "", []
+    for piece in _FORM_PARTS.split(form):
+        if not _FORM_PARTS.fullmatch(piece):
+            pattern += re.escape(piece)
+            continue
+        is_minute = piece[0] == "M" and parts[-1:] == ["hour"]
+        parts.append("minute" if is_minute else _PART_NAMES[piece[0]])
+        pattern += {1: r"(\d\d?)", 2: r"(\d\d)", 4: r"(?!0000)(\d{4})"}[len(piece)]
+    groups = {part: f"${number}" for number, part in enumerate(parts, 1)}
+    if len(groups) < len(parts) or not {"year", "month", "day"} <= set(groups):
+        raise ValueError(f"The time form {form!r} needs YYYY, a month and a day, and no part twice")
+    clock = ":".join(groups.get(part, "00") for part in ("hour", "minute", "second"))
+    return rf"^{pattern}\z", "{year}-{month}-{day} ".format(**groups) + clock
 
 
 def _parse_commonest_form(text: Column) -> Column:
@@ -59,6 +96,11 @@ def months_apart(earlier: Column | str, later: Column | str) -> Column:
 
 
 def month_index(time: Column | str, window: DateWindow) -> Column:
+    """Number of the time's month, counting the window's origin month as 1."""
+    return months_apart(F.lit(window.origin_month), time) + 1
+
+
+def month_position(time: Column | str, window: DateWindow) -> Column:
     """Number of the time's month, counting the window's first month as 1."""
     return months_apart(F.lit(window.start), time) + 1
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roastledger.functions.evaluation import ship_with_tasks
-from roastledger.functions.times import month_index
+from roastledger.functions.times import month_position
 from roastledger.operators.lookup import lookup_join
 from roastledger.operators.months import monthly_totals
 from roastledger.settings import DEFAULTS, DateWindow, Settings
@@ -50,18 +50,19 @@ def reconciled_forecast(
     """
     window = settings.window
     customers = np.full(window.months, np.nan)
-    for month, count in growth.select(month_index("month_end", window), "customers").collect():
+    for month, count in growth.select(month_position("month_end", window), "customers").collect():
         customers[month - 1] = count
     january = window.month_index(settings.forecast_year, 1)
+    targets = window.month_position(settings.forecast_year, 1) + np.arange(12)
 
     @F.pandas_udf("model string, holdout_rmse double, base array<double>")
     def own_forecast(months: pd.Series, lbs: pd.Series) -> pd.DataFrame:
         history = _history_matrix(months, lbs, len(customers))
-        return _best_forecasts(history, customers, january + np.arange(12))
+        return _best_forecasts(history, customers, targets)
 
     base = spool(
         _all_series(sales, window)
-        .withColumn("own", own_forecast("sold.month_index", "sold.lbs"))
+        .withColumn("own", own_forecast("sold.month", "sold.lbs"))
         .select("level", *PATH, "own.*")
     )
     tiers = [base.where(F.col("level") == level) for level in LEVELS]
@@ -81,7 +82,7 @@ def reconciled_forecast(
 def _all_series(sales: DataFrame, window: DateWindow) -> DataFrame:
     """One row per series at every level, with the months in which it `sold`."""
     paths = [[*PATH[:depth], "month_end"] for depth in range(1, len(PATH) + 1)]
-    sold = F.struct(month_index("month_end", window).alias("month_index"), "lbs")
+    sold = F.struct(month_position("month_end", window).alias("month"), "lbs")
     level = F.coalesce(*(F.when(F.isnotnull(key), name) for name, key in reversed(LEVELS.items())))
     return (
         monthly_totals(sales, "lbs", PATH)

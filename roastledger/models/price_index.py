@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roastledger.functions.evaluation import ship_with_tasks
-from roastledger.functions.times import month_end, month_index
+from roastledger.functions.times import month_end, month_position
 from roastledger.settings import DEFAULTS, DateWindow
 
 ship_with_tasks(__name__)
@@ -29,7 +29,7 @@ def constant_mix_index(sales: DataFrame, window: DateWindow = DEFAULTS.window) -
 def _solve(equations: pd.DataFrame) -> pd.DataFrame:
     """Solve one channel's equations over the months tied to its first, whose effect is 0."""
     equations = equations.sort_values("month_end")
-    overlap = np.stack(equations["overlap"])[:, equations["month_index"] - 1]
+    overlap = np.stack(equations["overlap"])[:, equations["month_position"] - 1]
     tied = np.arange(len(equations)) == 0
     for _ in range(len(equations)):
         tied = (overlap[tied] > 0).any(axis=0)
@@ -52,14 +52,14 @@ def _month_equations(sales: DataFrame, window: DateWindow) -> DataFrame:
         sales.where(F.col("unit_price") > 0)
         .groupBy("channel", "sku", month_end())
         .agg(F.count("*").alias("n"), F.sum(F.log("unit_price")).alias("logs"))
-        .withColumn("month_index", month_index("month_end", window))
+        .withColumn("month_position", month_position("month_end", window))
         .groupBy("channel", "sku")
         .agg(
-            F.collect_list(F.struct("month_end", "month_index", "n", "logs")).alias("months"),
+            F.collect_list(F.struct("month_end", "month_position", "n", "logs")).alias("months"),
             F.sum(n).alias("sku_rows"),
             (F.sum("logs") / F.sum(n)).alias("sku_mean"),
         )
-        .withColumn("rows_in", F.map_from_arrays("months.month_index", "months.n"))
+        .withColumn("rows_in", F.map_from_arrays("months.month_position", "months.n"))
     )
     shares = F.transform(
         F.lit(list(months)),
@@ -68,7 +68,7 @@ def _month_equations(sales: DataFrame, window: DateWindow) -> DataFrame:
     return (
         per_sku.withColumn("shares", shares)
         .select("channel", "sku_mean", "shares", F.inline("months"))
-        .groupBy("channel", "month_end", "month_index")
+        .groupBy("channel", "month_end", "month_position")
         .agg(
             F.sum(n).alias("fact_rows"),
             F.sum(F.col("logs") - n * F.col("sku_mean")).alias("excess"),

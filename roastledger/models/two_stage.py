@@ -36,7 +36,7 @@ def forecast(
 ) -> DataFrame:
     """Forecast the twelve months of `settings.forecast_year` for each series.
 
-    Forecast months are numbered from the start of the window. `elapsed_month` counts from the
+    Forecast months are numbered from the window's origin month. `elapsed_month` counts from the
     first sale instead, so fit on `time="month_index"` for series that may start later.
     """
     return (

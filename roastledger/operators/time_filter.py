@@ -11,16 +11,16 @@ from roastledger.functions.times import in_window, parse_wall_time
 from roastledger.settings import DateWindow
 
 
-def with_wall_time(rows: DataFrame, column: str = "created_at") -> DataFrame:
-    """Turn a column into `timestamp_ntz`, null where it is not a valid time.
+def with_wall_time(rows: DataFrame, window: DateWindow, column: str = "created_at") -> DataFrame:
+    """Turn a column into `timestamp_ntz`, null where it is in none of the window's time forms.
 
     A column that is already typed is only cast, so filters on it still reach the scan.
     """
     if not isinstance(rows.schema[column].dataType, StringType):
         return rows.withColumn(column, F.col(column).cast("timestamp_ntz"))
-    return rows.withColumn(column, computed_once(parse_wall_time(F.col(column))))
+    return rows.withColumn(column, computed_once(parse_wall_time(F.col(column), window.time_forms)))
 
 
 def keep_window(rows: DataFrame, window: DateWindow, column: str = "created_at") -> DataFrame:
     """The rows with a valid time inside the window, that time parsed."""
-    return with_wall_time(rows, column).where(in_window(F.col(column), window))
+    return with_wall_time(rows, window, column).where(in_window(F.col(column), window))

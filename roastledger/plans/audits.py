@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roastledger.functions.evaluation import computed_once
 from roastledger.functions.numbers import total
 from roastledger.functions.products import bag_lbs, blend_label, product_key
 from roastledger.functions.text import parse_dollars
-from roastledger.functions.times import in_window
+from roastledger.functions.times import in_window, month_end, parse_in_form, parse_wall_time
 from roastledger.operators.dedup import flag_repeats
 from roastledger.operators.lookup import lookup_join
 from roastledger.operators.time_filter import with_wall_time
@@ -85,7 +87,7 @@ def profile_lines(
         .otherwise("used")
     )
     return (
-        with_channel(mark_matches(with_wall_time(without_nan(lines)), skus, lines))
+        with_channel(mark_matches(with_wall_time(without_nan(lines), window), skus, lines))
         .groupBy("source", outcome.alias("outcome"))
         .agg(
             F.count("*").alias("line_count"),
@@ -115,3 +117,31 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
         .select("first_row_id", "last_row_id", "sku", "copies", "load_days")
     )
+
+
+def audit_time_forms(inputs: Mapping[str, DataFrame], forms: Sequence[str] = ()) -> DataFrame:
+    """Count each named input's rows by month and by the first form that reads their `created_at`.
+
+    Beside the further `forms`, a row is `missing`, `standard` or `unreadable`. The rows under a
+    further form are those that the analysis would lose without it.
+    """
+    text = F.col("created_at")
+
+    def reading(form: str, time: Column) -> Column:
+        return F.struct(F.lit(form).alias("form"), time.alias("time"))
+
+    attempts = [reading(form, parse_in_form(text, form)) for form in forms]
+    attempts = F.array(reading("standard", parse_wall_time(text)), *attempts)
+    first = F.get(F.filter(attempts, lambda attempt: attempt["time"].isNotNull()), 0)
+    form = F.coalesce("read.form", F.when(text.isNull(), "missing").otherwise("unreadable"))
+    named = (rows.select(F.lit(name).alias("input_name"), text) for name, rows in inputs.items())
+    return (
+        reduce(DataFrame.unionByName, named)
+        .withColumn("read", computed_once(first))
+        .groupBy("input_name", form.alias("form"), month_end("read.time"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("read.time").alias("earliest"),
+            F.max("read.time").alias("latest"),
+        )
+    )

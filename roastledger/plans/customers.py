@@ -40,7 +40,7 @@ def counted_late(sightings: DataFrame, window: DateWindow = DEFAULTS.window) ->
     counted_position = F.when(in_window(F.col("created_at"), window), F.col("row_id"))
     inside = in_window(F.col("earliest_at"), window)
     return (
-        with_wall_time(CUSTOMERS.check(sightings).where(F.col("customer_id").isNotNull()))
+        with_wall_time(CUSTOMERS.check(sightings).where(F.col("customer_id").isNotNull()), window)
         .groupBy("customer_id")
         .agg(
             F.min_by("created_at", counted_position).alias("counted_at"),

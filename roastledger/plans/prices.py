@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roastledger.functions.numbers import ratio, total
 from roastledger.functions.products import grade_label
-from roastledger.functions.times import month_end, month_index
+from roastledger.functions.times import month_end, month_position
 from roastledger.operators.lookup import lookup_join
 from roastledger.operators.ordering import middle_values
 from roastledger.settings import DEFAULTS, DateWindow
@@ -48,7 +48,7 @@ def revenue_bridge(sales: DataFrame, window: DateWindow = DEFAULTS.window) -> Da
         .agg(F.sum(lbs).alias("lbs"), F.sum(F.col("price") * F.col("quantity")).alias("revenue"))
         .withColumn("months_on", F.explode(F.lit([0, 12])))
         .withColumn("month_end", month_end(F.add_months("month_end", "months_on")))
-        .where(month_index("month_end", window).between(13, window.months))
+        .where(month_position("month_end", window).between(13, window.months))
         .groupBy("channel", "sku", "month_end")
         .agg(
             total(lbs, where=is_prior).alias("prior_lbs"),

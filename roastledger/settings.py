@@ -52,10 +52,17 @@ FALLBACK_COSTS = {"Guatemala, Brazil ": 2.545, "Yemen": 6.81, "Zambia": 2.58}
 
 @dataclass(frozen=True)
 class DateWindow:
-    """The days that the analysis covers: from `start` up to, but not including, `end`."""
+    """The days that the analysis covers: from `start` up to, but not including, `end`.
+
+    Trends and forecasts number the months from `origin_month`, wherever the window starts.
+    `time_forms` are further ways in which the inputs write times, such as `YYYY-MM-DD HH:MM`,
+    tried in order after the standard ones.
+    """
 
     start: date = date(2015, 1, 1)
     end: date = date(2017, 9, 1)
+    origin_month: date = date(2015, 1, 1)
+    time_forms: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.start >= self.end:
@@ -68,9 +75,13 @@ class DateWindow:
     @property
     def months(self) -> int:
         """Number of calendar months that the window touches."""
-        return self.month_index(self.last_day.year, self.last_day.month)
+        return self.month_position(self.last_day.year, self.last_day.month)
 
     def month_index(self, year: int, month: int) -> int:
+        """Number of a calendar month, counting the origin month as 1."""
+        return (year - self.origin_month.year) * 12 + month - self.origin_month.month + 1
+
+    def month_position(self, year: int, month: int) -> int:
         """Number of a calendar month, counting the window's first month as 1."""
         return (year - self.start.year) * 12 + month - self.start.month + 1
 

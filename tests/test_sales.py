@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roastledger import DateWindow, Settings
 from roastledger.models import two_stage
 from roastledger.operators.distributions import normal_fit
+from roastledger.plans.audits import audit_time_forms
 from roastledger.plans.customers import trace_returns
 from roastledger.plans.prices import revenue_bridge
 from roastledger.plans.sales import build_fact, channel_counts, clean_lines
@@ -105,8 +106,39 @@ def test_customer_counts_are_not_carried_forward(spark, dimension):
 def test_window_and_year_are_parameters(spark, dimension):
     settings = Settings(window=DateWindow(date(2015, 2, 1), date(2015, 5, 1)), forecast_year=2016)
     forecast = shop.analysis(spark, settings).using(dimension).wholesale_forecast
-    # Customers 1, 1, 3 and pounds 15, 0, 25; January 2016 is the twelfth month from February.
-    assert_rows(forecast.where("month = 'Jan'"), [(12, "Jan", 35 / 3, 8.75 * 35 / 3 - 1.25)])
+    # Customers 1, 1, 3 and pounds 15, 0, 25; January 2016 is month 13 wherever the window starts.
+    assert_rows(forecast.where("month = 'Jan'"), [(13, "Jan", 38 / 3, 8.75 * 38 / 3 - 1.25)])
+
+
+@pytest.mark.parametrize("year", [2010, 2014])
+def test_widening_the_window_over_empty_months_changes_no_forecast(spark, analysis, year):
+    settings = Settings(window=DateWindow(start=date(year, 1, 1)))
+    from_2015 = {"transactions": shop.LINES[:12], "customers": shop.SIGHTINGS[1:]}
+    wider = shop.analysis(spark, settings, **from_2015)
+    forecast = wider.using(analysis.dimension).wholesale_forecast.collect()
+    assert sorted(row.month_index for row in forecast) == list(range(37, 49))
+    assert_rows(forecast, analysis.wholesale_forecast)
+
+
+def test_further_time_forms_are_read_only_on_request(spark, dimension):
+    forms = ("YYYY-MM-DD HH:MM", "D.M.YYYY H:MM:SS")
+    times = [" 2016-03-13 02:30 ", "5.4.2016 9:07:09", "2016-03-05", "31.4.2016 9:07:09", None]
+    inputs = {
+        "transactions": [(time, "CSBRA05WB", 1) for time in times],
+        "customers": list(zip("ABCDE", times)),
+    }
+    plain = shop.analysis(spark, **inputs).using(dimension)
+    asked = shop.analysis(spark, Settings(DateWindow(time_forms=forms)), **inputs).using(dimension)
+    read = [datetime(2016, 3, 13, 2, 30), datetime(2016, 4, 5, 9, 7, 9), datetime(2016, 3, 5)]
+    assert_rows(plain.fact.select("created_at"), zip(read[2:]))
+    assert_rows(asked.fact.select("created_at"), zip(read))
+    assert_rows(asked.customer_growth.select("customers"), [(2,), (3,)])
+
+    audit = audit_time_forms({"lines": plain.input(TRANSACTIONS)}, forms)
+    expected = zip([*forms, "standard", "unreadable", "missing"], [*read, None, None], [1] * 5)
+    assert_rows(audit.select("form", "earliest", "row_count"), expected)
+    with pytest.raises(ValueError, match="needs YYYY"):
+        audit_time_forms({}, ["MM-DD"])
 
 
 def test_revenue_bridge_separates_volume_mix_and_price(spark):

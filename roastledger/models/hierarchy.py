@@ -2,8 +2,10 @@
 
 Every series at every level picks its own model by how well it would have forecast the last
 year. Totals are far steadier than their parts, so the levels are then reconciled from the top:
-each parent's forecast is shared among its children in proportion to their own forecasts
-(Athanasopoulos, Ahmed and Hyndman, 2009).
+each parent's forecast is shared among its children (Athanasopoulos, Ahmed and Hyndman, 2009).
+
+Single coffees come and go, and a trend fitted to one rarely lasts. So a child's share is a blend
+of the shares that it has had, unless its own model was far better than its yearly mean.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roastledger.functions.evaluation import ship_with_tasks
@@ -35,9 +37,25 @@ MIN_MONTHS_FOR_A_LINE = 12
 # Models are tested without each of these last stretches, so on every season and horizon.
 HOLDOUT_MONTHS = (12, 9, 6, 3)
 
+# A child's share is this blend of its shares of the last quarter, the last year and all its
+# history, and of an equal share.
+SHARE_WEIGHTS = (0.2, 0.3, 0.45, 0.05)
+
+# A child's own forecast stands in for its history if it had this part of the yearly mean's error.
+TRUSTED_ERROR = 0.2
+
+# A channel moves only this far from its yearly mean towards its model. Most growth comes from
+# coffees that are not on sale yet, and must not be handed to those that are.
+CHANNEL_DAMPING = 0.3
+
 # Added to every share, so that children who all forecast nothing split their parent evenly.
 _TOKEN_LBS = 1e-9
 
+_OWN_FORECAST = (
+    "model string, holdout_rmse double, "
+    "base array<double>, damped array<double>, claims array<double>"
+)
+
 
 def reconciled_forecast(
     sales: DataFrame, growth: DataFrame, settings: Settings = DEFAULTS
@@ -55,7 +73,7 @@ def reconciled_forecast(
     january = window.month_index(settings.forecast_year, 1)
     targets = window.month_position(settings.forecast_year, 1) + np.arange(12)
 
-    @F.pandas_udf("model string, holdout_rmse double, base array<double>")
+    @F.pandas_udf(_OWN_FORECAST)
     def own_forecast(months: pd.Series, lbs: pd.Series) -> pd.DataFrame:
         history = _history_matrix(months, lbs, len(customers))
         return _best_forecasts(history, customers, targets)
@@ -66,7 +84,7 @@ def reconciled_forecast(
         .select("level", *PATH, "own.*")
     )
     tiers = [base.where(F.col("level") == level) for level in LEVELS]
-    reconciled = [tiers[0].withColumn("forecast", F.col("base"))]
+    reconciled = [tiers[0].withColumn("forecast", F.col("damped"))]
     for depth, children in enumerate(tiers[1:], start=1):
         reconciled.append(_share_out(reconciled[-1], children, depth))
     return (
@@ -94,19 +112,25 @@ def _all_series(sales: DataFrame, window: DateWindow) -> DataFrame:
 
 
 def _share_out(parents: DataFrame, children: DataFrame, depth: int) -> DataFrame:
-    """Scale the children so that they add up to their parent in every month."""
+    """Share each parent's months among its children, by twelve `claims` per share weight."""
     family = list(PATH[:depth])
-    shares = F.array(*(F.sum(F.get("base", month) + _TOKEN_LBS) for month in range(12)))
+    claimed = F.array(*(F.sum(F.get("claims", at)) for at in range(12 * len(SHARE_WEIGHTS))))
+    weights = F.lit(list(SHARE_WEIGHTS))
+    pots = F.transform(weights, lambda weight: F.transform("forecast", lambda lbs: weight * lbs))
     scales = (
         children.groupBy(*family)
-        .agg(shares.alias("shares"))
+        .agg(claimed.alias("claimed"))
         .join(parents, family)
-        .select(*family, F.zip_with("forecast", "shares", F.try_divide).alias("scales"))
+        .select(*family, F.zip_with(F.flatten(pots), "claimed", F.try_divide).alias("scales"))
     )
-    scaled = F.zip_with("base", "scales", lambda lbs, scale: (lbs + _TOKEN_LBS) * scale)
+
+    def granted(month: Column) -> Column:
+        places = (month + 12 * part for part in range(len(SHARE_WEIGHTS)))
+        return sum(F.get("claims", place) * F.get("scales", place) for place in places)
+
     return (
         lookup_join(children, scales, family, "inner", spread_by=[PATH[depth]])
-        .withColumn("forecast", scaled)
+        .withColumn("forecast", F.transform(F.sequence(F.lit(0), F.lit(11)), granted))
         .drop("scales")
     )
 
@@ -129,11 +153,17 @@ def _best_forecasts(
         finals = _forecasts(history, customers, targets)
     usable = ~np.isnan(errors) & ~np.isnan(finals).any(axis=2)
     best, series = np.where(usable, errors.round(9), np.inf).argmin(axis=0), np.arange(len(history))
+    base, sold = finals[best, series], np.nan_to_num(history)
+    quarter, year, ever = (_means(sold[:, since:]).clip(min=0) for since in (-3, -12, 0))
+    is_trusted = errors[best, series] < TRUSTED_ERROR * errors[MODELS.index("yearly_mean")]
+    claims = [np.where(is_trusted[:, np.newaxis], base, past) for past in (quarter, year, ever)]
     return pd.DataFrame(
         {
             "model": np.take(MODELS, best),
             "holdout_rmse": errors[best, series],
-            "base": list(finals[best, series]),
+            "base": list(base),
+            "damped": list(year + CHANNEL_DAMPING * (base - year)),
+            "claims": list(np.hstack([*claims, np.ones_like(base)]) + _TOKEN_LBS),
         }
     )
 

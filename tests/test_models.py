@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roastledger import DateWindow, Settings
 from roastledger.functions.products import origin_from_name
+from roastledger.functions.times import month_index
 from roastledger.models.expected_price import predict_prices
 from roastledger.models.hierarchy import LEVELS, PATH, reconciled_forecast
 from roastledger.models.lapse import lapse_risk
@@ -192,6 +193,24 @@ def test_reconciled_levels_add_up_and_beat_last_years_figures(sample):
     assert misses.abs().mean() < naive_misses.abs().mean()
 
 
+@pytest.mark.parametrize("cutoff", [date(2016, 9, 1), NEW_YEAR])
+def test_every_reconciled_level_is_no_worse_than_its_mean_of_twelve_months(sample, cutoff):
+    window = DateWindow(end=cutoff)
+    past = sample.sales.where(F.to_date("created_at") < cutoff)
+    growth = sample.customer_growth.where(F.col("month_end") < cutoff)
+    result = reconciled_forecast(past, growth, Settings(window, forecast_year=2017))
+    result = result.where("month_index <= 32").toPandas()
+    month = month_index("created_at", window).alias("month_index")
+    sold = sample.sales.select(*PATH, month, "lbs").toPandas()
+    last_year = sold[sold.month_index.between(window.months - 11, window.months)]
+    for depth, level in enumerate(LEVELS, 1):
+        path, keys = list(PATH[:depth]), [*PATH[:depth], "month_index"]
+        rows = result[result.level == level].join(sold.groupby(keys).lbs.sum(), on=keys)
+        rows = rows.join(last_year.groupby(path).lbs.sum().rename("year"), on=path)
+        actual, flat = rows.lbs.fillna(0), rows.year.fillna(0) / 12
+        assert ((rows.forecast_lbs - actual) ** 2).sum() <= ((flat - actual) ** 2).sum(), level
+
+
 def test_each_series_gets_the_model_that_fits_it(spark):
     shapes = {
         "flat": lambda month: 4.0,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from roastledger.functions.numbers import total
 from roastledger.plans.sales import is_purchase
+from roastledger.sources.parallel import side_by_side
 from roastledger.sources.scratch import checkpoint
 
 
@@ -39,13 +40,13 @@ def segment_customers(sales: DataFrame, segments: int = 5, starts: int = 4) -> D
     point = array_to_vector(F.array(F.log("lbs"), F.log("order_days"), "blend_share"))
     points = habits.withColumn("point", point)
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
-    scaled = scaler.fit(points).transform(points)
+    scaled = checkpoint(scaler.fit(points).transform(points).drop("point"))
 
-    attempts = (
-        KMeans(k=segments, seed=seed, initSteps=segments - 1, maxIter=100, tol=0.01).fit(scaled)
-        for seed in range(starts)
-    )
-    model = min(attempts, key=_badness)
+    def attempt(seed: int) -> KMeansModel:
+        search = KMeans(k=segments, seed=seed, initSteps=segments - 1, maxIter=100, tol=0.01)
+        return search.fit(scaled)
+
+    model = min(side_by_side(sales.sparkSession, attempt, range(starts)), key=_badness)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) + 1 for centre in centres])
     return model.transform(scaled).select(

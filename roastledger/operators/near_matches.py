@@ -18,7 +18,11 @@ def nearest_within_one_edit(probes: DataFrame, entries: DataFrame) -> DataFrame:
     gap 0 stands for the whole text. Texts are one edit apart exactly when they share a pattern
     in one of three ways. Entries are totalled per pattern before the join, so each pattern of a
     probe meets at most one row, however many entries resemble each other.
+
+    A text's patterns take the square of its length, so they are only made if the other side has
+    a text whose length is within one of its own.
     """
+    probes, entries = _of_similar_length(probes, entries), _of_similar_length(entries, probes)
     text, gap, rest = F.col("text"), F.col("gap"), F.col("rest")
     # Taking out any letter of a doubled pair leaves the same text; only the first one counts.
     starts_run = (gap == 1) | (F.substring(text, gap, 1) != F.substring(text, gap - 1, 1))
@@ -60,6 +64,12 @@ def nearest_within_one_edit(probes: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def _of_similar_length(texts: DataFrame, others: DataFrame) -> DataFrame:
+    length = F.length("text")
+    lengths = others.agg(F.collect_set(length)).scalar()
+    return texts.where(F.arrays_overlap(lengths, F.array(length - 1, length, length + 1)))
+
+
 def _with_gaps(texts: DataFrame, last_gap: Column) -> DataFrame:
     gap = F.col("gap")
     return (

@@ -9,6 +9,7 @@ from roastledger.functions.numbers import ratio, total
 from roastledger.functions.times import in_window, month_end, months_apart
 from roastledger.operators.dedup import keep_first
 from roastledger.operators.months import by_month, fill_months, monthly_totals, running_sum
+from roastledger.operators.sizing import stored
 from roastledger.operators.time_filter import keep_window, with_wall_time
 from roastledger.plans.sales import is_purchase
 from roastledger.settings import DEFAULTS, DateWindow
@@ -125,25 +126,30 @@ def trace_returns(fact: DataFrame) -> DataFrame:
 
     `last_bought` is their latest purchase of it up to that day. A negative `balance_lbs` means
     that more has come back than they ever bought. Lines are first reduced to one row a day, so
-    no customer's history of a SKU is longer than the calendar.
+    no customer's history of a SKU is longer than the calendar, and only histories with a return
+    are sorted.
     """
     lbs, holding = F.col("lbs"), ("customer_id", "sku")
     so_far = Window.partitionBy(*holding).orderBy("day")
     last_bought = F.max(F.when(F.col("bought_lbs") > 0, F.col("day"))).over(so_far)
-    return (
+    days = (
         fact.where(F.col("customer_id").isNotNull())
         .groupBy(*holding, F.to_date("created_at").alias("day"))
         .agg(
             total(lbs, where=lbs > 0).alias("bought_lbs"),
             total(-lbs, where=lbs < 0).alias("returned_lbs"),
         )
+    )
+    days, has_return = stored(days), F.col("returned_lbs") > 0
+    return (
+        days.join(days.where(has_return).select(*holding), list(holding), "left_semi")
         .select(
             *(*holding, F.col("day").alias("return_date"), "returned_lbs"),
             last_bought.alias("last_bought"),
             F.datediff("day", last_bought).alias("days_held"),
             F.sum(F.col("bought_lbs") - F.col("returned_lbs")).over(so_far).alias("balance_lbs"),
         )
-        .where(F.col("returned_lbs") > 0)
+        .where(has_return)
     )
 
 

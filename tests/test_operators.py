@@ -101,6 +101,13 @@ def test_near_matches_equal_comparing_every_pair(spark):
     assert_rows(found, expected)
 
 
+def test_a_huge_text_without_a_partner_of_its_length_is_not_expanded(spark):
+    probes = frame(spark, "text string", [("ab" * 50_000,), ("kenia",)])
+    entries = [("kenya", 1, 1), ("ba" * 60_000, 1, 2)]
+    entries = frame(spark, "text string, weight int, best int", entries)
+    assert_rows(nearest_within_one_edit(probes, entries), [("kenia", 1, 1, 1)])
+
+
 def test_running_totals_carry_across_slices(spark, as_if_large):
     amounts = [(n, float(n * 37 % 11)) for n in range(500)]
     rows = frame(spark, "n int, amount double", amounts)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roastledger.analysis import SalesAnalysis
-from roastledger.plans import assortment, prices, skus
+from roastledger.plans import assortment, baskets, prices, skus
 from roastledger.settings import DEFAULTS, Settings
 from roastledger.sources.feeds import TRANSACTIONS
 
@@ -82,3 +82,11 @@ def approx_price_quantiles(
     """The estimated spread of prices per pound in each channel and month."""
     analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes()
     return prices.monthly_quantiles(analysis.sales)
+
+
+def products_bought_together(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The sets of products that each channel's customers order together, to plan bundles."""
+    analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes("sku_index")
+    return baskets.bought_together(analysis.sales)

@@ -24,6 +24,15 @@ def _rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+def _swap(spark: SparkSession, draft: str, target: str, retired: str) -> None:
+    _rename(spark, target, retired)
+    try:
+        _rename(spark, draft, target)
+    except BaseException:
+        _rename(spark, retired, target)
+        raise
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = _resolve(spark, path)
     return file_system.exists(hadoop_path)
@@ -65,7 +74,8 @@ def publishing(spark: SparkSession, parent: str, name: str, replace: bool = Fals
     """Yield a hidden path to write to; on success it becomes `<parent>/<name>` in one rename.
 
     Readers therefore see all of a result or none of it. With `replace`, an earlier result of
-    that name is kept under `<parent>/_history`. Only this call's own draft is ever removed.
+    that name is kept under `<parent>/_history`, and put back if the new one cannot take its
+    place. Only this call's own draft is ever removed.
     """
     token = uuid.uuid4().hex
     draft, target = f"{parent}/_drafts/{token}", f"{parent}/{name}"
@@ -73,8 +83,9 @@ def publishing(spark: SparkSession, parent: str, name: str, replace: bool = Fals
         yield draft
         if replace and exists(spark, target):
             stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
-            _rename(spark, target, f"{parent}/_history/{name}-{stamp}-{token[:8]}")
-        _rename(spark, draft, target)
+            _swap(spark, draft, target, f"{parent}/_history/{name}-{stamp}-{token[:8]}")
+        else:
+            _rename(spark, draft, target)
     except Exception:
         file_system, draft_path = _resolve(spark, draft)
         file_system.delete(draft_path, True)

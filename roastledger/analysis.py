@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roastledger.functions.channels import CHANNELS
 from roastledger.models import two_stage
 from roastledger.operators.months import monthly_totals
 from roastledger.operators.sizing import stored
@@ -14,9 +16,9 @@ from roastledger.plans import customers, matching, series, skus
 from roastledger.plans.catalog import describe_products, list_products
 from roastledger.plans.revisions import apply_delivery
 from roastledger.plans.sales import build_fact, select_channel, split_channels
-from roastledger.plans.summaries import PRODUCT_FILTERS, monthly_summaries
+from roastledger.plans.summaries import monthly_summaries, summarise_totals
+from roastledger.plans.totals import total_lines, weigh_totals
 from roastledger.settings import DEFAULTS, Settings
-from roastledger.sources.csv_files import read_csv_feed
 from roastledger.sources.feeds import (
     CUSTOMERS,
     SKU_DETAIL,
@@ -25,16 +27,15 @@ from roastledger.sources.feeds import (
     TRANSACTIONS,
     Feed,
     InputError,
-    read_parquet_feed,
 )
-from roastledger.sources.folders import exists
+from roastledger.sources.inputs import read_input
 from roastledger.sources.parallel import side_by_side
 
 
 class SalesAnalysis:
     """Each attribute is a DataFrame, set up on first use from only the inputs that it needs.
 
-    Pass a stored `dimension` or `fact` to use it instead of building it from the raw inputs.
+    Pass a stored `dimension`, `fact` or `totals` to use it instead of building it anew.
     """
 
     def __init__(
@@ -44,25 +45,21 @@ class SalesAnalysis:
         settings: Settings = DEFAULTS,
         dimension: DataFrame | None = None,
         fact: DataFrame | None = None,
+        totals: DataFrame | None = None,
     ) -> None:
         self.spark = spark
         self.settings = settings
         self._read = cache(read)
         self._given_dimension = dimension
         self._given_fact = fact
+        self._given_totals = totals
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+        cls, spark: SparkSession, folder: str | None, settings: Settings = DEFAULTS
     ) -> SalesAnalysis:
-        """Read each input from `<folder>/<table>.parquet` or, without that, `<feed>.csv`."""
-
-        def read(feed: Feed) -> DataFrame:
-            if exists(spark, f"{folder}/{feed.table}.parquet"):
-                return read_parquet_feed(spark, folder, feed)
-            return read_csv_feed(spark, f"{folder}/{feed.name}.csv", feed, settings.csv_line_breaks)
-
-        return cls(spark, read, settings)
+        """Read `<folder>/<table>.parquet` or `<feed>.csv`, or the path that the settings give."""
+        return cls(spark, lambda feed: read_input(spark, folder, feed, settings), settings)
 
     @classmethod
     def from_frames(
@@ -78,10 +75,13 @@ class SalesAnalysis:
         return cls(spark, read, settings)
 
     def using(
-        self, dimension: DataFrame | None = None, fact: DataFrame | None = None
+        self,
+        dimension: DataFrame | None = None,
+        fact: DataFrame | None = None,
+        totals: DataFrame | None = None,
     ) -> SalesAnalysis:
-        """The same inputs and settings with a given dimension or fact."""
-        return SalesAnalysis(self.spark, self.input, self.settings, dimension, fact)
+        """The same inputs and settings with a given dimension, fact or totals."""
+        return SalesAnalysis(self.spark, self.input, self.settings, dimension, fact, totals)
 
     def with_attributes(self, *attributes: str) -> SalesAnalysis:
         """The same analysis, with only these dimension columns joined to the lines.
@@ -148,7 +148,7 @@ class SalesAnalysis:
     @cached_property
     def _dimension_for_lines(self) -> DataFrame:
         """The dimension, built only once the lines that it is for have passed their check."""
-        if self._given_dimension is None:
+        if self._given_dimension is None and self._given_totals is None:
             self.inputs(SKU_HEADER, SKU_DETAIL, SKU_LIST, TRANSACTIONS)
         return self.dimension
 
@@ -168,7 +168,17 @@ class SalesAnalysis:
     @cached_property
     def coverage(self) -> DataFrame:
         """One row: total, matched and unmatched lines and the percent matched."""
-        return matching.join_coverage(self.marked_lines)
+        if self._given_totals is None:
+            return matching.join_coverage(self.marked_lines.withColumn("lines", F.lit(1)))
+        listings = matching.count_listings(self.weighed_skus)
+        return matching.join_coverage(self.totals.join(listings, "sku", "left"))
+
+    @cached_property
+    def totals(self) -> DataFrame:
+        """The analysed lines summed per SKU, month and channel."""
+        if self._given_totals is not None:
+            return self._given_totals
+        return total_lines(self.input(TRANSACTIONS), self.settings.window)
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -189,7 +199,10 @@ class SalesAnalysis:
     @cached_property
     def summaries(self) -> DataFrame:
         """Monthly pounds and mean price per pound by channel and product attributes."""
-        return monthly_summaries(self.with_attributes(*PRODUCT_FILTERS).sales)
+        if self._given_fact is not None:
+            return monthly_summaries(self.sales)
+        dimension = self._dimension_for_lines
+        return summarise_totals(self.totals, dimension).drop("fact_rows")
 
     @cached_property
     def customer_growth(self) -> DataFrame:
@@ -200,8 +213,7 @@ class SalesAnalysis:
     @cached_property
     def wholesale_series(self) -> DataFrame:
         """Monthly b2b pounds beside the running customer count."""
-        monthly = monthly_totals(self.with_attributes().channel("b2b"), "lbs")
-        return series.pounds_and_customers(monthly, self.customer_growth)
+        return series.pounds_and_customers(self._monthly_lbs("b2b"), self.customer_growth)
 
     @cached_property
     def wholesale_forecast(self) -> DataFrame:
@@ -211,5 +223,17 @@ class SalesAnalysis:
     @cached_property
     def origin_series(self) -> DataFrame:
         """Monthly pounds of every channel and origin."""
-        monthly = monthly_totals(self.with_attributes("origin").sales, "lbs", series.ORIGIN_SERIES)
+        monthly = self._monthly_lbs(keys=series.ORIGIN_SERIES)
         return series.origin_series(monthly, self.settings.window)
+
+    def _monthly_lbs(self, channel: str | None = None, keys: Sequence[str] = ()) -> DataFrame:
+        """The pounds of one channel or of all, from the totals unless a fact was given."""
+        if self._given_fact is not None:
+            return monthly_totals(self.channel(channel) if channel else self.sales, "lbs", keys)
+        dimension = self._dimension_for_lines
+        if channel and self._given_totals is None:
+            lines = select_channel(self.input(TRANSACTIONS), channel)
+            totals = total_lines(lines, self.settings.window)
+        else:
+            totals = self.totals.where(F.col("channel").isin(channel or list(CHANNELS)))
+        return monthly_totals(weigh_totals(totals, dimension), "lbs", keys, "month_end")

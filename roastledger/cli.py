@@ -7,7 +7,7 @@ import importlib
 import inspect
 import json
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +19,15 @@ from roastledger.functions.channels import CHANNELS
 from roastledger.functions.times import compile_form
 from roastledger.session import build_session
 from roastledger.settings import DEFAULTS, DateWindow, ProductRules, Settings
-from roastledger.sources.feeds import CUSTOMERS, TRANSACTIONS, InputError
-from roastledger.stores.fact import FactStore
+from roastledger.sources.deliveries import read_files, recover
+from roastledger.sources.feeds import CUSTOMERS, FEEDS, TRANSACTIONS, InputError
+from roastledger.sources.inputs import is_parquet, locate
+from roastledger.stores.fact import FactStore, content_digest
+from roastledger.stores.ledger import Ledger
 from roastledger.streaming.aggregates import LiveFirstSightings, LiveSummaries, LiveUnmatchedSkus
 from roastledger.streaming.fact import LiveFact
 from roastledger.streaming.forecast import LiveForecast
-from roastledger.streaming.inbox import Inbox, await_all
+from roastledger.streaming.inbox import Inbox
 from roastledger.streaming.takings import LiveTakings
 
 LIVE_JOBS = ("fact", "summaries", "unmatched", "takings", "forecast", "sightings")
@@ -55,7 +58,10 @@ def _time_form(form: str) -> str:
 def _parser() -> argparse.ArgumentParser:
     day, window = date.fromisoformat, DEFAULTS.window
     job = argparse.ArgumentParser(add_help=False)
-    job.add_argument("--input", required=True, help="folder with the inputs, as CSV or Parquet")
+    job.add_argument("--input", help="folder with the inputs, as CSV or Parquet")
+    for feed in FEEDS:
+        option = f"--{feed.name.replace('_', '-')}"
+        job.add_argument(option, metavar="PATH", help="this input, in place of that in --input")
     job.add_argument("--output", required=True, help="the job's own folder for its results")
     job.add_argument("--start", type=day, default=window.start, help="first day analysed")
     job.add_argument("--end", type=day, default=window.end, help="first day left out")
@@ -69,7 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     job.add_argument("--year", type=int, default=DEFAULTS.forecast_year, help="year to forecast")
     job.add_argument("--strict-units", action="store_true", help="fail on an unknown unit code")
-    job.add_argument("--one-line-records", action="store_true", help="allow splitting CSV files")
+    job.add_argument("--quarantine", help="set unreadable CSV records aside here and go on")
 
     parser = argparse.ArgumentParser(prog="roastledger", description="Coffee sales analytics.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -84,6 +90,8 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--store", help="where merges keep their tables from run to run")
     load = commands.add_parser("load", parents=[job], help="add the lines to a stored fact")
     load.add_argument("--batch", type=int, required=True, help="this delivery's number")
+    commands.add_parser("refresh", parents=[job], help="take new files into a store and republish")
+    commands.add_parser("recover", parents=[job], help="split damaged CSV files into records")
     follow = commands.add_parser("follow", parents=[job], help="keep a result current as a stream")
     follow.add_argument("job", choices=LIVE_JOBS)
     follow.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
@@ -99,7 +107,8 @@ def _settings(args: argparse.Namespace) -> Settings:
         window=DateWindow(args.start, args.end, args.origin_month, tuple(args.time_form)),
         rules=ProductRules(strict_units=args.strict_units),
         forecast_year=args.year,
-        csv_line_breaks=not args.one_line_records,
+        input_paths={feed.name: path for feed in FEEDS if (path := getattr(args, feed.name))},
+        quarantine=args.quarantine,
     )
 
 
@@ -112,7 +121,7 @@ def _write_report(analysis: SalesAnalysis, args: argparse.Namespace) -> None:
         rows.write.parquet(f"{draft}/{args.name}")
 
 
-def _start_stream(analysis: SalesAnalysis, args: argparse.Namespace) -> list[StreamingQuery]:
+def _start_stream(analysis: SalesAnalysis, args: argparse.Namespace) -> StreamingQuery:
     spark, settings = analysis.spark, analysis.settings
     feed = CUSTOMERS if args.job == "sightings" else TRANSACTIONS
     inbox = Inbox(spark, args.inbox, feed, interval=args.every)
@@ -121,15 +130,21 @@ def _start_stream(analysis: SalesAnalysis, args: argparse.Namespace) -> list[Str
         case "fact":
             return LiveFact(*place).start(inbox, analysis.dimension)
         case "summaries":
-            return [LiveSummaries(*place).start(inbox, analysis.dimension)]
+            return LiveSummaries(*place).start(inbox, analysis.dimension)
         case "unmatched":
-            return [LiveUnmatchedSkus(*place).start(inbox, analysis.weighed_skus)]
+            return LiveUnmatchedSkus(*place).start(inbox, analysis.weighed_skus)
         case "takings":
-            return [LiveTakings(*place).start(inbox)]
+            return LiveTakings(*place).start(inbox)
         case "sightings":
-            return [LiveFirstSightings(*place).start(inbox)]
+            return LiveFirstSightings(*place).start(inbox)
     job = LiveForecast(spark, args.output, settings)
-    return [job.start(inbox, analysis.dimension, analysis.customer_growth)]
+    return job.start(inbox, analysis.dimension, analysis.customer_growth)
+
+
+def _named_files(settings: Settings) -> Mapping[str, str]:
+    if not settings.input_paths:
+        raise InputError("Name the delivered files by feed, as in --transactions PATH")
+    return settings.input_paths
 
 
 def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> exports.Report:
@@ -151,10 +166,25 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> e
             _write_report(analysis, args)
         case "load":
             store = FactStore(spark, args.output, settings.window)
-            store.load(args.batch, analysis.input(TRANSACTIONS), analysis.dimension)
+            lines = analysis.input(TRANSACTIONS)
+            has_own_ids = is_parquet(locate(spark, args.input, TRANSACTIONS, settings))
+            delivery = "" if has_own_ids else content_digest(lines)
+            store.load(args.batch, lines, analysis.dimension, delivery)
             return {"finished_batches": store.finished_batches()}
+        case "refresh":
+            ledger = Ledger(spark, args.output, settings)
+            if ledger.exists():
+                figures = ledger.refresh_from_files(_named_files(settings))
+            else:
+                figures = ledger.found(analysis)
+            return {"output": ledger.outputs(), **figures}
+        case "recover":
+            records = read_files(spark, _named_files(settings))
+            with exports.replacing_outputs(spark, args.output) as draft:
+                quarantine = settings.quarantine or f"{draft}/quarantine"
+                recover(records, quarantine).write.parquet(f"{draft}/records")
         case "follow":
-            await_all(_start_stream(analysis, args))
+            _start_stream(analysis, args).awaitTermination()
     return {}
 
 

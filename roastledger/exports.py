@@ -19,15 +19,15 @@ from roastledger.functions.channels import CHANNELS
 from roastledger.functions.numbers import total
 from roastledger.models import two_stage
 from roastledger.operators.sizing import stored
-from roastledger.plans.sales import channel_counts
 from roastledger.plans.skus import DIMENSION_COLUMNS
-from roastledger.plans.summaries import PRODUCT_FILTERS, SUMMARY_KEYS
+from roastledger.plans.summaries import SUMMARY_KEYS
+from roastledger.plans.totals import weigh_totals
 from roastledger.settings import DEFAULTS, Settings
 from roastledger.sources.csv_files import read_csv_text, write_csv
 from roastledger.sources.feeds import FEEDS, require_columns
 from roastledger.sources.folders import publishing
 from roastledger.sources.parallel import side_by_side
-from roastledger.sources.scratch import checkpoint, save, spool
+from roastledger.sources.scratch import checkpoint, save
 
 log = logging.getLogger(__name__)
 
@@ -88,29 +88,32 @@ def export_forecast(analysis: SalesAnalysis, output_folder: str) -> Report:
 
 
 def full_run(
-    spark: SparkSession, input_folder: str, output_folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, input_folder: str | None, output_folder: str, settings: Settings = DEFAULTS
 ) -> Report:
-    """The whole analysis, from a folder of five inputs to the six outputs of `POUNDS_COLUMNS`.
+    """The whole analysis, from the five inputs to the six outputs of `POUNDS_COLUMNS`.
 
-    All inputs are checked before anything is computed. The dimension and the fact are built
-    once, and the outputs are then written from them side by side.
+    All inputs are checked before anything is computed. The lines are read once, into totals per
+    SKU and month, from which all outputs and control figures follow.
     """
     analysis = SalesAnalysis.from_folder(spark, input_folder, settings)
     analysis.inputs(*FEEDS)
-    dimension = stored(analysis.dimension)
-    fact = analysis.using(dimension).with_attributes(*PRODUCT_FILTERS).fact
-    used = ("created_at", "source", "unit_type", *PRODUCT_FILTERS, "lbs", "unit_price")
-    analysis = analysis.using(dimension, spool(fact.select(*used)))
-
+    analysis = analysis.using(stored(analysis.dimension), totals=stored(analysis.totals))
     with replacing_outputs(spark, output_folder) as draft:
-        writers = (_write_forecast, _write_summaries, _write_dimension)
-        fits, *_ = side_by_side(spark, lambda write: write(analysis, draft), writers)
-    return _reported(
-        output_folder,
-        coverage=analysis.coverage.first().asDict(),
-        channel_rows=dict(channel_counts(analysis.fact).collect()),
-        fits=fits,
-    )
+        figures = write_outputs(analysis, draft)
+    return _reported(output_folder, **figures)
+
+
+def write_outputs(analysis: SalesAnalysis, folder: str) -> Report:
+    """Write the six outputs side by side, and return coverage, channel sizes and fitted lines."""
+    writers = (_write_forecast, _write_summaries, _write_dimension)
+    fits, *_ = side_by_side(analysis.spark, lambda write: write(analysis, folder), writers)
+    by_channel = weigh_totals(analysis.totals, analysis.dimension).groupBy("channel")
+    sizes = dict(by_channel.sum("lines").collect())
+    return {
+        "coverage": analysis.coverage.first().asDict(),
+        "channel_rows": {channel: sizes.get(channel, 0) for channel in CHANNELS},
+        "fits": fits,
+    }
 
 
 def _write_dimension(analysis: SalesAnalysis, folder: str) -> None:

@@ -10,14 +10,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_OPEN_QUOTE = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?>{_OPEN_QUOTE}"|[^",\r\n]*+)'
+
+
+def is_record(text: Column) -> Column:
+    """Whether the text is one well-formed record."""
+    return text.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
+
+
+def leaves_quote_open(text: Column) -> Column:
+    """Whether the text is the start of a well-formed record and ends inside a quoted field."""
+    return text.rlike(rf"^(?:{_FIELD},)*+{_OPEN_QUOTE}\z")
 
 
 def split_record(record: Column) -> Column:
     """The record's fields, still quoted; null if its quoting is broken."""
     plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
     return F.when(plain, F.split(record, ",")).when(
-        record.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"),
+        is_record(record),
         F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1),
     )
 

@@ -18,26 +18,31 @@ def mark_matches(lines: DataFrame, skus: DataFrame, key_profile: DataFrame) -> D
 
     `skus` has `sku` and `unit_lbs`. It is counted per SKU first, so every line stays one row.
     """
-    listings = skus.groupBy("sku").agg(F.count("unit_lbs").alias("fact_rows"))
-    fact_rows = F.col("fact_rows")
-    reason = (
-        F.when(F.col("sku").isNull(), "no_sku")
-        .when(fact_rows.isNull(), "not_listed")
-        .when(fact_rows == 0, "unknown_unit")
-    )
+    listings = count_listings(skus)
     marked = lookup_join(lines, listings, ["sku"], spread_by=["row_id"], key_profile=key_profile)
-    return marked.withColumns({"reason": reason, "fact_rows": F.zeroifnull(fact_rows)})
+    fact_rows = F.zeroifnull("fact_rows")
+    return marked.withColumns({"reason": unmatched_reason(), "fact_rows": fact_rows})
+
+
+def count_listings(skus: DataFrame) -> DataFrame:
+    """For each listed SKU, `fact_rows`: how many of its listings have a weight."""
+    return skus.groupBy("sku").agg(F.count("unit_lbs").alias("fact_rows"))
+
+
+def unmatched_reason() -> Column:
+    """Why a row makes no fact row, after a left join to `count_listings`; null if it does."""
+    return (
+        F.when(F.isnull("sku"), "no_sku")
+        .when(F.isnull("fact_rows"), "not_listed")
+        .when(F.col("fact_rows") == 0, "unknown_unit")
+    )
 
 
 def match_lines(
-    lines: DataFrame,
-    skus: DataFrame,
-    window: DateWindow = DEFAULTS.window,
-    key_profile: DataFrame | None = None,
+    lines: DataFrame, skus: DataFrame, window: DateWindow = DEFAULTS.window
 ) -> DataFrame:
-    """`mark_matches` for the raw lines that enter the analysis. They may be a stream."""
-    profile = lines if key_profile is None else key_profile
-    return mark_matches(analysed_lines(lines, window), skus, profile)
+    """`mark_matches` for the raw lines that enter the analysis."""
+    return mark_matches(analysed_lines(lines, window), skus, lines)
 
 
 def unmatched_lines(marked: DataFrame) -> DataFrame:
@@ -47,11 +52,11 @@ def unmatched_lines(marked: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_skus(marked: DataFrame) -> DataFrame:
-    """Each SKU that is sold but cannot be matched, with the sales at stake."""
+def sales_by_sku(lines: DataFrame, window: DateWindow = DEFAULTS.window) -> DataFrame:
+    """When and for how much each SKU, listed or not, was sold. The lines may be a stream."""
     return (
-        unmatched_lines(marked)
-        .groupBy("sku", "reason")
+        analysed_lines(lines, window)
+        .groupBy("sku")
         .agg(
             F.count("*").alias("line_count"),
             F.min("created_at").alias("first_sold"),
@@ -61,12 +66,22 @@ def unmatched_skus(marked: DataFrame) -> DataFrame:
     )
 
 
+def unmatched_skus(sold: DataFrame, listings: DataFrame) -> DataFrame:
+    """The rows of `sales_by_sku` that `count_listings` cannot match, with the reason."""
+    marked = sold.join(listings, "sku", "left").withColumn("reason", unmatched_reason())
+    return marked.where(F.isnotnull("reason")).select("sku", "reason", *sold.drop("sku").columns)
+
+
 def join_coverage(marked: DataFrame) -> DataFrame:
-    """One row of totals. SKUs listed twice can push `percent_matched` past 100."""
+    """One row of totals, from rows that each stand for some `lines` with so many `fact_rows`.
+
+    SKUs listed twice can push `percent_matched` past 100.
+    """
+    lines, fact_rows = F.col("lines"), F.zeroifnull("fact_rows")
     return marked.agg(
-        F.count("*").alias("total_lines"),
-        F.zeroifnull(F.sum("fact_rows")).alias("matched_rows"),
-        F.count("reason").alias("unmatched_lines"),
+        F.zeroifnull(F.sum(lines)).alias("total_lines"),
+        F.zeroifnull(F.sum(lines * fact_rows)).alias("matched_rows"),
+        F.zeroifnull(F.sum(F.when(fact_rows == 0, lines))).alias("unmatched_lines"),
     ).withColumn("percent_matched", F.try_divide(100.0 * F.col("matched_rows"), "total_lines"))
 
 

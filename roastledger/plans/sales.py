@@ -41,18 +41,13 @@ def analysed_lines(lines: DataFrame, window: DateWindow = DEFAULTS.window) -> Da
 
 
 def build_fact(
-    lines: DataFrame,
-    dimension: DataFrame,
-    window: DateWindow = DEFAULTS.window,
-    key_profile: DataFrame | None = None,
+    lines: DataFrame, dimension: DataFrame, window: DateWindow = DEFAULTS.window
 ) -> DataFrame:
     """One row per analysed line and weighed dimension row with the same `sku`.
 
     A SKU that is listed twice therefore doubles its lines. `lbs` is the line's weight and
     `unit_price` its price per pound. A passed-through column whose name the fact needs for
     something else is kept as `line_<name>`.
-
-    `lines` may be a stream, in which case `key_profile` gives some typical lines.
     """
     require_columns(dimension.columns, ["sku", "unit_lbs"], "The SKU dimension")
     taken = {*dimension.columns, "lbs", "unit_price", "channel"} - {"sku"}
@@ -65,15 +60,17 @@ def build_fact(
         ["sku"],
         "inner",
         spread_by=["row_id"],
-        key_profile=lines if key_profile is None else key_profile,
+        key_profile=lines,
     )
     columns = dict.fromkeys(lines.columns + dimension.columns)
     ids_first = sorted(columns, key=lambda name: name not in ("row_id", "sku_row_id"))
-    return matched.select(
-        *map(quoted, ids_first),
-        (F.col("unit_lbs") * F.col("quantity")).alias("lbs"),
-        F.try_divide("price", "unit_lbs").alias("unit_price"),
-    )
+    return with_measures(matched.select(*map(quoted, ids_first)))
+
+
+def with_measures(rows: DataFrame) -> DataFrame:
+    """Add `lbs` and `unit_price` to lines that have met their SKU's `unit_lbs`."""
+    lbs, unit_price = F.col("unit_lbs") * F.col("quantity"), F.try_divide("price", "unit_lbs")
+    return rows.withColumns({"lbs": lbs, "unit_price": unit_price})
 
 
 def with_channel(rows: DataFrame) -> DataFrame:

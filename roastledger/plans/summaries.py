@@ -30,7 +30,7 @@ def is_complete() -> Column:
 def monthly_summaries(sales: DataFrame) -> DataFrame:
     """All three channels in one aggregate. `source` is set for consumers only.
 
-    `unit_price` is the plain mean of the rows, not weighted by pounds. `sales` may be a stream.
+    `unit_price` is the plain mean of the rows, not weighted by pounds.
     """
     derived = {
         "year": F.year("created_at"),
@@ -45,6 +45,22 @@ def monthly_summaries(sales: DataFrame) -> DataFrame:
     )
 
 
+def summarise_totals(totals: DataFrame, dimension: DataFrame) -> DataFrame:
+    """`monthly_summaries` from `total_lines`, with the number of `fact_rows` behind each mean."""
+    shown = dimension.select("sku", "unit_lbs", *PRODUCT_FILTERS).dropna().where("unit_lbs != 0")
+    priced = totals.where(F.isnotnull("channel") & (F.col("priced_lines") > 0))
+    return (
+        priced.join(shown, "sku")
+        .withColumns({"year": F.year("month_end"), "month": F.month("month_end")})
+        .groupBy(*SUMMARY_KEYS)
+        .agg(
+            F.sum(F.col("priced_quantity") * F.col("unit_lbs")).alias("sales"),
+            (F.sum(F.try_divide("prices", "unit_lbs")) / F.sum("priced_lines")).alias("unit_price"),
+            F.sum("priced_lines").alias("fact_rows"),
+        )
+    )
+
+
 def rollups(sales: DataFrame) -> DataFrame:
     """Totals for every combination of the dashboard's six filters; null stands for "all".
 

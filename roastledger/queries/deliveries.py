@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roastledger.analysis import SalesAnalysis
 from roastledger.functions.products import name_or_unknown
+from roastledger.operators.sizing import stored
 from roastledger.plans.summaries import compare_sales
 from roastledger.settings import DEFAULTS, Settings
 from roastledger.sources import deliveries
@@ -44,6 +45,15 @@ def _after_deliveries(analysis: SalesAnalysis, store: str | None, *feeds: Feed)
     return analysis.with_deliveries(dict(zip(feeds, _receive(analysis, store, *feeds))))
 
 
+def _revised_catalog(analysis: SalesAnalysis, store: str | None) -> CatalogStore:
+    spark = analysis.spark
+    catalog = CatalogStore(spark, _place(spark, store, "catalog"), analysis.settings.rules)
+    if not catalog.exists():
+        catalog.build(*analysis.inputs(SKU_HEADER, SKU_DETAIL))
+    catalog.merge(*_receive(analysis, store, SKU_HEADER, SKU_DETAIL))
+    return catalog
+
+
 def csv_file_validation(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store: str | None = None
 ) -> DataFrame:
@@ -116,12 +126,7 @@ def catalog_revision_merge(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store: str | None = None
 ) -> DataFrame:
     """Store the catalog, merge the delivered revisions of both sheets, and return it."""
-    analysis = SalesAnalysis.from_folder(spark, folder, settings)
-    catalog = CatalogStore(spark, _place(spark, store, "catalog"), settings.rules)
-    if not catalog.exists():
-        catalog.build(*analysis.inputs(SKU_HEADER, SKU_DETAIL))
-    catalog.merge(*_receive(analysis, store, SKU_HEADER, SKU_DETAIL))
-    return catalog.products()
+    return _revised_catalog(SalesAnalysis.from_folder(spark, folder, settings), store).products()
 
 
 def summary_restatement(
@@ -129,13 +134,15 @@ def summary_restatement(
 ) -> DataFrame:
     """Restate the stored summaries under the revised catalog and show how pounds moved.
 
-    The revised catalog is the folder's two sheets with all of the folder's deliveries applied.
+    Revisions are merged into the store's catalog, so those of earlier runs stay in force.
     """
     before = SalesAnalysis.from_folder(spark, folder, settings)
+    totals = stored(before.totals)
     summaries = SummaryStore(spark, _place(spark, store, "summaries"))
     if not summaries.exists():
-        summaries.publish(before.summaries)
-    return summaries.restate(_after_deliveries(before, store, SKU_HEADER, SKU_DETAIL).summaries)
+        summaries.publish(before.using(totals=totals).summaries)
+    inputs = {**_revised_catalog(before, store).sheets(), SKU_LIST: before.input(SKU_LIST)}
+    return summaries.restate(SalesAnalysis(spark, inputs.get, settings, totals=totals).summaries)
 
 
 def delivery_impact(

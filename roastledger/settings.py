@@ -105,14 +105,16 @@ class ProductRules:
 class Settings:
     """Everything that a run can vary.
 
-    CSV fields may hold line breaks, which ties each file to one task. Turn `csv_line_breaks`
-    off for exports known to have none, and large files are split among many.
+    `input_paths` names a file or folder for some feeds, in place of the usual one in the input
+    folder; a path is read as Parquet if it ends in `.parquet`, and as CSV otherwise. With a
+    `quarantine` folder, unreadable CSV records are set aside there instead of stopping the job.
     """
 
     window: DateWindow = field(default_factory=DateWindow)
     rules: ProductRules = field(default_factory=ProductRules)
     forecast_year: int = 2018
-    csv_line_breaks: bool = True
+    input_paths: Mapping[str, str] = field(default_factory=dict)
+    quarantine: str | None = None
 
 
 DEFAULTS = Settings()

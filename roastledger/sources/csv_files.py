@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roastledger.functions.csv_text import header_names
 from roastledger.functions.text import null_if_missing
+from roastledger.operators.lookup import lookup_join
+from roastledger.sources import deliveries
+from roastledger.sources.csv_records import read_records
 from roastledger.sources.feeds import Feed, InputError, require_columns
 from roastledger.sources.folders import exists
-from roastledger.sources.scratch import spool
+from roastledger.sources.scratch import checkpoint, spool
 
 # With a marker that no text contains, only a bare empty field is null and "" stays empty text.
 _NULL = "\x00null\x00"
+_REJECTED = "_rejected"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -23,75 +28,83 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
-def read_csv_text(
-    spark: SparkSession, path: str, header: bool = True, line_breaks: bool = True
-) -> DataFrame:
-    """Read a CSV file, or a folder of parts, with every column as text."""
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read what `write_csv` wrote, as text. Anyone else's files need `read_csv_feed`."""
     if not exists(spark, path):
         raise InputError(f"The input {path} does not exist")
-    return spark.read.csv(path, header=header, escape='"', multiLine=line_breaks, nullValue=_NULL)
+    return spark.read.csv(path, header=True, escape='"', multiLine=True, nullValue=_NULL)
 
 
 def read_csv_feed(
-    spark: SparkSession, path: str, feed: Feed, line_breaks: bool = True
+    spark: SparkSession, path: str, feed: Feed, quarantine: str | None = None
 ) -> DataFrame:
     """Read one input by header name with its declared types, and number its rows from 1.
 
-    Missing-value words become null, absent optional columns are added as null, and undeclared
-    columns pass through as text. The parts of a folder follow each other by name and must share
-    their header. The files are parsed once, here; later steps read a columnar copy.
+    The parts of a folder follow each other by name, and each is bound by its own header.
+    Missing-value words become null, absent optional columns are added as null, undeclared columns
+    pass through as text, and empty lines are skipped. Later steps read a columnar copy.
+
+    A record with broken quoting or too many fields stops the read with its file and line, or goes
+    to the `quarantine` folder if there is one. A missing required column always stops it.
     """
-    records = read_csv_text(spark, path, header=False, line_breaks=line_breaks)
-    cells = records.columns[: len(feed.fields)] if feed.leading_only else records.columns
-    header = list(records.select(cells).first() or ())
-    require_columns(header, [field.header for field in feed.required], path)
-    parsed = records.select(
-        *_bind(header, cells, feed),
-        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_counter"),
-        (F.array(cells) == F.lit(header)).alias("_is_header"),
+    records = read_records(spark, path).withColumn("feed", F.lit(feed.name))
+    headers = checkpoint(deliveries.first_records(records))
+    declared = {field.header for field in feed.fields}
+    extras = [name for name in _column_names(headers, feed, path) if name not in declared]
+    places = F.transform(
+        F.lit(extras).cast("array<string>"),
+        lambda name: F.array_position(header_names("record_text"), name),
+    )
+    classified = lookup_join(
+        deliveries.classify_records(records, [feed], headers),
+        headers.select("file_name", places.alias("extra_positions")),
+        ["file_name"],
+        spread_by=["row_id"],
     )
-    return _number_rows(spool(parsed))
-
 
-def _bind(header: Sequence[str | None], cells: Sequence[str], feed: Feed) -> list[Column]:
-    """The feed's typed fields, then the other named columns. Of equal names the first counts."""
-    unbound = {name: F.col(cells[header.index(name)]) for name in header if name}
-    absent = F.lit(None).cast("string")
-    bound = [field.parse(unbound.pop(field.header, absent)) for field in feed.fields]
-    taken = {"row_id", *(field.name for field in feed.fields)}
-    for name, text in unbound.items():
+    texts = [deliveries.field_at("positions", place) for place in range(len(feed.fields))]
+    texts += [deliveries.field_at("extra_positions", place) for place in range(len(extras))]
+    rejected = F.when(F.isnotnull("reason"), F.struct(*deliveries.QUARANTINE_COLUMNS))
+    parsed = spool(
+        classified.where(~F.col("status").isin("header", "blank"))
+        .select("row_id", F.array(texts).alias("texts"), rejected.alias(_REJECTED))
+        .select("row_id", *_bind(F.col("texts"), feed, extras), _REJECTED)
+    )
+    _set_aside(parsed.where(F.isnotnull(_REJECTED)).select(f"{_REJECTED}.*"), quarantine)
+    return parsed.where(F.isnull(_REJECTED)).drop(_REJECTED)
+
+
+def _column_names(headers: DataFrame, feed: Feed, path: str) -> list[str]:
+    """Check each distinct header, and list the names that the feed reads in any of them."""
+    names = header_names("record_text")
+    names = F.slice(names, 1, len(feed.fields)) if feed.leading_only else names
+    layouts = headers.groupBy("record_text").agg(F.min("file_name").alias("file_name"))
+    found = []
+    for file_name, header in sorted(layouts.select("file_name", names).collect()) or [(path, [])]:
+        require_columns(header or [], [field.header for field in feed.required], file_name)
+        found += filter(None, header)
+    return list(dict.fromkeys(found))
+
+
+def _bind(texts: Column, feed: Feed, extras: Iterable[str]) -> list[Column]:
+    """The feed's typed fields, then the other columns under names that are still free."""
+    bound = [field.parse(texts[place]) for place, field in enumerate(feed.fields)]
+    taken = {"row_id", _REJECTED, *(field.name for field in feed.fields)}
+    for name in extras:
         while name.lower() in taken:
             name = f"extra_{name}"
         taken.add(name.lower())
-        bound.append(null_if_missing(text).alias(name))
+        bound.append(null_if_missing(texts[len(bound)]).alias(name))
     return bound
 
 
-def _number_rows(records: DataFrame) -> DataFrame:
-    """Drop each file's header and give the other records their position in the whole input.
-
-    `_counter` is consecutive within a file split, but Spark hands splits to tasks by size, so
-    each split is shifted to its place. The table of splits is as long as the list that Spark
-    itself keeps to plan the scan, which bounds both the window and the broadcast.
-    """
-    opens_file = F.col("_split.file_block_start") == 0
-    earlier = Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = spool(
-        records.groupBy("_split")
-        .agg(
-            (F.min("_counter") + opens_file.cast("int")).alias("_first"),
-            (F.count("*") - opens_file.cast("int")).alias("_rows"),
-            (opens_file & ~F.min_by("_is_header", "_counter")).alias("_strays"),
+def _set_aside(rejected: DataFrame, quarantine: str | None) -> None:
+    earliest = F.min(F.struct("file_name", "first_line", "reason"))
+    count, first = rejected.agg(F.count("*"), earliest).first()
+    if count and quarantine:
+        deliveries.quarantine(rejected, f"{quarantine}/{rejected.first().feed}")
+    elif count:
+        raise InputError(
+            f"{first.file_name}, line {first.first_line}: {first.reason}. Unreadable records in "
+            f"all: {count}. Repair them, or name a quarantine folder to set them aside."
         )
-        .withColumn("_before", F.zeroifnull(F.sum("_rows").over(earlier)))
-    )
-    if stray := splits.where("_strays").select("_split.file_path").first():
-        raise InputError(f"The header of {stray.file_path} differs from that of the other parts")
-    offset = F.col("_counter") - F.col("_first")
-    return (
-        records.join(F.broadcast(splits), "_split")
-        .where(offset >= 0)
-        .select((F.col("_before") + offset + 1).alias("row_id"), "*")
-        .drop(*splits.columns, "_counter", "_is_header")
-    )

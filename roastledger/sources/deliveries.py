@@ -7,30 +7,69 @@ everything else goes on.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastledger.functions.csv_text import header_names, split_record, unquote
 from roastledger.functions.evaluation import computed_once
 from roastledger.operators.dedup import keep_first
 from roastledger.operators.lookup import lookup_join
+from roastledger.sources.csv_records import read_records
 from roastledger.sources.feeds import DELIVERIES, FEEDS, Feed
+from roastledger.sources.parallel import side_by_side
 from roastledger.sources.tables import BatchTable
 
 FILE = ("feed", "file_name")
 STATUSES = ("good", "blank", "malformed", "refused")
+QUARANTINE_COLUMNS = (*FILE, "row_id", "first_line", "record_text", "status", "reason")
 
 
-def classify_records(records: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+def read_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """The `read_records` of a CSV file or folder for each feed name, with that name as `feed`."""
+
+    def read(feed: str) -> DataFrame:
+        return read_records(spark, paths[feed]).withColumn("feed", F.lit(feed))
+
+    return reduce(DataFrame.unionByName, side_by_side(spark, read, list(paths)))
+
+
+def first_records(records: DataFrame) -> DataFrame:
+    """The headers among `read_files`. Only the first split of each file is searched."""
+    return records.where((F.col("split") == 0) & (F.col("record_no") == 1))
+
+
+def recover(records: DataFrame, quarantine_folder: str) -> DataFrame:
+    """Every record of `read_files` with its plain `fields` and `status`; bad ones are quarantined.
+
+    `fields` is null for an empty or broken record.
+    """
+    classified = classify_records(records, headers=first_records(records))
+    quarantine(classified, quarantine_folder)
+    fields = F.when(F.col("record_text") != "", F.transform("fields", unquote)).alias("fields")
+    return classified.select(*FILE, "record_no", "first_line", "record_text", fields, "status")
+
+
+def classify_records(
+    records: DataFrame, feeds: Sequence[Feed] = FEEDS, headers: DataFrame | None = None
+) -> DataFrame:
     """Give each record a `status`: `header` or one of `STATUSES`.
 
     Bad records also get a `reason`. `fields` holds the record's raw fields, and `positions`
-    where its file keeps each declared field of its feed.
+    where its file keeps each declared field of its feed. Pass the `headers` if they are known.
     """
-    records = DELIVERIES.check(records).select("row_id", *FILE, "record_text")
-    with_layout = lookup_join(records, _layouts(records, feeds), FILE, spread_by=["row_id"])
+    columns = ("row_id", *FILE, "record_text")
+    if headers is None:
+        headers = keep_first(DELIVERIES.check(records).select(*columns), FILE)
+    # Only records that were cut from raw files know their place there.
+    places = [
+        name if name in records.columns else F.lit(None).cast("long").alias(name)
+        for name in ("record_no", "first_line")
+    ]
+    records = records.select(*columns, *places)
+    with_layout = lookup_join(records, _layouts(headers, feeds), FILE, spread_by=["row_id"])
     reason = (
         F.when(F.col("row_id") == F.col("header_row_id"), None)
         .when(F.col("refusal").isNotNull(), F.col("refusal"))
@@ -52,13 +91,12 @@ def classify_records(records: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataF
     )
 
 
-def _layouts(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def _layouts(headers: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """One row per file: what its first record says about the others."""
     names = F.col("names")
     layout = F.coalesce(*(F.when(F.col("feed") == f.name, _layout(names, f)) for f in feeds))
     return (
-        keep_first(records, FILE)
-        .withColumn("names", header_names("record_text"))
+        headers.withColumn("names", header_names("record_text"))
         .withColumn("layout", layout)
         .select(
             *FILE,
@@ -92,27 +130,33 @@ def file_report(classified: DataFrame) -> DataFrame:
     )
 
 
+def field_at(positions: str, place: int) -> Column:
+    """The unquoted text of the field that an array of positions, counted from 1, points to."""
+    return unquote(F.get("fields", (F.get(positions, place) - 1).cast("int")))
+
+
 def typed_records(classified: DataFrame, feed: Feed) -> DataFrame:
     """A feed's good records with `row_id`, `file_name` and its declared, typed fields."""
     good = classified.where((F.col("feed") == feed.name) & (F.col("status") == "good"))
-    raw = [
-        F.get("fields", (F.get("positions", place) - 1).cast("int")).alias(field.name)
-        for place, field in enumerate(feed.fields)
-    ]
-    return (
-        good.select("row_id", "file_name", *raw)
-        .withColumns({field.name: unquote(F.col(field.name)) for field in feed.fields})
-        .withColumns({field.name: field.parse(F.col(field.name)) for field in feed.fields})
-    )
+    texts = [field_at("positions", place).alias(f.name) for place, f in enumerate(feed.fields)]
+    typed = {field.name: field.parse(F.col(field.name)) for field in feed.fields}
+    return good.select("row_id", "file_name", *texts).withColumns(typed)
+
+
+def rejected_records(classified: DataFrame) -> DataFrame:
+    """The malformed and refused records, with their reasons."""
+    return classified.where(F.isnotnull("reason")).select(*QUARANTINE_COLUMNS)
 
 
 def quarantine(classified: DataFrame, folder: str) -> None:
-    """Add the malformed and refused records, with their reasons, to the table in `folder`."""
-    rejected = classified.where(F.col("reason").isNotNull())
-    table = BatchTable(classified.sparkSession, folder)
-    table.append(
-        table.next_batch(), rejected.select(*FILE, "row_id", "record_text", "status", "reason")
-    )
+    """Add the `rejected_records` to the table in `folder`, unless it holds them already."""
+    rejected, table = rejected_records(classified), BatchTable(classified.sparkSession, folder)
+    if table.batches():
+        place = F.coalesce("first_line", "row_id").alias("place")
+        identity = F.struct(*FILE, place, "record_text").alias("identity")
+        held = table.read().select(identity)
+        rejected = rejected.select("*", identity).join(held, "identity", "left_anti")
+    table.append(table.next_batch(), rejected.select(*QUARANTINE_COLUMNS))
 
 
 def receive(records: DataFrame, feeds: Sequence[Feed], quarantine_folder: str) -> list[DataFrame]:

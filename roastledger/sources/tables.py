@@ -34,8 +34,14 @@ class TableSet:
     spark: SparkSession
     folder: str
 
+    def versions(self) -> list[int]:
+        return _numbered(self.spark, self.folder, "version=")
+
+    def path(self, version: int) -> str:
+        return f"{self.folder}/version={version}"
+
     def _newest(self) -> int:
-        return max(_numbered(self.spark, self.folder, "version="), default=-1)
+        return max(self.versions(), default=-1)
 
     def exists(self) -> bool:
         return self._newest() >= 0
@@ -47,7 +53,7 @@ class TableSet:
     def read(self, name: str) -> DataFrame:
         if (version := self._newest()) < 0:
             raise FileNotFoundError(f"Nothing has been stored in {self.folder} yet")
-        return self.spark.read.parquet(f"{self.folder}/version={version}/{name}")
+        return self.spark.read.parquet(f"{self.path(version)}/{name}")
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roastledger.plans.catalog import ATTRIBUTES, build_catalog
 from roastledger.plans.revisions import apply_delivery, sheet_rows
 from roastledger.settings import DEFAULTS, ProductRules
-from roastledger.sources.feeds import SKU_DETAIL, SKU_HEADER
+from roastledger.sources.feeds import SKU_DETAIL, SKU_HEADER, Feed
 from roastledger.sources.scratch import save
 from roastledger.sources.tables import TableSet
 
@@ -43,6 +43,10 @@ class CatalogStore:
             apply_delivery(SKU_DETAIL, self._tables.read("detail"), detail_revisions),
         )
 
+    def sheets(self) -> dict[Feed, DataFrame]:
+        """Both sheets, with every revision so far."""
+        return {SKU_HEADER: self._tables.read("header"), SKU_DETAIL: self._tables.read("detail")}
+
     def read(self) -> DataFrame:
         """The rows of `build_catalog`, with `is_new` for products that came by delivery."""
         return self._tables.read("catalog")

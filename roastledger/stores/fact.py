@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,18 @@ from roastledger.settings import DEFAULTS, DateWindow
 from roastledger.sources.tables import BatchTable
 
 
+def content_digest(lines: DataFrame) -> str:
+    """A name for a delivery whose lines are numbered by position: the same only for a replay."""
+    content = F.to_json(F.struct("*"))
+    sums = (F.sum(F.xxhash64(F.lit(seed), content).cast("decimal(38)")) for seed in (0, 1))
+    return sha256(str(tuple(lines.agg(*sums).first())).encode()).hexdigest()[:32]
+
+
 class FactStore:
     """The fact, partitioned by sale month within each batch.
 
     A late line is added to its own month without that month being rewritten. A line is known
-    by its `row_id`, which must be unique within a batch.
+    by its `delivery_id` and its `row_id`, which must be unique within a batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, window: DateWindow = DEFAULTS.window):
@@ -28,19 +36,22 @@ class FactStore:
     def finished_batches(self) -> list[int]:
         return self._table.batches()
 
-    def load(self, batch: int, lines: DataFrame, dimension: DataFrame) -> None:
+    def load(self, batch: int, lines: DataFrame, dimension: DataFrame, delivery: str = "") -> None:
         """Add a batch's fact rows, leaving out lines that an earlier batch already brought.
 
-        A finished batch is skipped, so a stopped load is resumed by running it again.
+        Lines whose `row_id` starts over in each delivery, as in CSV files, need a `delivery` name
+        such as their `content_digest`. A finished batch is skipped, so a stopped load is resumed
+        by running it again.
         """
         if self._table.has(batch):
             return
-        fact = build_fact(lines, dimension, self._window).withColumn("month_end", month_end())
+        fact = build_fact(lines, dimension, self._window)
+        fact = fact.withColumns({"delivery_id": F.lit(delivery), "month_end": month_end()})
         if self.finished_batches():
-            fact = fact.join(self._stored_lines_near(lines), "row_id", "left_anti")
+            fact = fact.join(self._stored_lines_near(lines, delivery), "row_id", "left_anti")
         self._table.append(batch, fact, partition_by="month_end")
 
-    def _stored_lines_near(self, lines: DataFrame) -> DataFrame:
+    def _stored_lines_near(self, lines: DataFrame, delivery: str) -> DataFrame:
         """Stored ids in the batch's months and id range; the rest of the table is not read."""
         months, low, high = (
             analysed_lines(lines, self._window)
@@ -48,7 +59,7 @@ class FactStore:
             .first()
         )
         near = F.col("month_end").isin(months) & F.col("row_id").between(low, high)
-        return self._table.read().where(near).select("row_id")
+        return self._table.read().where(near & (F.col("delivery_id") == delivery)).select("row_id")
 
     def read(self, month: date | None = None) -> DataFrame:
         """The whole fact, or just the month that holds the given day."""
@@ -62,7 +73,7 @@ class FactStore:
             .groupBy("month_end")
             .agg(
                 F.count("*").alias("fact_rows"),
-                F.count_distinct("row_id").alias("line_count"),
+                F.count_distinct("delivery_id", "row_id").alias("line_count"),
                 total("lbs").alias("lbs"),
                 F.max("loaded_on").alias("last_loaded_on"),
             )

@@ -1,7 +1,8 @@
-"""Live aggregates: Spark keeps the running state, and each batch upserts the groups it changed.
+"""Live aggregates: each batch upserts the groups that it changed.
 
 There is no watermark, because a line may correct its month however late it comes. State grows
-with the groups rather than with the lines, and each task aggregates before it shuffles.
+with the groups rather than with the lines. Lines are totalled per SKU before they meet the
+dimension, so no task is swamped by a best seller, whenever it appears.
 """
 
 from __future__ import annotations
@@ -9,13 +10,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roastledger.operators.sizing import stored
 from roastledger.plans.customers import first_sightings
-from roastledger.plans.matching import match_lines, unmatched_skus
-from roastledger.plans.sales import build_fact, split_channels
-from roastledger.plans.summaries import PRODUCT_FILTERS, SUMMARY_KEYS, monthly_summaries
+from roastledger.plans.matching import count_listings, sales_by_sku, unmatched_skus
+from roastledger.plans.summaries import PRODUCT_FILTERS, SUMMARY_KEYS, summarise_totals
+from roastledger.plans.totals import total_lines
 from roastledger.settings import DEFAULTS, DateWindow
+from roastledger.sources.scratch import checkpoint
 from roastledger.sources.tables import KeyedTable
 from roastledger.streaming.inbox import Inbox
 
@@ -31,9 +35,6 @@ class _LiveAggregate:
         """The aggregate as of the last finished batch."""
         return self._table.read()
 
-    def _follow(self, inbox: Inbox, aggregate: DataFrame) -> StreamingQuery:
-        return inbox.start(aggregate, "update", self._table.folder, self._store)
-
     def _store(self, changed: DataFrame, batch: int) -> None:
         if self._table.has(batch):
             # A replayed batch is not stored again, but Spark commits its state only if it runs.
@@ -43,14 +44,40 @@ class _LiveAggregate:
 
 
 class LiveSummaries(_LiveAggregate):
-    """The dashboard's monthly summaries."""
+    """The dashboard's monthly summaries. The stored table is their state."""
 
     keys = SUMMARY_KEYS
 
     def start(self, lines: Inbox, dimension: DataFrame) -> StreamingQuery:
-        skus = dimension.select("sku", "unit_lbs", *PRODUCT_FILTERS)
-        fact = build_fact(lines.stream(), skus, self._window, lines.arrived())
-        return self._follow(lines, monthly_summaries(split_channels(fact)))
+        skus = stored(dimension.select("sku", "unit_lbs", *PRODUCT_FILTERS).dropna())
+
+        def add(arrived: DataFrame, batch: int) -> None:
+            if not self._table.has(batch):
+                new = summarise_totals(total_lines(arrived, self._window), skus)
+                self._table.upsert(self._added_to_stored(new), batch)
+
+        return lines.start(lines.stream(), "append", self._table.folder, add)
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("fact_rows")
+
+    def _added_to_stored(self, new: DataFrame) -> DataFrame:
+        if not self._table.exists():
+            return new
+        earlier = self._table.read().withColumn("is_new", F.lit(False))
+        prices = F.sum(F.col("unit_price") * F.col("fact_rows"))
+        return (
+            earlier.unionByName(new.withColumn("is_new", F.lit(True)))
+            .groupBy(*self.keys)
+            .agg(
+                F.sum("sales").alias("sales"),
+                (prices / F.sum("fact_rows")).alias("unit_price"),
+                F.sum("fact_rows").alias("fact_rows"),
+                F.bool_or("is_new").alias("changed"),
+            )
+            .where("changed")
+            .drop("changed")
+        )
 
 
 class LiveUnmatchedSkus(_LiveAggregate):
@@ -59,8 +86,14 @@ class LiveUnmatchedSkus(_LiveAggregate):
     keys = ("sku", "reason")
 
     def start(self, lines: Inbox, weighed_skus: DataFrame) -> StreamingQuery:
-        marked = match_lines(lines.stream(), weighed_skus, self._window, lines.arrived())
-        return self._follow(lines, unmatched_skus(marked))
+        listings = stored(count_listings(weighed_skus))
+
+        def store(changed: DataFrame, batch: int) -> None:
+            # The checkpoint runs every partition exactly once, as committing its state requires.
+            self._store(unmatched_skus(checkpoint(changed), listings), batch)
+
+        sold = sales_by_sku(lines.stream(), self._window)
+        return lines.start(sold, "update", self._table.folder, store)
 
 
 class LiveFirstSightings(_LiveAggregate):
@@ -70,4 +103,5 @@ class LiveFirstSightings(_LiveAggregate):
 
     def start(self, sightings: Inbox) -> StreamingQuery:
         identified = sightings.stream().dropna(subset="customer_id")
-        return self._follow(sightings, first_sightings(identified, self._window))
+        firsts = first_sightings(identified, self._window)
+        return sightings.start(firsts, "update", self._table.folder, self._store)

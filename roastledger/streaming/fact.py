@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roastledger.operators.lookup import lookup_join
 from roastledger.operators.sizing import stored
-from roastledger.plans.matching import match_lines, unmatched_lines
-from roastledger.plans.sales import build_fact, with_channel
+from roastledger.plans.matching import count_listings, unmatched_lines, unmatched_reason
+from roastledger.plans.sales import analysed_lines, with_channel, with_measures
 from roastledger.settings import DEFAULTS, DateWindow
+from roastledger.sources.tables import BatchTable
 from roastledger.streaming.inbox import Inbox
 
 LIVE_FACT_COLUMNS = (
@@ -20,27 +23,36 @@ LIVE_FACT_COLUMNS = (
 class LiveFact:
     """Every analysed line ends up exactly once in the fact or among the unmatched lines.
 
-    Each of the two tables is written by a stateless query of its own. Spark's file sink logs
-    which files belong to finished batches, so a replay after a stop doubles nothing.
+    One join per batch yields both, and they appear together as `matched=yes` and `matched=no`
+    under the batch's number, so a replay after a stop doubles nothing. Hot SKUs are looked for in
+    each batch anew.
     """
 
     def __init__(self, spark: SparkSession, folder: str, window: DateWindow = DEFAULTS.window):
-        self._spark = spark
         self._folder = folder
+        self._table = BatchTable(spark, f"{folder}/rows")
         self._window = window
 
-    def start(self, lines: Inbox, dimension: DataFrame) -> list[StreamingQuery]:
+    def start(self, lines: Inbox, dimension: DataFrame) -> StreamingQuery:
         skus = stored(dimension.select("sku_row_id", "sku", "origin", "unit_lbs"))
-        fact = build_fact(lines.stream(), skus, self._window, lines.arrived())
-        marked = match_lines(lines.stream(), skus, self._window, lines.arrived())
-        measured = with_channel(fact).select(*LIVE_FACT_COLUMNS)
-        return [
-            lines.start(measured, "append", f"{self._folder}/fact"),
-            lines.start(unmatched_lines(marked), "append", f"{self._folder}/unmatched"),
-        ]
+        weighed = skus.where(F.isnotnull("unit_lbs")).withColumn("fact_rows", F.lit(1))
+        unweighed = count_listings(skus).where(F.col("fact_rows") == 0)
+        listings = stored(weighed.unionByName(unweighed, allowMissingColumns=True))
+
+        def store(arrived: DataFrame, batch: int) -> None:
+            analysed = analysed_lines(arrived, self._window)
+            rows = lookup_join(
+                analysed, listings, ["sku"], spread_by=["row_id"], key_profile=arrived
+            )
+            matched = F.when(F.col("fact_rows") > 0, "yes").otherwise("no").alias("matched")
+            outcome = ("line_item_net_sales", unmatched_reason().alias("reason"), matched)
+            measured = with_channel(with_measures(rows)).select(*LIVE_FACT_COLUMNS, *outcome)
+            self._table.append(batch, measured, partition_by="matched")
+
+        return lines.start(lines.stream(), "append", self._folder, store)
 
     def read(self) -> DataFrame:
-        return self._spark.read.parquet(f"{self._folder}/fact/rows")
+        return self._table.read().where(F.col("matched") == "yes").select(*LIVE_FACT_COLUMNS)
 
     def read_unmatched(self) -> DataFrame:
-        return self._spark.read.parquet(f"{self._folder}/unmatched/rows")
+        return unmatched_lines(self._table.read().where(F.col("matched") == "no"))

@@ -7,8 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roastledger.models.two_stage import forecast
 from roastledger.operators.months import monthly_totals
-from roastledger.plans.sales import build_fact, select_channel
+from roastledger.operators.sizing import stored
+from roastledger.plans.sales import select_channel
 from roastledger.plans.series import pounds_and_customers
+from roastledger.plans.totals import total_lines, weigh_totals
 from roastledger.settings import DEFAULTS, Settings
 from roastledger.sources.scratch import checkpoint, save
 from roastledger.sources.tables import TableSet
@@ -18,7 +20,8 @@ from roastledger.streaming.inbox import Inbox
 class LiveForecast:
     """Keeps one total per month as state, so a refit never rereads earlier lines.
 
-    After each batch, the monthly pounds and the forecast made from them are replaced together.
+    After each batch, the monthly pounds and the forecast made from them are replaced together,
+    as the version with the batch's number, so a replayed batch is not added again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
@@ -26,17 +29,22 @@ class LiveForecast:
         self._settings = settings
 
     def start(self, lines: Inbox, dimension: DataFrame, growth: DataFrame) -> StreamingQuery:
-        growth = checkpoint(growth)
-        weights = dimension.select("sku", "unit_lbs")
-        fact = build_fact(lines.stream(), weights, self._settings.window, lines.arrived())
-
-        def republish(monthly: DataFrame, _batch: int) -> None:
+        growth, weights = checkpoint(growth), stored(dimension.select("sku", "unit_lbs"))
+
+        def republish(arrived: DataFrame, batch: int) -> None:
+            if batch in self._tables.versions():
+                return
+            totals = total_lines(arrived, self._settings.window)
+            lbs = weigh_totals(totals, weights).select("month_end", "lbs")
+            if self._tables.exists():
+                lbs = lbs.unionByName(self.read_monthly_lbs())
             with self._tables.next_version() as draft:
-                series = pounds_and_customers(save(monthly, f"{draft}/monthly_lbs"), growth)
+                monthly = save(monthly_totals(lbs, "lbs", time="month_end"), f"{draft}/monthly_lbs")
+                series = pounds_and_customers(monthly, growth)
                 forecast(series, self._settings).write.parquet(f"{draft}/forecast")
 
-        monthly_lbs = monthly_totals(select_channel(fact, "b2b"), "lbs")
-        return lines.start(monthly_lbs, "complete", self._tables.folder, republish)
+        wholesale = select_channel(lines.stream(), "b2b")
+        return lines.start(wholesale, "append", self._tables.folder, republish)
 
     def read(self) -> DataFrame:
         """The last published forecast."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,22 +34,13 @@ class Inbox:
         reader = self.spark.readStream.schema(self.feed.schema)
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
-    def arrived(self) -> DataFrame:
-        """What is in the folder now. Jobs look for hot keys in it when they start."""
-        return self.spark.read.schema(self.feed.schema).parquet(self.folder)
-
     def start(
-        self,
-        result: DataFrame,
-        mode: str,
-        folder: str,
-        store: Callable[[DataFrame, int], None] | None = None,
+        self, result: DataFrame, mode: str, folder: str, store: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Run a stream derived from this inbox, handing each batch and its number to `store`.
 
-        Without `store`, rows are appended to `<folder>/rows`. Progress is kept in the job's own
-        folder, beside its tables, so that the two cannot part. After a stop the last batch may
-        come again, under the same number.
+        Progress is kept in the job's own folder, beside its tables, so that the two cannot part.
+        After a stop the last batch may come again, under the same number.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (
@@ -59,16 +50,4 @@ class Inbox:
         )
         own = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
         with session_conf(self.spark, own):
-            if store is None:
-                return writer.format("parquet").start(f"{folder}/rows")
             return writer.foreachBatch(store).start()
-
-
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until every query has ended. If one fails, stop the others and raise its error."""
-    try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
-    finally:
-        for query in queries:
-            query.stop()

@@ -9,8 +9,8 @@ from pyspark.sql import SparkSession
 
 from roastledger import SalesAnalysis, Settings
 from roastledger.settings import DEFAULTS
-from roastledger.sources.feeds import FEEDS
-from tests.support import frame, numbered
+from roastledger.sources.feeds import FEEDS, Feed
+from tests.support import frame, numbered, write_file
 
 HOUSE_BLEND = "Guatemala, Brazil "
 
@@ -99,7 +99,18 @@ def write_csv_inputs(folder: Path, without: str | None = None) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for feed in FEEDS:
         if feed.name != without:
-            with open(folder / f"{feed.name}.csv", "w", newline="", encoding="utf-8") as file:
-                header = [field.header for field in feed.required]
-                csv.writer(file).writerows([header, *INPUTS[feed.name]])
+            write_csv_input(folder / f"{feed.name}.csv", feed, INPUTS[feed.name])
+    return str(folder)
+
+
+def write_csv_input(path: Path, feed: Feed, rows: list[tuple]) -> None:
+    with open(path, "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([[field.header for field in feed.required], *rows])
+
+
+def write_tables(folder: Path, **changed) -> str:
+    """The shop as Parquet tables, with the rows of some feeds replaced."""
+    rows = {**INPUTS, **changed}
+    for feed in FEEDS:
+        write_file(folder / f"{feed.table}.parquet", feed, numbered(rows[feed.name]))
     return str(folder)

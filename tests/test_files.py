@@ -5,11 +5,12 @@ import json
 
 import pytest
 
-from roastledger import InputError, cli, exports
+from roastledger import InputError, SalesAnalysis, cli, exports
 from roastledger.session import session_conf
+from roastledger.sources import folders
 from roastledger.sources.csv_files import read_csv_feed, read_csv_text, write_csv
 from roastledger.sources.deliveries import receive
-from roastledger.sources.feeds import CUSTOMERS, DELIVERIES, SKU_LIST, TRANSACTIONS
+from roastledger.sources.feeds import CUSTOMERS, DELIVERIES, FEEDS, SKU_LIST, TRANSACTIONS
 from roastledger.sources.tables import BatchTable
 from roastledger.streaming.aggregates import LiveSummaries
 from tests import shop
@@ -56,20 +57,22 @@ def test_columns_bind_by_name_with_declared_types(spark, tmp_path):
     assert (first["till.no"], short.unit_type, short.sku) == ("007", "Cafe", None)
 
 
-@pytest.mark.parametrize("line_breaks", [True, False])
-def test_rows_are_numbered_in_file_order_however_they_are_split(spark, tmp_path, line_breaks):
+def test_rows_are_numbered_in_file_order_however_they_are_split(spark, tmp_path):
     for name, ids in {"a": range(1, 6), "b": range(6, 900), "c": range(900, 1000)}.items():
         records = "".join(f"{n},2016-01-01\n" for n in ids)
         (tmp_path / f"{name}.csv").write_text("customer_id,created_at\n" + records)
     with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        rows = read_csv_feed(spark, str(tmp_path), CUSTOMERS, line_breaks)
+        rows = read_csv_feed(spark, str(tmp_path), CUSTOMERS)
     assert_rows(rows.select("row_id", "customer_id"), [(n, str(n)) for n in range(1, 1000)])
 
 
-def test_parts_with_different_headers_are_refused(spark, tmp_path):
+def test_each_part_is_bound_by_its_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("customer_id,created_at\n1,2016-01-01\n")
-    (tmp_path / "b.csv").write_text("created_at,customer_id\n2016-01-01,2\n")
-    with pytest.raises(InputError, match="differs from that of the other parts"):
+    (tmp_path / "b.csv").write_text("till,created_at,customer_id\n7,2016-02-02,2\n")
+    expected = [(1, "1", "2016-01-01", None), (2, "2", "2016-02-02", "7")]
+    assert_rows(read_csv_feed(spark, str(tmp_path), CUSTOMERS), expected)
+    (tmp_path / "c.csv").write_text("customer,created_at\n3,2016-01-01\n")
+    with pytest.raises(InputError, match="c.csv lacks the required columns"):
         read_csv_feed(spark, str(tmp_path), CUSTOMERS)
 
 
@@ -96,7 +99,8 @@ def test_bad_deliveries_are_quarantined_and_the_rest_goes_on(spark, tmp_path):
         "b.csv": ["customer,created_at", "008,2016-01-01"],
     }
     rows = numbered(("customers", name, text) for name, texts in files.items() for text in texts)
-    (good,) = receive(frame(spark, DELIVERIES, rows), [CUSTOMERS], str(tmp_path))
+    for _ in range(2):
+        (good,) = receive(frame(spark, DELIVERIES, rows), [CUSTOMERS], str(tmp_path))
     held = BatchTable(spark, str(tmp_path)).read()
     assert_rows(good, [(2, "a.csv", "007", "2016-01-01")])
     assert_rows(
@@ -139,6 +143,23 @@ def test_a_stopped_run_leaves_the_last_outputs_and_a_restart_replaces_them(
     assert (totals["b2b"], totals["b2b_monthly_series"]) == ((3, 40.0), (4, 50.0))
 
 
+def test_a_failed_swap_puts_the_last_outputs_back(spark, tmp_path, monkeypatch):
+    def publish(text):
+        with exports.replacing_outputs(spark, str(tmp_path)) as draft:
+            folders.write_text(spark, f"{draft}/result", text)
+
+    def refuse_drafts(spark, source, target, rename=folders._rename):
+        if "_drafts" in source:
+            raise OSError("disk gone")
+        rename(spark, source, target)
+
+    publish("old")
+    monkeypatch.setattr(folders, "_rename", refuse_drafts)
+    with pytest.raises(OSError, match="disk gone"):
+        publish("new")
+    assert (tmp_path / "current" / "result").read_text() == "old"
+
+
 def test_channel_files_are_sorted_across_their_parts(sample, tmp_path, as_if_large):
     exports.export_summaries(sample, str(tmp_path))
     assert len(list(tmp_path.glob("current/b2c/part-*"))) > 1
@@ -167,12 +188,44 @@ def test_the_command_line_writes_any_report(spark, tmp_path):
     assert sorted(row.customers for row in growth.collect()) == [1, 2, 2, 4]
 
 
-def test_the_command_line_loads_a_batch_once(spark, tmp_path, capsys):
-    inputs = shop.write_csv_inputs(tmp_path / "in")
-    for _ in range(2):
-        cli.main(["load", "--batch=7", f"--input={inputs}", f"--output={tmp_path}/fact"])
-        assert json.loads(capsys.readouterr().out)["finished_batches"] == [7]
-    assert spark.read.parquet(f"{tmp_path}/fact").count() == 10
+def test_the_command_line_loads_every_csv_delivery_once(spark, tmp_path, capsys):
+    exports.export_dimension(shop.analysis(spark), f"{tmp_path}/skus")
+    header = ",".join(field.header for field in TRANSACTIONS.required)
+    for day, sales in ((5, 100), (6, 120)):
+        lines = [header] + [f"2016-03-0{day},CSBRA12WB,1,15,15,DTC,"] * sales
+        (tmp_path / f"{day}.csv").write_text("\n".join(lines))
+    options = [f"--dimension={tmp_path}/skus", f"--output={tmp_path}/fact"]
+    for batch, day, stored in ((0, 5, 100), (1, 6, 220), (1, 6, 220), (2, 5, 220)):
+        cli.main(["load", f"--batch={batch}", f"--transactions={tmp_path}/{day}.csv", *options])
+        assert json.loads(capsys.readouterr().out)["finished_batches"] == list(range(batch + 1))
+        assert spark.read.parquet(f"{tmp_path}/fact").count() == stored
+
+
+def test_a_ledger_of_freely_named_files_follows_its_deliveries(spark, tmp_path, capsys):
+    options = [f"--output={tmp_path}/ledger"]
+    for number, feed in enumerate(FEEDS):
+        shop.write_csv_input(tmp_path / f"export {number}.txt", feed, shop.INPUTS[feed.name])
+        options.append(f"--{feed.name.replace('_', '-')}={tmp_path}/export {number}.txt")
+    cli.main(["refresh", *options])
+    first = json.loads(capsys.readouterr().out)
+
+    shop.write_csv_input(tmp_path / "new items", SKU_LIST, [("CSBRA08WB", "Brazil 8oz")])
+    sale = ("2016-05-01", "CSBRA08WB", 4, 6, 24, "Wholesale", None)
+    shop.write_csv_input(tmp_path / "new sales", TRANSACTIONS, [sale])
+    delivery = [f"--sku-list={tmp_path}/new items", f"--transactions={tmp_path}/new sales"]
+    cli.main(["refresh", options[0], *delivery])
+    second = json.loads(capsys.readouterr().out)
+    added = ("b2b", 2016, 5, "Brazil", None, "Single", "medium", "Evergreen", 2.0, 12.0)
+    assert_rows(exports.read_summaries(spark, first["output"]), shop.SUMMARIES)
+    assert_rows(exports.read_summaries(spark, second["output"]), [*shop.SUMMARIES, added])
+    assert [run["coverage"]["matched_rows"] for run in (first, second)] == [10, 11]
+
+
+def test_a_folder_with_both_forms_of_an_input_is_refused(spark, tmp_path):
+    inputs = shop.write_csv_inputs(tmp_path)
+    write_file(tmp_path / "transaction_lines.parquet", TRANSACTIONS, [])
+    with pytest.raises(InputError, match="Both .*parquet and .*csv exist"):
+        SalesAnalysis.from_folder(spark, inputs).input(TRANSACTIONS)
 
 
 def test_the_command_line_follows_an_inbox(spark, tmp_path):

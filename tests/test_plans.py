@@ -35,25 +35,26 @@ def plan(capsys):
     return explain
 
 
-def steps(text, name):
-    return len(re.findall(rf"^\(\d+\) {name}\b", text, re.MULTILINE))
-
-
 def test_the_whole_forecast_stays_in_the_jvm_and_never_compares_all_pairs(analysis, plan):
     text = plan(analysis.wholesale_forecast)
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", text)
 
 
-def test_summaries_read_few_columns_parse_once_and_shuffle_only_totals(analysis, dimension, plan):
-    text = plan(analysis.using(dimension).summaries)
-    assert steps(text, "Exchange") == 1
+@pytest.mark.parametrize("table", ["summaries", "origin_series"])
+def test_monthly_tables_read_few_columns_parse_once_and_shuffle_only_totals(
+    analysis, dimension, plan, as_if_large, table
+):
+    text = plan(getattr(analysis.using(dimension), table))
+    before_first_shuffle = re.split(r"\n\(\d+\) Exchange", text)[0]
+    assert "transaction_lines" in before_first_shuffle and "partial_sum" in before_first_shuffle
     assert text.count("regexp_extract") == 1
     assert "note" not in text and "customer_id" not in text
 
 
 def test_a_channel_filter_reaches_the_scan(analysis, dimension, plan):
-    text = plan(analysis.using(dimension).channel("b2b"))
-    assert re.search(r"PushedFilters: .*EqualTo\(source,Wholesale\)", text)
+    analysis = analysis.using(dimension)
+    for rows in (analysis.channel("b2b"), analysis.wholesale_series):
+        assert re.search(r"PushedFilters: .*EqualTo\(source,Wholesale\)", plan(rows))
 
 
 def test_a_large_dimension_is_salted_rather_than_broadcast(analysis, dimension, plan, as_if_large):

@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from roastledger.queries.deliveries import customer_file_merge
+from roastledger.exports import read_summaries
+from roastledger.queries.deliveries import customer_file_merge, summary_restatement
 from roastledger.sources import folders
 from roastledger.sources.feeds import (
     CUSTOMERS,
@@ -22,6 +23,7 @@ from roastledger.stores.catalog import CatalogStore
 from roastledger.stores.customers import CustomerRegister
 from roastledger.stores.dimension import DimensionStore
 from roastledger.stores.fact import FactStore
+from roastledger.stores.ledger import Ledger
 from roastledger.stores.summaries import SummaryStore
 from tests import shop
 from tests.support import assert_rows, frame, numbered, write_file
@@ -141,6 +143,38 @@ def test_a_restatement_deletes_vanished_groups(spark, tmp_path):
     assert_rows(store.read().where("channel = 'retail'").select("origin"), [("Kenya",)])
 
 
+def revision(file_name, *records):
+    header = ",".join(field.header for field in SKU_DETAIL.required)
+    return [("sku_detail", file_name, record) for record in (header, *records)]
+
+
+def test_a_second_restatement_keeps_the_first(spark, tmp_path):
+    def restate(name, record):
+        folder = shop.write_tables(tmp_path / name)
+        records = numbered(revision(name, record))
+        write_file(tmp_path / name / "csv_records.parquet", DELIVERIES, records)
+        moved = summary_restatement(spark, folder, store=str(tmp_path / "store"))
+        return moved.where("sales_before != sales_after").select("origin", "sales_after")
+
+    assert_rows(restate("first", "BR2,Kenya,Light"), [("Brazil", 0.0), ("Kenya", 5.0)])
+    assert_rows(restate("second", "HSE,Peru,Dark"), [(shop.HOUSE_BLEND, 0.0), ("Peru", -0.5)])
+
+
+def test_a_ledger_equals_a_rebuild_after_stops_and_repeated_files(spark, tmp_path, interrupt):
+    ledger = Ledger(spark, str(tmp_path))
+    ledger.found(shop.analysis(spark))
+    # The second record is damaged on purpose.
+    records = frame(spark, DELIVERIES, numbered(revision("a.csv", "BRA,Kenya,Light", 'x,"cut')))
+    interrupt(ledger.refresh, records)
+    assert_rows(read_summaries(spark, ledger.outputs()), shop.SUMMARIES)
+
+    assert ledger.refresh(records)["coverage"]["matched_rows"] == 10
+    assert ledger.refresh(records) == {}
+    rebuilt = shop.analysis(spark, sku_detail=[("BRA", "Kenya", "Light"), *shop.DETAIL])
+    assert_rows(read_summaries(spark, ledger.outputs()), rebuilt.summaries)
+    assert_rows(ledger.quarantined().select("file_name", "row_id"), [("a.csv", 3)])
+
+
 def test_the_stored_fact_equals_the_batch_fact_whatever_the_deliveries(spark, tmp_path, interrupt):
     analysis, lines = shop.analysis(spark), numbered([*shop.LINES, shop.LINES[0]])
     dimension, store = spool(analysis.dimension), FactStore(spark, str(tmp_path))
@@ -154,7 +188,7 @@ def test_the_stored_fact_equals_the_batch_fact_whatever_the_deliveries(spark, tm
         store.load(number, batch, dimension)
     whole = shop.analysis(spark, transactions=[*shop.LINES, shop.LINES[0]]).using(dimension).fact
     january = store.read(date(2015, 1, 9))
-    assert_rows(store.read().drop("month_end"), whole)
+    assert_rows(store.read().drop("delivery_id", "month_end"), whole)
     assert_rows(january.select("row_id"), zip([1, 5, 6, 7, 16]))
     february = store.monthly_report().where("month(month_end) = 2")
     assert_rows(february, [(date(2015, 2, 28), 3, 3, 15.75, None)])

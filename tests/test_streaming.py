@@ -5,7 +5,9 @@ from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from roastledger.operators import lookup
 from roastledger.queries.definitions import defining_sql
 from roastledger.sources import folders
 from roastledger.sources.feeds import CUSTOMERS, FEEDS, TRANSACTIONS
@@ -16,7 +18,7 @@ from roastledger.streaming.forecast import LiveForecast
 from roastledger.streaming.inbox import Inbox
 from roastledger.streaming.takings import LiveTakings
 from tests import shop
-from tests.support import assert_matches_sql, assert_rows, numbered, write_file
+from tests.support import assert_matches_sql, assert_rows, frame, numbered, write_file
 
 # One sale sent four times: twice in time, once too late, and once without a day of arrival.
 RESENT = [
@@ -46,9 +48,8 @@ def store(tmp_path):
     return tmp_path / "store"
 
 
-def finish(started):
-    for query in started if isinstance(started, list) else [started]:
-        query.awaitTermination()
+def finish(query):
+    query.awaitTermination()
 
 
 @pytest.fixture
@@ -87,6 +88,27 @@ def test_live_summaries_with_a_dimension_too_large_to_broadcast(
     assert_rows(job.read(), shop.SUMMARIES)
 
 
+def test_a_best_seller_that_appears_after_the_start_is_spread(
+    spark, tmp_path, store, dimension, as_if_large, monkeypatch
+):
+    def noting(*arguments, find=lookup._hot_key_hashes):
+        salted.extend(find(*arguments))
+        return salted
+
+    salted, job = [], LiveFact(spark, str(store))
+    monkeypatch.setattr(lookup, "_hot_key_hashes", noting)
+    (tmp_path / "inbox").mkdir()
+    inbox = Inbox(spark, str(tmp_path / "inbox"), TRANSACTIONS, interval="1 second")
+    query = job.start(inbox, dimension)
+    try:
+        lines = frame(spark, TRANSACTIONS, numbered([shop.LINES[0]] * 5_000))
+        lines.coalesce(1).write.mode("append").parquet(inbox.folder)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert salted == [lines.select(F.xxhash64("sku")).first()[0]] and job.read().count() == 5_000
+
+
 def test_live_unmatched_skus(spark, store, deliver, dimension, tables):
     job = LiveUnmatchedSkus(spark, str(store))
     deliver(lambda inbox: job.start(inbox, dimension))

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from roastledger.operators.sizing import (
     allows_broadcasts,
+    decoded_size,
     largest_part,
     memory_limit,
     shuffle_partitions,
-    stored_with_size,
+    stored,
 )
 
 PROFILE_FRACTION = 0.02
@@ -40,8 +41,8 @@ def lookup_join(
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup join is 'left' or 'inner', not {how!r}")
-    spark, (table, size) = table.sparkSession, stored_with_size(table)
-    if size <= memory_limit(spark) and allows_broadcasts(spark):
+    spark, table = table.sparkSession, stored(table)
+    if allows_broadcasts(spark) and decoded_size(table) <= memory_limit(spark):
         return _join(rows, F.broadcast(table), on, how, match_nulls)
 
     partitions = shuffle_partitions(spark)

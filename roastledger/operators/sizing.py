@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -39,13 +39,9 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows if _is_plain_read(rows) else checkpoint(rows)
 
 
-def stored_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The `stored` rows and their decoded bytes, counted in the pass that stores them."""
-    size = F.zeroifnull(F.sum(_row_bytes(rows))).alias("bytes")
-    if _is_plain_read(rows):
-        return rows, rows.agg(size).first()[0]
-    observation = Observation()
-    return checkpoint(rows.observe(observation, size)), observation.get["bytes"]
+def decoded_size(rows: DataFrame) -> int:
+    """Scan the rows for the bytes that they take in memory."""
+    return rows.agg(F.zeroifnull(F.sum(_row_bytes(rows)))).collect()[0][0]
 
 
 def largest_part(rows: DataFrame, keys: Sequence[str]) -> int:

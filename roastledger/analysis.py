@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import cache, cached_property, partial
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from roastledger.sources.feeds import (
     InputError,
 )
 from roastledger.sources.inputs import read_input
-from roastledger.sources.parallel import side_by_side
+from roastledger.sources.parallel import at_once, side_by_side
 
 
 class SalesAnalysis:
@@ -122,15 +122,17 @@ class SalesAnalysis:
 
     @cached_property
     def _keyed_skus(self) -> DataFrame:
-        return stored(skus.assign_keys(self.input(SKU_LIST), self._products, self.settings.rules))
+        """The listed SKUs with their keys. Their readers need the catalog, so it is built too."""
+        given = (self.input(SKU_LIST), self._products, self.settings.rules)
+        keyed, _ = at_once(
+            self.spark, lambda: stored(skus.assign_keys(*given)), lambda: self.catalog
+        )
+        return keyed
 
     @cached_property
     def product_keys(self) -> DataFrame:
         """One row per product key that a listed SKU has, documented or not."""
-        # Both halves start from the products, so those are stored before the halves part.
-        _ = self._products
-        halves = side_by_side(self.spark, partial(getattr, self), ("_keyed_skus", "catalog"))
-        return skus.describe_keys(*halves, self.settings.rules)
+        return skus.describe_keys(self._keyed_skus, self.catalog, self.settings.rules)
 
     @cached_property
     def decoded_skus(self) -> DataFrame:
@@ -185,7 +187,8 @@ class SalesAnalysis:
         """One row per matched sale line and listing of its SKU."""
         if self._given_fact is not None:
             return self._given_fact
-        return build_fact(self.input(TRANSACTIONS), self._dimension_for_lines, self.settings.window)
+        dimension = self._dimension_for_lines
+        return build_fact(self.input(TRANSACTIONS), dimension, self.settings.window)
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -201,8 +204,7 @@ class SalesAnalysis:
         """Monthly pounds and mean price per pound by channel and product attributes."""
         if self._given_fact is not None:
             return monthly_summaries(self.sales)
-        dimension = self._dimension_for_lines
-        return summarise_totals(self.totals, dimension).drop("fact_rows")
+        return summarise_totals(*self._beside_dimension(lambda: self.totals)).drop("fact_rows")
 
     @cached_property
     def customer_growth(self) -> DataFrame:
@@ -230,10 +232,18 @@ class SalesAnalysis:
         """The pounds of one channel or of all, from the totals unless a fact was given."""
         if self._given_fact is not None:
             return monthly_totals(self.channel(channel) if channel else self.sales, "lbs", keys)
-        dimension = self._dimension_for_lines
-        if channel and self._given_totals is None:
-            lines = select_channel(self.input(TRANSACTIONS), channel)
-            totals = total_lines(lines, self.settings.window)
-        else:
-            totals = self.totals.where(F.col("channel").isin(channel or list(CHANNELS)))
-        return monthly_totals(weigh_totals(totals, dimension), "lbs", keys, "month_end")
+        weighed = weigh_totals(*self._beside_dimension(lambda: self._channel_totals(channel)))
+        return monthly_totals(weighed, "lbs", keys, "month_end")
+
+    def _channel_totals(self, channel: str | None) -> DataFrame:
+        """One channel is chosen among the raw lines if possible, where the scan can filter."""
+        if channel is None or self._given_totals is not None:
+            return self.totals.where(F.col("channel").isin(channel or list(CHANNELS)))
+        return total_lines(select_channel(self.input(TRANSACTIONS), channel), self.settings.window)
+
+    def _beside_dimension(self, totals: Callable[[], DataFrame]) -> list[DataFrame]:
+        """Totals and dimension. The lines are summed while the dimension's small steps run."""
+        if self._given_dimension is not None or self._given_totals is not None:
+            return [totals(), self.dimension]
+        self.inputs(SKU_HEADER, SKU_DETAIL, SKU_LIST, TRANSACTIONS)
+        return at_once(self.spark, lambda: stored(totals()), lambda: self.dimension)

@@ -14,7 +14,9 @@ from roastledger.functions.times import month_end, months_apart
 from roastledger.operators.lookup import lookup_join
 from roastledger.sources.scratch import spool
 
-_OFFER = ("channel", "sku", "sku_index", "unit_lbs", "cost", "geisha", "microlot", "blend")
+# The dimension columns that the model reads, beside a SKU's weight.
+PRICED_BY = ("sku_index", "cost", "geisha", "microlot", "blend")
+_OFFER = ("channel", "sku", "unit_lbs", *PRICED_BY)
 
 
 def predict_prices(sales: DataFrame, training_end: date) -> DataFrame:

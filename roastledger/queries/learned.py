@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from roastledger.analysis import SalesAnalysis
-from roastledger.models.expected_price import predict_prices
+from roastledger.models.expected_price import PRICED_BY, predict_prices
 from roastledger.models.hierarchy import reconciled_forecast
 from roastledger.models.lapse import lapse_risk
 from roastledger.models.name_classifier import predict_attributes
@@ -36,7 +36,7 @@ def price_per_lb_model(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Expected against actual price per pound in the last year, learned from the years before."""
-    analysis = SalesAnalysis.from_folder(spark, folder, settings)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes(*PRICED_BY)
     return predict_prices(analysis.sales, date(settings.window.last_day.year, 1, 1))
 
 

@@ -23,3 +23,8 @@ def side_by_side(
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in started]
+
+
+def at_once(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run different steps `side_by_side`."""
+    return side_by_side(spark, lambda step: step(), steps)

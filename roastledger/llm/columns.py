@@ -34,6 +34,15 @@ def private_names(rows: DataFrame, *names: str) -> list[str]:
     return [prefix + name for name in names]
 
 
+def join_key(schema: str, *fields: Column | str) -> Column:
+    """A struct to join on, in which nulls match.
+
+    Its fields are nullable, as they are after a trip through Parquet. Otherwise the join would
+    cast it, and a window over the same key would shuffle the rows a second time.
+    """
+    return F.struct(*fields).cast(f"struct<{schema}>")
+
+
 def number_per_text(
     text: Column,
     compute: Callable[[pa.Array], np.ndarray],

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from roastledger.functions.text import look_up
 from roastledger.llm import arrays
-from roastledger.llm.columns import number_per_text, private_names, text_or_empty
+from roastledger.llm.columns import join_key, number_per_text, private_names, text_or_empty
 from roastledger.llm.knapsack import fit_budget
 from roastledger.operators.ordering import running_totals
 from roastledger.sources.scratch import spool
 
 # Documents of one source and length are ranked in 2^10 lanes, by the top bits of their draws.
 LANE_BITS = 10
+_LANE = "name string, size long, number long"
 _QUOTAS = "name string, size long, source_size long, target double, passes long, extra long"
 
 
@@ -78,10 +79,10 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
 def _with_plan(docs: DataFrame, mixture: Mixture, plan: str) -> DataFrame:
     draw, lane, quota = private_names(docs, "draw", "lane", "quota")
     # The name is never null, so it can be joined on, and it sorts the null source last.
-    name = F.coalesce(F.concat(F.lit("+"), "source"), F.lit("null")).alias("name")
-    number = F.shiftright(draw, 64 - LANE_BITS).alias("number")
+    name = F.coalesce(F.concat(F.lit("+"), "source"), F.lit("null"))
+    place = (name, word_count(), F.shiftright(draw, 64 - LANE_BITS))
     rows = docs.withColumn(draw, F.xxhash64(F.lit(mixture.seed), "doc_id", "text"))
-    rows = rows.withColumn(lane, F.struct(name, word_count().alias("size"), number))
+    rows = rows.withColumn(lane, join_key(_LANE, *place))
     lanes = spool(rows.select(f"{lane}.*").groupBy("name", "size", "number").count())
 
     so_far = F.sum("count").over(Window.partitionBy("name", "size").orderBy("number"))
@@ -89,7 +90,7 @@ def _with_plan(docs: DataFrame, mixture: Mixture, plan: str) -> DataFrame:
         lanes.join(_quotas_by_length(lanes, mixture), ["name", "size"])
         .withColumn("extra", F.col("extra") - so_far + F.col("count"))
         .select(
-            F.struct("name", "size", "number").alias(lane),
+            join_key(_LANE, "name", "size", "number").alias(lane),
             F.struct("size", "source_size", "target", "passes", "extra").alias(quota),
         )
     )

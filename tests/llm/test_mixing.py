@@ -91,7 +91,7 @@ def test_odd_rows_worked_by_hand(spark):
 
 
 def test_a_crowd_of_one_length_is_drawn_from_by_seed_alone(spark, as_if_large):
-    source = F.when(F.col("id") < 3_000, "web").otherwise("unlisted")
+    source = F.when(F.col("doc_id") < 3_000, "web").otherwise("unlisted")
     docs = spark.range(4_000).toDF("doc_id").withColumns({"text": F.lit("a b"), "source": source})
 
     def drawn(rows, seed):

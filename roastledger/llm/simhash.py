@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roastledger.llm import arrays
-from roastledger.llm.columns import number_per_text, private_names, text_or_empty
+from roastledger.llm.columns import join_key, number_per_text, private_names, text_or_empty
 from roastledger.llm.components import connected_components, local_roots
 from roastledger.operators.sizing import spread_out
 from roastledger.sources.scratch import spool
@@ -66,7 +66,8 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
     It is the row with the smallest `doc_id`; null ids come last.
     """
     key, place = private_names(docs, "key", "place")
-    docs = docs.withColumn(key, F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")))
+    identity = (F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    docs = docs.withColumn(key, join_key("no_id boolean, id long, text long", *identity))
     prints = docs.select(key, fingerprint("text", shingle_words).alias("fingerprint"))
     firsts = _with_roots(prints, max_distance).groupBy("root").agg(F.min(key).alias(key))
     return (

@@ -4,12 +4,13 @@ import os
 from collections import Counter
 from pathlib import Path
 
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from roastledger.llm import queries
 from roastledger.sources.scratch import spool
-from tests.llm.corpus import documents, with_clashing_columns
+from tests.llm.corpus import documents, executed_plan, with_clashing_columns
 from tests.support import data_folder, frame
 
 
@@ -48,3 +49,11 @@ def test_an_empty_corpus_runs_through(spark, tmp_path):
     frame(spark, "doc_id bigint, quality int", []).write.parquet(str(tmp_path / "labels.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == ["doc_id", "source", "ids", "n_tokens"] and result.isEmpty()
+
+
+@pytest.mark.parametrize("stage", ["remove_near_copies", "mix_to_weights"])
+def test_decisions_meet_their_documents_in_one_shuffle(spark, as_if_large, stage):
+    folder = data_folder("sf0.001")
+    kept = getattr(corpus_pipeline, stage)(spark, queries.read_table(spark, folder), folder)
+    above_the_join, join, _ = executed_plan(kept).partition("SortMergeJoin")
+    assert join and "Exchange" not in above_the_join

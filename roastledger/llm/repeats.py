@@ -5,11 +5,14 @@ left at the end are exactly the repeated windows. To spread that sort over a clu
 has an anchor: the smallest hash among its substrings of about half its length. Equal windows have
 equal anchors, and neighbouring windows mostly do, so they travel as one piece of text.
 
-1. Documents are dealt into packs of a few megabytes, and each pack lists its distinct anchors.
+1. Documents are dealt into packs of a few megabytes. Each pack lists its anchors, each once for
+   every different piece of text around it.
 2. Each bucket of anchors tells the packs which of theirs another pack has too. Windows with any
-   other anchor cannot recur outside their pack, and never travel.
+   other anchor cannot recur outside their pack, and never travel. It also names the crowded
+   anchors, which have very many different pieces, as at both ends of a boilerplate line.
 3. A pack sorts the windows that may recur within it, and sends on only first occurrences. However
-   many documents hold a passage, its bucket hears of it from one document per pack.
+   many documents hold a passage, its bucket hears of it from one document per pack. The windows
+   of a crowded anchor are dealt over all buckets, by a hash of all their bytes.
 4. Each bucket sorts the windows of its pieces, and reports the later occurrences.
 5. Each pack cuts those out of its documents.
 
@@ -36,10 +39,13 @@ from roastledger.operators.sizing import spread_out
 
 LEAST_PARTS = 32
 WINDOWS_PER_SORT = 1 << 20
+# An anchor is crowded if its different pieces could take up this share of a bucket.
+CROWDED_SHARE = 1 / 8
 _CACHED_WINDOWS = 1 << 14
 _LAST_ID = 2**63 - 1
 
 _ANCHORS = "bucket long, pack long, tags array<int>"
+_SHARED = f"{_ANCHORS}, crowded array<int>"
 _COPIES = "pack long, starts array<int>, counts array<int>"
 _PIECES = f"bucket long, {_COPIES}, ids array<long>, text binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
@@ -62,13 +68,14 @@ def remove_repeats(
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
     total = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     n_packs = max(LEAST_PARTS, math.ceil(total / pack_bytes))
-    steps = _Steps(length, max(LEAST_PARTS, math.ceil(total / bucket_windows)))
+    n_buckets = max(LEAST_PARTS, math.ceil(total / bucket_windows))
+    steps = _Steps(length, n_buckets, crowd=int(CROWDED_SHARE * bucket_windows / length))
     texts = texts.withColumn("pack", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_packs)))
 
     # The three passes over the packs read one and the same shuffle of the texts.
     packs = _each(texts, "pack")
     anchors = packs.applyInArrow(lambda pack: steps.list_anchors(pack), _ANCHORS)
-    shared = _each(anchors, "bucket").applyInArrow(_keep_shared, _ANCHORS)
+    shared = _each(anchors, "bucket").applyInArrow(lambda each: steps.keep_shared(each), _SHARED)
     pieces = packs.cogroup(_each(shared, "pack")).applyInArrow(
         lambda pack, own: steps.cut_pieces(pack, own), _PIECES
     )
@@ -123,38 +130,65 @@ class _Runs(NamedTuple):
 
 @dataclass(frozen=True)
 class _Steps:
-    """The work of single tasks. An anchor is its bucket's number followed by a 32-bit tag."""
+    """The work of single tasks. An anchor is its bucket's number followed by a 32-bit tag.
+
+    It is crowded if it has more than `crowd` different pieces beyond the first of each pack.
+    """
 
     length: int
     buckets: int
+    crowd: int
 
     def list_anchors(self, documents: pa.Table) -> pa.Table:
         pack = _Pack(documents)
-        anchors = np.sort(self._anchored_runs(pack).labels)
-        anchors = anchors[arrays.is_first(anchors)]
+        runs, digits = self._anchored_runs(pack), wide_digits(pack.data)
+        recurs = _is_repeated(runs.labels)
+        starts, counts, anchors = runs.pick(recurs)
+        first, last = (_hashes(digits, at, self.length) for at in (starts, starts + counts - 1))
+        pieces = arrays.scramble(first) + last
+        order = np.argsort(pieces)
+        different = order[arrays.is_first(pieces[order]) | arrays.is_first(anchors[order])]
+        anchors = np.sort(np.append(runs.labels[~recurs], anchors[different]))
         buckets, offsets = _blocks(anchors >> 32)
         tags = arrays.as_lists(anchors.astype(np.int32), offsets)
         packs = np.full_like(buckets, pack.number)
         return pa.table({"bucket": buckets, "pack": packs, "tags": tags})
 
+    def keep_shared(self, blocks: pa.Table) -> pa.Table:
+        """Cut a bucket's lists down to the tags that several packs sent, and name crowded ones."""
+        tags, block = _flat(blocks, "tags"), pc.list_parent_indices(blocks["tags"]).to_numpy()
+        is_new = arrays.is_first(tags) | arrays.is_first(block)
+        varied, pieces = np.unique(tags[~is_new], return_counts=True)
+        shared = np.flatnonzero(is_new)[_is_repeated(tags[is_new])]
+        tags = tags[shared].astype(np.int32)
+        is_crowded = np.isin(tags, varied[pieces > self.crowd])
+        rows, offsets = _blocks(block[shared])
+        crowded = arrays.as_lists(tags[is_crowded], arrays.offsets_from(is_crowded)[offsets])
+        return (
+            blocks.select(["bucket", "pack"])
+            .take(rows)
+            .append_column("tags", arrays.as_lists(tags, offsets))
+            .append_column("crowded", crowded)
+        )
+
     def cut_pieces(self, documents: pa.Table, shared: pa.Table) -> pa.Table:
         """One row of pieces per bucket, and one without text for the copies found in the pack."""
         pack = _Pack(documents)
-        runs = self._anchored_runs(pack)
+        runs, digits = self._anchored_runs(pack), wide_digits(pack.data)
         windows, _ = runs.pick(_is_repeated(runs.labels)).windows()
         owners = pack.offsets[arrays.run_offsets(arrays.is_first(pack.ids))]
-        copies = windows[self._find_copies(wide_digits(pack.data), owners, windows)]
+        copies = windows[self._find_copies(digits, owners, windows)]
         is_open = np.ones(len(pack.data), bool)
         is_open[copies] = False
         settled = _Runs.of(copies, pack.document_at(copies))
         report = {"bucket": [pack.number % self.buckets], "pack": [pack.number]}
         report.update(settled.as_lists(np.array([0, len(settled.starts)])))
 
-        wanted = _per_element(shared, "bucket", "tags") << 32 | _flat(shared, "tags") & 0xFFFFFFFF
-        is_shared = pc.is_in(runs.labels, pa.array(wanted)).to_numpy(zero_copy_only=False)
-        windows, anchors = runs.pick(is_shared).windows()
-        pieces = _Runs.of(windows[is_open[windows]], anchors[is_open[windows]])
-        blocks = self._blocks_of_pieces(pack, pieces)
+        windows, anchors = runs.pick(_is_listed(runs.labels, shared, "tags")).windows()
+        windows, anchors = windows[is_open[windows]], anchors[is_open[windows]]
+        dealt = _is_listed(anchors, shared, "crowded")
+        anchors[dealt] = self._as_anchors(_hashes(digits, windows[dealt], self.length))
+        blocks = self._blocks_of_pieces(pack, _Runs.of(windows, anchors))
         return pa.concat_tables([blocks, pa.table(report)], promote_options="default")
 
     def sort_bucket(self, blocks: pa.Table) -> pa.Table:
@@ -222,8 +256,10 @@ class _Steps:
         cuts = np.flatnonzero(opens)
         inside = cuts[:-1] < stops[pack.document_at(cuts[:-1])]
         starts = cuts[:-1][inside]
-        anchors = arrays.scramble(lowest[starts]) % np.uint64(self.buckets << 32)
-        return _Runs(starts, np.diff(cuts)[inside], anchors.view(np.int64))
+        return _Runs(starts, np.diff(cuts)[inside], self._as_anchors(lowest[starts]))
+
+    def _as_anchors(self, hashes: np.ndarray) -> np.ndarray:
+        return (arrays.scramble(hashes) % np.uint64(self.buckets << 32)).view(np.int64)
 
     def _blocks_of_pieces(self, pack: _Pack, pieces: _Runs) -> pa.Table:
         ids = pack.ids[pack.document_at(pieces.starts)]
@@ -245,13 +281,13 @@ class _Steps:
         )
 
 
-def _keep_shared(blocks: pa.Table) -> pa.Table:
-    """Cut a bucket's lists of tags down to the tags that several packs sent."""
-    tags, block = _flat(blocks, "tags"), pc.list_parent_indices(blocks["tags"]).to_numpy()
-    shared = _is_repeated(tags)
-    rows, offsets = _blocks(block[shared])
-    lists = arrays.as_lists(tags[shared].astype(np.int32), offsets)
-    return blocks.select(["bucket", "pack"]).take(rows).append_column("tags", lists)
+def _hashes(digits: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
+    """A hash of all the bytes of each window."""
+    hashes = np.zeros(len(windows), np.uint64)
+    for done in range(0, length, 8):
+        beyond = max(0, done + 8 - length)
+        hashes = arrays.scramble(hashes + (digits[windows + done] >> 8 * beyond))
+    return hashes
 
 
 def _lowest_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -278,6 +314,11 @@ def _is_repeated(values: np.ndarray) -> np.ndarray:
     return repeated
 
 
+def _is_listed(anchors: np.ndarray, blocks: pa.Table, tags: str) -> np.ndarray:
+    listed = _per_element(blocks, "bucket", tags) << 32 | _flat(blocks, tags) & 0xFFFFFFFF
+    return pc.is_in(anchors, pa.array(listed)).to_numpy(zero_copy_only=False)
+
+
 def _blocks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values of sorted keys, and the offsets of their stretches."""
     opens = arrays.is_first(keys)

@@ -3,10 +3,12 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from collections.abc import Iterable
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -38,6 +40,17 @@ def assert_removal(result, rows: list[tuple], length: int) -> None:
     assert_rows(found, plain_removal(rows, length))
 
 
+def by_key(tables: Iterable[pa.Table], key: str) -> list[pa.Table]:
+    """The groups that a shuffle by `key` would make, in its order."""
+    rows = pa.concat_tables(tables)
+    return [rows.filter(pc.field(key) == value) for value in np.unique(rows[key])]
+
+
+def sent_blocks(steps: repeats._Steps, packs: list[pa.Table]) -> pa.Table:
+    shared = map(steps.keep_shared, by_key(map(steps.list_anchors, packs), "bucket"))
+    return pa.concat_tables(map(steps.cut_pieces, packs, by_key(shared, "pack")))
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.sampled_from([b"\0", b"\xff", b"abcabcab"])).map(b"".join), st.integers(1, 30))
 def test_equal_groups_are_the_repeated_windows_in_order(data, depth):
@@ -61,8 +74,9 @@ def test_sample_report_equals_brute_force(spark):
     assert executed_plan(report).count("ReusedExchange") == 2
 
 
-@pytest.mark.parametrize("length", [3, 13, 50])
-def test_patchworks_of_shared_passages(spark, length):
+@pytest.mark.parametrize(("length", "crowded_share"), [(3, 1), (13, 1), (50, 1), (13, 0), (50, 0)])
+def test_patchworks_of_shared_passages(spark, monkeypatch, length, crowded_share):
+    monkeypatch.setattr(repeats, "CROWDED_SHARE", crowded_share)
     chance, stock = random.Random(length), prose(0, 300) + "ab" * 90 + "\0" * 120
 
     def patch() -> str:
@@ -84,13 +98,30 @@ def test_odd_rows(spark):
 
 def test_a_passage_in_every_document_leaves_a_pack_once(monkeypatch):
     monkeypatch.setattr(repeats, "WINDOWS_PER_SORT", 500)
-    passage, steps = prose(5, 60).encode(), repeats._Steps(length=50, buckets=4)
+    passage, steps = prose(5, 60).encode(), repeats._Steps(length=50, buckets=4, crowd=0)
     pack = pa.table({"doc_id": range(200), "text": [passage] * 200, "pack": [0] * 200})
-    blocks = steps.cut_pieces(pack, steps.list_anchors(pack)).to_pylist()
+    twin = pack.set_column(2, "pack", [[1] * 200])
+    blocks = by_key([sent_blocks(steps, [pack, twin])], "pack")[0].to_pylist()
     sent = sum(sum(block["counts"]) for block in blocks if block["text"])
     settled = sum(sum(block["counts"]) for block in blocks if not block["text"])
     assert (sent, settled) == (len(passage) - 49, 199 * (len(passage) - 49))
 
 
+def test_the_ends_of_a_line_in_every_document_are_dealt_over_the_buckets():
+    line, ids = prose(6, 12), np.arange(4_000)
+    texts = [f"{prose(2 * n, 9)}\n{line}\n{prose(2 * n + 1, 9)}".encode() for n in ids.tolist()]
+    packs = by_key([pa.table({"doc_id": ids, "text": texts, "pack": ids % 4})], "pack")
+
+    def windows_by_bucket(crowd: int) -> list[int]:
+        blocks = sent_blocks(repeats._Steps(length=50, buckets=64, crowd=crowd), packs)
+        buckets = by_key([blocks.filter(blocks["text"].is_valid())], "bucket")
+        return [pc.sum(pc.list_flatten(bucket["counts"])).as_py() for bucket in buckets]
+
+    together = windows_by_bucket(crowd=len(ids))
+    dealt = windows_by_bucket(crowd=int(repeats.CROWDED_SHARE * np.mean(together) / 50))
+    assert sum(together) == sum(dealt)
+    assert max(together) > 5 * np.mean(together) and max(dealt) < 1.5 * np.mean(dealt)
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []

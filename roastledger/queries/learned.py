@@ -12,6 +12,7 @@ from roastledger.models.hierarchy import reconciled_forecast
 from roastledger.models.lapse import lapse_risk
 from roastledger.models.name_classifier import predict_attributes
 from roastledger.models.price_index import constant_mix_index
+from roastledger.models.recommendations import recommend_products
 from roastledger.models.segments import segment_customers
 from roastledger.settings import DEFAULTS, Settings
 
@@ -52,6 +53,14 @@ def b2b_lapse_risk(spark: SparkSession, folder: str, settings: Settings = DEFAUL
     return lapse_risk(analysis.channel("b2b"), settings.window.end)
 
 
+def product_recommendations(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, cutoff: date = date(2017, 3, 1)
+) -> DataFrame:
+    """Ten new products for each customer as of the cutoff, and whether they bought them later."""
+    analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes("sku_index")
+    return recommend_products(analysis.sales, cutoff)
+
+
 def reconciled_product_forecast(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roastledger.operators.sizing import (
-    allows_broadcasts,
-    decoded_size,
+    can_broadcast,
     largest_part,
     memory_limit,
     shuffle_partitions,
@@ -42,17 +41,20 @@ def lookup_join(
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup join is 'left' or 'inner', not {how!r}")
     spark, table = table.sparkSession, stored(table)
-    if allows_broadcasts(spark) and decoded_size(table) <= memory_limit(spark):
+    if can_broadcast(table):
         return _join(rows, F.broadcast(table), on, how, match_nulls)
 
     partitions = shuffle_partitions(spark)
     hot = _hot_key_hashes(rows if key_profile is None else key_profile, on, partitions)
     ways = F.when(F.xxhash64(*on).isin(hot), 4 * partitions).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), ways))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    salt = "_salt"
+    while salt in map(str.lower, rows.columns + table.columns):
+        salt += "_"
+    dealt = rows.withColumn(salt, F.pmod(F.hash(*spread_by), ways))
+    copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
     # Hashing spares sorting the many rows, but only merging can spill an oversized part to disk.
     strategy = "shuffle_hash" if largest_part(table, on) <= memory_limit(spark) / 2 else "merge"
-    return _join(dealt, copied.hint(strategy), [*on, "_salt"], how, match_nulls).drop("_salt")
+    return _join(dealt, copied.hint(strategy), [*on, salt], how, match_nulls).drop(salt)
 
 
 def _hot_key_hashes(rows: DataFrame, on: Sequence[str], partitions: int) -> list[int]:

@@ -44,6 +44,12 @@ def decoded_size(rows: DataFrame) -> int:
     return rows.agg(F.zeroifnull(F.sum(_row_bytes(rows)))).collect()[0][0]
 
 
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether the session allows broadcasts, and the rows measure no more than its limit."""
+    spark = rows.sparkSession
+    return allows_broadcasts(spark) and decoded_size(rows) <= memory_limit(spark)
+
+
 def largest_part(rows: DataFrame, keys: Sequence[str]) -> int:
     """The decoded bytes of the largest partition, were the rows shuffled by these keys."""
     part = F.pmod(F.hash(*keys), F.lit(shuffle_partitions(rows.sparkSession)))

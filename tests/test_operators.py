@@ -55,6 +55,13 @@ def test_hot_keys_are_spread_over_all_tasks(spark, as_if_large):
     assert max(sizes) < 1.5 * 60_000 / 8
 
 
+def test_a_salted_join_keeps_columns_named_like_its_own(spark, as_if_large):
+    rows = frame(spark, "key int, _salt string", [(1, "sea"), (2, "rock")])
+    table = frame(spark, "key int, _SALT_ string", [(1, "fine")])
+    joined = lookup_join(rows, table, ["key"], spread_by=["_salt"])
+    assert_rows(joined, [(1, "sea", "fine"), (2, "rock", None)])
+
+
 def test_first_and_last_rows_are_whole_rows_chosen_by_position(spark):
     listed = [(5, "a", "late"), (2, "a", None), (9, None, None), (7, None, "x")]
     rows = frame(spark, "row_id bigint, key string, value string", listed).repartition(3)

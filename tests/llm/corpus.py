@@ -16,7 +16,7 @@ SYLLABLES = ["ka", "lo", "mi", "the", "ing", "ré", "ün", "sto", "qu", "an", "e
 CLASHING = (
     *("fingerprint", "count", "size", "target", "lane", "name", "root", "pack", "place", "score"),
     *("kept", "row", "shard", "part", "speaker", "ids", "_key", "_draw", "_count", "_text"),
-    *("_plan", "_partition", "a.b", "odd `name`"),
+    *("_plan", "_partition", "_salt", "a.b", "odd `name`"),
 )
 
 

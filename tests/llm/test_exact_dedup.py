@@ -8,9 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from roastledger.llm import queries
+from roastledger.llm import exact_dedup, queries
 from roastledger.llm.exact_dedup import drop_copies, find_copies
 from roastledger.llm.quotient_filter import QuotientFilter
+from roastledger.operators.sizing import MEMORY_LIMIT_KEY
+from roastledger.session import session_conf
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import assert_matches_sql, assert_rows, data_folder
 
@@ -51,11 +53,12 @@ def test_sample_groups_match_their_sql(spark):
     assert_matches_sql(groups, queries.EXACT_COPY_GROUPS_SQL, folder)
 
 
-@pytest.mark.parametrize("bits", [64, 1])
-def test_odd_rows_even_if_most_fingerprints_collide(spark, bits):
+@pytest.mark.parametrize(("bits", "broadcast_bytes"), [(64, 10_000), (1, 10_000), (64, 24)])
+def test_odd_rows_even_if_most_fingerprints_collide(spark, bits, broadcast_bytes):
     docs = with_clashing_columns(documents(spark, [row for row, _ in ODD_ROWS]))
-    assert_rows(find_copies(docs, bits).drop("text"), [(row[0], *rest) for row, rest in ODD_ROWS])
-    kept = drop_copies(docs, bits)
+    with session_conf(spark, {MEMORY_LIMIT_KEY: str(broadcast_bytes)}):
+        groups, kept = find_copies(docs, bits), drop_copies(docs, bits)
+    assert_rows(groups.drop("text"), [(row[0], *rest) for row, rest in ODD_ROWS])
     assert kept.columns == docs.columns
     expected = [(*row, "extra") for row, (*_, stays) in ODD_ROWS if stays]
     assert_rows(kept.select("doc_id", "text", "_count"), expected)
@@ -69,5 +72,22 @@ def test_a_huge_group_is_verified_in_many_tasks(spark, as_if_large):
     assert max(Counter(row.task for row in rows).values()) < 2_000
 
 
+def test_counts_too_many_to_broadcast_meet_a_huge_group_in_many_tasks(spark, as_if_large):
+    docs = spark.range(6_000).select(F.col("id").alias("doc_id"), F.lit("same").alias("text"))
+    counted = exact_dedup._with_counts(docs, "fingerprint", "copies", 64)
+    rows = counted.select("copies", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row.copies for row in rows) == {6_000: 6_000}
+    assert max(Counter(row.task for row in rows).values()) < 2_000
+
+
+def test_the_sieve_holds_back_most_unique_texts_and_no_repeated_one(spark):
+    rows = spark.range(20_000).select("id", F.xxhash64("id").alias("fingerprint"))
+    with session_conf(spark, {MEMORY_LIMIT_KEY: "4800"}):
+        doubtful, unique = exact_dedup._sift(rows, rows.where("id < 2000"), "fingerprint")
+    passed = {row.id for row in doubtful.collect()}
+    assert passed >= set(range(2_000)) and len(passed) < 4_000
+    assert unique.count() == 20_000 - len(passed)
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_copies(documents(spark, [])).collect() == []

@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from roastledger.operators.sizing import spread_out
 
+BLOCK_LENGTH = 256
+_DIGEST_LENGTH = 64
 
-def nearest_within_one_edit(probes: DataFrame, entries: DataFrame) -> DataFrame:
+
+def nearest_within_one_edit(
+    probes: DataFrame, entries: DataFrame, block_length: int = BLOCK_LENGTH
+) -> DataFrame:
     """For each probe text, describe the entries at its smallest edit distance, if that is 0 or 1.
 
     `probes` has distinct `text`. `entries` has distinct `text`, a `weight` to add up and a
@@ -19,16 +24,16 @@ def nearest_within_one_edit(probes: DataFrame, entries: DataFrame) -> DataFrame:
     in one of three ways. Entries are totalled per pattern before the join, so each pattern of a
     probe meets at most one row, however many entries resemble each other.
 
-    A text's patterns take the square of its length, so they are only made if the other side has
-    a text whose length is within one of its own.
+    A pattern spells out only the block of `block_length` characters that holds its gap, with a
+    SHA-256 of a long remainder, so a long text is not copied once per character. Patterns are only
+    made if the other side has a text whose length is within one of their own.
     """
     probes, entries = _of_similar_length(probes, entries), _of_similar_length(entries, probes)
-    text, gap, rest = F.col("text"), F.col("gap"), F.col("rest")
-    # Taking out any letter of a doubled pair leaves the same text; only the first one counts.
-    starts_run = (gap == 1) | (F.substring(text, gap, 1) != F.substring(text, gap - 1, 1))
+    probes = probes.withColumn("probe", _abridged(F.col("text")))
+    gap, whole, cut, starts_run = map(F.col, ("gap", "whole", "cut", "starts_run"))
     patterns = (
-        _with_gaps(entries, F.length(text))
-        .groupBy("gap", "rest")
+        _with_gaps(entries, block_length, past_end=0)
+        .groupBy("start", "gap", F.when(gap == 0, whole).otherwise(cut).alias("rest"))
         .agg(
             F.sum("weight").alias("weight"),
             F.sum(F.when(starts_run, F.col("weight"))).alias("weight_as_insertion"),
@@ -41,27 +46,28 @@ def nearest_within_one_edit(probes: DataFrame, entries: DataFrame) -> DataFrame:
             F.when(applies, edit).alias("edit"), at.alias("gap"), remainder.alias("rest")
         )
 
-    inside, whole = gap.between(1, F.length(text)), F.lit(0)
+    inside, no_gap = gap.between(1, F.length("block")), F.lit(0)
     lookups = F.array(
-        wanted("none", gap == 0, whole, text),
-        wanted("replace", inside, gap, rest),
-        wanted("delete", inside & starts_run, whole, rest),
-        wanted("insert", gap > 0, gap, text),
+        wanted("none", (gap == 0) & (F.col("start") == 0), no_gap, whole),
+        wanted("replace", inside, gap, cut),
+        wanted("delete", inside & starts_run, no_gap, cut),
+        wanted("insert", gap > 0, gap, whole),
     )
     edit = F.col("edit")
     weight = F.when(edit == "insert", F.col("weight_as_insertion")).otherwise(F.col("weight"))
-    return (
-        _with_gaps(probes, F.length(text) + 1)
-        .select("text", F.inline(lookups))
+    nearest = (
+        _with_gaps(probes, block_length, past_end=1)
+        .select("probe", "start", F.inline(lookups))
         .where(edit.isNotNull())
-        .join(patterns.hint("merge"), ["gap", "rest"])
-        .groupBy("text")
+        .join(patterns.hint("merge"), ["start", "gap", "rest"])
+        .groupBy("probe")
         .agg(
             F.min((edit != "none").cast("int")).alias("distance"),
             F.coalesce(F.sum(F.when(edit == "none", weight)), F.sum(weight)).alias("weight"),
             F.coalesce(F.min(F.when(edit == "none", F.col("best"))), F.min("best")).alias("best"),
         )
     )
+    return probes.select("probe", "text").join(nearest, "probe").drop("probe")
 
 
 def _of_similar_length(texts: DataFrame, others: DataFrame) -> DataFrame:
@@ -70,10 +76,44 @@ def _of_similar_length(texts: DataFrame, others: DataFrame) -> DataFrame:
     return texts.where(F.arrays_overlap(lengths, F.array(length - 1, length, length + 1)))
 
 
-def _with_gaps(texts: DataFrame, last_gap: Column) -> DataFrame:
-    gap = F.col("gap")
+def _abridged(text: Column) -> Column:
+    """A text's digest, or the text itself if that is shorter."""
+    return F.when(F.length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+
+
+def _with_gaps(texts: DataFrame, block_length: int, past_end: int) -> DataFrame:
+    """A row for each `gap` of the block after each `start`, with the text as `whole` and as `cut`.
+
+    A `block` is read with one character more, which moves into it when another is taken out.
+    """
+    start, gap = F.col("start"), F.col("gap")
+    head = F.left("text", start)
+
+    def around(length: int) -> Column:
+        return _abridged(F.concat(head, F.substr("text", start + length + 1)))
+
+    starts = F.sequence(F.lit(0), F.length("text"), F.lit(block_length))
+    blocks = texts.withColumn("start", F.explode(starts)).withColumns(
+        {
+            "previous": F.right(head, F.lit(1)),
+            "block": F.substring("text", start + 1, block_length + 1),
+            "around_whole": around(block_length),
+            "around_cut": around(block_length + 1),
+        }
+    )
+    gaps = F.sequence(F.lit(0), F.least(F.length("block") + past_end, F.lit(block_length)))
+    whole = F.left("block", F.lit(block_length))
+    cut = F.concat(F.left("block", gap - 1), F.substr("block", gap + 1))
+    previous = F.when(gap == 1, F.col("previous")).otherwise(F.substring("block", gap - 1, 1))
     return (
-        spread_out(texts, F.xxhash64("text"))
-        .withColumn("gap", F.explode(F.sequence(F.lit(0), last_gap)))
-        .withColumn("rest", F.concat(F.left("text", gap - 1), F.substr("text", gap + 1)))
+        spread_out(blocks.drop("text"), F.xxhash64("start", "block", "around_whole"))
+        .withColumn("gap", F.explode(gaps))
+        .withColumns(
+            {
+                "whole": F.struct(whole.alias("near"), F.col("around_whole").alias("far")),
+                "cut": F.struct(cut.alias("near"), F.col("around_cut").alias("far")),
+                # Taking out any letter of a doubled pair leaves the same text; the first counts.
+                "starts_run": F.substring("block", gap, 1) != previous,
+            }
+        )
     )

@@ -91,7 +91,8 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def test_near_matches_equal_comparing_every_pair(spark):
+@pytest.mark.parametrize("block_length", [2, 256])
+def test_near_matches_equal_comparing_every_pair(spark, block_length):
     texts = ["".join(text) for n in range(6) for text in itertools.product("ab𝒳", repeat=n)]
     entries = [(text, n + 1, n) for n, text in enumerate(random.Random(2).sample(texts, 60))]
     expected = []
@@ -104,6 +105,7 @@ def test_near_matches_equal_comparing_every_pair(spark):
     found = nearest_within_one_edit(
         frame(spark, "text string", zip(texts)),
         frame(spark, "text string, weight int, best int", entries),
+        block_length,
     )
     assert_rows(found, expected)
 
@@ -115,6 +117,16 @@ def test_a_huge_text_without_a_partner_of_its_length_is_not_expanded(spark):
     assert_rows(nearest_within_one_edit(probes, entries), [("kenia", 1, 1, 1)])
 
 
+def test_huge_texts_one_edit_apart_find_each_other(spark):
+    text = "".join(random.Random(4).choices("abc", k=100_000))
+    near = [text[:256] + text[257:], text[:70_000] + "x" + text[70_001:], text + "x"]
+    far = "x" + text[1:-1] + "x"
+    entries = [(entry, 10**place, place) for place, entry in enumerate([far, *near])]
+    entries = frame(spark, "text string, weight int, best int", entries)
+    found = nearest_within_one_edit(frame(spark, "text string", [(text,)]), entries)
+    assert_rows(found, [(text, 1, 1110, 1)])
+
+
 def test_running_totals_carry_across_slices(spark, as_if_large):
     amounts = [(n, float(n * 37 % 11)) for n in range(500)]
     rows = frame(spark, "n int, amount double", amounts)

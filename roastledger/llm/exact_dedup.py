@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 from roastledger.llm import arrays
 from roastledger.llm.columns import private_names, text_or_empty
 from roastledger.llm.quotient_filter import QuotientFilter
-from roastledger.operators.lookup import lookup_join
-from roastledger.operators.sizing import can_broadcast, memory_limit, shuffle_partitions
+from roastledger.llm.sieve import sparse_join
+from roastledger.operators.sizing import shuffle_partitions
 from roastledger.sources.scratch import spool
 
 FILTER_ENTRIES = 2_000_000
 LEAST_BANDS = 32
 COPIES_PER_LANE = 64
-_SIEVE_ROW_BYTES = 24
 
 
 def find_copies(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
@@ -92,37 +91,12 @@ def repeated_fingerprints(prints: DataFrame) -> DataFrame:
 
 
 def _with_counts(rows: DataFrame, fingerprint: str, count: str, bits: int) -> DataFrame:
-    """Add each text's fingerprint, and its count if that is above one.
-
-    The counts go to the texts if they measure small enough to broadcast. Otherwise only the texts
-    that pass a sieve go to the counts, and those of a hot fingerprint are salted.
-    """
+    """Add each text's fingerprint, and its count if that is above one."""
     if not 1 <= bits <= 64:
         raise ValueError(f"A fingerprint has 1 to 64 bits, not {bits}")
     rows = rows.withColumn(fingerprint, F.shiftright(F.xxhash64(text_or_empty()), 64 - bits))
     repeated = spool(repeated_fingerprints(rows.select(F.col(fingerprint).alias("fingerprint"))))
-    repeated = repeated.toDF(fingerprint, count)
-    if can_broadcast(repeated):
-        return rows.join(F.broadcast(repeated), fingerprint, "left")
-    doubtful, unique = _sift(rows, repeated, fingerprint)
-    counted = lookup_join(doubtful, repeated, [fingerprint], spread_by=["doc_id"])
-    return counted.unionByName(unique, allowMissingColumns=True)
-
-
-def _sift(rows: DataFrame, repeated: DataFrame, fingerprint: str) -> list[DataFrame]:
-    """The rows whose fingerprint may be among `repeated`, and those whose surely is not.
-
-    The sieve is a Bloom filter in which a fingerprint sets two bits of one word. It has as many
-    words as the broadcast limit allows, whatever the corpus; a fuller one only lets more through.
-    """
-    word, marks = private_names(rows, "word", "marks")
-    words = max(1, memory_limit(rows.sparkSession) // _SIEVE_ROW_BYTES)
-    place = F.pmod(F.shiftright(fingerprint, 12), F.lit(words))
-    own = F.expr(f"(1L << int({fingerprint} & 63)) | (1L << int(({fingerprint} >> 6) & 63))")
-    sieve = spool(repeated.groupBy(place.alias(word)).agg(F.bit_or(own).alias(marks)))
-    probed = rows.withColumn(word, place).join(F.broadcast(sieve), word, "left")
-    passes = F.zeroifnull(marks).bitwiseAND(own) == own
-    return [probed.where(side).drop(word, marks) for side in (passes, ~passes)]
+    return sparse_join(rows, repeated.toDF(fingerprint, count), fingerprint)
 
 
 def _filters_by_band(fingerprints: np.ndarray, bands: int) -> pa.RecordBatch:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roastledger.llm import exact_dedup, queries
 from roastledger.llm.exact_dedup import drop_copies, find_copies
 from roastledger.llm.quotient_filter import QuotientFilter
+from roastledger.llm.sieve import sift
 from roastledger.operators.sizing import MEMORY_LIMIT_KEY
 from roastledger.session import session_conf
 from tests.llm.corpus import documents, prose, with_clashing_columns
@@ -83,7 +84,7 @@ def test_counts_too_many_to_broadcast_meet_a_huge_group_in_many_tasks(spark, as_
 def test_the_sieve_holds_back_most_unique_texts_and_no_repeated_one(spark):
     rows = spark.range(20_000).select("id", F.xxhash64("id").alias("fingerprint"))
     with session_conf(spark, {MEMORY_LIMIT_KEY: "4800"}):
-        doubtful, unique = exact_dedup._sift(rows, rows.where("id < 2000"), "fingerprint")
+        doubtful, unique = sift(rows, rows.where("id < 2000"), "fingerprint")
     passed = {row.id for row in doubtful.collect()}
     assert passed >= set(range(2_000)) and len(passed) < 4_000
     assert unique.count() == 20_000 - len(passed)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from roastledger.llm import arrays
 from roastledger.llm.columns import join_key, number_per_text, private_names, text_or_empty
 from roastledger.llm.components import connected_components, local_roots
+from roastledger.llm.sieve import sparse_join
 from roastledger.operators.sizing import spread_out
 from roastledger.sources.scratch import spool
 
@@ -63,19 +64,21 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Keep exactly one row of each component of `find_near_copies`, with all its columns.
 
-    It is the row with the smallest `doc_id`; null ids come last.
+    It is the row with the smallest `doc_id`; null ids come last. The choice is made on ids and
+    hashes, and only the list of surplus rows is brought together with the texts.
     """
-    key, place = private_names(docs, "key", "place")
+    key, stays, place = private_names(docs, "key", "stays", "place")
     identity = (F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
     docs = docs.withColumn(key, join_key("no_id boolean, id long, text long", *identity))
-    prints = docs.select(key, fingerprint("text", shingle_words).alias("fingerprint"))
-    firsts = _with_roots(prints, max_distance).groupBy("root").agg(F.min(key).alias(key))
-    return (
-        docs.join(firsts, key, "left_semi")
-        .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-        .where(F.col(place) == 1)
-        .drop(key, place)
-    )
+    prints = docs.select(key, fingerprint("text", shingle_words)).toDF("key", "fingerprint")
+    surplus = spool(_surplus(_with_roots(prints, max_distance))).toDF(key, stays)
+    judged = sparse_join(docs, surplus, key)
+    kept = judged.where(F.isnull(stays))
+    if not surplus.where(stays).isEmpty():
+        numbers = F.row_number().over(Window.partitionBy(key).orderBy(key))
+        repeated = judged.where(stays).withColumn(place, numbers)
+        kept = kept.union(repeated.where(F.col(place) == 1).drop(place))
+    return kept.drop(key, stays)
 
 
 def link_fingerprints(
@@ -110,6 +113,15 @@ def _with_roots(prints: DataFrame, max_distance: int) -> DataFrame:
     return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
+def _surplus(rooted: DataFrame) -> DataFrame:
+    """Each `key` that loses rows, and whether one of them `stays` as its component's first."""
+    rooted = spool(rooted.select("root", "key"))
+    groups = rooted.groupBy("root").agg(F.min("key").alias("first"), F.count("*").alias("size"))
+    members = rooted.join(spool(groups.where(F.col("size") > 1)), "root")
+    keys = members.groupBy("key", (F.col("key") == F.col("first")).alias("stays")).count()
+    return keys.where(~F.col("stays") | (F.col("count") > 1)).drop("count")
+
+
 def _stems_that_fit(distinct: DataFrame, radius: int, capacity: int) -> DataFrame:
     """Rows of `fingerprint`, `stem`, its `length`, and `spare`: the flips left for other bits."""
     variants = distinct.count() * _ball_size(BITS, radius)

@@ -45,6 +45,10 @@ def assert_native(rows: DataFrame) -> None:
     assert not [word for word in ("Python", "Pandas", "Arrow", "Cartesian") if word in plan]
 
 
+def assert_not_shuffled(rows: DataFrame) -> None:
+    assert "Exchange" not in executed_plan(rows).replace("BroadcastExchange", "")
+
+
 def components(nodes: Iterable, links: Iterable[tuple]) -> dict:
     """The smallest node that each node reaches, by plain relabelling."""
     label = {node: node for node in nodes}

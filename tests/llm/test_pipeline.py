@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -55,5 +56,5 @@ def test_an_empty_corpus_runs_through(spark, tmp_path):
 def test_decisions_meet_their_documents_in_one_shuffle(spark, as_if_large, stage):
     folder = data_folder("sf0.001")
     kept = getattr(corpus_pipeline, stage)(spark, queries.read_table(spark, folder), folder)
-    above_the_join, join, _ = executed_plan(kept).partition("SortMergeJoin")
-    assert join and "Exchange" not in above_the_join
+    above_the_join, *joined = re.split("SortMergeJoin|ShuffledHashJoin", executed_plan(kept))
+    assert len(joined) == 1 and "Exchange" not in above_the_join

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from roastledger.llm import queries, simhash
 from roastledger.llm.components import connected_components
-from tests.llm.corpus import components, documents, prose, with_clashing_columns
+from tests.llm.corpus import (
+    assert_not_shuffled,
+    components,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import assert_rows, data_folder, frame
 
 
@@ -118,5 +124,13 @@ def test_one_row_of_each_component_stays_with_its_columns(spark, as_if_large):
     assert_rows(kept.select("doc_id", "_key"), [(doc_id, "extra") for doc_id in (4, 7, 9, None)])
 
 
+def test_the_first_of_each_sample_group_stays_and_no_text_is_shuffled(spark):
+    docs = queries.read_table(spark, data_folder("sf0.01"))
+    prints = {doc.doc_id: plain_fingerprint(doc.text) for doc in docs.collect()}
+    kept = simhash.drop_near_copies(docs)
+    assert_not_shuffled(kept)
+    assert_rows(kept.select("doc_id"), zip(set(plain_components(prints, 4).values())))
+
+
 def test_no_documents_give_no_rows(spark):
     assert simhash.find_near_copies(documents(spark, [])).collect() == []

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from roastledger.functions.text import look_up
 from roastledger.llm import arrays
-from roastledger.llm.columns import join_key, number_per_text, private_names, text_or_empty
+from roastledger.llm.columns import number_per_text, private_names, text_or_empty
 from roastledger.llm.knapsack import fit_budget
+from roastledger.operators.lookup import lookup_join
 from roastledger.operators.ordering import running_totals
 from roastledger.sources.scratch import spool
 
 # Documents of one source and length are ranked in 2^10 lanes, by the top bits of their draws.
 LANE_BITS = 10
-_LANE = "name string, size long, number long"
+_LENGTH = ["name", "size"]
 _QUOTAS = "name string, size long, source_size long, target double, passes long, extra long"
 
 
@@ -77,27 +78,62 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def _with_plan(docs: DataFrame, mixture: Mixture, plan: str) -> DataFrame:
-    draw, lane, quota = private_names(docs, "draw", "lane", "quota")
-    # The name is never null, so it can be joined on, and it sorts the null source last.
-    name = F.coalesce(F.concat(F.lit("+"), "source"), F.lit("null"))
-    place = (name, word_count(), F.shiftright(draw, 64 - LANE_BITS))
-    rows = docs.withColumn(draw, F.xxhash64(F.lit(mixture.seed), "doc_id", "text"))
-    rows = rows.withColumn(lane, join_key(_LANE, *place))
-    lanes = spool(rows.select(f"{lane}.*").groupBy("name", "size", "number").count())
-
-    so_far = F.sum("count").over(Window.partitionBy("name", "size").orderBy("number"))
-    quotas = (
-        lanes.join(_quotas_by_length(lanes, mixture), ["name", "size"])
-        .withColumn("extra", F.col("extra") - so_far + F.col("count"))
-        .select(
-            join_key(_LANE, "name", "size", "number").alias(lane),
-            F.struct("size", "source_size", "target", "passes", "extra").alias(quota),
-        )
+    """Each document looks up the rule for its source and length, and holds its draw against it.
+
+    The rules grow with the distinct lengths, not with the documents, so the texts stay where they
+    are unless there are so many sources that the rules measure too large to broadcast.
+    """
+    working = private_names(docs, "draw", *_LENGTH, "total", "target", "passes", "last", "ties")
+    draw, name, size, total, target, passes, last, ties = working
+    rows = docs.withColumns(
+        {
+            draw: F.xxhash64(F.lit(mixture.seed), "doc_id", "text"),
+            # The name is never null, so it can be joined on, and it sorts the null source last.
+            name: F.coalesce(F.concat(F.lit("+"), "source"), F.lit("null")),
+            size: word_count(),
+        }
     )
-    is_drawn = F.row_number().over(Window.partitionBy(lane).orderBy(draw)) <= F.col(quota)["extra"]
-    copies = (F.col(quota)["passes"] + is_drawn.cast("int")).cast("int")
-    planned = rows.join(quotas, lane).withColumn(plan, F.col(quota).withField("copies", copies))
-    return planned.drop(draw, lane, quota)
+    draws = spool(rows.select(draw, name, size))
+    rules = spool(_rules(draws.toDF("draw", *_LENGTH), mixture))
+    rules = rules.toDF(name, size, total, target, passes, last, ties)
+    ruled = lookup_join(rows, rules, [name, size], spread_by=[draw], key_profile=draws)
+
+    def planned(some: DataFrame, is_drawn: Column) -> DataFrame:
+        copies = (F.col(passes) + F.when(is_drawn, 1).otherwise(0)).cast("int")
+        fields = "struct<size: long, source_size: long, target: double, copies: int>"
+        return some.withColumn(plan, F.struct(size, total, target, copies).cast(fields))
+
+    is_low = F.col(draw) <= F.col(last)
+    if rules.where(F.isnotnull(ties)).isEmpty():
+        return planned(ruled, is_low).drop(*working)
+    is_tied = F.isnotnull(ties) & (F.col(draw) == F.col(last))
+    place = F.row_number().over(Window.partitionBy(name, size).orderBy(draw))
+    tied = planned(ruled.where(is_tied), place <= F.col(ties))
+    return planned(ruled.where(~is_tied), is_low).union(tied).drop(*working)
+
+
+def _rules(draws: DataFrame, mixture: Mixture) -> DataFrame:
+    """For each source and length, the whole `passes` and the `last` draw that gets one more copy.
+
+    Repeated rows share their draw. If only some with the last one are taken, `ties` says how many.
+    The lane of the last draw is found from counts, and only that lane's draws are sorted.
+    """
+    draws = draws.withColumn("lane", F.shiftright("draw", 64 - LANE_BITS))
+    lanes = spool(draws.groupBy(*_LENGTH, "lane").count())
+    quotas = spool(_quotas_by_length(lanes, mixture))
+    last_lanes = _where_quotas_end(lanes.join(quotas, _LENGTH), "lane").drop("count")
+    contenders = draws.join(last_lanes, [*_LENGTH, "lane"])
+    last_draws = _where_quotas_end(contenders.groupBy(*_LENGTH, "extra", "draw").count(), "draw")
+    ties = F.nullif("extra", "count").alias("ties")
+    ends = last_draws.select(*_LENGTH, F.col("draw").alias("last"), ties)
+    return quotas.drop("extra").join(ends, _LENGTH, "left")
+
+
+def _where_quotas_end(counts: DataFrame, order: str) -> DataFrame:
+    """The row whose `count` uses up each length's `extra` documents, with what was left of them."""
+    before = F.sum("count").over(Window.partitionBy(_LENGTH).orderBy(order)) - F.col("count")
+    left = counts.withColumn("extra", F.col("extra") - before)
+    return left.where(F.col("extra").between(1, F.col("count")))
 
 
 def _quotas_by_length(lanes: DataFrame, mixture: Mixture) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roastledger.llm import queries
 from roastledger.llm.knapsack import fit_budget, nearest_sum
 from roastledger.llm.mixing import Mixture, mix_sources, plan_mix
-from tests.llm.corpus import documents, with_clashing_columns
+from tests.llm.corpus import assert_not_shuffled, documents, with_clashing_columns
 from tests.support import assert_rows, data_folder
 
 
@@ -104,5 +104,19 @@ def test_a_crowd_of_one_length_is_drawn_from_by_seed_alone(spark, as_if_large):
     assert set(drawn(docs.repartition(3), 0)) == set(first) != set(drawn(docs, 1))
 
 
+def test_the_lowest_draws_are_taken_and_no_text_is_shuffled(spark):
+    docs = spark.range(5_000).selectExpr("id AS doc_id", "'a b' AS text", "'web' AS source")
+    mixed = mix_sources(docs, Mixture([1], budget=0.3))
+    assert_not_shuffled(mixed)
+    assert_rows(mixed, docs.orderBy(F.xxhash64(F.lit(0), "doc_id", "text")).limit(1_500))
+
+
+def test_a_quota_may_end_among_repeated_rows(spark):
+    docs = with_clashing_columns(documents(spark, [(1, "a b"), (2, "c d"), (None, "e f")] * 10))
+    mixed = mix_sources(docs, Mixture([1], budget=1.5))
+    assert mixed.columns == docs.columns
+    assert sorted(Counter(row.doc_id for row in mixed.collect()).values()) == [10, 15, 20]
+
+
 def test_no_documents_give_no_rows(spark):
     assert plan_mix(documents(spark, []), queries.MIXTURE).collect() == []

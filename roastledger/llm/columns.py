@@ -15,6 +15,7 @@ from roastledger.llm.arrays import offsets_of, portions
 
 # Tasks work through an Arrow batch in portions of this many bytes, which bounds their memory.
 PORTION_SIZE = 1 << 20
+BATCH_BYTES_KEY, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
@@ -37,8 +38,7 @@ def private_names(rows: DataFrame, *names: str) -> list[str]:
 def join_key(schema: str, *fields: Column | str) -> Column:
     """A struct to join on, in which nulls match.
 
-    Its fields are nullable, as they are after a trip through Parquet. Otherwise the join would
-    cast it, and a window over the same key would shuffle the rows a second time.
+    Its fields are nullable, as they are after a trip through Parquet, so the join needs no cast.
     """
     return F.struct(*fields).cast(f"struct<{schema}>")
 
@@ -67,7 +67,13 @@ def convert_column(
     convert: Callable[[pa.Array], pa.Array],
     portion_size: int = PORTION_SIZE,
 ) -> DataFrame:
-    """Replace a text or list column by what `convert` makes of it. Other columns pass through."""
+    """Replace a text or list column by what `convert` makes of it. Other columns pass through.
+
+    A session that names no size for Arrow batches gets BATCH_BYTES from here on, since every worker
+    holds whole batches beside its own tables.
+    """
+    conf = rows.sparkSession.conf
+    conf.set(BATCH_BYTES_KEY, conf.get(BATCH_BYTES_KEY, BATCH_BYTES))
     others = rows.drop(source, target).columns
     # Columns go by number in between, because `mapInArrow` trips over dots and backticks in names.
     numbers = [f"c{place}" for place in range(len(others) + 1)]

@@ -37,7 +37,9 @@ def price_per_lb_model(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Expected against actual price per pound in the last year, learned from the years before."""
-    analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes(*PRICED_BY)
+    analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes(
+        "sku_row_id", *PRICED_BY
+    )
     return predict_prices(analysis.sales, date(settings.window.last_day.year, 1, 1))
 
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+_COPY_BUFFER_BYTES = 1 << 20
+_temporary_folders: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -33,6 +37,12 @@ def _swap(spark: SparkSession, draft: str, target: str, retired: str) -> None:
         raise
 
 
+def literal(path: str) -> str:
+    """The path for Spark's readers, which would take a name like `sales[1].csv` as a pattern."""
+    authority = re.match(r"(\w+://[^/]*)?", path)[0]
+    return authority + re.sub(r"[][{}*?\\]", r"\\\g<0>", path.removeprefix(authority))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = _resolve(spark, path)
     return file_system.exists(hadoop_path)
@@ -46,11 +56,20 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file."""
+def file_size(spark: SparkSession, path: str) -> int:
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getFileStatus(hadoop_path).getLen()
+
+
+def write_text(spark: SparkSession, path: str, text: str, then: Iterable[str] = ()) -> None:
+    """Create a file from a short text, and `then` the bytes of other files, streamed in order."""
     file_system, hadoop_path = _resolve(spark, path)
     with closing(file_system.create(hadoop_path, False)) as stream:
         stream.write(text.encode())
+        for part_system, part_path in (_resolve(spark, part) for part in then):
+            with closing(part_system.open(part_path)) as part:
+                copy = spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+                copy(part, stream, _COPY_BUFFER_BYTES, False)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -66,9 +85,18 @@ def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:
     file_system, hadoop_path = _resolve(spark, folder)
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
+    _temporary_folders.add(folder)
     return folder
 
 
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a `temporary_folder` of this run ahead of time. Any other path is refused."""
+    _temporary_folders.remove(folder)
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.delete(hadoop_path, True)
+    file_system.cancelDeleteOnExit(hadoop_path)
+
+
 @contextmanager
 def publishing(spark: SparkSession, parent: str, name: str, replace: bool = False) -> Iterator[str]:
     """Yield a hidden path to write to; on success it becomes `<parent>/<name>` in one rename.

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from tempfile import gettempdir
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roastledger.sources.folders import temporary_folder
+from roastledger.sources.folders import literal, remove_temporary_folder, temporary_folder
+
+_SPOOL_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -34,9 +37,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet folder and return the rows as read from it."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
 def spool(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: for large rows whose readers want only some columns."""
-    return save(rows, f"{scratch_folder(rows.sparkSession, 'spool')}/rows")
+    folder = scratch_folder(rows.sparkSession, "spool")
+    spooled = save(rows, f"{folder}/rows")
+    _SPOOL_FOLDERS[spooled] = folder
+    return spooled
+
+
+def release(*spooled: DataFrame) -> None:
+    """Free the storage of tables that `spool` returned, once their last reader has run."""
+    for rows in spooled:
+        remove_temporary_folder(rows.sparkSession, _SPOOL_FOLDERS.pop(rows))

@@ -2,17 +2,19 @@ from __future__ import annotations
 
 from pyspark.sql.types import StringType
 
-from roastledger.llm.columns import BATCH_BYTES, BATCH_BYTES_KEY, convert_column
+from roastledger.llm.columns import convert_column
 from roastledger.session import session_conf
 from tests.llm.corpus import documents
 
+BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def test_batches_are_made_small_unless_the_session_names_a_size(spark):
-    def size_after_converting() -> str:
+
+def test_converting_leaves_the_session_as_it_is(spark):
+    def size_after_converting() -> str | None:
         convert_column(documents(spark, []), "text", "copy", StringType(), lambda texts: texts)
-        return spark.conf.get(BATCH_BYTES_KEY)
+        return spark.conf.get(BATCH_BYTES_KEY, None)
 
     with session_conf(spark, {BATCH_BYTES_KEY: "32m"}):
         assert size_after_converting() == "32m"
         spark.conf.unset(BATCH_BYTES_KEY)
-        assert size_after_converting() == BATCH_BYTES
+        assert size_after_converting() is None

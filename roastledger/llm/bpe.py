@@ -9,6 +9,7 @@ only the words with a failing pair are merged step by step.
 from __future__ import annotations
 
 from array import array
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,8 @@ from roastledger.llm.vocabulary import GONE, Vocabulary, spelled_bytes
 from roastledger.llm.word_memo import TEXT_PORTION, WordMemo
 
 IDS_PORTION = 1 << 17
+# Merging words side by side takes one pass per merge, so longer ones are left to the heap.
+LOCKSTEP_BYTES = 48
 _ID_BYTES = 4
 
 
@@ -33,6 +36,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null and empty texts give no ids. A special string inside a text becomes its id, and none is
     added. Every row stays, and so does every other column but one that is already called `ids`.
     """
+    readable, to_ids = docs.withColumn("text", readable_text()), encoder(vocabulary)
+    return convert_column(readable, "text", "ids", ArrayType(IntegerType()), to_ids, TEXT_PORTION)
+
+
+def encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    """The task's side of `encode`: from an array of non-null texts to their lists of ids."""
     for_added = {number: array("i", [number]).tobytes() for number in vocabulary.added.values()}
     memo = WordMemo(vocabulary, Speculator(vocabulary).encode, for_added, b"".join, pa.binary())
 
@@ -41,8 +50,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         packed, starts = arrays.bytes_of(pieces)
         return arrays.as_lists(packed.view(np.int32), starts[offsets] // _ID_BYTES)
 
-    readable = docs.withColumn("text", readable_text())
-    return convert_column(readable, "text", "ids", ArrayType(IntegerType()), to_ids, TEXT_PORTION)
+    return to_ids
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, skip_special: bool = False) -> DataFrame:
@@ -89,7 +97,7 @@ class Speculator:
         youngest_part = np.maximum(self._birth[left], self._birth[right])
         if (self._birth[merged] != ranks).any() or (youngest_part >= ranks).any():
             raise ValueError("Every token must come from one merge of earlier tokens")
-        self._rank_of_pair = pd.Index(left * size + right)
+        self._rank_of_pair, self._merged = pd.Index(left * size + right), merged
 
         # A trie of the tokens that merging can produce. Nodes below `size` are single symbols.
         paths = {symbol: [symbol] for symbol in vocabulary.inner_symbols + vocabulary.final_symbols}
@@ -112,27 +120,49 @@ class Speculator:
         pairs = np.flatnonzero(word[:-1] == word[1:])
         any_rank = np.full(len(pairs), len(self._rank_of_pair))
         fits = self.compatible(tokens[pairs], tokens[pairs + 1], any_rank)
-        failing = np.unique(word[pairs[~fits]])
-
-        packed, bounds = tokens.astype(np.int32).tobytes(), (offsets * _ID_BYTES).tolist()
-        encoded = [packed[start:stop] for start, stop in zip(bounds, bounds[1:])]
-        for index in failing.tolist():
-            symbols = self._vocabulary.symbols(words[index])
-            self._vocabulary.merge(symbols)
-            encoded[index] = array("i", [token for token in symbols if token != GONE]).tobytes()
+        failing = np.unique(word[pairs[~fits]]).tolist()
+
+        encoded = _packed(tokens, offsets)
+        for index, ids in zip(failing, _packed(*self.merge([words[each] for each in failing]))):
+            encoded[index] = ids
         return encoded
 
-    def propose(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Cover each word from the left with the longest tokens; returns them with offsets."""
+    def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The exact tokens with offsets. In each pass, every word applies its lowest-rank merge."""
+        tokens, offsets = self._symbols(words)
+        word, is_long = arrays.owners_from(offsets), np.diff(offsets) > LOCKSTEP_BYTES
+        for span in map(slice, offsets[:-1][is_long], offsets[1:][is_long]):
+            self._vocabulary.merge(symbols := tokens[span].tolist())
+            tokens[span] = symbols
+
+        places, no_merge = np.flatnonzero(~is_long[word]), len(self._merged)
+        while len(places):
+            left, bounds = tokens[places], arrays.run_offsets(arrays.is_first(word[places]))
+            ranks = self._rank_of_pair.get_indexer(left * self._vocabulary.size + np.roll(left, -1))
+            ranks[ranks < 0] = ranks[bounds[1:] - 1] = no_merge
+            lowest = np.minimum.reduceat(ranks << 32 | np.arange(len(places)), bounds[:-1])
+            goes_on = lowest >> 32 < no_merge
+            chosen = lowest[goes_on] & 0xFFFFFFFF
+            tokens[places[chosen]], tokens[places[chosen + 1]] = self._merged[ranks[chosen]], GONE
+            stays = np.repeat(goes_on, np.diff(bounds))
+            stays[chosen + 1] = False
+            places = places[stays]
+        return tokens[tokens != GONE], arrays.offsets_from(tokens != GONE)[offsets]
+
+    def _symbols(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = arrays.bytes_of(pa.array(words, pa.string()))
-        last = offsets[1:] - 1
-        symbols = np.take(self._vocabulary.inner_symbols, data)
+        symbols, last = np.take(self._vocabulary.inner_symbols, data), offsets[1:] - 1
         symbols[last] = np.take(self._vocabulary.final_symbols, data[last])
-        inside = np.ones(len(data) + 1, bool)
+        return symbols, offsets
+
+    def propose(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Cover each word from the left with the longest tokens; returns them with offsets."""
+        symbols, offsets = self._symbols(words)
+        inside = np.ones(len(symbols) + 1, bool)
         inside[offsets] = False
 
         # Walk the trie from every position at once, to find the longest token that starts there.
-        size, starts, nodes, length = self._vocabulary.size, np.arange(len(data)), symbols, 1
+        size, starts, nodes, length = self._vocabulary.size, np.arange(len(symbols)), symbols, 1
         longest, following = symbols.copy(), starts + 1
         while len(starts):
             continues = inside[starts + length]
@@ -143,7 +173,7 @@ class Speculator:
             matched = starts[tokens >= 0]
             longest[matched], following[matched] = tokens[tokens >= 0], matched + length
 
-        chosen, places = np.zeros(len(data), bool), offsets[:-1]
+        chosen, places = np.zeros(len(symbols), bool), offsets[:-1]
         while len(places):
             chosen[places] = True
             places = following[places]
@@ -170,3 +200,8 @@ class Speculator:
             going = np.flatnonzero(~crossed & (undo_left | (right_birth >= 0)))
             pending, left, right, limit = pending[going], left[going], right[going], limit[going]
         return fits
+
+
+def _packed(tokens: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    data, bounds = tokens.astype(np.int32).tobytes(), (offsets * _ID_BYTES).tolist()
+    return [data[start:stop] for start, stop in zip(bounds, bounds[1:])]

@@ -6,14 +6,18 @@ Each takes a session and a folder with the Parquet tables `documents`, `labels`,
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastledger.llm import bpe
+from roastledger.llm import bpe, vector_codes
 from roastledger.llm.chat import rotate_perspectives
 from roastledger.llm.columns import text_or_empty
+from roastledger.llm.divergence import Audit, audit_sources
 from roastledger.llm.exact_dedup import find_copies
 from roastledger.llm.mixing import Mixture, plan_mix
+from roastledger.llm.packing import best_fit, cut_into_pieces
 from roastledger.llm.quality import QualityModel, train_quality_model
 from roastledger.llm.repeats import remove_repeats
 from roastledger.llm.search import quantize, top_inner_products
@@ -21,6 +25,8 @@ from roastledger.llm.sharding import shuffle_into_shards
 from roastledger.llm.simhash import find_near_copies
 from roastledger.llm.token_counts import token_count
 from roastledger.llm.vocabulary import Vocabulary
+from roastledger.operators.lookup import lookup_join
+from roastledger.sources.scratch import spool
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 QUERY_EVERY, NEIGHBOURS = 50, 5
@@ -29,6 +35,9 @@ VOCABULARY_FILE, CONTEXT_TOKENS = "word_bpe_49k.json", 2048
 REPEAT_BYTES = 50
 SHARDS, RECORD_OVERHEAD = 40, 16
 MIXTURE = Mixture(weights=(3, 1, 2), budget=1.5, max_passes=2)
+SEQUENCE_TOKENS, END_OF_DOCUMENT = 4096, 1
+AUDIT = Audit(min_documents=30, smoothing=5, scale=10**9, top_terms=50)
+CODE_SCALE, CODE_PARTS, CODE_ENTRIES, CODE_PASSES = 4096, 8, 16, 6
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -128,6 +137,35 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with its ids' checksum."""
+    docs = read_table(spark, folder).select("doc_id", "text")
+    vocabulary = Vocabulary.load(VOCABULARY_FILE)
+    pieces = cut_into_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the sources of each language are, and which terms each one overuses."""
+    return audit_sources(read_table(spark, folder), AUDIT)
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's code and error, its label's total error, and a digest of the codebooks."""
+    vector = quantize("embedding", CODE_SCALE).alias("vector")
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "label", vector)
+    codebooks = vector_codes.train_codebooks(vectors, CODE_PARTS, CODE_ENTRIES, CODE_PASSES)
+    coded = spool(vector_codes.encode(vectors, codebooks))
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    return lookup_join(coded, by_label, ["label"], spread_by=["vec_id"], match_nulls=True).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        *("error", "label_error"),
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
     SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
@@ -157,3 +195,75 @@ SELECT
 FROM documents
 WINDOW same_text AS (PARTITION BY coalesce(text, ''))
 """
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS document, coalesce(lang, '') AS lang,
+           coalesce(source, '') AS source,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), words AS (
+    SELECT document, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), kept AS (
+    SELECT lang, term, count(*) + 5 AS weight FROM words
+    GROUP BY ALL HAVING count(DISTINCT document) >= 30
+), sources AS (
+    SELECT DISTINCT lang, source FROM texts
+), shares AS (
+    SELECT lang, source, term, coalesce(n, 0) AS found,
+           1 + 1000000000::HUGEINT * (found + 5) // sum(found + 5) OVER own AS p,
+           1 + 1000000000::HUGEINT * weight // sum(weight) OVER own AS q
+    FROM sources JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM words GROUP BY ALL)
+    USING (lang, source, term)
+    WINDOW own AS (PARTITION BY lang, source)
+), distances AS (
+    SELECT lang, a.source, b.source AS item, sum(abs(a.p - b.p)) AS distance
+    FROM shares AS a JOIN shares AS b USING (lang, term) GROUP BY ALL
+), valued AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(distance, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+    LEFT JOIN distances USING (lang, source, item) WHERE item <> source
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM shares WHERE found > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM valued QUALIFY part = 'pair' OR rank <= 50
+"""
+
+_ASSIGNMENT_SQL = """
+assigned_{0} AS MATERIALIZED (
+    SELECT vec_id, part, entry, sum((cells.x - book.x) * (cells.x - book.x)) AS error
+    FROM cells JOIN book_{0} AS book USING (part, place) GROUP BY vec_id, part, entry
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY error, entry) = 1
+)"""
+_MEANS_SQL = """
+book_{1} AS MATERIALIZED (
+    SELECT part, entry, place, coalesce(mean, x) AS x
+    FROM book_{0} LEFT JOIN (
+        SELECT part, entry, place, floor(sum(x) / count(*))::BIGINT AS mean
+        FROM cells JOIN assigned_{0} USING (vec_id, part) GROUP BY ALL
+    ) USING (part, entry, place)
+)"""
+COMPRESSED_VECTORS_SQL = f"""
+WITH vectors AS (
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), cells AS MATERIALIZED (
+    SELECT vec_id, place, place * 8 // len(embedding) AS part,
+           floor(4096 * embedding[place + 1]::DOUBLE)::BIGINT AS x
+    FROM vectors, unnest(range(len(embedding))) AS places(place)
+), book_0 AS (
+    SELECT part, dense_rank() OVER (ORDER BY vec_id) - 1 AS entry, place, x
+    FROM cells QUALIFY entry < 16
+), {",".join(f"{_ASSIGNMENT_SQL},{_MEANS_SQL}".format(n, n + 1) for n in range(CODE_PASSES))},
+{_ASSIGNMENT_SQL.format(CODE_PASSES)}
+SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+       sum(error)::BIGINT AS error,
+       sum(sum(error)) OVER (PARTITION BY label)::BIGINT AS label_error,
+       (SELECT sha256(string_agg(x::VARCHAR, ',' ORDER BY part, entry, place))
+        FROM book_{CODE_PASSES}) AS codebooks_sha256
+FROM assigned_{CODE_PASSES} JOIN vectors USING (vec_id) GROUP BY vec_id, label
+"""

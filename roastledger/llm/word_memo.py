@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from itertools import chain
+from itertools import chain, filterfalse
 from typing import Generic, TypeVar
 
 import numpy as np
@@ -55,18 +55,30 @@ class WordMemo(Generic[Result]):
     def _results(self, pieces: pa.Array) -> list[Result]:
         if len(self._known) > MOST_WORDS:
             self._known = dict(self._for_added)
-        split = list(map(self._vocabulary.words, pieces.to_numpy(zero_copy_only=False)))
-        if new := list(set(chain.from_iterable(split)).difference(self._known)):
-            self._known.update(zip(new, self._solve(new)))
-        look_up, combine = self._known.__getitem__, self._combine
-        return [combine(map(look_up, words)) for words in split]
+        is_plain, sole = self._vocabulary.plain_words(pieces)
+        others = pieces.filter(~is_plain).to_numpy(zero_copy_only=False)
+        split, known = list(map(self._vocabulary.words, others)), self._known
+        if new := list(set(filterfalse(known.__contains__, chain(sole, *split)))):
+            known.update(zip(new, self._solve(new)))
+        results = np.empty(len(pieces), object)
+        results[is_plain] = np.fromiter(map(known.__getitem__, sole), object)
+        combined = (self._combine(map(known.__getitem__, words)) for words in split)
+        results[~is_plain] = np.fromiter(combined, object)
+        return results.tolist()
 
     def _safe_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Cut before white space that a word follows, which no splitting or normalising spans."""
+        """Cut where no splitting or normalising spans: before white space that a word follows,
+        and between an ASCII letter and the full stop or comma that white space follows.
+        """
         space, cut = arrays.is_space(data), np.zeros(len(data) + 1, bool)
         last = np.flatnonzero(space[:-1] & ~space[1:])
         doubtful = [*_WIDE_SPACE_LEADS, *(text.encode()[0] for text in self._vocabulary.added)]
         cut[last[~np.isin(data[last + 1], doubtful)]] = True
+        if not any(text.endswith((".", ",")) for text in self._vocabulary.added):
+            marks = last[last > 1] - 1
+            folded = data[marks - 1] | 0x20
+            ends_word = (folded >= ord("a")) & (folded <= ord("z"))
+            cut[marks[ends_word & np.isin(data[marks], list(b".,"))]] = True
         cut[offsets - 1] = False
         cut[offsets] = True
         return np.flatnonzero(cut)

@@ -36,7 +36,7 @@ TRICKY = [
     "".join(map(chr, range(0x300))),
     " ".join(f"a{chr(point)}B" for point in range(0x300)),
 ]
-PARTS = [*"abtesAİΣé1'!. \n\t\xa0\x85\x1f\u0301\u2003", "'ll", "the", "<|endoftext|>", "😀"]
+PARTS = [*"abtesAİΣéß÷1'!., \n\t\xa0\x85\x1f\u0301\u2003", "'ll", "the", "<|endoftext|>", "😀"]
 
 
 def library_ids(library: Tokenizer, text: str | None) -> list[int]:
@@ -86,6 +86,13 @@ def test_verification_fails_exactly_the_wrong_proposals(vocabulary, speculator):
     assert 0 < sum(verdicts) < len(words)
 
 
+def test_words_merged_side_by_side_equal_words_merged_alone(vocabulary, speculator):
+    words = prose(4, 2_000).split() + ["a" * length for length in range(1, 2 * bpe.LOCKSTEP_BYTES)]
+    tokens, offsets = speculator.merge(words)
+    found = [part.tolist() for part in np.split(tokens, offsets[1:-1])]
+    assert found == [merged(vocabulary, word) for word in words]
+
+
 def test_odd_rows_are_counted_encoded_and_decoded(spark, vocabulary, library):
     long_word = "".join(random.Random(0).choices("etaoinsh", k=20_000))
     texts = [None, *TRICKY, long_word, prose(2, 30_000)]

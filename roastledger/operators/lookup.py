@@ -1,21 +1,21 @@
-"""A many-to-few join that stays balanced when one key holds much of the data."""
+"""A many-to-few join that moves few rows, and stays balanced when one key holds many of them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roastledger.operators.sizing import (
-    can_broadcast,
-    largest_part,
-    memory_limit,
-    shuffle_partitions,
-    stored,
-)
+from roastledger.operators import sizing
+from roastledger.operators.ordering import running_totals
+from roastledger.sources.scratch import checkpoint
 
 PROFILE_FRACTION = 0.02
+# Splitting the rows reads them twice, which pays if at least this share is spared the shuffle.
+LEAST_SHARE_IN_PLACE = 0.3
+_KEY_LIST_BYTES = 16
 
 
 def lookup_join(
@@ -27,53 +27,100 @@ def lookup_join(
     spread_by: Sequence[str],
     match_nulls: bool = False,
     key_profile: DataFrame | None = None,
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Join `rows` to a lookup `table` on equal keys. `how` is `left` or `inner`.
 
     The table is computed once and its decoded bytes are measured, however small its files are.
-    If it fits in memory, it is broadcast and `rows` is not shuffled. If not, both sides are
-    shuffled and each hot key is salted: its rows are dealt out by a hash of the `spread_by`
-    columns, which keeps retried tasks consistent, and its table rows are copied to meet them.
+    If it fits in memory, it is broadcast and `rows` is not shuffled. If not, the join is a hybrid:
+    the table rows of the keys most asked for are broadcast, as many as fit, and only the long
+    tail of both sides is shuffled. A key that is hot even there is salted: its rows are dealt out
+    by a hash of the `spread_by` columns, which keeps retried tasks consistent, and its table rows
+    are copied to meet them.
 
-    Hot keys are looked for in `key_profile`, by default `rows` itself. Give one if the keys can
-    be read more cheaply elsewhere.
+    Keys are counted in a sample of `key_profile`, by default `rows` itself. Give one if the keys
+    can be read more cheaply elsewhere. The sample only decides which way a row takes.
+    `broadcast_bytes` lowers the session's limit for this one join.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup join is 'left' or 'inner', not {how!r}")
-    spark, table = table.sparkSession, stored(table)
-    if can_broadcast(table):
-        return _join(rows, F.broadcast(table), on, how, match_nulls)
-
-    partitions = shuffle_partitions(spark)
-    hot = _hot_key_hashes(rows if key_profile is None else key_profile, on, partitions)
-    ways = F.when(F.xxhash64(*on).isin(hot), 4 * partitions).otherwise(1)
-    salt = "_salt"
-    while salt in map(str.lower, rows.columns + table.columns):
-        salt += "_"
-    dealt = rows.withColumn(salt, F.pmod(F.hash(*spread_by), ways))
-    copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
-    # Hashing spares sorting the many rows, but only merging can spill an oversized part to disk.
-    strategy = "shuffle_hash" if largest_part(table, on) <= memory_limit(spark) / 2 else "merge"
-    return _join(dealt, copied.hint(strategy), [*on, salt], how, match_nulls).drop(salt)
-
-
-def _hot_key_hashes(rows: DataFrame, on: Sequence[str], partitions: int) -> list[int]:
-    """Hashes of the keys that would fill more than half a shuffle partition by themselves.
-
-    There are fewer than two per partition. The sample only decides which keys are salted; every
-    row is joined either way.
+    join, limit = _Join(on, how, spread_by, match_nulls), sizing.broadcast_limit(rows.sparkSession)
+    limit = limit if broadcast_bytes is None else min(limit, broadcast_bytes)
+    table, size = sizing.measured(table)
+    if size <= limit:
+        return join.plain(rows, F.broadcast(table))
+
+    # Equal keys of different types hash differently, so both sides are hashed as the wider one.
+    common = rows.select(*on).union(table.select(*on)).schema
+    key = F.xxhash64(*(F.col(name).cast(field.dataType) for name, field in zip(on, common)))
+    keys = (rows if key_profile is None else key_profile).select(key.alias("key"))
+    counts = checkpoint(keys.sample(PROFILE_FRACTION, seed=0).groupBy("key").count())
+    head = _most_asked_for(counts, table, key, limit)
+    if head is None:
+        return join.salted(rows, table, key, counts)
+
+    (near, far), (sent, kept) = (_split(side, key, head) for side in (rows, table))
+    tail = join.salted(far, kept, key, _split(counts, F.col("key"), head)[1])
+    return join.plain(near, F.broadcast(sent)).union(tail)
+
+
+def _most_asked_for(
+    counts: DataFrame, table: DataFrame, key: Column, limit: int
+) -> DataFrame | None:
+    """The key hashes that keep most rows in place per byte, up to `limit` bytes with their rows.
+
+    A key that the table lacks, such as null, costs only its place in this list. None if the keys
+    are too evenly spread; a key's first sighting is no evidence that it will be seen again.
     """
-    keys = rows.select(F.xxhash64(*on).alias("key")).sample(PROFILE_FRACTION, seed=0)
-    counts = keys.groupBy("key").count()
-    hot = counts.where(F.col("count") * 2 * partitions > counts.agg(F.sum("count")).scalar())
-    return [row.key for row in hot.collect()]
+    if limit <= 0:
+        return None
+    sizes = table.groupBy(key.alias("key")).agg(F.sum(sizing.row_bytes(table)).alias("bytes"))
+    cost = F.zeroifnull("bytes") + _KEY_LIST_BYTES
+    best_first = [cost / F.col("count"), "key"]
+    ranked = running_totals(counts.join(sizes, "key", "left"), best_first, {"spent": cost})
+    head = checkpoint(ranked.where(F.col("spent") <= limit).select("key", "count"))
+    share = F.try_divide(F.sum(F.col("count") - 1), counts.agg(F.sum("count")).scalar())
+    return head.select("key") if (head.agg(share).first()[0] or 0) >= LEAST_SHARE_IN_PLACE else None
 
 
-def _join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, match_nulls: bool
-) -> DataFrame:
-    if not match_nulls:
-        return rows.join(table, list(on), how)
-    aliases = {key: f"_table_{key}" for key in on}
-    equal = [F.equal_null(key, alias) for key, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
+def _split(rows: DataFrame, key: Column, head: DataFrame) -> list[DataFrame]:
+    """The rows whose key hash is in `head`, and the others, without a shuffle."""
+    name = _free_name("_key", rows)
+    listed = F.broadcast(head.toDF(name))
+    return [rows.join(listed, key == F.col(name), how) for how in ("left_semi", "left_anti")]
+
+
+def _free_name(name: str, *tables: DataFrame) -> str:
+    while any(name == column.lower() for table in tables for column in table.columns):
+        name += "_"
+    return name
+
+
+@dataclass(frozen=True)
+class _Join:
+    on: Sequence[str]
+    how: str
+    spread_by: Sequence[str]
+    match_nulls: bool
+
+    def plain(self, rows: DataFrame, table: DataFrame, *also_on: str) -> DataFrame:
+        on = [*self.on, *also_on]
+        if not self.match_nulls:
+            return rows.join(table, on, self.how)
+        aliases = {key: f"_table_{key}" for key in on}
+        equal = [F.equal_null(key, alias) for key, alias in aliases.items()]
+        return rows.join(table.withColumnsRenamed(aliases), equal, self.how).drop(*aliases.values())
+
+    def salted(
+        self, rows: DataFrame, table: DataFrame, key: Column, counts: DataFrame
+    ) -> DataFrame:
+        """A key is hot if it would fill over half a partition, so fewer than two per one are."""
+        spark = rows.sparkSession
+        partitions, salt = sizing.shuffle_partitions(spark), _free_name("_salt", rows, table)
+        hot = counts.where(F.col("count") * 2 * partitions > counts.agg(F.sum("count")).scalar())
+        ways = F.when(key.isin([row.key for row in hot.collect()]), 4 * partitions).otherwise(1)
+        dealt = rows.withColumn(salt, F.pmod(F.hash(*self.spread_by), ways))
+        copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
+        # Hashing spares sorting the many rows, but only merging can spill an oversized part.
+        fits = sizing.largest_part(table, self.on) <= sizing.memory_limit(spark) / 2
+        return self.plain(dealt, copied.hint("shuffle_hash" if fits else "merge"), salt).drop(salt)

@@ -20,8 +20,9 @@ def memory_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(MEMORY_LIMIT_KEY, str(DEFAULT_MEMORY_LIMIT)))
 
 
-def allows_broadcasts(spark: SparkSession) -> bool:
-    return spark._jconf.autoBroadcastJoinThreshold() >= 0
+def broadcast_limit(spark: SparkSession) -> int:
+    """The `memory_limit`, or -1 if the session has broadcasts switched off."""
+    return memory_limit(spark) if spark._jconf.autoBroadcastJoinThreshold() >= 0 else -1
 
 
 def _is_plain_read(rows: DataFrame) -> bool:
@@ -41,23 +42,34 @@ def stored(rows: DataFrame) -> DataFrame:
 
 def decoded_size(rows: DataFrame) -> int:
     """Scan the rows for the bytes that they take in memory."""
-    return rows.agg(F.zeroifnull(F.sum(_row_bytes(rows)))).collect()[0][0]
+    return rows.agg(F.zeroifnull(F.sum(row_bytes(rows)))).collect()[0][0]
+
+
+def measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows `stored`, and their `decoded_size`, which is taken while they are written."""
+    if _is_plain_read(rows):
+        return rows, decoded_size(rows)
+    watched = rows.observe("decoded_size", F.zeroifnull(F.sum(row_bytes(rows))))
+    written = checkpoint(watched)
+    # An `Observation` would wait for a listener event, which a busy application may drop.
+    size = watched._jdf.queryExecution().observedMetrics().get("decoded_size")
+    return written, size.get().getLong(0) if size.isDefined() else decoded_size(written)
 
 
 def can_broadcast(rows: DataFrame) -> bool:
     """Whether the session allows broadcasts, and the rows measure no more than its limit."""
-    spark = rows.sparkSession
-    return allows_broadcasts(spark) and decoded_size(rows) <= memory_limit(spark)
+    limit = broadcast_limit(rows.sparkSession)
+    return limit >= 0 and decoded_size(rows) <= limit
 
 
 def largest_part(rows: DataFrame, keys: Sequence[str]) -> int:
     """The decoded bytes of the largest partition, were the rows shuffled by these keys."""
     part = F.pmod(F.hash(*keys), F.lit(shuffle_partitions(rows.sparkSession)))
-    parts = rows.groupBy(part).agg(F.sum(_row_bytes(rows)).alias("bytes"))
+    parts = rows.groupBy(part).agg(F.sum(row_bytes(rows)).alias("bytes"))
     return parts.agg(F.zeroifnull(F.max("bytes"))).first()[0]
 
 
-def _row_bytes(rows: DataFrame) -> Column:
+def row_bytes(rows: DataFrame) -> Column:
     """Eight bytes a field, plus whatever the field points to."""
     width = F.lit(8 * (len(rows.columns) + 1)).cast("long")
     for field in rows.schema:

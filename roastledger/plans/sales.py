@@ -41,13 +41,16 @@ def analysed_lines(lines: DataFrame, window: DateWindow = DEFAULTS.window) -> Da
 
 
 def build_fact(
-    lines: DataFrame, dimension: DataFrame, window: DateWindow = DEFAULTS.window
+    lines: DataFrame,
+    dimension: DataFrame,
+    window: DateWindow = DEFAULTS.window,
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """One row per analysed line and weighed dimension row with the same `sku`.
 
     A SKU that is listed twice therefore doubles its lines. `lbs` is the line's weight and
     `unit_price` its price per pound. A passed-through column whose name the fact needs for
-    something else is kept as `line_<name>`.
+    something else is kept as `line_<name>`. `broadcast_bytes` is that of `lookup_join`.
     """
     require_columns(dimension.columns, ["sku", "unit_lbs"], "The SKU dimension")
     taken = {*dimension.columns, "lbs", "unit_price", "channel"} - {"sku"}
@@ -61,6 +64,7 @@ def build_fact(
         "inner",
         spread_by=["row_id"],
         key_profile=lines,
+        broadcast_bytes=broadcast_bytes,
     )
     columns = dict.fromkeys(lines.columns + dimension.columns)
     ids_first = sorted(columns, key=lambda name: name not in ("row_id", "sku_row_id"))

@@ -23,6 +23,7 @@ from roastledger.operators.prefixes import prefix_matches
 from roastledger.operators.sizing import MEMORY_LIMIT_KEY
 from roastledger.session import session_conf
 from roastledger.sources.scratch import save
+from tests.event_log import logged_tasks
 from tests.support import assert_rows, frame, numbered
 
 few = settings(max_examples=6, deadline=None, derandomize=True)
@@ -47,6 +48,46 @@ def test_every_lookup_strategy_equals_a_plain_join(spark, memory, how, match_nul
     assert Counter(joined.select("id", "entry").collect()) == Counter(expected.collect())
 
 
+def long_tailed_rows(spark):
+    """Key k has about 1/k of the rows, among 20,000 keys; a tenth have none."""
+    evenly = F.pmod(F.xxhash64("id"), F.lit(10**6)) / 10**6
+    key = F.when(F.col("id") % 10 != 0, F.floor(F.pow(20_000, evenly)))
+    return spark.range(200_000, numPartitions=4).withColumn("key", key.cast("int"))
+
+
+@pytest.mark.parametrize(("how", "match_nulls"), [("inner", False), ("left", True)])
+def test_a_table_too_large_to_broadcast_still_leaves_most_rows_in_place(
+    spark, tmp_path, how, match_nulls
+):
+    rows, entry = long_tailed_rows(spark), F.col("id").alias("entry")
+    key = F.when(entry != 7, entry % 19_000).alias("key")
+    table, limit = spark.range(20_000).select(entry, key), 100_000
+    joined = lookup_join(
+        rows, table, ["key"], how, spread_by=["id"], match_nulls=match_nulls, broadcast_bytes=limit
+    )
+    with logged_tasks(spark, tmp_path) as tasks:
+        found = joined.select("id", "entry").toArrow()
+    same = rows.key.eqNullSafe(table.key) if match_nulls else rows.key == table.key
+    expected = rows.join(table, same, how).select("id", "entry").toArrow()
+    order = [("id", "ascending"), ("entry", "ascending")]
+    assert found.sort_by(order).to_pydict() == expected.sort_by(order).to_pydict()
+    assert 10_000 < sum(task.shuffled for task in tasks) - 20_000 < 200_000 / 3
+
+
+def test_a_hot_key_whose_rows_exceed_the_limit_is_salted_in_the_tail(spark, tmp_path):
+    wide = F.when(F.col("id") == 1, F.repeat(F.lit("x"), 60_000)).otherwise("y")
+    table = spark.range(20_000).select(F.col("id").alias("key"), wide.alias("text"))
+    rows = long_tailed_rows(spark)
+    settings = {MEMORY_LIMIT_KEY: "50000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_conf(spark, settings):
+        joined = lookup_join(rows, table, ["key"], "inner", spread_by=["id"])
+        with logged_tasks(spark, tmp_path) as tasks:
+            wide_rows = joined.agg(F.count_if(F.col("text") != "y")).first()[0]
+    received = sorted(task.received for task in tasks)[-8:]
+    assert wide_rows == rows.where("key = 1").count() > 10_000
+    assert sum(received) < 150_000 and received[-1] < 1.5 * sum(received) / 8
+
+
 def test_hot_keys_are_spread_over_all_tasks(spark, as_if_large):
     table = spark.range(1000).select(F.col("id").alias("key"), F.lit(1).alias("found"))
     joined = lookup_join(skewed_rows(spark), table, ["key"], spread_by=["id"])

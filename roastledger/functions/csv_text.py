@@ -10,6 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark's CSV writer follows RFC 4180 and keeps outer spaces only with these.
+WRITER_OPTIONS = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 _OPEN_QUOTE = r'"[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?>{_OPEN_QUOTE}"|[^",\r\n]*+)'
 

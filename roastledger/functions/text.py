@@ -39,12 +39,17 @@ def null_if_missing(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_WORDS), text)
 
 
+def is_number(text: Column) -> Column:
+    """Whether the text, outer spaces aside, is a plain decimal or scientific number."""
+    return text.rlike(_NUMBER)
+
+
 def parse_number(text: Column) -> Column:
     """A plain decimal or scientific number as a double, anything else as null.
 
     A bare cast would also accept words such as `Infinity` and suffixes such as `5d`.
     """
-    return F.when(text.rlike(_NUMBER), text.cast("double"))
+    return F.when(is_number(text), text.cast("double"))
 
 
 def parse_dollars(text: Column | str) -> Column:

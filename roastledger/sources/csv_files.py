@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import csv
+import io
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastledger.functions.csv_text import header_names
-from roastledger.functions.text import null_if_missing
-from roastledger.operators.lookup import lookup_join
+from roastledger.functions.csv_text import WRITER_OPTIONS, header_names
+from roastledger.operators.type_inference import with_inferred_types
 from roastledger.sources import deliveries
-from roastledger.sources.csv_records import read_records
-from roastledger.sources.feeds import Feed, InputError, require_columns
-from roastledger.sources.folders import exists
-from roastledger.sources.scratch import checkpoint, spool
+from roastledger.sources.csv_records import number_records, scan_splits
+from roastledger.sources.feeds import Feed, Field, InputError, require_columns
+from roastledger.sources.folders import (
+    child_names,
+    exists,
+    literal,
+    remove_temporary_folder,
+    write_text,
+)
+from roastledger.sources.scratch import checkpoint, release, scratch_folder, spool
+
+FILE_COLUMN = "_file_name"
 
 # With a marker that no text contains, only a bare empty field is null and "" stays empty text.
 _NULL = "\x00null\x00"
@@ -23,79 +32,106 @@ _REJECTED = "_rejected"
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new CSV folder. Text keeps its outer spaces, which Spark would trim by default."""
-    rows.write.csv(
-        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    rows.write.options(**WRITER_OPTIONS).csv(path, header=True)
+
+
+def write_csv_file(rows: DataFrame, path: str) -> None:
+    """Write one new CSV file with one header, even without rows. Sorted rows keep their order.
+
+    Tasks sort and format their parts side by side in the scratch folder. What is left to do in
+    sequence is to stream those bytes into the file, through a fixed buffer and without a rename.
+    """
+    spark, header = rows.sparkSession, io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(rows.columns)
+    folder = scratch_folder(spark, "parts")
+    rows.write.options(**WRITER_OPTIONS).csv(f"{folder}/rows", compression="none")
+    names = [name for name in child_names(spark, f"{folder}/rows") if name.startswith("part-")]
+    names.sort(key=lambda name: (int(name.split("-")[1]), len(name), name))
+    write_text(spark, path, header.getvalue(), then=(f"{folder}/rows/{name}" for name in names))
+    remove_temporary_folder(spark, folder)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read what `write_csv` wrote, as text. Anyone else's files need `read_csv_feed`."""
     if not exists(spark, path):
         raise InputError(f"The input {path} does not exist")
-    return spark.read.csv(path, header=True, escape='"', multiLine=True, nullValue=_NULL)
+    return spark.read.csv(literal(path), header=True, escape='"', multiLine=True, nullValue=_NULL)
 
 
 def read_csv_feed(
-    spark: SparkSession, path: str, feed: Feed, quarantine: str | None = None
+    spark: SparkSession,
+    path: str,
+    feed: Feed,
+    quarantine: str | None = None,
+    infer_types: bool = False,
 ) -> DataFrame:
     """Read one input by header name with its declared types, and number its rows from 1.
 
     The parts of a folder follow each other by name, and each is bound by its own header.
-    Missing-value words become null, absent optional columns are added as null, undeclared columns
-    pass through as text, and empty lines are skipped. Later steps read a columnar copy.
+    Missing-value words become null, absent optional columns are added as null, and empty lines are
+    skipped. Undeclared columns pass through as text, or with `infer_types` as the narrowest type
+    that holds all their values. Later steps read a columnar copy.
 
     A record with broken quoting or too many fields stops the read with its file and line, or goes
     to the `quarantine` folder if there is one. A missing required column always stops it.
     """
-    records = read_records(spark, path).withColumn("feed", F.lit(feed.name))
+    return read_csv_exports(spark, path, feed, quarantine, infer_types).drop(FILE_COLUMN)
+
+
+def read_csv_exports(
+    spark: SparkSession,
+    path: str,
+    feed: Feed,
+    quarantine: str | None = None,
+    infer_types: bool = False,
+) -> DataFrame:
+    """`read_csv_feed`, with the file that each row came from in `FILE_COLUMN`."""
+    scanned = scan_splits(spark, path)
+    records = number_records(scanned).withColumn("feed", F.lit(feed.name))
     headers = checkpoint(deliveries.first_records(records))
-    declared = {field.header for field in feed.fields}
-    extras = [name for name in _column_names(headers, feed, path) if name not in declared]
-    places = F.transform(
-        F.lit(extras).cast("array<string>"),
-        lambda name: F.array_position(header_names("record_text"), name),
-    )
-    classified = lookup_join(
-        deliveries.classify_records(records, [feed], headers),
-        headers.select("file_name", places.alias("extra_positions")),
-        ["file_name"],
-        spread_by=["row_id"],
-    )
+    extras = _undeclared_fields(headers, feed, path)
+    feed = replace(feed, fields=(*feed.fields, *extras))
+    classified = deliveries.classify_records(records, [feed], headers)
 
-    texts = [deliveries.field_at("positions", place) for place in range(len(feed.fields))]
-    texts += [deliveries.field_at("extra_positions", place) for place in range(len(extras))]
+    places = range(len(feed.fields))
+    texts = [deliveries.field_at("positions", place).alias(f"text_{place}") for place in places]
+    typed = [feed.fields[place].parse(F.col(f"text_{place}")) for place in places]
     rejected = F.when(F.isnotnull("reason"), F.struct(*deliveries.QUARANTINE_COLUMNS))
     parsed = spool(
         classified.where(~F.col("status").isin("header", "blank"))
-        .select("row_id", F.array(texts).alias("texts"), rejected.alias(_REJECTED))
-        .select("row_id", *_bind(F.col("texts"), feed, extras), _REJECTED)
+        .select("row_id", *texts, F.col("file_name").alias(FILE_COLUMN), rejected.alias(_REJECTED))
+        .select("row_id", *typed, FILE_COLUMN, _REJECTED)
     )
-    _set_aside(parsed.where(F.isnotnull(_REJECTED)).select(f"{_REJECTED}.*"), quarantine)
-    return parsed.where(F.isnull(_REJECTED)).drop(_REJECTED)
+    release(scanned)
+    is_good = F.isnull(f"{_REJECTED}.reason")
+    _set_aside(parsed.where(~is_good).select(f"{_REJECTED}.*"), quarantine)
+    rows = parsed.where(is_good).drop(_REJECTED)
+    return with_inferred_types(rows, [field.name for field in extras]) if infer_types else rows
+
 
+def _undeclared_fields(headers: DataFrame, feed: Feed, path: str) -> list[Field]:
+    """Check every header, and give the other columns names that are still free.
 
-def _column_names(headers: DataFrame, feed: Feed, path: str) -> list[str]:
-    """Check each distinct header, and list the names that the feed reads in any of them."""
-    names = header_names("record_text")
+    However many files there are, only the first faulty header and the distinct names come back.
+    """
+    names, required = header_names("record_text"), [field.header for field in feed.required]
     names = F.slice(names, 1, len(feed.fields)) if feed.leading_only else names
-    layouts = headers.groupBy("record_text").agg(F.min("file_name").alias("file_name"))
-    found = []
-    for file_name, header in sorted(layouts.select("file_name", names).collect()) or [(path, [])]:
-        require_columns(header or [], [field.header for field in feed.required], file_name)
-        found += filter(None, header)
-    return list(dict.fromkeys(found))
-
-
-def _bind(texts: Column, feed: Feed, extras: Iterable[str]) -> list[Column]:
-    """The feed's typed fields, then the other columns under names that are still free."""
-    bound = [field.parse(texts[place]) for place, field in enumerate(feed.fields)]
-    taken = {"row_id", _REJECTED, *(field.name for field in feed.fields)}
-    for name in extras:
+    named = headers.select("file_name", F.coalesce(names, F.array()).alias("names"))
+    is_sound = F.size(F.array_except(F.lit(required), "names")) == 0
+    file_name, header = named.orderBy(is_sound, "file_name").first() or (path, [])
+    require_columns(header, required, file_name)
+
+    known = ["", *(field.header for field in feed.fields)]
+    others = named.select("file_name", F.posexplode("names")).where(~F.col("col").isin(known))
+    first_seen = others.groupBy("col").agg(F.min(F.struct("file_name", "pos")).alias("place"))
+    taken, extras = {"row_id", FILE_COLUMN, _REJECTED, *(field.name for field in feed.fields)}, []
+    for heading, _ in sorted(first_seen.collect(), key=lambda row: row.place):
+        name = heading
         while name.lower() in taken:
             name = f"extra_{name}"
         taken.add(name.lower())
-        bound.append(null_if_missing(texts[len(bound)]).alias(name))
-    return bound
+        extras.append(Field(name, heading=heading, required=False))
+    return extras
 
 
 def _set_aside(rejected: DataFrame, quarantine: str | None) -> None:

@@ -3,22 +3,25 @@
 Lines end in LF or CRLF. If the text from a record's start to some line end is one well-formed
 record, that is the record. Otherwise its first line alone is a broken record.
 
-Files are split by byte range, so a task cannot know whether its first line lies inside a quote.
-But each line either leaves that state alone, fixes it, or flips it, and so does a whole split.
-The splits' effects are therefore chained first, and then every split can settle its own lines.
-The table of splits is as long as the list that Spark itself keeps to plan the scan, which bounds
-the windows over it and its broadcasts.
+Files are read once. Each scan task joins and ranks the records of its own splits, and sums up what
+a split does to an open quote: leave it, set it or flip it. Chaining those summaries tells every
+split how it starts and how many records came before. Only the parts of records that lie across a
+split's edge are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from roastledger.functions.csv_text import is_record, leaves_quote_open
+from roastledger.operators.lookup import lookup_join
+from roastledger.operators.ordering import running_totals
+from roastledger.sources.csv_splits import SETTLED, settle_splits
 from roastledger.sources.feeds import InputError
-from roastledger.sources.folders import exists
-from roastledger.sources.scratch import spool
+from roastledger.sources.folders import exists, literal
+from roastledger.sources.scratch import checkpoint, spool
 
 _SPLIT = ["file_name", "split"]
 
@@ -28,142 +31,84 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     `record_no` and `first_line` count from 1 in each `file_name`, and `record_text` is exact but
     for its final line end. `row_id` counts on from file to file, in name order, leaving out each
-    file's first record. `split` is the byte at which the record's split of the file starts.
+    file's first record. A record starts on line `split_line` of the split that starts at the byte
+    `split`. The path is taken literally, never as a pattern.
     """
-    if not exists(spark, path):
-        raise InputError(f"The input {path} does not exist")
-    lines = spool(_read_lines(spark, path))
-    return _numbered(spool(_assemble(lines.join(F.broadcast(_surroundings(lines)), _SPLIT))))
+    return number_records(scan_splits(spark, path))
 
 
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with its `place` in its split, and what it does to a quote.
+def scan_splits(spark: SparkSession, path: str) -> DataFrame:
+    """The one pass over the files: a spool of what each split could settle by itself.
 
-    `opens`: read from a record's start, it leaves a quote open. `closes`: read from inside a
+    `opens`: read from a record's start, a line leaves a quote open. `closes`: read from inside a
     quote, it completes the record (true), breaks it (false) or leaves it open (null).
     """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+    if not exists(spark, path):
+        raise InputError(f"The input {path} does not exist")
+    line = _without_line_end(F.col("value"))
+    has_quote, inside = F.col("value").contains('"'), F.concat(F.lit('"'), line)
+    lines = spark.read.text(literal(path), lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("text"),
+        (has_quote & leaves_quote_open(line)).alias("opens"),
+        F.when(has_quote & ~leaves_quote_open(inside), is_record(inside)).alias("closes"),
     )
-    line = _without_line_end(F.col("text"))
-    has_quote, inside = line.contains('"'), F.concat(F.lit('"'), line)
-    return lines.withColumns(
-        {
-            "opens": has_quote & leaves_quote_open(line),
-            "closes": F.when(has_quote & ~leaves_quote_open(inside), is_record(inside)),
-        }
+    return spool(lines.mapInArrow(settle_splits, from_arrow_schema(SETTLED)))
+
+
+def number_records(scanned: DataFrame) -> DataFrame:
+    """The `read_records` of what `scan_splits` found."""
+    splits = checkpoint(_chain(scanned.where(F.isnull("split_line")).select(*_SPLIT, "summary.*")))
+    pieces = scanned.where(F.isnotnull("split_line")).drop("summary")
+    rank = F.least(_in_its_case("rank"), "records")
+    is_part = _in_its_case("is_part") | (F.col("runs_on") & (rank == F.col("records")))
+    placed = lookup_join(pieces, splits, _SPLIT, "inner", spread_by=["split_line"]).select(
+        (F.col("rows_through") - F.col("records") + rank).alias("row_id"),
+        *(*_SPLIT, "split_line"),
+        (F.col("records_before") + rank).alias("record_no"),
+        (F.col("lines_before") + F.col("split_line")).alias("first_line"),
+        "text",
+        (F.col("unsettled") & is_part).alias("is_part"),
+    )
+    starts = [F.min_by(name, "first_line").alias(name) for name in ("split", "split_line")]
+    in_order = F.sort_array(F.collect_list(F.struct("first_line", "text")))["text"]
+    joined = (
+        placed.where("is_part")
+        .groupBy("row_id", "file_name", "record_no")
+        .agg(*starts, F.min("first_line").alias("first_line"), in_order.alias("parts"))
+        .withColumn("text", F.array_join("parts", "\n"))
     )
+    records = placed.where(~F.col("is_part")).drop("is_part").unionByName(joined.drop("parts"))
+    return records.withColumn("record_text", _without_line_end(F.col("text"))).drop("text")
 
 
 def _without_line_end(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def _effect_of_line() -> dict[str, Column]:
-    """Whether a quote is open after a line: `fixed` at 0 or 1, or as before but for `flips`."""
-    flips = F.col("opens") & F.col("closes")
-    return {
-        "fixed": F.when(F.isnotnull("closes") & ~flips, F.col("opens").cast("int")),
-        "flips": F.zeroifnull(flips.cast("int")),
-    }
-
-
-def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Turn each step's `fixed` and `flips` into those of all steps up to and including it."""
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    last_fixed = F.last(F.col("fixed") + F.col("flips"), ignorenulls=True).over(so_far)
-    flipped = steps.withColumn("flips", F.sum("flips").over(so_far))
-    return flipped.withColumn("fixed", (last_fixed + F.col("flips")) % 2)
-
-
-def _is_open_after(was_open: Column) -> Column:
-    return F.coalesce("fixed", (was_open.cast("int") + F.col("flips")) % 2) == 1
-
-
-def _previous(column: str, order: WindowSpec) -> Column:
-    return F.expr(f"lag({column}) IGNORE NULLS").over(order)
-
+def _in_its_case(name: str) -> Column:
+    return F.when(F.col("continued"), F.col(f"{name}_continued")).otherwise(F.col(f"{name}_fresh"))
 
-def _next(column: str, order: WindowSpec) -> Column:
-    return F.expr(f"lead({column}) IGNORE NULLS").over(order)
 
-
-def _surroundings(lines: DataFrame) -> DataFrame:
-    """For each split, what it needs to know of the lines before and after it."""
-    decisive = F.when(F.isnotnull("closes"), F.col("place"))
+def _chain(summaries: DataFrame) -> DataFrame:
+    """For each split: whether a record is `continued` in it or `runs_on`, and what came before."""
     in_file = Window.partitionBy("file_name").orderBy("split")
+    fresh, continued = F.col("ends_open_fresh"), F.col("ends_open_continued")
+    as_set = F.when(fresh == continued, fresh.cast("int") + F.col("flips"))
+    ends_open = (F.zeroifnull(F.last(as_set, True).over(in_file)) + F.col("flips")) % 2 == 1
+    closes_later = F.expr("lead(first_closes) IGNORE NULLS").over(in_file).eqNullSafe(True)
+    swallowed = F.when(F.col("runs_on"), F.col("tail_lines")).otherwise(0)
     splits = (
-        _chained(lines.withColumns(_effect_of_line()), Window.partitionBy(_SPLIT).orderBy("place"))
-        .groupBy(_SPLIT)
-        .agg(
-            *(F.max_by(name, "place").alias(name) for name in ("fixed", "flips")),
-            F.count("*").alias("lines"),
-            F.max("place").alias("last_place"),
-            F.max(decisive).alias("last_decisive"),
-            F.min_by("closes", decisive).alias("first_closes"),
-        )
-    )
-    return (
-        _chained(splits, in_file)
-        .withColumn("line_shift", F.sum("lines").over(in_file) - F.col("last_place"))
-        .withColumn("last_decisive", F.col("last_decisive") + F.col("line_shift"))
-        .select(
-            *(*_SPLIT, "line_shift"),
-            F.lag(_is_open_after(F.lit(False)), 1, False).over(in_file).alias("open_at_start"),
-            _previous("last_decisive", in_file).alias("decisive_before"),
-            _next("first_closes", in_file).alias("closes_after"),
-        )
-    )
-
-
-def _assemble(lines: DataFrame) -> DataFrame:
-    """Join the lines of quotes that do close. A record belongs to the split where it starts."""
-    order = Window.partitionBy(_SPLIT).orderBy("place")
-    line_no, closes = F.col("place") + F.col("line_shift"), F.col("closes")
-    open_after = _is_open_after(F.col("open_at_start"))
-    open_before = F.coalesce(F.lag(open_after).over(order), "open_at_start")
-    closes_later = F.coalesce(_next("closes", order), "closes_after", F.lit(False))
-    continues = open_before & F.coalesce(closes, closes_later)
-    opener = F.coalesce(_previous("decisive", order), "decisive_before")
-    placed = (
-        _chained(lines.withColumns(_effect_of_line()), order)
-        .withColumn("decisive", F.when(closes.isNotNull(), line_no))
-        .select(
-            *(*_SPLIT, "text", line_no.alias("line_no")),
-            F.when(continues, opener).otherwise(line_no).alias("first_line"),
-            (continues | (open_after & closes_later)).alias("is_part"),
-        )
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
-    joined = (
-        placed.where("is_part")
-        .groupBy("file_name", "first_line")
-        .agg(F.min("split").alias("split"), F.array_join(in_order, "\n").alias("text"))
-    )
-    records = placed.where(~F.col("is_part")).select(joined.columns).unionByName(joined)
-    return records.withColumn("record_text", _without_line_end(F.col("text"))).drop("text")
-
-
-def _numbered(records: DataFrame) -> DataFrame:
-    """Add `record_no` and `row_id`, by ranking within splits and shifting each to its place."""
-    count, is_header = F.col("count"), (F.col("split") == 0).cast("int")
-    in_file = Window.partitionBy("file_name").orderBy("split")
-    shifts = (
-        records.groupBy(_SPLIT)
-        .count()
-        .select(
-            *_SPLIT,
-            (F.sum(count).over(in_file) - count).alias("records_before"),
-            (F.sum(count - is_header).over(Window.orderBy(_SPLIT)) - count).alias("rows_before"),
-        )
-    )
-    rank = F.row_number().over(Window.partitionBy(_SPLIT).orderBy("first_line"))
-    return records.join(F.broadcast(shifts), _SPLIT).select(
-        (F.col("rows_before") + rank).alias("row_id"),
-        *_SPLIT,
-        (F.col("records_before") + rank).alias("record_no"),
-        *("first_line", "record_text"),
+        summaries.withColumn("flips", F.count_if(fresh & ~continued).over(in_file))
+        .withColumn("runs_on", ends_open & closes_later)
+        .withColumn("continued", F.lag("runs_on", 1, False).over(in_file))
+        .withColumn("records", _in_its_case("records") - swallowed)
     )
+    before = [
+        (F.sum(name).over(in_file) - F.col(name)).alias(f"{name}_before")
+        for name in ("lines", "records")
+    ]
+    splits = splits.select(*_SPLIT, "continued", "runs_on", "records", *before)
+    data_rows = F.col("records") - (F.col("split") == 0).cast("int")
+    return running_totals(splits, _SPLIT, {"rows_through": data_rows}).drop("rows_through_overall")

@@ -37,8 +37,8 @@ def read_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
 
 def first_records(records: DataFrame) -> DataFrame:
-    """The headers among `read_files`. Only the first split of each file is searched."""
-    return records.where((F.col("split") == 0) & (F.col("record_no") == 1))
+    """The headers among `read_files`. Only the start of each file is searched."""
+    return records.where((F.col("split") == 0) & (F.col("split_line") == 1))
 
 
 def recover(records: DataFrame, quarantine_folder: str) -> DataFrame:
@@ -151,12 +151,18 @@ def rejected_records(classified: DataFrame) -> DataFrame:
 def quarantine(classified: DataFrame, folder: str) -> None:
     """Add the `rejected_records` to the table in `folder`, unless it holds them already."""
     rejected, table = rejected_records(classified), BatchTable(classified.sparkSession, folder)
-    if table.batches():
-        place = F.coalesce("first_line", "row_id").alias("place")
-        identity = F.struct(*FILE, place, "record_text").alias("identity")
-        held = table.read().select(identity)
-        rejected = rejected.select("*", identity).join(held, "identity", "left_anti")
-    table.append(table.next_batch(), rejected.select(*QUARANTINE_COLUMNS))
+    held = table.read() if table.batches() else None
+    table.append(table.next_batch(), not_yet_held(rejected, held))
+
+
+def not_yet_held(rejected: DataFrame, held: DataFrame | None) -> DataFrame:
+    """The rejected records that a quarantine does not have at the same place of the same file."""
+    if held is None:
+        return rejected
+    place = F.coalesce("first_line", "row_id").alias("place")
+    identity = F.struct(*FILE, place, "record_text").alias("identity")
+    new = rejected.select("*", identity).join(held.select(identity), "identity", "left_anti")
+    return new.drop("identity")
 
 
 def receive(records: DataFrame, feeds: Sequence[Feed], quarantine_folder: str) -> list[DataFrame]:

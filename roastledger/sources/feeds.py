@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from roastledger.functions.text import null_if_missing, parse_number
+from roastledger.sources.folders import literal
 
 
 class InputError(ValueError):
@@ -124,4 +125,4 @@ DELIVERIES = Feed(
 
 def read_parquet_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """Read `<folder>/<table>.parquet` and check its columns."""
-    return feed.check(spark.read.parquet(f"{folder}/{feed.table}.parquet"))
+    return feed.check(spark.read.parquet(literal(f"{folder}/{feed.table}.parquet")))

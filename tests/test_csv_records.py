@@ -14,6 +14,7 @@ from roastledger.sources.csv_records import read_records
 from roastledger.sources.deliveries import read_files, recover
 from roastledger.sources.feeds import CUSTOMERS, TRANSACTIONS
 from roastledger.sources.tables import BatchTable
+from tests.event_log import logged_tasks
 from tests.support import assert_rows
 
 FIELD = r'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
@@ -39,14 +40,18 @@ def small_splits(spark, size: int):
     return session_conf(spark, {f"spark.sql.files.{key}": value for key, value in sizes.items()})
 
 
-def test_random_text_in_many_splits_is_cut_as_if_read_from_the_top(spark, tmp_path):
+@pytest.mark.parametrize(("split_bytes", "batch_lines"), [(37, 10_000), (400, 5)])
+def test_random_text_in_many_splits_is_cut_as_if_read_from_the_top(
+    spark, tmp_path, split_bytes, batch_lines
+):
     chance, expected = random.Random(0), []
     stocks = ['"""\n\n,,aé\r', ['"\n', 'a,"\r\n', "a\n", "\n", '",b\n'], ["a\n"] * 30 + ['"\n']]
     for name, stock in enumerate(stocks * 3):
         text = "\N{BYTE ORDER MARK}" * (name % 2) + "".join(chance.choices(stock, k=400)) + "\n"
         (tmp_path / f"{name}.csv").write_bytes(text.encode())
         expected += [(f"{name}.csv", *record) for record in plain_records(text)]
-    with small_splits(spark, 37):
+    batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_lines)}
+    with small_splits(spark, split_bytes), session_conf(spark, batches):
         records = read_records(spark, str(tmp_path)).collect()
     found = [(r.file_name[-5:], r.record_no, r.first_line, r.record_text) for r in records]
     assert_rows(found, expected)
@@ -65,6 +70,22 @@ def test_one_file_is_read_by_many_tasks_with_quoted_breaks_across_their_borders(
     assert_rows(rows, [(n, id or None, "2016-01-01") for n, id in enumerate(ids, 1)])
 
 
+def test_only_records_across_a_border_are_shuffled(spark, tmp_path):
+    lines = [HEADER, *(sale(n, note=b'"two\nlines"') for n in range(1, 20_001))]
+    (tmp_path / "sales.csv").write_bytes(b"\n".join(lines))
+    with small_splits(spark, 100_000), logged_tasks(spark, tmp_path / "log") as tasks:
+        rows = read_csv_feed(spark, f"{tmp_path}/sales.csv", TRANSACTIONS)
+    assert sum(task.shuffled for task in tasks) < 200
+    expected = [(n, f"K{n}", "two\nlines") for n in range(1, 20_001)]
+    assert_rows(rows.select("row_id", "sku", "note"), expected)
+
+
+def test_a_path_is_a_name_and_not_a_pattern(spark, tmp_path):
+    for number, name in enumerate(["sales1.csv", "sales[1].csv", "{a,b} *?.csv"]):
+        (tmp_path / name).write_bytes(HEADER + b"\n" + sale(number))
+        assert read_csv_feed(spark, str(tmp_path / name), TRANSACTIONS).first().sku == f"K{number}"
+
+
 def test_line_ends_may_be_mixed_and_quoted_ones_are_kept(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(HEADER + b"\r\n" + b"\n".join(map(sale, range(1, 101))))
     (tmp_path / "b.csv").write_bytes(HEADER + b"\n" + sale(101) + b"\r\n" + sale(102) + b"\r\n")

@@ -1,4 +1,4 @@
-"""Three ways of keeping plain Parquet folders between runs.
+"""Four ways of keeping plain Parquet folders between runs.
 
 Every write goes to a draft and becomes visible in one rename, so an interrupted job leaves the
 earlier state readable, and nothing already stored is overwritten or deleted. Each folder takes
@@ -11,12 +11,22 @@ import json
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roastledger.operators.dedup import keep_last
-from roastledger.sources.folders import child_names, exists, publishing, read_text, write_text
+from roastledger.sources.folders import (
+    child_names,
+    exists,
+    literal,
+    publishing,
+    read_text,
+    write_text,
+)
 
 # A partitioned batch without rows has no data file to take its schema from.
 _SCHEMA_FILE = "_schema.json"
@@ -29,7 +39,10 @@ def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
 
 @dataclass(frozen=True)
 class TableSet:
-    """Tables that belong together and are replaced together, in `<folder>/version=<number>`."""
+    """Tables that belong together and change together, in `<folder>/version=<number>`.
+
+    A version need only hold the tables that it replaces or adds to.
+    """
 
     spark: SparkSession
     folder: str
@@ -40,20 +53,94 @@ class TableSet:
     def path(self, version: int) -> str:
         return f"{self.folder}/version={version}"
 
-    def _newest(self) -> int:
-        return max(self.versions(), default=-1)
+    def next_number(self) -> int:
+        return max(self.versions(), default=-1) + 1
 
     def exists(self) -> bool:
-        return self._newest() >= 0
+        return self.next_number() > 0
 
     def next_version(self) -> AbstractContextManager[str]:
-        """A folder to write every table into; it becomes the set once the block succeeds."""
-        return publishing(self.spark, self.folder, f"version={self._newest() + 1}")
+        """A folder to write the changed tables into; it joins the set once the block succeeds."""
+        return publishing(self.spark, self.folder, f"version={self.next_number()}")
+
+    def latest(self, name: str) -> str | None:
+        """The path of a table in the newest version that holds it."""
+        paths = (f"{self.path(version)}/{name}" for version in reversed(self.versions()))
+        return next((path for path in paths if exists(self.spark, path)), None)
 
     def read(self, name: str) -> DataFrame:
-        if (version := self._newest()) < 0:
+        """A table that versions replace, as it is now."""
+        if (path := self.latest(name)) is None:
             raise FileNotFoundError(f"Nothing has been stored in {self.folder} yet")
-        return self.spark.read.parquet(f"{self.path(version)}/{name}")
+        return self.spark.read.parquet(literal(path))
+
+    def read_all(self, name: str, versions: Sequence[int] | None = None) -> DataFrame | None:
+        """The rows that these versions, by default all, added to a table; None if none did."""
+        versions = self.versions() if versions is None else versions
+        paths = [f"{self.path(version)}/{name}" for version in versions]
+        held = [literal(path) for path in paths if exists(self.spark, path)]
+        return self.spark.read.parquet(*held) if held else None
+
+    def write_note(self, draft: str, name: str, content: Any) -> None:
+        """Keep a little JSON with the version that is being written."""
+        write_text(self.spark, f"{draft}/{name}.json", json.dumps(content))
+
+    def read_note(self, name: str) -> Any:
+        """The latest note of that name; None if there is none."""
+        path = self.latest(f"{name}.json")
+        return path and json.loads(read_text(self.spark, path))
+
+
+def months_of(rows: DataFrame) -> list[date]:
+    """The distinct values of `month_end`."""
+    return sorted(rows.agg(F.collect_set("month_end")).first()[0])
+
+
+@dataclass(frozen=True)
+class MonthlyTable:
+    """A table of a `TableSet`, with a `month_end`, of which a version rewrites only some months.
+
+    A note beside it says which version holds each month.
+    """
+
+    tables: TableSet
+    name: str
+
+    def exists(self) -> bool:
+        return self.tables.read_note(self.name) is not None
+
+    def read(self, months: Sequence[date] | None = None) -> DataFrame:
+        """The given months, by default all. No other month's files are listed or opened."""
+        if (layout := self.tables.read_note(self.name)) is None:
+            raise FileNotFoundError(f"Nothing has been stored in {self.tables.folder} yet")
+        return self._open(layout, months, {})
+
+    def rewrite(
+        self, draft: str, rows: DataFrame, months: Sequence[date] | None = None
+    ) -> DataFrame:
+        """Put the rows in place of these months, by default of all; returns the whole new table."""
+        version, holders = self.tables.next_number(), {}
+        if months is not None and (earlier := self.tables.read_note(self.name)):
+            replaced = set(map(str, months))
+            holders = {m: held for m, held in earlier["holders"].items() if m not in replaced}
+        by_month = rows.withColumn("of", F.col("month_end")).hint("rebalance", "of")
+        by_month.write.partitionBy("of").parquet(f"{draft}/{self.name}")
+        for folder in child_names(self.tables.spark, f"{draft}/{self.name}"):
+            if folder.startswith("of="):
+                holders[folder.removeprefix("of=")] = version
+        layout = {"schema": rows.schema.jsonValue(), "holders": holders}
+        self.tables.write_note(draft, self.name, layout)
+        return self._open(layout, None, {version: draft})
+
+    def _open(
+        self, layout: dict, months: Sequence[date] | None, drafts: dict[int, str]
+    ) -> DataFrame:
+        paths = [
+            literal(f"{drafts.get(version) or self.tables.path(version)}/{self.name}/of={month}")
+            for month, version in layout["holders"].items()
+            if months is None or date.fromisoformat(month) in months
+        ]
+        return self.tables.spark.read.schema(StructType.fromJson(layout["schema"])).parquet(*paths)
 
 
 @dataclass(frozen=True)
@@ -96,7 +183,8 @@ class BatchTable:
             raise FileNotFoundError(f"Nothing has been stored in {self.folder} yet")
         layout = json.loads(read_text(self.spark, f"{self.path(max(batches))}/{_SCHEMA_FILE}"))
         reader = self.spark.read.schema(StructType.fromJson(layout).add("batch", "long"))
-        return reader.option("basePath", self.folder).parquet(*map(self.path, batches))
+        paths = (literal(self.path(batch)) for batch in batches)
+        return reader.option("basePath", self.folder).parquet(*paths)
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ import pytest
 
 from roastledger import SalesAnalysis, build_session
 from roastledger.session import session_conf
+from roastledger.sources import folders
 from roastledger.sources.scratch import spool
 from tests import awkward
 from tests.support import data_folder
@@ -28,6 +29,21 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def interrupt(monkeypatch):
+    """Run an action, but kill it once its files are written and before they are published."""
+
+    def killed(*_):
+        raise KeyboardInterrupt
+
+    def run(action, *arguments):
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(folders, "_rename", killed)
+            action(*arguments)
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def awkward_folder(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")

@@ -17,7 +17,7 @@ from roastledger.sources.feeds import (
     SKU_LIST,
     TRANSACTIONS,
 )
-from roastledger.sources.scratch import scratch_folder, spool
+from roastledger.sources.scratch import release, scratch_folder, spool
 from roastledger.sources.tables import KeyedTable
 from roastledger.stores.catalog import CatalogStore
 from roastledger.stores.customers import CustomerRegister
@@ -29,27 +29,22 @@ from tests import shop
 from tests.support import assert_rows, frame, numbered, write_file
 
 
-@pytest.fixture
-def interrupt(monkeypatch):
-    """Run an action, but kill it once its files are written and before they are published."""
-
-    def killed(*_):
-        raise KeyboardInterrupt
-
-    def run(action, *arguments):
-        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-            patch.setattr(folders, "_rename", killed)
-            action(*arguments)
-
-    return run
-
-
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     folder = scratch_folder(spark, "test")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert folder.startswith(shared)
 
 
+def test_only_a_spool_of_this_run_can_be_released(spark, tmp_path):
+    rows = spool(spark.range(3))
+    file = rows.inputFiles()[0]
+    release(rows)
+    assert not folders.exists(spark, file)
+    with pytest.raises(KeyError):
+        folders.remove_temporary_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

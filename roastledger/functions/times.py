@@ -20,8 +20,30 @@ _ISO_TIME = (
 # 3/5/2016, then optionally 14:07.
 _US_TIME = r"^(\d\d?)/(\d\d?)/(?!0000)(\d{4})( \d\d?:\d\d)?\z"
 
-_FORM_PARTS = re.compile("(YYYY|MM?|DD?|HH?|SS?)")
-_PART_NAMES = {"Y": "year", "M": "month", "D": "day", "H": "hour", "S": "second"}
+MONTH_NAMES = (
+    *("January", "February", "March", "April", "May", "June"),
+    *("July", "August", "September", "October", "November", "December"),
+)
+# What each piece of a form stands for, and the text that it matches.
+_FORM_PIECES = {
+    "YYYY": ("year", r"(?!0000)\d{4}"),
+    "YY": ("year", r"\d\d"),
+    "MMMM": ("month", f"(?i:{'|'.join(MONTH_NAMES)})"),
+    "MMM": ("month", f"(?i:{'|'.join(name[:3] for name in MONTH_NAMES)})"),
+    "MM": ("month", r"\d\d"),
+    "M": ("month", r"\d\d?"),
+    "DD": ("day", r"\d\d"),
+    "D": ("day", r"\d\d?"),
+    "HH": ("hour", r"\d\d"),
+    "H": ("hour", r"\d\d?"),
+    "SS": ("second", r"\d\d"),
+    "S": ("second", r"\d\d?"),
+    "AM": ("half", "(?i:AM|PM)"),
+}
+_OPTIONAL = {"[": "(?:", "]": ")?"}
+_PARTS = ("year", "month", "day", "hour", "minute", "second", "half")
+# Two-digit years from this one on are in the twentieth century.
+_PIVOT_YEAR = 69
 
 
 def parse_wall_time(text: Column, further_forms: Sequence[str] = ()) -> Column:
@@ -42,31 +64,59 @@ def parse_wall_time(text: Column, further_forms: Sequence[str] = ()) -> Column:
 
 def parse_in_form(text: Column, form: str) -> Column:
     """The wall time if the whole text, outer spaces aside, is a possible time in the form."""
-    pattern, as_iso = compile_form(form)
+    return F.transform(F.array(parts_in_form(text, form)), lambda parts: time_from_parts(parts))[0]
+
+
+def parts_in_form(text: Column, form: str) -> Column:
+    """The texts of a time's seven parts, empty where unwritten; null if it has another form."""
+    pattern, as_parts = compile_form(form)
     trimmed = F.trim(text)
-    rewritten = F.when(trimmed.rlike(pattern), F.regexp_replace(trimmed, pattern, as_iso))
-    return rewritten.try_cast(_WALL_TIME)
+    listed = F.when(trimmed.rlike(pattern), F.regexp_replace(trimmed, pattern, as_parts))
+    return F.split(listed, ",")
+
+
+def time_from_parts(parts: Column, swapped: bool = False) -> Column:
+    """The time of `parts_in_form`, null if impossible. `swapped` exchanges month and day."""
+    year, month, day, *clock, half = (F.get(parts, place) for place in range(len(_PARTS)))
+    month, day = (day, month) if swapped else (month, day)
+    hour, minute, second = (F.concat(F.lit("0"), part).cast("int") for part in clock)
+    century = F.when(F.length(year) > 2, 0).when(year >= str(_PIVOT_YEAR), 1900).otherwise(2000)
+    names = F.lit([name[:3].lower() for name in MONTH_NAMES])
+    by_name = F.array_position(names, F.lower(F.left(month, F.lit(3)))).cast("int")
+    month = F.when(F.length(month) > 2, by_name).otherwise(month.cast("int"))
+    of_twelve = hour % 12 + F.when(F.upper(half) == "PM", 12).otherwise(0)
+    hour = F.when(half == "", hour).when(hour.between(1, 12), of_twelve)
+    numbers = (year.cast("int") + century, month, day.cast("int"), hour, minute, second)
+    return F.when((month <= 12) & (second < 60), F.try_make_timestamp_ntz(*numbers))
 
 
 def compile_form(form: str) -> tuple[str, str]:
-    """The pattern of a form such as `D.M.YYYY HH:MM:SS`, and the replacement that gives ISO.
+    """The pattern of a form such as `D.M.YYYY HH:MM`, and the replacement that lists its parts.
 
     A single letter stands for one or two digits. `M` is the minute if it follows the hour, and
-    otherwise the month. Every other character stands for itself.
+    otherwise the month. `MMM` and `MMMM` are English month names, `YY` is a year from 1969 to
+    2068, and `AM` is AM or PM. What stands in square brackets may be absent, and every other
+    character stands for itself.
     """
     pattern, parts = "", []
-    for piece in _FORM_PARTS.split(form):
-        if not _FORM_PARTS.fullmatch(piece):
-            pattern += re.escape(piece)
+    for piece in re.findall(f"{'|'.join(_FORM_PIECES)}|.", form, re.DOTALL):
+        if piece not in _FORM_PIECES:
+            pattern += _OPTIONAL.get(piece) or re.escape(piece)
             continue
-        is_minute = piece[0] == "M" and parts[-1:] == ["hour"]
-        parts.append("minute" if is_minute else _PART_NAMES[piece[0]])
-        pattern += {1: r"(\d\d?)", 2: r"(\d\d)", 4: r"(?!0000)(\d{4})"}[len(piece)]
-    groups = {part: f"${number}" for number, part in enumerate(parts, 1)}
-    if len(groups) < len(parts) or not {"year", "month", "day"} <= set(groups):
+        part, shape = _FORM_PIECES[piece]
+        parts.append("minute" if piece in ("M", "MM") and parts[-1:] == ["hour"] else part)
+        pattern += f"({shape})"
+    required = form
+    while (shorter := re.sub(r"\[[^][]*\]", "", required)) != required:
+        required = shorter
+    if set(required) & set(_OPTIONAL):
+        raise ValueError(f"The brackets of the time form {form!r} do not match")
+    if required != form:
+        compile_form(required)
+    if len(set(parts)) < len(parts) or not {"year", "month", "day"} <= set(parts):
         raise ValueError(f"The time form {form!r} needs YYYY, a month and a day, and no part twice")
-    clock = ":".join(groups.get(part, "00") for part in ("hour", "minute", "second"))
-    return rf"^{pattern}\z", "{year}-{month}-{day} ".format(**groups) + clock
+    groups = {part: f"${number}" for number, part in enumerate(parts, 1)}
+    return rf"^{pattern}\z", ",".join(groups.get(part, "") for part in _PARTS)
 
 
 def _parse_commonest_form(text: Column) -> Column:

@@ -108,6 +108,10 @@ class Settings:
     `input_paths` names a file or folder for some feeds, in place of the usual one in the input
     folder; a path is read as Parquet if it ends in `.parquet`, and as CSV otherwise. With a
     `quarantine` folder, unreadable CSV records are set aside there instead of stopping the job.
+
+    With `infer_times`, each export's way of writing times is worked out from its texts. With
+    `infer_types`, undeclared CSV columns get the types that their values allow. With an `archive`
+    folder, the sale lines come from there, and only from the files that the window needs.
     """
 
     window: DateWindow = field(default_factory=DateWindow)
@@ -115,6 +119,9 @@ class Settings:
     forecast_year: int = 2018
     input_paths: Mapping[str, str] = field(default_factory=dict)
     quarantine: str | None = None
+    infer_times: bool = False
+    infer_types: bool = False
+    archive: str | None = None
 
 
 DEFAULTS = Settings()

@@ -2,6 +2,7 @@
 
 A job's outputs appear together under `<output folder>/current`, or not at all. Running it again
 replaces them, so after a stop it is simply started again. Give each job its own output folder.
+That takes a rename; `release_dashboard` does without, and writes one named file per output.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 import logging
 from contextlib import AbstractContextManager
 from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +19,20 @@ from roastledger.analysis import SalesAnalysis
 from roastledger.functions.channels import CHANNELS
 from roastledger.functions.numbers import total
 from roastledger.models import two_stage
+from roastledger.operators.months import monthly_totals
 from roastledger.operators.sizing import stored
+from roastledger.plans.matching import join_coverage
+from roastledger.plans.sales import is_documented
+from roastledger.plans.series import pounds_and_customers
 from roastledger.plans.skus import DIMENSION_COLUMNS
-from roastledger.plans.summaries import SUMMARY_KEYS
-from roastledger.plans.totals import weigh_totals
+from roastledger.plans.summaries import SUMMARY_KEYS, summarise_totals
+from roastledger.plans.totals import monthly_figures
 from roastledger.settings import DEFAULTS, Settings
 from roastledger.sources.csv_files import read_csv_text, write_csv
 from roastledger.sources.feeds import FEEDS, require_columns
 from roastledger.sources.folders import publishing
-from roastledger.sources.parallel import side_by_side
+from roastledger.sources.parallel import at_once, side_by_side
+from roastledger.sources.releases import Release, Releases
 from roastledger.sources.scratch import checkpoint, save
 
 log = logging.getLogger(__name__)
@@ -35,6 +41,7 @@ log = logging.getLogger(__name__)
 Report = dict[str, Any]
 
 CURRENT = "current"
+DIMENSION_FILE = "encoded_SKUs.csv"
 
 # The outputs of a full run, each with the column that holds its pounds.
 POUNDS_COLUMNS = {
@@ -55,6 +62,15 @@ _DIMENSION_TYPES = {
 _SUMMARY_TYPES = {"year": "int", "month": "int", "sales": "double", "unit_price": "double"}
 
 
+class Results(NamedTuple):
+    """The tables from which all outputs and control figures of a full run follow."""
+
+    dimension: DataFrame
+    summaries: DataFrame
+    monthly_figures: DataFrame
+    customer_growth: DataFrame
+
+
 def replacing_outputs(spark: SparkSession, output_folder: str) -> AbstractContextManager[str]:
     """A draft folder that becomes `<output_folder>/current` once the block succeeds."""
     return publishing(spark, output_folder, CURRENT, replace=True)
@@ -63,7 +79,7 @@ def replacing_outputs(spark: SparkSession, output_folder: str) -> AbstractContex
 def export_dimension(analysis: SalesAnalysis, output_folder: str) -> None:
     """Publish the SKU dimension as the CSV output `sku_dimension`."""
     with replacing_outputs(analysis.spark, output_folder) as draft:
-        _write_dimension(analysis, draft)
+        _write_dimension(analysis.dimension, draft)
 
 
 def export_fact(analysis: SalesAnalysis, output_folder: str, channel: str | None = None) -> Report:
@@ -77,16 +93,33 @@ def export_fact(analysis: SalesAnalysis, output_folder: str, channel: str | None
 def export_summaries(analysis: SalesAnalysis, output_folder: str) -> DataFrame:
     """Publish the dashboard feed as the CSV outputs `b2c`, `b2b` and `retail`; return its rows."""
     with replacing_outputs(analysis.spark, output_folder) as draft:
-        return _write_summaries(analysis, draft)
+        return _write_summaries(analysis.summaries, draft)
 
 
 def export_forecast(analysis: SalesAnalysis, output_folder: str) -> Report:
     """Publish the CSV outputs `b2b_monthly_series` and `b2b_forecast`."""
     with replacing_outputs(analysis.spark, output_folder) as draft:
-        fits = _write_forecast(analysis, draft)
+        fits = _write_forecast(analysis.wholesale_series, analysis.settings, draft)
     return _reported(output_folder, fits=fits)
 
 
+def release_dashboard(analysis: SalesAnalysis, folder: str, number: int | None = None) -> Release:
+    """Publish `b2c.csv`, `b2b.csv`, `retail.csv` and the SKU dimension as one of the `Releases`.
+
+    The channel files are sorted by their groups. The dimension lists the documented SKUs first,
+    and keeps the order of the SKU list otherwise.
+    """
+    dimension = stored(analysis.dimension)
+    summaries = checkpoint(analysis.using(dimension).summaries)
+    outputs = {
+        f"{channel}.csv": _channel_file(summaries.orderBy(*SUMMARY_KEYS), channel)
+        for channel in CHANNELS
+    }
+    listed = dimension.orderBy(~is_documented(), "sku_row_id").select(*DIMENSION_COLUMNS)
+    outputs[DIMENSION_FILE] = listed.drop("sku_row_id")
+    return Releases(analysis.spark, folder).publish(outputs, number)
+
+
 def full_run(
     spark: SparkSession, input_folder: str | None, output_folder: str, settings: Settings = DEFAULTS
 ) -> Report:
@@ -97,43 +130,58 @@ def full_run(
     """
     analysis = SalesAnalysis.from_folder(spark, input_folder, settings)
     analysis.inputs(*FEEDS)
-    analysis = analysis.using(stored(analysis.dimension), totals=stored(analysis.totals))
+    dimension, totals = at_once(
+        spark, lambda: stored(analysis.dimension), lambda: stored(analysis.totals)
+    )
+    figures = checkpoint(monthly_figures(totals, dimension))
+    summaries = summarise_totals(totals, dimension)
+    results = Results(dimension, summaries, figures, analysis.customer_growth)
     with replacing_outputs(spark, output_folder) as draft:
-        figures = write_outputs(analysis, draft)
-    return _reported(output_folder, **figures)
+        report = write_outputs(results, settings, draft)
+    return _reported(output_folder, **report)
 
 
-def write_outputs(analysis: SalesAnalysis, folder: str) -> Report:
+def write_outputs(results: Results, settings: Settings, folder: str) -> Report:
     """Write the six outputs side by side, and return coverage, channel sizes and fitted lines."""
-    writers = (_write_forecast, _write_summaries, _write_dimension)
-    fits, *_ = side_by_side(analysis.spark, lambda write: write(analysis, folder), writers)
-    by_channel = weigh_totals(analysis.totals, analysis.dimension).groupBy("channel")
-    sizes = dict(by_channel.sum("lines").collect())
-    return {
-        "coverage": analysis.coverage.first().asDict(),
-        "channel_rows": {channel: sizes.get(channel, 0) for channel in CHANNELS},
-        "fits": fits,
-    }
+    figures = results.monthly_figures
+    wholesale = figures.where((F.col("channel") == "b2b") & (F.col("fact_rows") > 0))
+    pounds = monthly_totals(wholesale, "lbs", (), "month_end")
+    fits, coverage, sizes, *_ = at_once(
+        figures.sparkSession,
+        lambda: _write_forecast(
+            pounds_and_customers(pounds, results.customer_growth), settings, folder
+        ),
+        lambda: join_coverage(figures).first().asDict(),
+        lambda: dict(figures.groupBy("channel").agg(F.expr("sum(lines * fact_rows)")).collect()),
+        lambda: _write_summaries(results.summaries, folder),
+        lambda: _write_dimension(results.dimension, folder),
+    )
+    channel_rows = {channel: sizes.get(channel, 0) for channel in CHANNELS}
+    return {"coverage": coverage, "channel_rows": channel_rows, "fits": fits}
+
+
+def _write_dimension(dimension: DataFrame, folder: str) -> None:
+    write_csv(dimension.select(*DIMENSION_COLUMNS), f"{folder}/sku_dimension")
 
 
-def _write_dimension(analysis: SalesAnalysis, folder: str) -> None:
-    write_csv(analysis.dimension.select(*DIMENSION_COLUMNS), f"{folder}/sku_dimension")
+def _channel_file(summaries: DataFrame, channel: str) -> DataFrame:
+    unused = ("channel",) if channel == "b2c" else ("channel", "source")
+    return summaries.where(F.col("channel") == channel).drop(*unused)
 
 
-def _write_summaries(analysis: SalesAnalysis, folder: str) -> DataFrame:
-    ordered = checkpoint(analysis.summaries.orderBy(*SUMMARY_KEYS))
+def _write_summaries(summaries: DataFrame, folder: str) -> DataFrame:
+    ordered = checkpoint(summaries.drop("fact_rows").orderBy(*SUMMARY_KEYS))
 
     def write(channel: str) -> None:
-        unused = ("channel",) if channel == "b2c" else ("channel", "source")
-        write_csv(ordered.where(F.col("channel") == channel).drop(*unused), f"{folder}/{channel}")
+        write_csv(_channel_file(ordered, channel), f"{folder}/{channel}")
 
-    side_by_side(analysis.spark, write, CHANNELS)
+    side_by_side(summaries.sparkSession, write, CHANNELS)
     return ordered
 
 
-def _write_forecast(analysis: SalesAnalysis, folder: str) -> list[Report]:
-    series = checkpoint(analysis.wholesale_series)
-    forecast = two_stage.forecast(series, analysis.settings)
+def _write_forecast(series: DataFrame, settings: Settings, folder: str) -> list[Report]:
+    series = checkpoint(series)
+    forecast = two_stage.forecast(series, settings)
     write_csv(series.orderBy("month_end"), f"{folder}/b2b_monthly_series")
     write_csv(forecast.orderBy("month_index"), f"{folder}/b2b_forecast")
     return [line.asDict() for line in two_stage.fit_report(series).collect()]

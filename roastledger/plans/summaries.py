@@ -10,7 +10,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from roastledger.functions.channels import consumer_source_label
@@ -45,22 +45,31 @@ def monthly_summaries(sales: DataFrame) -> DataFrame:
     )
 
 
-def summarise_totals(totals: DataFrame, dimension: DataFrame) -> DataFrame:
-    """`monthly_summaries` from `total_lines`, with the number of `fact_rows` behind each mean."""
+def by_summary_group(totals: DataFrame, dimension: DataFrame) -> GroupedData:
+    """Rows per SKU and month, once for each listing that the dashboard shows, by its groups."""
     shown = dimension.select("sku", "unit_lbs", *PRODUCT_FILTERS).dropna().where("unit_lbs != 0")
-    priced = totals.where(F.isnotnull("channel") & (F.col("priced_lines") > 0))
     return (
-        priced.join(shown, "sku")
+        totals.where(F.isnotnull("channel"))
+        .join(shown, "sku")
         .withColumns({"year": F.year("month_end"), "month": F.month("month_end")})
         .groupBy(*SUMMARY_KEYS)
-        .agg(
-            F.sum(F.col("priced_quantity") * F.col("unit_lbs")).alias("sales"),
-            (F.sum(F.try_divide("prices", "unit_lbs")) / F.sum("priced_lines")).alias("unit_price"),
-            F.sum("priced_lines").alias("fact_rows"),
-        )
     )
 
 
+def summarise_totals(totals: DataFrame, dimension: DataFrame) -> DataFrame:
+    """`monthly_summaries` from `total_lines`, with the number of `fact_rows` behind each mean."""
+    return by_summary_group(totals.where(F.col("priced_lines") > 0), dimension).agg(
+        F.sum(F.col("priced_quantity") * F.col("unit_lbs")).alias("sales"),
+        (F.sum(F.try_divide("prices", "unit_lbs")) / F.sum("priced_lines")).alias("unit_price"),
+        F.sum("priced_lines").alias("fact_rows"),
+    )
+
+
+def summary_month() -> Column:
+    """The `month_end` of a summary row."""
+    return month_end(F.make_date("year", "month", F.lit(1)))
+
+
 def rollups(sales: DataFrame) -> DataFrame:
     """Totals for every combination of the dashboard's six filters; null stands for "all".
 

@@ -7,7 +7,7 @@ the totals stay valid when the catalog or the SKU list is revised.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from roastledger.functions.channels import consumer_source_label
@@ -19,23 +19,26 @@ _KEYS = ("sku", "month_end", "channel", "source")
 _SUMS = ("lines", "quantity", "priced_lines", "priced_quantity", "prices")
 
 
-def total_lines(lines: DataFrame, window: DateWindow = DEFAULTS.window) -> DataFrame:
-    """Count and sum the analysed lines. A priced line has both a quantity and a price.
+def is_priced() -> Column:
+    """Whether a cleaned line has both a quantity and a price."""
+    return F.isnotnull("quantity") & F.isnotnull("price")
 
-    `channel` is null for lines outside the channels, and `source` is the dashboard's label.
-    """
-    priced = F.isnotnull("quantity") & F.isnotnull("price")
+
+def by_sku_and_month(lines: DataFrame, time: str = "created_at") -> GroupedData:
+    """`channel` is null for lines outside the channels, and `source` is the dashboard's label."""
     source = consumer_source_label(F.col("source")).alias("source")
-    return (
-        with_channel(analysed_lines(lines, window))
-        .groupBy("sku", month_end(), "channel", source)
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum("quantity").alias("quantity"),
-            F.count_if(priced).alias("priced_lines"),
-            F.sum(F.when(priced, F.col("quantity"))).alias("priced_quantity"),
-            F.sum(F.when(priced, F.col("price"))).alias("prices"),
-        )
+    return with_channel(lines).groupBy("sku", month_end(time), "channel", source)
+
+
+def total_lines(lines: DataFrame, window: DateWindow = DEFAULTS.window) -> DataFrame:
+    """Count and sum the analysed lines `by_sku_and_month`, and the priced ones apart."""
+    priced = is_priced()
+    return by_sku_and_month(analysed_lines(lines, window)).agg(
+        F.count("*").alias("lines"),
+        F.sum("quantity").alias("quantity"),
+        F.count_if(priced).alias("priced_lines"),
+        F.sum(F.when(priced, F.col("quantity"))).alias("priced_quantity"),
+        F.sum(F.when(priced, F.col("price"))).alias("prices"),
     )
 
 
@@ -48,3 +51,18 @@ def weigh_totals(totals: DataFrame, dimension: DataFrame) -> DataFrame:
     """What `build_fact` does for lines: one row per total and weighed listing, with its `lbs`."""
     weighed = totals.join(dimension.where(F.isnotnull("unit_lbs")), "sku")
     return weighed.withColumn("lbs", F.col("unit_lbs") * F.col("quantity"))
+
+
+def monthly_figures(totals: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The `lines` and `lbs` of each month and channel, by the `fact_rows` that a line makes.
+
+    Join coverage, channel sizes and the monthly pounds all follow from this small table.
+    """
+    listings = dimension.groupBy("sku").agg(
+        F.count("unit_lbs").alias("fact_rows"), F.sum("unit_lbs").alias("unit_lbs")
+    )
+    return (
+        totals.join(listings, "sku", "left")
+        .groupBy("month_end", "channel", F.zeroifnull("fact_rows").alias("fact_rows"))
+        .agg(F.sum("lines").alias("lines"), F.sum(F.expr("unit_lbs * quantity")).alias("lbs"))
+    )

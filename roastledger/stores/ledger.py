@@ -3,21 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastledger import exports
 from roastledger.analysis import SalesAnalysis
-from roastledger.operators.lookup import lookup_join
-from roastledger.operators.sizing import stored
-from roastledger.plans.totals import add_totals, total_lines
+from roastledger.plans.revisions import apply_delivery
+from roastledger.plans.summaries import PRODUCT_FILTERS, summarise_totals, summary_month
+from roastledger.plans.totals import add_totals, monthly_figures, total_lines
 from roastledger.settings import DEFAULTS, Settings
 from roastledger.sources import deliveries
-from roastledger.sources.feeds import FEEDS, TRANSACTIONS, Feed
-from roastledger.sources.parallel import side_by_side
-from roastledger.sources.scratch import save, spool
-from roastledger.sources.tables import TableSet
+from roastledger.sources.feeds import (
+    CUSTOMERS,
+    FEEDS,
+    SKU_DETAIL,
+    SKU_HEADER,
+    SKU_LIST,
+    TRANSACTIONS,
+    Feed,
+    InputError,
+)
+from roastledger.sources.inputs import with_standard_times
+from roastledger.sources.intake import FileRegister, Intake
+from roastledger.sources.parallel import at_once, side_by_side
+from roastledger.sources.scratch import checkpoint, save
+from roastledger.sources.tables import MonthlyTable, TableSet, months_of
+
+# Rows of these feeds only ever add up, so a file of theirs may grow but not change.
+_APPEND_ONLY = (TRANSACTIONS.name, CUSTOMERS.name)
 
 
 class Ledger:
@@ -25,85 +41,165 @@ class Ledger:
 
     Each refresh is one version: the rows it brought, the files it loaded, the records it set aside
     and its outputs. All appear in one rename, so a failed refresh leaves the last one in place and
-    is simply run again. Sale lines are read once, when they arrive. After that their totals per
-    SKU and month stand in for them, also when a revised catalog changes past sales.
+    is simply run again.
+
+    A refresh redoes only what its delivery touches. Sale lines are read once, into totals per SKU
+    and month. New lines rewrite their own months, and a revised product the months in which its
+    SKUs sold. The dimension and the customer count stay until their own feeds bring something.
+    Only a change of the window or the time forms has the stored lines totalled again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
         self._spark = spark
         self._tables = TableSet(spark, folder)
+        self._files = FileRegister(self._tables)
         self._settings = settings
 
     def exists(self) -> bool:
         return self._tables.exists()
 
-    def found(self, analysis: SalesAnalysis) -> exports.Report:
-        """Store the five raw inputs and publish their outputs, unless that has been done."""
+    def found(
+        self, analysis: SalesAnalysis, csv_paths: Mapping[str, str] | None = None
+    ) -> exports.Report:
+        """Store the five raw inputs and publish their outputs, unless that has been done.
+
+        `csv_paths` names the files that they were read from, by feed, so that such a file brings
+        only its new records when it is delivered later.
+        """
         if self.exists():
             return {}
         inputs = dict(zip(FEEDS, analysis.inputs(*FEEDS)))
         with self._tables.next_version() as draft:
-            inputs = self._save(inputs, draft)
-            saved = SalesAnalysis(self._spark, inputs.get, self._settings)
-            return self._publish(saved, saved.totals, draft)
+            if csv_paths:
+                records = deliveries.read_files(self._spark, csv_paths)
+                self._files.record(self._files.take_in(records), draft)
+            return self._update(self._save(inputs, draft), draft)
 
-    def refresh(self, records: DataFrame) -> exports.Report:
-        """Take in the files of a table like `csv_records` that are not loaded yet, and republish.
+    def refresh(self, records: DataFrame | None = None) -> exports.Report:
+        """Take in what is new in a table like `csv_records` or in the settings, and republish.
 
-        A file is known by its feed and name. Of two revisions, the higher `row_id` is the later.
+        A file that has grown brings its tail. A sheet or SKU list that was saved over is a new
+        revision, in which the higher `row_id` is the later. A file of sales or sightings whose
+        loaded records have changed is refused, and with it the whole delivery.
         """
-        if (loaded := self.loaded_files()) is not None:
-            marked = lookup_join(records, loaded, deliveries.FILE, spread_by=["row_id"])
-            records = marked.where(F.isnull("last_row_id"))
-        classified = spool(deliveries.classify_records(records))
-        if classified.isEmpty():
+        intake = None if records is None else self._files.take_in(records)
+        brings_files = intake is not None and not intake.files.isEmpty()
+        if not brings_files and not self._changed_settings():
             return {}
         with self._tables.next_version() as draft:
-            files = classified.groupBy(*deliveries.FILE).agg(F.max("row_id").alias("last_row_id"))
-            files.write.parquet(f"{draft}/files")
-            deliveries.rejected_records(classified).write.parquet(f"{draft}/quarantine")
-            new = self._save({f: deliveries.typed_records(classified, f) for f in FEEDS}, draft)
-            new_totals = total_lines(new.pop(TRANSACTIONS), self._settings.window)
-
-            folders = [*map(self._tables.path, self._tables.versions()), draft]
-            first = SalesAnalysis(
-                self._spark, lambda feed: self._read(folders[:1], feed.table), self._settings
-            )
-            merged = first.with_deliveries({f: self._read(folders[1:], f.table) for f in new})
-            merged.inputs(*new)
-            return self._publish(merged, add_totals(self._tables.read("totals"), new_totals), draft)
+            return self._update(self._receive(intake, draft) if brings_files else {}, draft)
 
     def refresh_from_files(self, paths: Mapping[str, str]) -> exports.Report:
         """`refresh` from CSV files or folders, by feed name. They follow all earlier files."""
-        loaded = self.loaded_files()
-        last = 0 if loaded is None else loaded.agg(F.max("last_row_id")).first()[0]
+        if not paths:
+            return self.refresh()
         records = deliveries.read_files(self._spark, paths)
-        return self.refresh(records.withColumn("row_id", F.col("row_id") + last))
+        return self.refresh(self._files.after_earlier_files(records))
 
     def loaded_files(self) -> DataFrame | None:
-        """The feed and name of every delivered file that is in; None before the first."""
-        return self._delivered("files")
+        """The feed, name and record count of every file that is in; None before the first."""
+        return self._files.loaded()
 
     def quarantined(self) -> DataFrame | None:
-        """Every malformed or refused record, once; None before the first delivery."""
-        return self._delivered("quarantine")
+        """Every malformed or refused record, once; None before the first file."""
+        return self._files.quarantined()
 
     def outputs(self) -> str:
         """The folder whose `current` holds the latest CSV outputs. It never changes afterwards."""
         return self._tables.path(self._tables.versions()[-1])
 
-    def _delivered(self, name: str) -> DataFrame | None:
-        folders = [self._tables.path(version) for version in self._tables.versions()[1:]]
-        return self._read(folders, name) if folders else None
-
-    def _read(self, folders: list[str], name: str) -> DataFrame:
-        return self._spark.read.parquet(*(f"{folder}/{name}" for folder in folders))
-
-    def _save(self, inputs: Mapping[Feed, DataFrame], draft: str) -> dict[Feed, DataFrame]:
-        saved = side_by_side(self._spark, lambda f: save(inputs[f], f"{draft}/{f.table}"), FEEDS)
-        return dict(zip(FEEDS, saved))
-
-    def _publish(self, analysis: SalesAnalysis, totals: DataFrame, draft: str) -> exports.Report:
-        totals = save(totals, f"{draft}/totals")
-        analysis = analysis.using(stored(analysis.dimension), totals=totals)
-        return exports.write_outputs(analysis, f"{draft}/{exports.CURRENT}")
+    def _receive(self, intake: Intake, draft: str) -> dict[Feed, DataFrame]:
+        """Store the good records of the feeds that have any."""
+        changed = intake.files.where(F.col("rewritten") & F.col("feed").isin(*_APPEND_ONLY)).first()
+        if changed:
+            raise InputError(
+                f"{changed.file_name} no longer starts with the records that were loaded from it. "
+                "Deliver new records under a new name, or follow a re-sent export with `changes`."
+            )
+        self._files.record(intake, draft)
+        good = intake.classified.where(F.col("status") == "good")
+        present = good.agg(F.collect_set("feed")).first()[0]
+
+        def typed(feed: Feed) -> DataFrame:
+            rows = deliveries.typed_records(intake.classified, feed)
+            return with_standard_times(rows, feed, F.col("file_name"), self._settings)
+
+        return self._save({feed: typed(feed) for feed in FEEDS if feed.name in present}, draft)
+
+    def _save(self, rows: Mapping[Feed, DataFrame], draft: str) -> dict[Feed, DataFrame]:
+        saved = side_by_side(self._spark, lambda f: save(rows[f], f"{draft}/{f.table}"), list(rows))
+        return dict(zip(rows, saved))
+
+    def _described_settings(self) -> dict[str, str]:
+        return {n: repr(getattr(self._settings, n)) for n in ("window", "rules", "forecast_year")}
+
+    def _changed_settings(self) -> set[str]:
+        stored = self._tables.read_note("settings") or {}
+        return {name for name, now in self._described_settings().items() if stored.get(name) != now}
+
+    def _update(self, new: Mapping[Feed, DataFrame], draft: str) -> exports.Report:
+        """Bring the derived tables up to date with the new rows and settings, and publish."""
+        changed = self._changed_settings() | set(new)
+        merged = SalesAnalysis(self._spark, lambda feed: self._merged(feed, new), self._settings)
+
+        def kept_up(name: str, *depends_on: Feed | str) -> DataFrame:
+            if changed.isdisjoint(depends_on):
+                return self._tables.read(name)
+            return save(getattr(merged, name), f"{draft}/{name}")
+
+        products = ("rules", SKU_HEADER, SKU_DETAIL, SKU_LIST)
+        dimension, growth, (totals, stale) = at_once(
+            self._spark,
+            lambda: kept_up("dimension", *products),
+            lambda: kept_up("customer_growth", "window", CUSTOMERS),
+            lambda: self._update_totals(new.get(TRANSACTIONS), "window" in changed, draft),
+        )
+        if stale is not None and not changed.isdisjoint(products):
+            revised = _revised_skus(self._tables.read("dimension"), dimension)
+            stale = sorted({*stale, *months_of(totals.join(revised, "sku", "left_semi"))})
+
+        touched = totals if stale is None else totals.where(F.col("month_end").isin(stale))
+        anew = {
+            "summaries": summarise_totals(touched, dimension).select("*", summary_month()),
+            "figures": monthly_figures(touched, dimension),
+        }
+        summaries, figures = side_by_side(
+            self._spark,
+            lambda name: MonthlyTable(self._tables, name).rewrite(draft, anew[name], stale),
+            list(anew),
+        )
+        self._tables.write_note(draft, "settings", self._described_settings())
+        results = exports.Results(dimension, summaries.drop("month_end"), figures, growth)
+        report = exports.write_outputs(results, self._settings, f"{draft}/{exports.CURRENT}")
+        return {**report, "months_rewritten": "all" if stale is None else list(map(str, stale))}
+
+    def _update_totals(
+        self, lines: DataFrame | None, afresh: bool, draft: str
+    ) -> tuple[DataFrame, list[date] | None]:
+        """The totals as they will be, and the months in which they differ; None for all."""
+        table, window = MonthlyTable(self._tables, "totals"), self._settings.window
+        if afresh:
+            parts = [part for part in (*self._stored(TRANSACTIONS), lines) if part is not None]
+            totals = reduce(add_totals, (total_lines(part, window) for part in parts))
+            return table.rewrite(draft, totals), None
+        if lines is None:
+            return table.read(), []
+        added = checkpoint(total_lines(lines, window))
+        months = months_of(added)
+        return table.rewrite(draft, add_totals(table.read(months), added), months), months
+
+    def _stored(self, feed: Feed) -> tuple[DataFrame | None, DataFrame | None]:
+        """A feed's founding rows, and those that were delivered since."""
+        first, *later = self._tables.versions() or [0]
+        return self._tables.read_all(feed.table, [first]), self._tables.read_all(feed.table, later)
+
+    def _merged(self, feed: Feed, new: Mapping[Feed, DataFrame]) -> DataFrame:
+        first, *later = (rows for rows in (*self._stored(feed), new.get(feed)) if rows is not None)
+        return apply_delivery(feed, first, reduce(DataFrame.unionByName, later)) if later else first
+
+
+def _revised_skus(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The SKUs whose listings differ in anything that the outputs use."""
+    used = ("sku", "unit_lbs", *PRODUCT_FILTERS)
+    signed = before.select(*used, F.lit(-1).alias("sign")).union(after.select(*used, F.lit(1)))
+    return signed.groupBy(*used).agg(F.sum("sign").alias("net")).where("net != 0").select("sku")

@@ -6,7 +6,7 @@ point to through their subclass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roastledger.functions.products import blend_label, product_key, season_label
@@ -51,16 +51,8 @@ def describe_products(
         spread_by=["header_row_id"],
         match_nulls=True,
     )
-    sheet_type, blend = F.col("type"), blend_label(F.col("origin"))
     labelled = fill_costs(described, rules).withColumns(
-        {
-            "sku_index_length": F.length("sku_index"),
-            "roast_level": F.lower("roast_level"),
-            "type": season_label(sheet_type, blend),
-            "blend": blend,
-            "geisha": sheet_type.eqNullSafe("Geisha"),
-            "microlot": sheet_type.eqNullSafe("Microlot"),
-        }
+        {"sku_index_length": F.length("sku_index"), **product_labels()}
     )
     return labelled.select(
         *("header_row_id", "detail_row_id", "sku_index", "sku_index_length"),
@@ -68,6 +60,18 @@ def describe_products(
     )
 
 
+def product_labels() -> dict[str, Column]:
+    """What the catalog makes of a coffee's `origin`, `roast_level` and `type` in the sheet."""
+    sheet_type, blend = F.col("type"), blend_label(F.col("origin"))
+    return {
+        "roast_level": F.lower("roast_level"),
+        "type": season_label(sheet_type, blend),
+        "blend": blend,
+        "geisha": sheet_type.eqNullSafe("Geisha"),
+        "microlot": sheet_type.eqNullSafe("Microlot"),
+    }
+
+
 def _coffees(detail: DataFrame) -> DataFrame:
     coffees = detail.select(
         F.col("row_id").alias("detail_row_id"),

@@ -15,7 +15,7 @@ from roastledger.operators.sizing import stored
 from roastledger.plans import customers, matching, series, skus
 from roastledger.plans.catalog import describe_products, list_products
 from roastledger.plans.revisions import apply_delivery
-from roastledger.plans.sales import build_fact, select_channel, split_channels
+from roastledger.plans.sales import analysed_lines, build_fact, select_channel, split_channels
 from roastledger.plans.summaries import monthly_summaries, summarise_totals
 from roastledger.plans.totals import total_lines, weigh_totals
 from roastledger.settings import DEFAULTS, Settings
@@ -170,10 +170,11 @@ class SalesAnalysis:
     @cached_property
     def coverage(self) -> DataFrame:
         """One row: total, matched and unmatched lines and the percent matched."""
-        if self._given_totals is None:
-            return matching.join_coverage(self.marked_lines.withColumn("lines", F.lit(1)))
+        if (counts := self._given_totals) is None:
+            lines = analysed_lines(self.input(TRANSACTIONS), self.settings.window)
+            counts = lines.groupBy("sku").agg(F.count("*").alias("lines"))
         listings = matching.count_listings(self.weighed_skus)
-        return matching.join_coverage(self.totals.join(listings, "sku", "left"))
+        return matching.join_coverage(counts.join(listings, "sku", "left"))
 
     @cached_property
     def totals(self) -> DataFrame:
@@ -232,8 +233,9 @@ class SalesAnalysis:
         """The pounds of one channel or of all, from the totals unless a fact was given."""
         if self._given_fact is not None:
             return monthly_totals(self.channel(channel) if channel else self.sales, "lbs", keys)
-        weighed = weigh_totals(*self._beside_dimension(lambda: self._channel_totals(channel)))
-        return monthly_totals(weighed, "lbs", keys, "month_end")
+        needed = ("sku", "month_end", "channel", "quantity")
+        sides = self._beside_dimension(lambda: self._channel_totals(channel).select(*needed))
+        return monthly_totals(weigh_totals(*sides), "lbs", keys, "month_end")
 
     def _channel_totals(self, channel: str | None) -> DataFrame:
         """One channel is chosen among the raw lines if possible, where the scan can filter."""

@@ -19,10 +19,15 @@ from roastledger.functions.channels import CHANNELS
 from roastledger.functions.times import compile_form
 from roastledger.session import build_session
 from roastledger.settings import DEFAULTS, DateWindow, ProductRules, Settings
+from roastledger.sources.archive import SalesArchive
 from roastledger.sources.deliveries import read_files, recover
 from roastledger.sources.feeds import CUSTOMERS, FEEDS, TRANSACTIONS, InputError
+from roastledger.sources.folders import exists
 from roastledger.sources.inputs import is_parquet, locate
+from roastledger.sources.releases import Releases
+from roastledger.stores.change_feed import SummaryFeed
 from roastledger.stores.fact import FactStore, content_digest
+from roastledger.stores.history import SHEETS, CatalogHistory
 from roastledger.stores.ledger import Ledger
 from roastledger.streaming.aggregates import LiveFirstSightings, LiveSummaries, LiveUnmatchedSkus
 from roastledger.streaming.fact import LiveFact
@@ -76,6 +81,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--year", type=int, default=DEFAULTS.forecast_year, help="year to forecast")
     job.add_argument("--strict-units", action="store_true", help="fail on an unknown unit code")
     job.add_argument("--quarantine", help="set unreadable CSV records aside here and go on")
+    job.add_argument("--infer-times", action="store_true", help="work out each export's time form")
+    job.add_argument("--infer-types", action="store_true", help="type undeclared CSV columns")
+    job.add_argument("--archive", help="read the window's sale lines from this `archive` folder")
 
     parser = argparse.ArgumentParser(prog="roastledger", description="Coffee sales analytics.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -85,18 +93,25 @@ def _parser() -> argparse.ArgumentParser:
     fact.add_argument("--channel", choices=CHANNELS, help="only this selling channel")
     commands.add_parser("summaries", parents=[job], help="write the dashboard feed")
     commands.add_parser("forecast", parents=[job], help="write the wholesale forecast")
+    release = commands.add_parser("release", parents=[job], help="publish single dashboard files")
+    release.add_argument("--number", type=int, help="the release's number; by default the next")
+    release.add_argument("--restore", type=int, metavar="N", help="make release N current again")
     report = commands.add_parser("report", parents=[job], help="write any report as Parquet")
     report.add_argument("name", choices=reports(), metavar="NAME", help="see `list`")
     report.add_argument("--store", help="where merges keep their tables from run to run")
     load = commands.add_parser("load", parents=[job], help="add the lines to a stored fact")
-    load.add_argument("--batch", type=int, required=True, help="this delivery's number")
+    archive = commands.add_parser("archive", parents=[job], help="add the raw lines to an archive")
+    for command in (load, archive):
+        command.add_argument("--batch", type=int, required=True, help="this delivery's number")
+    changes = commands.add_parser("changes", parents=[job], help="follow a re-sent export")
+    commands.add_parser("history", parents=[job], help="keep every version of each product")
     commands.add_parser("refresh", parents=[job], help="take new files into a store and republish")
     commands.add_parser("recover", parents=[job], help="split damaged CSV files into records")
     follow = commands.add_parser("follow", parents=[job], help="keep a result current as a stream")
     follow.add_argument("job", choices=LIVE_JOBS)
     follow.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
     follow.add_argument("--every", help="such as '5 minutes'; by default, stop when caught up")
-    for command in (fact, load, follow):
+    for command in (fact, load, follow, release, changes):
         command.add_argument("--dimension", help="output folder of an earlier `dimension` or `run`")
     commands.add_parser("list", help="describe the reports")
     return parser
@@ -109,6 +124,9 @@ def _settings(args: argparse.Namespace) -> Settings:
         forecast_year=args.year,
         input_paths={feed.name: path for feed in FEEDS if (path := getattr(args, feed.name))},
         quarantine=args.quarantine,
+        infer_times=args.infer_times,
+        infer_types=args.infer_types,
+        archive=args.archive,
     )
 
 
@@ -147,6 +165,27 @@ def _named_files(settings: Settings) -> Mapping[str, str]:
     return settings.input_paths
 
 
+def _release(analysis: SalesAnalysis, args: argparse.Namespace) -> exports.Report:
+    if args.restore is None:
+        release = exports.release_dashboard(analysis, args.output, args.number)
+    else:
+        release = Releases(analysis.spark, args.output).restore(args.restore)
+    records = {name: entry.records for name, entry in release.files.items()}
+    return {"output": release.folder, "release_no": release.number, "records": records}
+
+
+def _refresh(analysis: SalesAnalysis, args: argparse.Namespace) -> exports.Report:
+    """Once the ledger is founded, the named files are delivered, or else the input folder's."""
+    spark, settings = analysis.spark, analysis.settings
+    ledger, paths = Ledger(spark, args.output, settings), settings.input_paths
+    if not ledger.exists() or (args.input and not paths):
+        located = {feed.name: locate(spark, args.input, feed, settings) for feed in FEEDS}
+        paths = {n: path for n, path in located.items() if not is_parquet(path)}
+        paths = {name: path for name, path in paths.items() if exists(spark, path)}
+    figures = ledger.refresh_from_files(paths) if ledger.exists() else ledger.found(analysis, paths)
+    return {"output": ledger.outputs(), **figures}
+
+
 def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> exports.Report:
     analysis = SalesAnalysis.from_folder(spark, args.input, settings)
     if getattr(args, "dimension", None):
@@ -162,6 +201,8 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> e
             exports.export_summaries(analysis, args.output)
         case "forecast":
             return exports.export_forecast(analysis, args.output)
+        case "release":
+            return _release(analysis, args)
         case "report":
             _write_report(analysis, args)
         case "load":
@@ -171,13 +212,25 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> e
             delivery = "" if has_own_ids else content_digest(lines)
             store.load(args.batch, lines, analysis.dimension, delivery)
             return {"finished_batches": store.finished_batches()}
-        case "refresh":
-            ledger = Ledger(spark, args.output, settings)
-            if ledger.exists():
-                figures = ledger.refresh_from_files(_named_files(settings))
+        case "archive":
+            archive = SalesArchive(spark, args.output, settings.window.time_forms)
+            archive.add(args.batch, analysis.input(TRANSACTIONS))
+            return {"finished_batches": archive.batches(), **archive.skipping(settings.window)}
+        case "changes":
+            feed = SummaryFeed(spark, args.output)
+            if not feed.exists():
+                feed.start(analysis.dimension)
+            months = feed.follow(analysis.input(TRANSACTIONS), settings.window)
+            return {"months_rewritten": list(map(str, months))}
+        case "history":
+            history = CatalogHistory(spark, args.output)
+            if history.exists():
+                history.extend_from_files(_named_files(settings))
             else:
-                figures = ledger.found(analysis)
-            return {"output": ledger.outputs(), **figures}
+                history.found(*analysis.inputs(*SHEETS))
+            return {"revision": history.latest_revision()}
+        case "refresh":
+            return _refresh(analysis, args)
         case "recover":
             records = read_files(spark, _named_files(settings))
             with exports.replacing_outputs(spark, args.output) as draft:
@@ -198,6 +251,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if args.start >= args.end:
         parser.error("--start must come before --end")
+    if args.archive and args.command == "refresh":
+        parser.error("a ledger keeps all lines, but --archive gives only those of the window")
     try:
         figures = _run(build_session(), args, _settings(args))
     except InputError as error:

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roastledger.analysis import SalesAnalysis
-from roastledger.exports import export_summaries, read_summaries
+from roastledger.exports import DIMENSION_FILE, export_summaries, read_summaries, release_dashboard
 from roastledger.operators.dedup import flag_repeats
 from roastledger.operators.sizing import stored
 from roastledger.plans import summaries
 from roastledger.settings import DEFAULTS, Settings
+from roastledger.sources.parallel import side_by_side
+from roastledger.sources.releases import Release
 from roastledger.sources.scratch import scratch_folder
 
 
@@ -30,6 +38,43 @@ def channel_export(
     return read_summaries(spark, store)
 
 
+def dashboard_release(
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = DEFAULTS,
+    store: str | None = None,
+    ends: Sequence[date] | None = None,
+) -> DataFrame:
+    """Release the dashboard's files as of the last year's close and as of now, and list them back.
+
+    There is one release for each of the window's `ends`, numbered from 1. Each record is listed
+    in file order with its `labels`, pounds and price.
+    """
+    analysis, window = SalesAnalysis.from_folder(spark, folder, settings), settings.window
+    if ends is None:
+        ends = [end for end in (date(window.last_day.year, 1, 1), window.end) if end > window.start]
+    dimension, place = stored(analysis.dimension), store or scratch_folder(spark, "releases")
+    releases = []
+    for number, end in enumerate(ends, 1):
+        as_of = replace(settings, window=replace(window, end=end))
+        until_then = SalesAnalysis(spark, analysis.input, as_of, dimension)
+        releases.append(release_dashboard(until_then, place, number))
+    return reduce(DataFrame.union, side_by_side(spark, _list_records, releases))
+
+
+def _list_records(release: Release) -> DataFrame:
+    def listed(name: str, rows: DataFrame) -> DataFrame:
+        if name == DIMENSION_FILE:
+            shown = (F.array(F.coalesce("sku", F.lit(""))), "unit_lbs", F.lit(None).cast("double"))
+        else:
+            groups = rows.drop("record_no", "sales", "unit_price").columns
+            shown = (F.array(*(F.col(key).cast("string") for key in groups)), "sales", "unit_price")
+        return rows.select(F.lit(release.number), F.lit(name), "record_no", *shown)
+
+    records = reduce(DataFrame.union, (listed(*file) for file in release.read().items()))
+    return records.toDF("release_no", "file_name", "record_no", "labels", "lbs", "unit_price")
+
+
 def dashboard_rollups(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Pounds and mean price for every combination of the dashboard's filters."""
     analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes(

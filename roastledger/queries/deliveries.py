@@ -29,6 +29,7 @@ from roastledger.sources.scratch import scratch_folder, spool
 from roastledger.stores.catalog import CatalogStore
 from roastledger.stores.customers import CustomerRegister
 from roastledger.stores.dimension import DimensionStore
+from roastledger.stores.history import CatalogHistory
 from roastledger.stores.summaries import SummaryStore
 
 
@@ -129,6 +130,17 @@ def catalog_revision_merge(
     return _revised_catalog(SalesAnalysis.from_folder(spark, folder, settings), store).products()
 
 
+def catalog_history(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store: str | None = None
+) -> DataFrame:
+    """Store every version of each product, one revision per delivered sheet, and return them."""
+    analysis = SalesAnalysis.from_folder(spark, folder, settings)
+    history = CatalogHistory(spark, _place(spark, store, "history"))
+    history.found(*analysis.inputs(SKU_HEADER, SKU_DETAIL))
+    history.extend(analysis.input(DELIVERIES))
+    return history.read()
+
+
 def summary_restatement(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store: str | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from roastledger.analysis import SalesAnalysis
+from roastledger.models.elasticity import price_elasticities
 from roastledger.models.expected_price import PRICED_BY, predict_prices
 from roastledger.models.hierarchy import reconciled_forecast
 from roastledger.models.lapse import lapse_risk
@@ -25,6 +26,12 @@ def constant_mix_price_index(
     return constant_mix_index(analysis.sales, settings.window)
 
 
+def price_elasticity(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """By how many percent each channel's pounds of an origin move with one percent of price."""
+    analysis = SalesAnalysis.from_folder(spark, folder, settings).with_attributes("origin")
+    return price_elasticities(analysis.sales, settings.window)
+
+
 def sku_attribute_classifier(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -2,14 +2,30 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastledger.analysis import SalesAnalysis
+from roastledger.operators.sizing import measured
 from roastledger.operators.time_filter import keep_window
 from roastledger.plans import audits, matching, sales
-from roastledger.settings import DEFAULTS, Settings
+from roastledger.settings import DEFAULTS, DateWindow, Settings
+from roastledger.sources.archive import SalesArchive
 from roastledger.sources.feeds import SKU_LIST, TRANSACTIONS
+from roastledger.sources.scratch import scratch_folder
+
+log = logging.getLogger(__name__)
+
+# One month, the days around a new year, and the whole analysis.
+ARCHIVE_REQUESTS = (
+    DateWindow(date(2016, 4, 1), date(2016, 5, 1)),
+    DateWindow(date(2016, 12, 24), date(2017, 1, 3)),
+    DEFAULTS.window,
+)
 
 
 def clean_transactions(
@@ -31,6 +47,38 @@ def date_window(spark: SparkSession, folder: str, settings: Settings = DEFAULTS)
     )
 
 
+def sales_archive_lookup(
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = DEFAULTS,
+    store: str | None = None,
+    requests: Sequence[DateWindow] = ARCHIVE_REQUESTS,
+) -> DataFrame:
+    """Archive the lines by month of arrival, and total some date windows from what they open."""
+    place = f"{store}/archive" if store else scratch_folder(spark, "archive")
+    archive = SalesArchive(spark, place, settings.window.time_forms)
+    archive.add(0, SalesAnalysis.from_folder(spark, folder, settings).input(TRANSACTIONS))
+    for window in requests:
+        log.info("Request for %s to %s: %s", window.start, window.end, archive.skipping(window))
+    return archive.look_up(requests)
+
+
+def enrich_transactions(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, broadcast_share: float = 0.25
+) -> DataFrame:
+    """Each matched line with its origin and pounds, for executors that cannot hold all SKUs.
+
+    At most `broadcast_share` of the dimension's bytes go to every executor. They are spent on the
+    best sellers, so most lines still stay where they are.
+    """
+    analysis = SalesAnalysis.from_folder(spark, folder, settings)
+    dimension, size = measured(analysis.with_attributes("sku_row_id", "origin").dimension)
+    lines, allowance = analysis.input(TRANSACTIONS), int(broadcast_share * size)
+    return sales.build_fact(lines, dimension, settings.window, allowance).select(
+        "row_id", "sku_row_id", "created_at", "sku", "origin", "unit_lbs", "lbs", "unit_price"
+    )
+
+
 def sales_fact(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each matched line with its product attributes, pounds and price per pound.
 

@@ -24,6 +24,7 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 DUCKDB_TYPES = {
+    "array<string>": "VARCHAR[]",
     "bigint": "BIGINT",
     "boolean": "BOOLEAN",
     "date": "DATE",

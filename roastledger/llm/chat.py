@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roastledger.llm.columns import text_or_empty
@@ -13,6 +13,8 @@ from roastledger.operators.ordering import running_totals
 from roastledger.sources.scratch import spool
 
 SYSTEM, UNKNOWN = "system", "unknown"
+# What a turn weighs beside its characters, so that a part holds a bounded number of turns too.
+TURN_WEIGHT = 256
 _NO_SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -29,7 +31,7 @@ class ChatTemplate:
 
 
 def rotate_perspectives(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1_000
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_size: int = 1 << 22
 ) -> DataFrame:
     """Render each dialogue once for each participant, as if that speaker were the assistant.
 
@@ -44,22 +46,24 @@ def rotate_perspectives(
     one dialogue, and no turns give no rows. Spans are counted, not searched for, so a marker
     inside a text cannot move them.
 
-    A dialogue of more than `turns_per_part` rows is cut into consecutive parts of about that many,
-    each rendered for those who speak in it. No turn is lost, and no task holds the whole of it.
+    A rendering is the same at every length. So that no row or task has to hold a dialogue of more
+    than about `part_size` characters, it then comes in several rows: for every participant, the
+    parts 0, 1 and so on, whose messages and texts concatenate to the whole. `offset` is where a
+    part's text starts in the whole, and its spans count from there. A turn is never split.
     """
-    if turns_per_part < 1:
-        raise ValueError(f"A part needs at least one turn, not {turns_per_part}")
+    if part_size < 1:
+        raise ValueError(f"A part needs room for a character, not {part_size}")
     speaker = F.coalesce("role", F.lit(UNKNOWN)).alias("speaker")
     turns = turns.select("conv_id", "turn", speaker, text_or_empty().alias("text"))
-    in_order = F.sort_array(F.collect_set(F.struct(F.isnull("turn"), "turn", "speaker", "text")))
-    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
-    views = (
-        _with_parts(turns, turns_per_part)
-        .groupBy("conv_id", "part")
-        .agg(in_order.alias("turns"))
-        .withColumn("speaker", F.explode(participants))
-        .withColumn("messages", F.transform("turns", _as_seen_by_speaker))
-    )
+    sizes = turns.groupBy("conv_id").agg(F.sum(_weight()).alias("size"))
+    long = spool(sizes.where(F.col("size") > part_size))
+    if long.isEmpty():
+        views = _in_one_part(turns)
+    else:
+        marked = _attach(turns, long, "conv_id", spread_by=["turn", "speaker", "text"])
+        in_parts = _in_parts(marked.where(F.isnotnull("size")).distinct(), template, part_size)
+        views = _in_one_part(marked.where(F.isnull("size"))).unionByName(in_parts)
+    views = views.withColumn("messages", F.transform("turns", _as_seen_by_speaker))
 
     def render(message: Column) -> Column:
         ending = F.lit(template.closing + template.separator)
@@ -72,6 +76,7 @@ def rotate_perspectives(
         "messages",
         F.array_join(F.transform("messages", render), "").alias("text"),
         _loss_spans(F.col("messages"), template).alias("loss_spans"),
+        "offset",
     )
 
 
@@ -106,29 +111,67 @@ def _loss_spans(messages: Column, template: ChatTemplate) -> Column:
     return F.aggregate(messages, empty, advance)["spans"]
 
 
-def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add `part`. Only the turn numbers of long dialogues are ranked, and in ranges."""
-    sizes = turns.groupBy("conv_id").count()
-    long = spool(sizes.where(F.col("count") > turns_per_part).select("conv_id"))
-    if long.isEmpty():
-        return turns.withColumn("part", F.lit(0).cast("long"))
-
-    def attach(rows: DataFrame, table: DataFrame) -> DataFrame:
-        return lookup_join(rows, table, ["conv_id"], "inner", spread_by=["turn"], match_nulls=True)
-
-    numbers = attach(turns.select("conv_id", "turn"), long).groupBy("conv_id", "turn").count()
-    order = ["conv_id", F.asc_nulls_last("turn")]
-    ranked = running_totals(numbers, order, {"through": F.col("count")})
-    ranked = ranked.withColumn("before", F.col("through") - F.col("count"))
-    ranked = attach(ranked, ranked.groupBy("conv_id").agg(F.min("before").alias("origin")))
-    earlier = (F.col("before") - F.col("origin")).alias("earlier")
-    placed = lookup_join(
-        turns,
-        ranked.select("conv_id", "turn", "count", earlier),
-        ["conv_id", "turn"],
-        spread_by=["speaker", "text"],
-        match_nulls=True,
+def _weight() -> Column:
+    return F.length("text").cast("long") + F.length("speaker") + TURN_WEIGHT
+
+
+def _turns_in_order() -> Column:
+    turn = F.struct(F.isnull("turn").alias("is_last"), "turn", "speaker", "text")
+    return F.sort_array(F.collect_set(turn)).alias("turns")
+
+
+def _attach(rows: DataFrame, table: DataFrame, *on: str, spread_by: list[str]) -> DataFrame:
+    return lookup_join(rows, table, on, spread_by=spread_by, match_nulls=True)
+
+
+def _in_one_part(turns: DataFrame) -> DataFrame:
+    """Each dialogue's `turns`, once for every `speaker`."""
+    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
+    dialogues = turns.groupBy("conv_id").agg(_turns_in_order())
+    start = dict.fromkeys(("part", "offset"), F.lit(0).cast("long"))
+    return dialogues.withColumns(start).withColumn("speaker", F.explode(participants))
+
+
+def _in_parts(turns: DataFrame, template: ChatTemplate, part_size: int) -> DataFrame:
+    """The `turns` of each stretch of a dialogue, once for everyone who speaks anywhere in it."""
+    order = ["conv_id", F.asc_nulls_last("turn"), "speaker", "text"]
+    ranked = running_totals(turns, order, {"through": _weight()})
+    ranked = ranked.withColumn("before", F.col("through") - _weight())
+    origins = ranked.groupBy("conv_id").agg(F.min("before").alias("origin"))
+    stretch = F.expr(f"(before - origin) div {part_size}").alias("stretch")
+    placed = _attach(ranked, origins, "conv_id", spread_by=["before"])
+    placed = spool(placed.select("conv_id", stretch, "turn", "speaker", "text"))
+    stretches = placed.groupBy("conv_id", "stretch").agg(_turns_in_order())
+    offsets = _offsets(placed, template)
+    views = _attach(stretches, offsets, "conv_id", "stretch", spread_by=["stretch"])
+    return views.where(F.isnotnull("speaker")).drop("stretch")
+
+
+def _offsets(placed: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The `part` and `offset` of every stretch for every participant, from lengths alone.
+
+    All renderings of a stretch differ only in the headers of the participant's own turns.
+    """
+    speaker = F.col("speaker")
+
+    def length_as(role: Column, name: Column) -> Column:
+        header = _header(F.struct(role.alias("role"), name.alias("name")), template)
+        return F.length(header) + F.length("text") + len(template.closing + template.separator)
+
+    role = F.when(speaker == SYSTEM, SYSTEM).otherwise("user")
+    heard = length_as(role, F.nullif(speaker, F.lit(SYSTEM)))
+    spoken = length_as(F.lit("assistant"), F.lit(None).cast("string"))
+    said = placed.groupBy("conv_id", "stretch", "speaker").agg(
+        F.sum(heard).alias("heard"), F.sum(spoken - heard).alias("own")
+    )
+    lengths = said.groupBy("conv_id", "stretch").agg(F.sum("heard").alias("heard"))
+    participants = said.where(speaker != SYSTEM).select("conv_id", "speaker").distinct()
+    views = _attach(lengths, participants, "conv_id", spread_by=["stretch"])
+    keys = ("conv_id", "stretch", "speaker")
+    length = F.col("heard") + F.zeroifnull("own")
+    in_order = Window.partitionBy("conv_id", "speaker").orderBy("stretch")
+    return _attach(views, said.drop("heard"), *keys, spread_by=["stretch"]).select(
+        *keys,
+        (F.row_number().over(in_order).cast("long") - 1).alias("part"),
+        (F.sum(length).over(in_order) - length).alias("offset"),
     )
-    # Rows that share a turn number are dealt over the places that they fill together.
-    place = F.col("earlier") + F.pmod(F.xxhash64("speaker", "text"), "count")
-    return placed.withColumn("part", F.zeroifnull(F.floor(place / turns_per_part)))

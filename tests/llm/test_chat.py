@@ -62,17 +62,28 @@ def test_odd_rows(spark):
     assert_views(rotate_perspectives(with_clashing_columns(frame(spark, TURNS, rows))), rows)
 
 
-def test_long_dialogues_are_cut_into_parts_that_lose_no_turn(spark):
-    rows = [(conv, 1_000 * n, "ab"[n % 2], f"t{n}") for conv in (None, 1) for n in range(95)]
-    rows += [(2, None, "a", f"t{n}") for n in range(300)] + [(3, 0, "a", "t0")]
-    views = rotate_perspectives(frame(spark, TURNS, rows), turns_per_part=30)
-    parts = defaultdict(list)
-    for view in views.where("speaker = 'a'").orderBy("part").collect():
-        assert view.part == len(parts[view.conv_id])
-        parts[view.conv_id].append([int(message.content[1:]) for message in view.messages])
-    in_order = [list(range(start, min(start + 30, 95))) for start in range(0, 95, 30)]
-    assert parts[None] == parts[1] == in_order and parts[3] == [[0]]
-    assert sorted(sum(parts[2], [])) == list(range(300)) and max(map(len, parts[2])) < 60
+def test_thousands_of_turns_and_of_repeats_are_rendered_like_any_dialogue(spark):
+    rows = [(turns, n, "abc"[n % 3], f"t{n}") for turns in (1_001, 5_000) for n in range(turns)]
+    rows += [(1, 0, "a", "Why?")] * 1_000 + [(1, 1, "b", "Because.")]
+    assert_views(rotate_perspectives(frame(spark, TURNS, rows)), rows)
+
+
+def test_the_parts_of_a_huge_dialogue_concatenate_to_its_whole_renderings(spark):
+    rows = [(conv, 9 * n, ("a", "böb")[n % 2], f"t{n}") for conv in (None, 1) for n in range(95)]
+    rows += [(1, -1, "system", "Be kind"), (1, 400, "a", "😀" * 20_000), (1, None, "late", "Hi")]
+    rows += [(2, None, "a", f"t{n}") for n in range(300)] + [(3, 0, "a", "short")]
+    rows += [(4, 0, "a", "Why?")] * 99 + [(4, 1, "b", "So."), (5, 0, "system", "x" * 9_000)]
+    views = rotate_perspectives(frame(spark, TURNS, rows), part_size=8_000)
+    assert_native(views)
+    wholes = defaultdict(lambda: (0, "", []))
+    for view in sorted(views.collect(), key=lambda view: view.part):
+        parts, text, spans = wholes[view.conv_id, view.speaker]
+        assert (view.part, view.offset) == (parts, len(text)) and len(view.messages) <= 31
+        spans += [(view.offset + start, view.offset + end) for start, end in view.loss_spans]
+        wholes[view.conv_id, view.speaker] = (parts + 1, text + view.text, spans)
+    joined = [(conv_id, 0, speaker, *whole[1:]) for (conv_id, speaker), whole in wholes.items()]
+    assert_rows(joined, plain_views(rows))
+    assert wholes[1, "late"][0] > 3 and wholes[4, "b"][0] == 1
 
 
 def test_no_turns_give_no_rows(spark):

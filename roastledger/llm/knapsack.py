@@ -1,63 +1,123 @@
-"""Choosing how many documents of each length add up to a budget of words."""
+"""Choosing how many documents of each length add up to a budget of words.
+
+The knapsack is balanced (Pisinger, "Linear Time Algorithms for Knapsack Problems with Bounded
+Weights", 1999). From any first choice, a best one can be reached by adding a document whenever
+the sum is short and giving one back whenever it is over. The sum then never strays from the budget
+by more than the longest document, which bounds the table whatever the size of the corpus.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 
-from roastledger.llm import arrays
-
-# The last so many words of a budget are fitted exactly.
-FITTED_WORDS = 1 << 15
+_NEVER = np.iinfo(np.int64).max
 
 
 def fit_budget(
     lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator
 ) -> np.ndarray:
-    """How many documents of each length to take, of `counts`, for about `budget` words.
+    """How many documents of each length to take, of `counts`, to come nearest to `budget` words.
 
-    The bulk of the budget is the same share of every length, which keeps the mix of short and long
-    documents as it is. The knapsack fits the rest, so its table does not grow with the corpus.
+    The knapsack sets out from the same share of every length. So of all the best choices it finds
+    one that keeps the mix of short and long documents as it is.
     """
-    bulk = max(0, budget - FITTED_WORDS)
-    shares = np.where(lengths > 0, counts, 0) * (bulk / max(1, lengths @ counts))
+    shares = np.where(lengths > 0, counts, 0) * min(1, budget / max(1, lengths @ counts))
     taken = np.floor(shares).astype(np.int64)
     # Round up in a seeded order in which larger fractions tend to come first.
     fractions = shares - taken
     order = np.argsort(random.random(len(lengths)) - fractions, kind="stable")
     order = order[fractions[order] > 0]
-    taken[order[np.cumsum(lengths[order]) <= bulk - lengths @ taken]] += 1
-    return taken + nearest_sum(lengths, counts - taken, int(budget - lengths @ taken), random)
+    taken[order[np.cumsum(lengths[order]) <= budget - lengths @ taken]] += 1
+    return nearest_sum(lengths, counts, budget, random, taken)
 
 
 def nearest_sum(
-    lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator
+    lengths: np.ndarray,
+    counts: np.ndarray,
+    budget: int,
+    random: np.random.Generator,
+    start: np.ndarray | None = None,
 ) -> np.ndarray:
-    """The bounded knapsack: the choice whose words are nearest to `budget`, the lower on a tie.
+    """The bounded knapsack: the choice whose words are nearest to `budget`, the lower on a tie."""
+    taken = np.zeros(len(lengths), np.int64) if start is None else start.copy()
+    # Common lengths tend to be tried first, as they would be in a draw of single documents.
+    kinds = np.argsort(random.exponential(1 / counts), kind="stable")
+    if not len(kinds := kinds[lengths[kinds] > 0]):
+        return taken
+    unit = int(np.gcd.reduce(lengths))
+    goal, sizes = (2 * budget + unit - 1) // (2 * unit), lengths[kinds] // unit
+    table = _Exchanges(sizes, taken[kinds], int(sizes @ taken[kinds]) - goal)
+    table.explore(counts[kinds] - taken[kinds])
+    gaps = table.gaps()
+    taken[kinds] += table.way_to(gaps[np.argmin(np.abs((goal + gaps) * unit - budget))])
+    return taken
 
-    The documents of a length are offered in bundles of 1, 2, 4 and so on, from which any number of
-    them can be made. For each sum, the table holds the bundle that first reached it.
+
+class _Exchanges:
+    """The sums around the goal that adding and giving back documents can reach.
+
+    The `held` documents stand in a row and are given back in that order. For each sum, the table
+    keeps how few of that row must be `passed` to reach it, which leaves most of them for later.
     """
-    most = 2 * budget
-    usable = np.where(lengths > 0, np.minimum(counts, most // np.maximum(lengths, 1)), 0)
-    n_bundles = np.frexp(usable)[1]
-    kinds = np.repeat(np.arange(len(lengths)), n_bundles)
-    powers = 1 << arrays.ranges(np.zeros_like(n_bundles), n_bundles)
-    documents = np.minimum(powers, usable[kinds] - powers + 1)
-    words = (documents * lengths[kinds]).tolist()
-
-    reached, reached_by = np.arange(most + 1) == 0, np.zeros(most + 1, np.int32)
-    # Common lengths tend to be offered first, as they would be in a draw of single documents.
-    for bundle in np.argsort(random.exponential(powers / counts[kinds]), kind="stable"):
-        if reached[budget]:
-            break
-        size = words[bundle]
-        new = np.flatnonzero(reached[:-size] & ~reached[size:]) + size
-        reached[new], reached_by[new] = True, bundle
-
-    sums, taken = np.flatnonzero(reached), np.zeros(len(lengths), np.int64)
-    left = sums[np.argmin(np.abs(sums - budget))]
-    while left:
-        bundle = reached_by[left]
-        taken[kinds[bundle]] += documents[bundle]
-        left -= words[bundle]
-    return taken
+
+    def __init__(self, sizes: np.ndarray, held: np.ndarray, gap: int) -> None:
+        self._sizes, self._goal = sizes, max(int(sizes.max()), abs(gap))
+        ends = np.cumsum(held)
+        self._row = [(kind, ends[kind] - held[kind], ends[kind]) for kind in np.flatnonzero(held)]
+        self._passed, self._tried_with = np.full((2, 2 * self._goal + 1), _NEVER)
+        self._moves: list[tuple[int, int, np.ndarray]] = []
+        self._passed[self._goal + gap] = 0
+        self._give_back(np.array([self._goal + gap]))
+
+    def explore(self, spare: np.ndarray) -> None:
+        """Offer the spare documents to the sums that are short, while that reaches anything new."""
+        for kind in np.flatnonzero(spare):
+            short = np.flatnonzero(self._passed[: self._goal] < _NEVER)
+            for _ in range(spare[kind]):
+                if self._is_met():
+                    return
+                short = self._give_back(self._move(short, kind, 1, self._passed[short]))
+                if not len(short):
+                    break
+
+    def gaps(self) -> np.ndarray:
+        """How far each sum that was reached lies from the goal, in ascending order."""
+        return np.flatnonzero(self._passed < _NEVER) - self._goal
+
+    def way_to(self, gap: int) -> np.ndarray:
+        """How many documents of each kind to add or give back, found by undoing the moves."""
+        changes, at = np.zeros(len(self._sizes), np.int64), self._goal + gap
+        for kind, step, reached in reversed(self._moves):
+            if at in reached:
+                changes[kind] += step
+                at -= step * self._sizes[kind]
+        return changes
+
+    def _is_met(self) -> bool:
+        return self._passed[self._goal] < _NEVER
+
+    def _move(self, sums: np.ndarray, kind: int, step: int, passed: np.ndarray) -> np.ndarray:
+        """Add or give back one document from each sum; returns the sums that this improves."""
+        reached = sums + step * self._sizes[kind]
+        is_better = passed < self._passed[reached]
+        self._passed[reached[is_better]] = passed[is_better]
+        if is_better.any():
+            self._moves.append((kind, step, reached[is_better]))
+        return reached[is_better]
+
+    def _give_back(self, sums: np.ndarray) -> np.ndarray:
+        """Bring the sums that are over below the goal, in every way; returns all that are short."""
+        improved, over = [sums], sums[sums > self._goal]
+        for kind, first, end in self._row:
+            going = over = over[self._tried_with[over] > first]
+            if self._is_met() or not len(over):
+                break
+            still_over = [over]
+            while len(going := going[self._passed[going] < end]):
+                going = self._move(going, kind, -1, np.maximum(self._passed[going], first) + 1)
+                improved.append(going)
+                still_over.append(going := going[going > self._goal])
+            over = np.unique(np.concatenate(still_over))
+        sums = np.unique(np.concatenate(improved))
+        self._tried_with[sums] = self._passed[sums]
+        return sums[sums < self._goal]

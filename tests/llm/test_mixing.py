@@ -43,6 +43,28 @@ def test_the_knapsack_finds_the_nearest_sum(stock, data):
     assert taken @ lengths == min(sums, key=lambda words: (abs(words - budget), words))
 
 
+@settings(max_examples=300, deadline=None)
+@given(
+    st.dictionaries(st.integers(1, 9) | st.integers(9_000, 30_000), st.integers(1, 5), max_size=6),
+    st.sampled_from([1, 1, 6]),
+    st.floats(0, 1),
+)
+def test_large_budgets_of_long_documents_get_the_nearest_sum_too(stock, unit, share):
+    lengths, counts = np.array([(0, 1), *stock.items()]).T * [[unit], [1]]
+    budget = int(share * (lengths @ counts))
+    taken = fit_budget(lengths, counts, budget, np.random.default_rng(budget))
+    sums = np.indices(counts + 1).reshape(len(counts), -1).T @ lengths
+    assert (0 <= taken).all() and (taken <= counts).all()
+    assert taken @ lengths == np.sort(sums)[np.abs(np.sort(sums) - budget).argmin()]
+
+
+def test_a_source_of_eight_long_documents_meets_its_target(spark):
+    thousands = (10, 11, 14, 15, 17, 18, 19, 20)
+    docs = documents(spark, [(words, "w " * 1_000 * words) for words in thousands])
+    plan = plan_mix(docs, queries.MIXTURE).collect()
+    assert sum(row.size * row.copies for row in plan) == 186_000
+
+
 def test_a_huge_budget_is_met_exactly_and_without_bias_to_length():
     random = np.random.default_rng(0)
     lengths, counts = np.arange(20_000), random.integers(1, 100_000, 20_000)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roastledger.functions.text import look_up
 from roastledger.llm import arrays
 from roastledger.llm.columns import number_per_text, private_names, text_or_empty
+from roastledger.llm.crowds import number_repeats
 from roastledger.llm.knapsack import fit_budget
 from roastledger.operators.lookup import lookup_join
 from roastledger.operators.ordering import running_totals
@@ -62,7 +63,8 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     Null is a source of its own, and repeated rows are documents of their own. Documents without
     words come along in whole passes only. Every row and other column stays, but for columns with
-    the four new names, and no rows give no rows.
+    the four new names, and no rows give no rows. A very long text is counted whole by one task, in
+    about ten times its bytes, and the knapsack's table takes 32 bytes per word of the longest.
     """
     (plan,) = private_names(docs, "plan")
     names = ("size", "source_size", "target", "copies")
@@ -107,8 +109,9 @@ def _with_plan(docs: DataFrame, mixture: Mixture, plan: str) -> DataFrame:
     if rules.where(F.isnotnull(ties)).isEmpty():
         return planned(ruled, is_low).drop(*working)
     is_tied = F.isnotnull(ties) & (F.col(draw) == F.col(last))
-    place = F.row_number().over(Window.partitionBy(name, size).orderBy(draw))
-    tied = planned(ruled.where(is_tied), place <= F.col(ties))
+    (number,) = private_names(ruled, "number")
+    tied = number_repeats(ruled.where(is_tied), [name, size], number)
+    tied = planned(tied, F.col(number) <= F.col(ties)).drop(number)
     return planned(ruled.where(~is_tied), is_low).union(tied).drop(*working)
 
 

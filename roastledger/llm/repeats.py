@@ -34,8 +34,10 @@ from pyspark.sql import functions as F
 
 from roastledger.llm import arrays
 from roastledger.llm.columns import text_or_empty
+from roastledger.llm.crowds import scatter
 from roastledger.llm.suffix_sort import is_later_copy, wide_digits
 from roastledger.operators.sizing import spread_out
+from roastledger.sources.scratch import spool
 
 LEAST_PARTS = 32
 WINDOWS_PER_SORT = 1 << 20
@@ -43,6 +45,7 @@ WINDOWS_PER_SORT = 1 << 20
 CROWDED_SHARE = 1 / 8
 _CACHED_WINDOWS = 1 << 14
 _LAST_ID = 2**63 - 1
+_ROW_BYTES = 8
 
 _ANCHORS = "bucket long, pack long, tags array<int>"
 _SHARED = f"{_ANCHORS}, crowded array<int>"
@@ -61,16 +64,22 @@ def remove_repeats(
     cut may split a character. Null is an empty text. Rows with one id take nothing from each
     other, a null id comes last, other columns are ignored, and no documents give no rows.
 
-    `pack_bytes` and `bucket_windows` size the work of a task and do not change the result.
+    `pack_bytes` and `bucket_windows` size the work of a task and do not change the result. A row
+    with very many copies is scattered over the packs. A text is never split, so one longer than
+    `pack_bytes` makes its pack, and that task's memory, larger in proportion.
     """
     if length < 1:
         raise ValueError(f"A repeat is at least one byte long, not {length}")
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
-    total = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    texts = texts.withColumn("pack", F.xxhash64("doc_id", "text"))
+    size = F.sum(F.octet_length("text") + _ROW_BYTES).alias("bytes")
+    alike = spool(texts.groupBy("pack").agg(size, F.count("*").alias("rows")))
+    total = alike.agg(F.zeroifnull(F.sum("bytes"))).first()[0]
     n_packs = max(LEAST_PARTS, math.ceil(total / pack_bytes))
     n_buckets = max(LEAST_PARTS, math.ceil(total / bucket_windows))
     steps = _Steps(length, n_buckets, crowd=int(CROWDED_SHARE * bucket_windows / length))
-    texts = texts.withColumn("pack", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_packs)))
+    crowds = alike.where((F.col("rows") > 1) & (F.col("bytes") > pack_bytes / 2))
+    texts = scatter(texts, "pack", crowds).withColumn("pack", F.pmod("pack", F.lit(n_packs)))
 
     # The three passes over the packs read one and the same shuffle of the texts.
     packs = _each(texts, "pack")

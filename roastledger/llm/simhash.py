@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roastledger.llm import arrays
@@ -53,7 +53,8 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
     Documents are linked if their fingerprints differ in at most `max_distance` bits, and
     `component_id` is the smallest `doc_id` that a chain of links reaches. Texts without words
     share the fingerprint zero. Repeated rows each keep a row, a null id names no component unless
-    all its ids are null, other columns are ignored, and no documents give no rows.
+    all its ids are null, other columns are ignored, and no documents give no rows. A very long text
+    is hashed whole by one task, in about thirty times its bytes.
     """
     prints = docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     rooted = spool(_with_roots(prints, max_distance))
@@ -67,7 +68,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
     It is the row with the smallest `doc_id`; null ids come last. The choice is made on ids and
     hashes, and only the list of surplus rows is brought together with the texts.
     """
-    key, stays, place = private_names(docs, "key", "stays", "place")
+    key, stays, row = private_names(docs, "key", "stays", "row")
     identity = (F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
     docs = docs.withColumn(key, join_key("no_id boolean, id long, text long", *identity))
     prints = docs.select(key, fingerprint("text", shingle_words)).toDF("key", "fingerprint")
@@ -75,9 +76,8 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
     judged = sparse_join(docs, surplus, key)
     kept = judged.where(F.isnull(stays))
     if not surplus.where(stays).isEmpty():
-        numbers = F.row_number().over(Window.partitionBy(key).orderBy(key))
-        repeated = judged.where(stays).withColumn(place, numbers)
-        kept = kept.union(repeated.where(F.col(place) == 1).drop(place))
+        one_of_each = judged.where(stays).groupBy(key).agg(F.any_value(F.struct("*")).alias(row))
+        kept = kept.union(one_of_each.select(f"{row}.*"))
     return kept.drop(key, stays)
 
 

@@ -16,14 +16,18 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roastledger.functions.text import quoted
 from roastledger.llm.columns import private_names
+from roastledger.llm.crowds import scatter
 from roastledger.sources.folders import write_text
-from roastledger.sources.scratch import scratch_folder
+from roastledger.sources.scratch import scratch_folder, spool
 
 ROWS_PER_PARTITION = 2_000_000
 # These bound the matrix, the only thing that is broadcast, to 2,048 rows whatever the data.
 LEAST_PARTITIONS, MOST_PARTITIONS = 256, 2_048
 MOST_MATRIX_ENTRIES = 1 << 23
+# Fewer copies of a row than this are never worth scattering over the partitions.
+LEAST_CROWD = 500
 
 
 def shuffle_into_shards(
@@ -32,9 +36,9 @@ def shuffle_into_shards(
     """Add `shard`, and `slot`, the row's place in it from 0. Shard sizes are at most one apart.
 
     The order depends only on the seed and the `by` columns of all rows, not on how they are
-    stored, so a retried task repeats its work exactly. Nulls are values like any other, repeated
-    rows get places of their own, and no rows give no rows. Columns named `shard` or `slot` are
-    replaced and all others stay.
+    stored, so a retried task repeats its work exactly. Nulls are values like any other. Repeated
+    rows get places as independent as any others, and even very many do not meet in one task. No
+    rows give no rows. Columns named `shard` or `slot` are replaced and all others stay.
 
     A shard is received in interleaved lanes, so that few shards still use many tasks.
     """
@@ -44,20 +48,25 @@ def shuffle_into_shards(
     lanes = math.ceil(min(wanted, MOST_PARTITIONS) / shards)
     receivers = shards * lanes
     partitions = min(wanted, MOST_PARTITIONS, MOST_MATRIX_ENTRIES // receivers)
-    names = private_names(docs, "draw", "partition", "place", "ends", "receiver")
-    draw, partition, place, ends, receiver = names
+    names = private_names(docs, "draw", "rest", "partition", "place", "ends", "receiver")
+    draw, rest, partition, place, ends, receiver = names
 
     def permuted(group: str, purpose: str) -> Column:
         order = Window.partitionBy(group).orderBy(F.xxhash64(F.lit(purpose), draw))
         return F.row_number().over(order).cast("long") - 1
 
-    rows = docs.withColumn(draw, F.xxhash64(F.lit(seed), *by))
-    rows = rows.withColumn(partition, F.pmod(draw, F.lit(partitions)))
-    sizes = np.zeros(partitions, np.int64)
-    for number, size in rows.groupBy(partition).count().collect():
-        sizes[number] = size
+    rows = docs.withColumns({draw: F.xxhash64(F.lit(seed), *by), rest: _hash_of(docs.drop(*by))})
+    sizes = _partition_sizes(rows, draw, partitions)
+    if sizes.max() > 2 * (crowd := max(int(sizes.mean()), LEAST_CROWD)):
+        counts = rows.groupBy(draw).count()
+        rows = scatter(rows, draw, spool(counts.where(F.col("count") > crowd)))
+        sizes = _partition_sizes(rows, draw, partitions)
     matrix = communication_matrix(sizes, receivers, np.random.default_rng(seed))
 
+    # Repeated rows share their draw, so every row draws again from its rank in the partition.
+    rank = F.row_number().over(Window.partitionBy(partition).orderBy(draw, rest))
+    rows = rows.withColumn(partition, F.pmod(draw, F.lit(partitions)))
+    rows = rows.withColumn(draw, F.xxhash64(draw, rank))
     rows = rows.withColumn(place, permuted(partition, "send"))
     rows = rows.join(F.broadcast(_running_sums(docs, matrix).toDF(partition, ends)), partition)
     # A binary search for the first receiver whose share of the partition ends after the row.
@@ -100,6 +109,19 @@ def hypergeometric(urn: np.ndarray, draws: int, random: np.random.Generator) ->
     return taken
 
 
+def _hash_of(rows: DataFrame) -> Column:
+    """A hash of all columns, whatever their types, that also tells where the nulls are."""
+    values = [F.col(quoted(name)) for name in rows.columns]
+    return F.xxhash64(F.lit(0), *(value.cast("string") for value in values), *map(F.isnull, values))
+
+
+def _partition_sizes(rows: DataFrame, draw: str, partitions: int) -> np.ndarray:
+    sizes = np.zeros(partitions, np.int64)
+    for number, size in rows.groupBy(F.pmod(draw, F.lit(partitions))).count().collect():
+        sizes[number] = size
+    return sizes
+
+
 def _running_sums(docs: DataFrame, matrix: np.ndarray) -> DataFrame:
     """The matrix as a table, by way of a shared file so that no task has to start Python."""
     spark = docs.sparkSession

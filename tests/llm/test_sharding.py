@@ -2,15 +2,18 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from roastledger.llm import queries, sharding
+from roastledger.llm.mixing import Mixture, mix_sources
 from roastledger.llm.sharding import shuffle_into_shards
+from roastledger.sources.scratch import spool
 from tests.llm.corpus import assert_native, documents, prose, with_clashing_columns
 from tests.support import assert_rows, data_folder
 
@@ -20,6 +23,36 @@ def assert_dealt_evenly(rows: list, total: int, shards: int) -> None:
     assert places == [divmod(number, shards) for number in range(total)]
 
 
+def spark_hash(*values: int | str, ints: tuple[int, ...] = ()) -> int:
+    """Spark's `xxhash64`. Numbers are longs, but for those at the places `ints`."""
+    digest = 42
+    for place, value in enumerate(values):
+        width = 4 if place in ints else 8
+        data = value.encode() if isinstance(value, str) else np.array(value, f"<i{width}").tobytes()
+        digest = xxhash.xxh64_intdigest(data, digest)
+    return digest - (digest >> 63 << 64)
+
+
+def plain_shuffle(docs: list[tuple], shards: int) -> list[tuple]:
+    """Each doc_id with its shard and slot: permute, cut by the matrix, exchange, permute."""
+    lanes = math.ceil(sharding.LEAST_PARTITIONS / shards)
+    partitions, received = [[] for _ in range(sharding.LEAST_PARTITIONS)], defaultdict(list)
+    for draw, doc_id in sorted((spark_hash(0, *doc, ints=(0,)), doc[0]) for doc in docs):
+        own = partitions[draw % len(partitions)]
+        own.append((spark_hash(draw, len(own) + 1, ints=(1,)), doc_id))
+    sizes, random = np.array(list(map(len, partitions))), np.random.default_rng(0)
+    matrix = sharding.communication_matrix(sizes, shards * lanes, random)
+    for own, counts in zip(partitions, matrix):
+        own.sort(key=lambda row: spark_hash("send", row[0]))
+        for receiver, row in zip(np.repeat(np.arange(len(counts)), counts).tolist(), own):
+            received[receiver].append((spark_hash("receive", row[0]), row[1]))
+    return [
+        (doc_id, receiver % shards, place * lanes + receiver // shards)
+        for receiver, rows in received.items()
+        for place, (_, doc_id) in enumerate(sorted(rows))
+    ]
+
+
 def test_draws_follow_the_hypergeometric_law():
     random, urn, trials = np.random.default_rng(0), np.array([5, 3, 2]), 6_000
     seen = Counter(tuple(sharding.hypergeometric(urn, 4, random)) for _ in range(trials))
@@ -44,9 +77,21 @@ def test_sample_report(spark):
     expected = [(doc_id, len(data) + 16, zlib.crc32(data)) for doc_id, data in texts.items()]
     assert_rows([row[:3] for row in rows], expected)
     assert {(row.law, row.grown_shard) for row in rows} == {("rows", None)}
+    docs = [(doc_id, data.decode()) for doc_id, data in texts.items()]
+    assert_rows([(row.doc_id, row.shard, row.slot) for row in rows], plain_shuffle(docs, 40))
     assert_native(report)
 
 
+def test_the_copies_that_a_mix_makes_are_placed_independently(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'a b' AS text", "'web' AS source")
+    mixed = spool(mix_sources(docs, Mixture([1], budget=2)))
+    dealt = sorted(shuffle_into_shards(mixed, 40).collect())
+    assert sorted(shuffle_into_shards(mixed.repartition(3), 40).collect()) == dealt
+    shards, slots = np.array([(row.shard, row.slot) for row in dealt]).T.reshape(2, 20_000, 2)
+    assert np.mean(shards[:, 0] == shards[:, 1]) == pytest.approx(1 / 40, abs=0.005)
+    assert abs(np.corrcoef(slots.min(axis=1), slots.max(axis=1))[0, 1] - 0.5) < 0.03
+
+
 def test_the_order_is_random_and_depends_only_on_the_seed(spark):
     docs = spark.range(5_003).select(F.col("id").alias("doc_id"), F.lit("same").alias("text"))
 

@@ -1,14 +1,15 @@
 """Exact deduplication: count fingerprints in quotient filters, then compare the suspects' bytes.
 
-Each partition counts its texts' fingerprints, with one filter for each band of fingerprints, and
-the filters of a band are merged. A text whose fingerprint has the count one is unique. Only the
-others are grouped by their bytes, so a collision of fingerprints never drops a document.
+Each partition counts its texts' fingerprints, with one filter for each band of fingerprints. The
+filters of a band are merged and cut into finer bands, in as many levels as a fixed fan-out needs.
+A text whose fingerprint has the count one is unique. Only the others are grouped by their bytes,
+so a collision of fingerprints never drops a document.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from roastledger.operators.sizing import shuffle_partitions
 from roastledger.sources.scratch import spool
 
 FILTER_ENTRIES = 2_000_000
-LEAST_BANDS = 32
+FAN_OUT = 32
 COPIES_PER_LANE = 64
 
 
@@ -33,7 +34,7 @@ def find_copies(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
     Texts are equal if their bytes are; null counts as empty. Of equal texts exactly one row is
     kept, even among repeated rows: that with the largest `doc_id`, where null is the smallest.
     Other columns are ignored, and no documents give no rows. Fewer `fingerprint_bits` only send
-    more texts to be compared.
+    more texts to be compared. A very long text is hashed in place, and moves only if it may recur.
     """
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     routed = _with_counts(texts, "fingerprint", "count", fingerprint_bits)
@@ -44,18 +45,19 @@ def find_copies(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
     # The filter's count says how many lanes a group needs, so that no task gets all of it.
     most_lanes = F.lit(4 * shuffle_partitions(docs.sparkSession))
     lanes = F.least(F.ceil(F.col("count") / COPIES_PER_LANE), most_lanes)
-    suspects = routed.where(F.isnotnull("count"))
+    # Repeated rows must part too, so lanes go by position, and are stored to make them final.
+    lane = F.pmod(F.xxhash64(F.monotonically_increasing_id()), lanes)
+    suspects = spool(routed.where(F.isnotnull("count")).withColumn("lane", lane))
     groups = (
         suspects.groupBy("fingerprint", "count", "text")
-        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        .agg(F.max(F.struct("doc_id", "lane")).alias("keeper"), F.count("*").alias("group_size"))
         .withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     )
     keys = ["fingerprint", "lane", "text"]
     is_first = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("doc_id"))) == 1
-    verified = (
-        suspects.withColumn("lane", F.pmod(F.xxhash64("doc_id"), lanes))
-        .join(groups.drop("count").hint("merge"), keys)
-        .withColumn("kept", is_first & F.equal_null("doc_id", "keep_id"))
+    is_kept = is_first & (F.col("lane") == F.col("keeper.lane"))
+    verified = suspects.join(groups.drop("count").hint("merge"), keys).withColumns(
+        {"keep_id": F.col("keeper.doc_id"), "kept": is_kept}
     )
     columns = ["doc_id", "keep_id", "group_size", "kept", "text"]
     return unique.select(*columns).unionByName(verified.select(*columns))
@@ -71,22 +73,31 @@ def drop_copies(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
     return unique.union(suspects.groupBy(text_or_empty()).agg(latest).select(f"{row}.*"))
 
 
-def repeated_fingerprints(prints: DataFrame) -> DataFrame:
-    """The `fingerprint` values that occur more than once, with their exact `count`."""
-    bands = max(LEAST_BANDS, math.ceil(prints.count() / FILTER_ENTRIES))
+def repeated_fingerprints(prints: DataFrame, entries: int = FILTER_ENTRIES) -> DataFrame:
+    """The `fingerprint` values that occur more than once, with their exact `count`.
+
+    A band with more than `entries` fingerprints is merged in several lanes, each fed by some of
+    the partitions. Every level trades lanes for finer bands, until each band is one filter.
+    """
+    bands, lanes = FAN_OUT, math.ceil(prints.count() / (entries * FAN_OUT))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             held.append(batch["fingerprint"].to_numpy())
             size += len(batch)
-            if size >= FILTER_ENTRIES:
-                yield _filters_by_band(np.concatenate(held), bands)
+            if size >= entries:
+                yield _filters_by_band(np.concatenate(held), FAN_OUT)
                 held, size = [], 0
         if size:
-            yield _filters_by_band(np.concatenate(held), bands)
+            yield _filters_by_band(np.concatenate(held), FAN_OUT)
 
     filters = prints.mapInArrow(build, "band long, filter binary")
+    filters = filters.withColumn("lane", F.spark_partition_id().cast("long"))
+    while lanes > 1:
+        merging = filters.withColumn("lane", F.col("lane") % lanes).groupBy("band", "lane")
+        bands, lanes = bands * min(lanes, FAN_OUT), math.ceil(lanes / FAN_OUT)
+        filters = merging.applyInArrow(_refining_to(bands), "band long, filter binary, lane long")
     return filters.groupBy("band").applyInArrow(_merge_band, "fingerprint long, count long")
 
 
@@ -99,16 +110,31 @@ def _with_counts(rows: DataFrame, fingerprint: str, count: str, bits: int) -> Da
     return sparse_join(rows, repeated.toDF(fingerprint, count), fingerprint)
 
 
-def _filters_by_band(fingerprints: np.ndarray, bands: int) -> pa.RecordBatch:
-    fingerprints = fingerprints[np.argsort(fingerprints % bands)]
-    band = fingerprints % bands
-    firsts = np.flatnonzero(arrays.is_first(band))
-    parts = np.split(fingerprints.view(np.uint64), firsts[1:])
-    filters = [QuotientFilter.of(part).to_bytes() for part in parts]
-    return pa.record_batch({"band": band[firsts], "filter": filters})
+def _filters_by_band(
+    fingerprints: np.ndarray, bands: int, counts: np.ndarray | None = None
+) -> pa.RecordBatch:
+    order = np.argsort(band := fingerprints % bands)
+    firsts = np.flatnonzero(arrays.is_first(band[order]))
+    counts = np.ones_like(fingerprints) if counts is None else counts
+    parts = np.split(np.stack([fingerprints, counts]).view(np.uint64)[:, order], firsts[1:], axis=1)
+    filters = [QuotientFilter.of(*part).to_bytes() for part in parts]
+    return pa.record_batch({"band": band[order[firsts]], "filter": filters})
+
+
+def _merged_counts(filters: pa.Table) -> list[np.ndarray]:
+    merged = QuotientFilter.merge(map(QuotientFilter.from_bytes, filters["filter"].to_pylist()))
+    return [column.view(np.int64) for column in merged.counts()]
+
+
+def _refining_to(bands: int) -> Callable[[pa.Table], pa.Table]:
+    def refine(lane: pa.Table) -> pa.Table:
+        fingerprints, counts = _merged_counts(lane)
+        finer = pa.table(_filters_by_band(fingerprints, bands, counts))
+        return finer.append_column("lane", pa.repeat(lane["lane"][0], len(finer)))
+
+    return refine
 
 
 def _merge_band(band: pa.Table) -> pa.Table:
-    merged = QuotientFilter.merge(map(QuotientFilter.from_bytes, band["filter"].to_pylist()))
-    fingerprints, counts = (column.view(np.int64) for column in merged.counts())
+    fingerprints, counts = _merged_counts(band)
     return pa.table({"fingerprint": fingerprints, "count": counts}).filter(counts > 1)

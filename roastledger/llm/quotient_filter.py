@@ -32,16 +32,16 @@ class QuotientFilter(NamedTuple):
     slots: np.ndarray
 
     @classmethod
-    def of(cls, fingerprints: np.ndarray) -> QuotientFilter:
-        """Count unsigned fingerprints."""
-        return cls._from_sorted(np.sort(fingerprints), np.ones(len(fingerprints), np.uint64))
+    def of(cls, fingerprints: np.ndarray, counts: np.ndarray | None = None) -> QuotientFilter:
+        """Count unsigned fingerprints, each once or as often as `counts` says."""
+        order = np.argsort(fingerprints, kind="stable")
+        counts = np.ones(len(order), np.uint64) if counts is None else counts[order]
+        return cls._from_sorted(fingerprints[order], counts)
 
     @classmethod
     def merge(cls, filters: Iterable[QuotientFilter]) -> QuotientFilter:
         """Add filters up. Each reads out in order, and a stable sort merges such runs directly."""
-        fingerprints, counts = map(np.concatenate, zip(*(each.counts() for each in filters)))
-        order = np.argsort(fingerprints, kind="stable")
-        return cls._from_sorted(fingerprints[order], counts[order])
+        return cls.of(*map(np.concatenate, zip(*(each.counts() for each in filters))))
 
     @classmethod
     def _from_sorted(cls, fingerprints: np.ndarray, counts: np.ndarray) -> QuotientFilter:

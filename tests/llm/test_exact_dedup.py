@@ -1,6 +1,7 @@
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from roastledger.llm.quotient_filter import QuotientFilter
 from roastledger.llm.sieve import sift
 from roastledger.operators.sizing import MEMORY_LIMIT_KEY
 from roastledger.session import session_conf
+from tests.event_log import logged_tasks
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import assert_matches_sql, assert_rows, data_folder
 
@@ -48,10 +50,32 @@ def test_filters_of_any_sizes_merge_without_loss(partitions):
     assert list(zip(fingerprints.tolist(), counts.tolist())) == sorted(expected.items())
 
 
-def test_sample_groups_match_their_sql(spark):
+def test_sample_groups_match_their_sql_and_a_plain_version(spark):
     folder = data_folder("sf0.01")
     groups = queries.exact_copy_groups(spark, folder)
     assert_matches_sql(groups, queries.EXACT_COPY_GROUPS_SQL, folder)
+    ids_by_text = defaultdict(list)
+    for doc in queries.read_table(spark, folder).collect():
+        ids_by_text[doc.text.encode()].append(doc.doc_id)
+    expected = [
+        (doc_id, max(ids), len(ids), doc_id == max(ids), sha256(text).hexdigest())
+        for text, ids in ids_by_text.items()
+        for doc_id in ids
+    ]
+    assert_rows(groups, expected)
+
+
+def test_a_deep_merge_tree_counts_exactly_and_no_task_sends_more_than_its_fan_out(
+    spark, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(exact_dedup, "FAN_OUT", 3)
+    prints = spark.range(6_000, numPartitions=60).selectExpr("xxhash64(id % 4000) AS fingerprint")
+    with logged_tasks(spark, tmp_path) as tasks:
+        counted = exact_dedup.repeated_fingerprints(prints, entries=100).collect()
+    expected = Counter(row[0] for row in prints.collect())
+    assert_rows(counted, [item for item in expected.items() if item[1] > 1])
+    assert max(task.shuffled for task in tasks if not task.received) == 3
+    assert all(task.shuffled <= 3 * task.received for task in tasks if task.received)
 
 
 @pytest.mark.parametrize(("bits", "broadcast_bytes"), [(64, 10_000), (1, 10_000), (64, 24)])

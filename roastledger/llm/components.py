@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roastledger.sources.scratch import spool
+from roastledger.sources.scratch import release, spool
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,6 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         parents = spool(links.groupBy("node").agg(F.min("lower").alias("parent")))
         near = F.when(lower == F.col("parent"), node).otherwise(F.col("parent"))
         far = F.coalesce("lower_parent", "lower")
+        earlier = links
         links = spool(
             links.join(parents, "node")
             .join(parents.toDF("lower", "lower_parent"), "lower", "left")
@@ -34,6 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .groupBy(F.greatest(near, far).alias("node"), F.least(near, far).alias("lower"))
             .agg(F.bool_or((near != node) | (far != lower)).alias("moved"))
         )
+        release(earlier, parents)
         if links.where("moved").isEmpty():
             return links.select("node", lower.alias("root"))
 

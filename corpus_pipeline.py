@@ -3,6 +3,7 @@
 Every stage takes the session, the documents that the stage before kept, and the folder of input
 tables. All but the last return the documents' own columns, extra ones included. Null texts count
 as empty, and no documents give no rows; the operators say how they treat ties and repeated rows.
+No stage splits a text, so a worker needs up to thirty times the bytes of the longest.
 """
 
 from __future__ import annotations
@@ -16,11 +17,14 @@ from roastledger.llm.mixing import mix_sources
 from roastledger.llm.quality import keep_quality
 from roastledger.llm.simhash import drop_near_copies
 from roastledger.llm.vocabulary import Vocabulary
-from roastledger.sources.scratch import spool
+from roastledger.sources.scratch import release, spool
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier fitted to the folder's labels rejects."""
+    """Drop the documents that a classifier fitted to the folder's labels rejects.
+
+    Null and empty texts score 0.5 and pass; the next stage keeps one of them.
+    """
     return keep_quality(docs, queries.quality_model(spark, sf_dir), queries.QUALITY_THRESHOLD)
 
 
@@ -40,7 +44,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token `ids` and their number, `n_tokens`."""
+    """Replace each text by its token `ids` and their number, `n_tokens`.
+
+    Columns that already have one of those two names are overwritten.
+    """
     encoded = bpe.encode(docs, Vocabulary.load(queries.VOCABULARY_FILE))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
@@ -56,7 +63,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, with shared Parquet between each two."""
-    docs = queries.read_table(spark, sf_dir)
+    docs, finished = queries.read_table(spark, sf_dir), []
     for _, stage in STAGES:
         docs = spool(stage(spark, docs, sf_dir))
+        release(*finished)
+        finished = [docs]
     return docs

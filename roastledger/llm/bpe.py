@@ -35,6 +35,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null and empty texts give no ids. A special string inside a text becomes its id, and none is
     added. Every row stays, and so does every other column but one that is already called `ids`.
+    A very long text is encoded whole by one task, in about ten times its bytes.
     """
     readable, to_ids = docs.withColumn("text", readable_text()), encoder(vocabulary)
     return convert_column(readable, "text", "ids", ArrayType(IntegerType()), to_ids, TEXT_PORTION)

@@ -49,7 +49,7 @@ def cut_into_pieces(
     document longer than `capacity` is cut, into full pieces and a rest. `ids` holds little-endian
     unsigned 32-bit integers, as training loaders map them. Repeated rows are cut each by itself,
     and other columns stay unless they have one of the four new names. Nothing is shuffled; one
-    task encodes a whole text, which takes about twenty times its bytes in memory.
+    task encodes a whole text, which takes about ten times its bytes in memory.
     """
     if capacity < 1:
         raise ValueError(f"A sequence holds at least one token, not {capacity}")

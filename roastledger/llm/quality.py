@@ -55,7 +55,8 @@ class QualityModel:
         """The probability of label 1 for a whole text; 0.5 if it is null or has no words.
 
         The model is linear up to the softmax, so tasks get one number per bucket: how far its
-        vector moves label 1 ahead of label 0.
+        vector moves label 1 ahead of label 0. A very long text is scored whole by one task, whose
+        memory grows with its words and with the characters of its distinct words.
         """
         leads = self.vectors @ (self.output[:, 1] - self.output[:, 0])
         scores = partial(_scores, leads, self.training)
@@ -79,7 +80,10 @@ def train_quality_model(
 
 
 def keep_quality(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
-    """The rows, with all their columns, whose text scores at least `threshold`."""
+    """The rows, with all their columns, whose text scores at least `threshold`.
+
+    Null and empty texts score 0.5, so they pass any threshold up to that.
+    """
     return docs.where(model.score("text") >= threshold)
 
 

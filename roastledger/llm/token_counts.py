@@ -17,7 +17,8 @@ def token_count(text: Column | str, vocabulary: Vocabulary) -> Column:
 
     A word counts its bytes less the merges that `Vocabulary.merge` pops from its heap; no ids
     leave that step. Null and empty texts count 0, and a special string inside a text counts 1.
-    Being a column, it keeps every row and touches no other column.
+    Being a column, it keeps every row and touches no other column. A very long text is counted
+    whole by one task, in about ten times its bytes.
     """
 
     def count_words(words: list[str]) -> list[int]:

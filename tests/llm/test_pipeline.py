@@ -45,6 +45,18 @@ def test_each_stage_removes_what_was_planted_for_it(spark):
         assert (row.ids, row.n_tokens) == (expected, len(expected))
 
 
+def test_the_last_stage_overwrites_the_two_columns_that_it_adds(spark):
+    docs = documents(spark, [(1, None)]).withColumns({"ids": F.lit("x"), "n_tokens": F.lit(9)})
+    (row,) = corpus_pipeline.encode_tokens(spark, docs, "").collect()
+    assert row.asDict() == {"doc_id": 1, "source": None, "ids": [], "n_tokens": 0}
+
+
+def test_the_sample_corpus_runs_through(spark):
+    encoded = corpus_pipeline.run(spark, data_folder("sf0.001")).collect()
+    copies = Counter(row.doc_id for row in encoded)
+    assert 100 < len(copies) < 200 and set(copies.values()) == {1, 2}
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, "doc_id bigint, quality int", []).write.parquet(str(tmp_path / "labels.parquet"))

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import zlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from roastledger.llm import quality, queries
 from roastledger.llm.quality import Training, keep_quality, train_quality_model
@@ -24,6 +26,29 @@ ROWS = [(number, (spam, prose)[number % 2](number, 40)) for number in range(60)]
 MARKS = [(number, number % 2) for number in range(60)]
 
 
+def plain_score(model: quality.QualityModel, text: str) -> float:
+    """List every feature of every word, average their vectors and take the softmax."""
+
+    def times_golden(value: int) -> int:
+        return value * 0x9E3779B97F4A7C15 % 2**64
+
+    def mixed(value: int) -> int:
+        return times_golden(value) ^ times_golden(value) >> 32
+
+    hashes, previous = [], 1
+    for word in text.encode().split():
+        points = [ord(character) for character in f" {word.decode()} "]
+        whole = sum(mixed(mixed(point) + place) for place, point in enumerate(points))
+        hashes += [whole, whole - previous]
+        previous = whole
+        for length in model.training.ngram_lengths:
+            for gram in zip(*(points[skipped:] for skipped in range(length))):
+                hashes.append(reduce(lambda so_far, point: mixed(so_far + point), gram, 0))
+    buckets = [times_golden(value) >> 64 - model.training.bucket_bits for value in hashes]
+    logits = model.vectors[buckets].astype(float).sum(axis=0) / max(len(buckets), 1) @ model.output
+    return np.exp(logits[1] - np.logaddexp(*logits))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return train_quality_model(documents(spark, ROWS), frame(spark, LABELS, MARKS), BRIEF)
@@ -42,13 +67,21 @@ def test_held_out_sample_documents_are_classified_well(spark):
         assert verdicts.count(label) >= least * len(verdicts)
 
 
+def test_the_report_equals_plain_scoring_whatever_the_held_out_labels_say(spark, tmp_path):
+    folder = data_folder("sf0.001")
+    docs, fitted = queries.read_table(spark, folder), queries.quality_model(spark, folder)
+    flipped = F.when(queries.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
+    labels = queries.read_table(spark, folder, "labels").withColumn("quality", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    scores = dict(queries.quality_scores(spark, str(tmp_path)).select("doc_id", "score").collect())
+    expected = {doc.doc_id: plain_score(fitted, doc.text) for doc in docs.collect()}
+    assert scores == pytest.approx(expected, abs=1e-5)
+
+
 def test_a_score_is_the_softmax_of_the_mean_vector(spark, model):
     texts = [prose(100, 25), spam(101, 3), "é", "a a a a", prose(102, 9) + "\n" + spam(103, 5)]
-    expected = []
-    for text in texts:
-        buckets, shares = quality._bag(pa.array([text]), BRIEF)
-        odds = np.exp(shares @ model.vectors[buckets] @ model.output)
-        expected.append(odds[1] / odds.sum())
+    expected = [plain_score(model, text) for text in texts]
     scores = frame(spark, "text string", zip(texts)).select(model.score()).collect()
     assert [row[0] for row in scores] == pytest.approx(expected, abs=1e-5)
 

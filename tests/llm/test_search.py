@@ -42,6 +42,14 @@ def test_a_tree_full_of_ties_equals_brute_force(points, k):
     search_tree(np.array(points), np.arange(0, len(points), 3), k, leaf_size=2)
 
 
+def test_the_report_equals_brute_force(spark):
+    folder = data_folder("sf0.01")
+    embeddings = queries.read_table(spark, folder, "embeddings").collect()
+    rows = [(row.vec_id, [math.floor(256 * x) for x in row.embedding]) for row in embeddings]
+    asked = [row for row in rows if row[0] % 50 == 0]
+    assert_rows(queries.nearest_vectors(spark, folder), plain_top(asked, rows, 5))
+
+
 def test_boxes_spare_most_of_the_work_in_few_dimensions():
     points = np.random.default_rng(0).integers(-1000, 1000, (5_000, 3))
     tree = search_tree(points, np.arange(8), k=5, leaf_size=16)

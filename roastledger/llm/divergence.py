@@ -32,6 +32,7 @@ _LETTERS_ONLY = bytes(
     byte if byte >= 0x80 or bytes([byte]).isalpha() else 0x20 for byte in range(256)
 ).lower()
 _GROUP, _TERM = ["lang", "source"], ["lang", "term"]
+_DISTANCES = "lang string, source string, distances array<long>"
 _SPARSE_ROWS = (
     "lang string, term binary, documents long, lang_count long, "
     "sources array<string>, counts array<long>"
@@ -213,13 +214,16 @@ def _distances(shares: DataFrame, groups: DataFrame) -> DataFrame:
         return spread_out(keyed, "lang", "block").groupBy("lang", "block")
 
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    return (
+    by_source = (
         in_blocks(shares, F.pmod(F.xxhash64("term"), "blocks"), "term", "slot", "share")
         .cogroup(in_blocks(groups, every_block, "source", "slot", "least"))
-        .applyInArrow(_distances_in_block, "lang string, source string, item string, value long")
-        .groupBy(*_GROUP, "item")
-        .agg(F.sum("value").alias("value"))
+        .applyInArrow(_distances_in_block, _DISTANCES)
+        .groupBy(_GROUP)
+        .applyInArrow(_add_distances, _DISTANCES)
+        .select(*_GROUP, F.posexplode("distances").alias("slot", "value"))
     )
+    names = groups.select("lang", "slot", "source").toDF("lang", "slot", "item")
+    return by_source.join(names, ["lang", "slot"]).where(F.col("item") != F.col("source"))
 
 
 def _distances_in_block(cells: pa.Table, sources: pa.Table) -> pa.Table:
@@ -235,6 +239,18 @@ def _distances_in_block(cells: pa.Table, sources: pa.Table) -> pa.Table:
         own = others[:, [slot]]
         distances[slot] += (np.abs(own - others) - np.abs(least[slot] - others)).sum(axis=0)
         distances[:, slot] += (np.abs(own - least) - apart[slot]).sum(axis=0)
-    first, second = np.nonzero(~np.eye(len(sources), dtype=bool))
-    pairs = sources.select(_GROUP).take(first).append_column("item", sources["source"].take(second))
-    return pairs.append_column("value", pa.array(distances[first, second]))
+    return _with_distances(sources, distances)
+
+
+def _add_distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up what all blocks say of one source."""
+    total = 0
+    for batch in batches:
+        total += batch["distances"].flatten().to_numpy().reshape(len(batch), -1).sum(axis=0)
+    yield from _with_distances(pa.table(batch[:1]), total[None]).to_batches()
+
+
+def _with_distances(sources: pa.Table, distances: np.ndarray) -> pa.Table:
+    offsets = np.arange(len(sources) + 1) * distances.shape[1]
+    lists = arrays.as_lists(distances.ravel(), offsets)
+    return sources.select(_GROUP).append_column("distances", lists)

@@ -26,12 +26,13 @@ from roastledger.llm import arrays
 from roastledger.llm.columns import join_key, number_per_text, private_names, text_or_empty
 from roastledger.llm.components import connected_components, local_roots
 from roastledger.llm.sieve import sparse_join
-from roastledger.operators.sizing import spread_out
+from roastledger.operators.sizing import shuffle_partitions, spread_out
 from roastledger.sources.scratch import spool
 
 BITS = 64
 SHINGLE_SEED = 42
 VARIANTS_PER_STEM = 2_000_000
+STEMS_PER_TASK = 8
 STEM_GROWTH = 16
 
 
@@ -125,11 +126,12 @@ def _surplus(rooted: DataFrame) -> DataFrame:
 def _stems_that_fit(distinct: DataFrame, radius: int, capacity: int) -> DataFrame:
     """Rows of `fingerprint`, `stem`, its `length`, and `spare`: the flips left for other bits."""
     variants = distinct.count() * _ball_size(BITS, radius)
-    start, length = 0, min(BITS, max(4, (2 * variants // capacity).bit_length()))
+    for_balance = STEMS_PER_TASK * shuffle_partitions(distinct.sparkSession)
+    start, length = 0, min(BITS, max(for_balance, 2 * variants // capacity).bit_length())
     pending = distinct.withColumns({"stem": F.lit(0).cast("long"), "spare": F.lit(radius)})
     fitting = []
     while True:
-        pending = _lengthen_stems(pending, start, length, radius)
+        pending = _lengthen_stems(spread_out(pending, "fingerprint"), start, length, radius)
         sizes = F.lit([_ball_size(BITS - length, spare) for spare in range(radius + 1)])
         loads = pending.groupBy("stem").agg(F.sum(F.get(sizes, "spare")).alias("load"))
         crowded = spool(loads.where(F.col("load") > capacity).select("stem"))

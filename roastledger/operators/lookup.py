@@ -83,6 +83,12 @@ def _most_asked_for(
     return head.select("key") if (head.agg(share).first()[0] or 0) >= LEAST_SHARE_IN_PLACE else None
 
 
+def _hot_key_hashes(counts: DataFrame, partitions: int) -> list[int]:
+    """The keys that would fill over half a shuffle partition; fewer than two per partition do."""
+    hot = counts.where(F.col("count") * 2 * partitions > counts.agg(F.sum("count")).scalar())
+    return [row.key for row in hot.collect()]
+
+
 def _split(rows: DataFrame, key: Column, head: DataFrame) -> list[DataFrame]:
     """The rows whose key hash is in `head`, and the others, without a shuffle."""
     name = _free_name("_key", rows)
@@ -114,11 +120,9 @@ class _Join:
     def salted(
         self, rows: DataFrame, table: DataFrame, key: Column, counts: DataFrame
     ) -> DataFrame:
-        """A key is hot if it would fill over half a partition, so fewer than two per one are."""
         spark = rows.sparkSession
         partitions, salt = sizing.shuffle_partitions(spark), _free_name("_salt", rows, table)
-        hot = counts.where(F.col("count") * 2 * partitions > counts.agg(F.sum("count")).scalar())
-        ways = F.when(key.isin([row.key for row in hot.collect()]), 4 * partitions).otherwise(1)
+        ways = F.when(key.isin(_hot_key_hashes(counts, partitions)), 4 * partitions).otherwise(1)
         dealt = rows.withColumn(salt, F.pmod(F.hash(*self.spread_by), ways))
         copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
         # Hashing spares sorting the many rows, but only merging can spill an oversized part.

@@ -16,6 +16,9 @@ equal anchors, and neighbouring windows mostly do, so they travel as one piece o
 4. Each bucket sorts the windows of its pieces, and reports the later occurrences.
 5. Each pack cuts those out of its documents.
 
+In a large corpus, packs reach buckets by way of relays (see `routes`). A relay is a bucket to the
+level before it and a pack to the level after, so it too passes on only first occurrences.
+
 Hashes only decide where bytes meet. Every removal rests on a comparison of the bytes themselves.
 """
 
@@ -35,6 +38,7 @@ from pyspark.sql import functions as F
 from roastledger.llm import arrays
 from roastledger.llm.columns import text_or_empty
 from roastledger.llm.crowds import scatter
+from roastledger.llm.routes import Routes
 from roastledger.llm.suffix_sort import is_later_copy, wide_digits
 from roastledger.operators.sizing import spread_out
 from roastledger.sources.scratch import spool
@@ -47,15 +51,22 @@ _CACHED_WINDOWS = 1 << 14
 _LAST_ID = 2**63 - 1
 _ROW_BYTES = 8
 
-_ANCHORS = "bucket long, pack long, tags array<int>"
-_SHARED = f"{_ANCHORS}, crowded array<int>"
+# A block goes to the node `bucket`. Each of its anchors or pieces names the bucket at the end.
+_ANCHORS = "bucket long, pack long, buckets array<int>, tags array<int>"
+_SHARED = f"{_ANCHORS}, is_crowded array<boolean>"
 _COPIES = "pack long, starts array<int>, counts array<int>"
-_PIECES = f"bucket long, {_COPIES}, ids array<long>, text binary"
+_PIECES = (
+    f"bucket long, {_COPIES}, packs array<int>, buckets array<int>, ids array<long>, text binary"
+)
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 50, pack_bytes: int = 8 << 20, bucket_windows: int = 2 << 20
+    docs: DataFrame,
+    length: int = 50,
+    pack_bytes: int = 8 << 20,
+    bucket_windows: int = 2 << 20,
+    fan_out: int = 4096,
 ) -> DataFrame:
     """One row per document: `doc_id`, `n_bytes`, the removed `spans`, and the `kept` bytes.
 
@@ -64,9 +75,9 @@ def remove_repeats(
     cut may split a character. Null is an empty text. Rows with one id take nothing from each
     other, a null id comes last, other columns are ignored, and no documents give no rows.
 
-    `pack_bytes` and `bucket_windows` size the work of a task and do not change the result. A row
-    with very many copies is scattered over the packs. A text is never split, so one longer than
-    `pack_bytes` makes its pack, and that task's memory, larger in proportion.
+    The last three parameters size the work of a task and do not change the result. A row with very
+    many copies is scattered over the packs. A text is never split, so one longer than `pack_bytes`
+    makes its pack, and that task's memory, larger in proportion.
     """
     if length < 1:
         raise ValueError(f"A repeat is at least one byte long, not {length}")
@@ -77,17 +88,19 @@ def remove_repeats(
     total = alike.agg(F.zeroifnull(F.sum("bytes"))).first()[0]
     n_packs = max(LEAST_PARTS, math.ceil(total / pack_bytes))
     n_buckets = max(LEAST_PARTS, math.ceil(total / bucket_windows))
-    steps = _Steps(length, n_buckets, crowd=int(CROWDED_SHARE * bucket_windows / length))
+    routes = Routes.between(n_packs, n_buckets, fan_out)
+    steps = _Steps(length, n_buckets, int(CROWDED_SHARE * bucket_windows / length), routes)
     crowds = alike.where((F.col("rows") > 1) & (F.col("bytes") > pack_bytes / 2))
     texts = scatter(texts, "pack", crowds).withColumn("pack", F.pmod("pack", F.lit(n_packs)))
 
     # The three passes over the packs read one and the same shuffle of the texts.
     packs = _each(texts, "pack")
     anchors = packs.applyInArrow(lambda pack: steps.list_anchors(pack), _ANCHORS)
-    shared = _each(anchors, "bucket").applyInArrow(lambda each: steps.keep_shared(each), _SHARED)
-    pieces = packs.cogroup(_each(shared, "pack")).applyInArrow(
+    pieces = packs.cogroup(_each(_answers(anchors, steps), "pack")).applyInArrow(
         lambda pack, own: steps.cut_pieces(pack, own), _PIECES
     )
+    for level in range(1, routes.levels):
+        pieces = _relayed(pieces, steps, level)
     copies = _each(pieces, "bucket").applyInArrow(lambda each: steps.sort_bucket(each), _COPIES)
     return packs.cogroup(_each(copies, "pack")).applyInArrow(
         lambda pack, own: steps.cut_out(pack, own), _RESULT
@@ -98,6 +111,22 @@ def _each(rows: DataFrame, key: str) -> GroupedData:
     return spread_out(rows, key).groupBy(key)
 
 
+def _answers(anchors: DataFrame, steps: _Steps, level: int = 1) -> DataFrame:
+    """What the nodes of this level, having asked those beyond, tell their senders is shared."""
+    nodes = _each(anchors, "bucket")
+    if level == steps.routes.levels:
+        return nodes.applyInArrow(lambda node: steps.keep_shared(node), _SHARED)
+    onward = nodes.applyInArrow(lambda node: steps.relay_anchors(node, level), _ANCHORS)
+    return nodes.cogroup(_each(_answers(onward, steps, level + 1), "pack")).applyInArrow(
+        lambda node, beyond: steps.keep_shared(node, beyond), _SHARED
+    )
+
+
+def _relayed(pieces: DataFrame, steps: _Steps, level: int) -> DataFrame:
+    nodes = _each(pieces, "bucket")
+    return nodes.applyInArrow(lambda node: steps.relay_pieces(node, level), _PIECES)
+
+
 class _Pack:
     """Documents end to end by ascending id. Every pass sees the same byte positions."""
 
@@ -137,6 +166,26 @@ class _Runs(NamedTuple):
         }
 
 
+class _Pieces(NamedTuple):
+    """Runs of `counts` windows: where they are `at` in the bytes at hand, and where they belong."""
+
+    at: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
+    packs: np.ndarray
+    buckets: np.ndarray
+    ids: np.ndarray
+
+    def pick(self, chosen: np.ndarray) -> _Pieces:
+        return _Pieces(*(column[chosen] for column in self))
+
+    def cut_to(self, runs: _Runs) -> _Pieces:
+        """The parts that some runs cover, each run labelled with the number of its piece."""
+        whole = self.pick(runs.labels)
+        starts = whole.starts + runs.starts - whole.at
+        return whole._replace(at=runs.starts, starts=starts, counts=runs.counts)
+
+
 @dataclass(frozen=True)
 class _Steps:
     """The work of single tasks. An anchor is its bucket's number followed by a 32-bit tag.
@@ -147,6 +196,7 @@ class _Steps:
     length: int
     buckets: int
     crowd: int
+    routes: Routes = Routes()
 
     def list_anchors(self, documents: pa.Table) -> pa.Table:
         pack = _Pack(documents)
@@ -157,31 +207,32 @@ class _Steps:
         pieces = arrays.scramble(first) + last
         order = np.argsort(pieces)
         different = order[arrays.is_first(pieces[order]) | arrays.is_first(anchors[order])]
-        anchors = np.sort(np.append(runs.labels[~recurs], anchors[different]))
-        buckets, offsets = _blocks(anchors >> 32)
-        tags = arrays.as_lists(anchors.astype(np.int32), offsets)
-        packs = np.full_like(buckets, pack.number)
-        return pa.table({"bucket": buckets, "pack": packs, "tags": tags})
-
-    def keep_shared(self, blocks: pa.Table) -> pa.Table:
-        """Cut a bucket's lists down to the tags that several packs sent, and name crowded ones."""
-        tags, block = _flat(blocks, "tags"), pc.list_parent_indices(blocks["tags"]).to_numpy()
-        is_new = arrays.is_first(tags) | arrays.is_first(block)
-        varied, pieces = np.unique(tags[~is_new], return_counts=True)
-        shared = np.flatnonzero(is_new)[_is_repeated(tags[is_new])]
-        tags = tags[shared].astype(np.int32)
-        is_crowded = np.isin(tags, varied[pieces > self.crowd])
-        rows, offsets = _blocks(block[shared])
-        crowded = arrays.as_lists(tags[is_crowded], arrays.offsets_from(is_crowded)[offsets])
-        return (
-            blocks.select(["bucket", "pack"])
-            .take(rows)
-            .append_column("tags", arrays.as_lists(tags, offsets))
-            .append_column("crowded", crowded)
-        )
+        return self._lists(np.append(runs.labels[~recurs], anchors[different]), pack.number, 0)
+
+    def relay_anchors(self, blocks: pa.Table, level: int) -> pa.Table:
+        """Pass each anchor on once, and again for its further pieces until it is surely crowded."""
+        anchors, _, is_new = _listings(blocks)
+        varied, pieces = np.unique(anchors[~is_new], return_counts=True)
+        distinct, again = np.sort(anchors[is_new]), np.minimum(pieces, self.crowd + 1)
+        onward = np.append(distinct[arrays.is_first(distinct)], np.repeat(varied, again))
+        return self._lists(onward, blocks["bucket"][0].as_py(), level)
+
+    def keep_shared(self, blocks: pa.Table, beyond: pa.Table | None = None) -> pa.Table:
+        """Cut a node's lists down to the anchors that others have too, and mark crowded ones."""
+        anchors, block, is_new = _listings(blocks)
+        varied, pieces = np.unique(anchors[~is_new], return_counts=True)
+        anchors, block, crowded = anchors[is_new], block[is_new], varied[pieces > self.crowd]
+        is_shared = _is_repeated(anchors)
+        if beyond is not None:
+            is_shared |= _is_among(anchors, _anchors(beyond))
+            crowded = np.append(crowded, _crowded_anchors(beyond))
+        anchors, (rows, offsets) = anchors[is_shared], _blocks(block[is_shared])
+        ends = {name: blocks[name].take(rows) for name in ("bucket", "pack")}
+        is_crowded = arrays.as_lists(_is_among(anchors, crowded), offsets)
+        return pa.table({**ends, **_as_anchor_lists(anchors, offsets), "is_crowded": is_crowded})
 
     def cut_pieces(self, documents: pa.Table, shared: pa.Table) -> pa.Table:
-        """One row of pieces per bucket, and one without text for the copies found in the pack."""
+        """One row of pieces per receiver, and one without text for the copies within the pack."""
         pack = _Pack(documents)
         runs, digits = self._anchored_runs(pack), wide_digits(pack.data)
         windows, _ = runs.pick(_is_repeated(runs.labels)).windows()
@@ -190,37 +241,49 @@ class _Steps:
         is_open = np.ones(len(pack.data), bool)
         is_open[copies] = False
         settled = _Runs.of(copies, pack.document_at(copies))
-        report = {"bucket": [pack.number % self.buckets], "pack": [pack.number]}
-        report.update(settled.as_lists(np.array([0, len(settled.starts)])))
+        report = {"pack": [pack.number], **settled.as_lists(np.array([0, len(settled.starts)]))}
 
-        windows, anchors = runs.pick(_is_listed(runs.labels, shared, "tags")).windows()
+        windows, anchors = runs.pick(_is_among(runs.labels, _anchors(shared))).windows()
         windows, anchors = windows[is_open[windows]], anchors[is_open[windows]]
-        dealt = _is_listed(anchors, shared, "crowded")
+        dealt = _is_among(anchors, _crowded_anchors(shared))
         anchors[dealt] = self._as_anchors(_hashes(digits, windows[dealt], self.length))
-        blocks = self._blocks_of_pieces(pack, _Runs.of(windows, anchors))
-        return pa.concat_tables([blocks, pa.table(report)], promote_options="default")
+        starts, counts, anchors = _Runs.of(windows, anchors)
+        packs, ids = np.full_like(starts, pack.number), pack.ids[pack.document_at(starts)]
+        pieces = _Pieces(starts, starts, counts, packs, anchors >> 32, ids)
+        return self._send(pack.data, pieces, pa.table(report), pack.number, 0)
+
+    def relay_pieces(self, blocks: pa.Table, level: int) -> pa.Table:
+        return self._send(*self._sort(blocks), blocks["bucket"][0].as_py(), level)
 
     def sort_bucket(self, blocks: pa.Table) -> pa.Table:
+        return self._sort(blocks)[-1]
+
+    def _sort(self, blocks: pa.Table) -> tuple[np.ndarray, _Pieces, pa.Table]:
+        """A node's bytes, the first occurrences in them, and all copies that it knows of."""
         settled = blocks.filter(blocks["text"].is_null()).select(["pack", "starts", "counts"])
         blocks = blocks.filter(blocks["text"].is_valid())
         unpack = zstandard.ZstdDecompressor().decompress
         data = np.frombuffer(b"".join(map(unpack, blocks["text"].to_pylist())), np.uint8)
-        ids, packs = _flat(blocks, "ids"), _per_element(blocks, "pack", "ids")
-        pieces = _Runs(_flat(blocks, "starts"), _flat(blocks, "counts"), packs)
-
-        order, sizes = np.argsort(ids), pieces.counts + self.length - 1
-        digits = wide_digits(arrays.gather(data, arrays.offsets_from(sizes)[order], sizes[order]))
-        pieces, offsets = pieces.pick(order), arrays.offsets_from(sizes[order])
-        owners = offsets[arrays.run_offsets(arrays.is_first(ids[order]))]
-        windows, piece = _Runs(offsets[:-1], pieces.counts, np.arange(len(ids))).windows()
-        is_copy = self._find_copies(digits, owners, windows)
-
-        starts, counts, piece = _Runs.of(windows[is_copy], piece[is_copy])
-        copies = _Runs(starts - offsets[piece] + pieces.starts[piece], counts, pieces.labels[piece])
-        copies = copies.pick(np.argsort(copies.labels << 32 | copies.starts))
-        packs, bounds = _blocks(copies.labels)
-        found = pa.table({"pack": packs, **copies.as_lists(bounds)})
-        return pa.concat_tables([found, settled.cast(found.schema)])
+        sizes = _flat(blocks, "counts") + self.length - 1
+        at = arrays.offsets_from(sizes)[:-1]
+        pieces = _Pieces(at, *(_flat(blocks, name) for name in _Pieces._fields[1:]))
+
+        order = np.argsort(pieces.ids)
+        data = arrays.gather(data, at[order], sizes[order])
+        offsets = arrays.offsets_from(sizes[order])
+        pieces = pieces.pick(order)._replace(at=offsets[:-1])
+        owners = offsets[arrays.run_offsets(arrays.is_first(pieces.ids))]
+        windows, piece = _Runs(pieces.at, pieces.counts, np.arange(len(order))).windows()
+        is_copy = self._find_copies(wide_digits(data), owners, windows)
+
+        firsts, copies = (
+            pieces.cut_to(_Runs.of(windows[side], piece[side])) for side in (~is_copy, is_copy)
+        )
+        copies = copies.pick(np.argsort(copies.packs << 32 | copies.starts))
+        packs, bounds = _blocks(copies.packs)
+        lists = _Runs(copies.starts, copies.counts, copies.packs).as_lists(bounds)
+        found = pa.table({"pack": packs, **lists})
+        return data, firsts, pa.concat_tables([found, settled.cast(found.schema)])
 
     def cut_out(self, documents: pa.Table, copies: pa.Table) -> pa.Table:
         pack, starts = _Pack(documents), _flat(copies, "starts")
@@ -270,24 +333,31 @@ class _Steps:
     def _as_anchors(self, hashes: np.ndarray) -> np.ndarray:
         return (arrays.scramble(hashes) % np.uint64(self.buckets << 32)).view(np.int64)
 
-    def _blocks_of_pieces(self, pack: _Pack, pieces: _Runs) -> pa.Table:
-        ids = pack.ids[pack.document_at(pieces.starts)]
-        order = np.argsort(pieces.labels >> 32 << 32 | pieces.starts)
-        pieces = pieces.pick(order)
-        buckets, offsets = _blocks(pieces.labels >> 32)
+    def _lists(self, anchors: np.ndarray, sender: int, level: int) -> pa.Table:
+        anchors = np.sort(anchors)
+        stops, offsets = _blocks(self.routes.next_stops(level + 1, sender, anchors >> 32))
+        ends = {"bucket": stops, "pack": np.full_like(stops, sender)}
+        return pa.table({**ends, **_as_anchor_lists(anchors, offsets)})
+
+    def _send(
+        self, data: np.ndarray, pieces: _Pieces, copies: pa.Table, sender: int, level: int
+    ) -> pa.Table:
+        """Blocks of pieces for the next level. The copies found so far ride along, without text."""
+        stops = self.routes.next_stops(level + 1, sender, pieces.buckets)
+        order = np.argsort(stops << 32 | pieces.at)
+        pieces, (stops, offsets) = pieces.pick(order), _blocks(stops[order])
         sizes = pieces.counts + self.length - 1
-        data = arrays.gather(pack.data, pieces.starts, sizes)
+        data = arrays.gather(data, pieces.at, sizes)
         bounds, compress = arrays.offsets_from(sizes)[offsets], zstandard.ZstdCompressor(1).compress
         texts = [compress(data[start:stop]) for start, stop in zip(bounds, bounds[1:])]
-        return pa.table(
-            {
-                "bucket": buckets,
-                "pack": np.full_like(buckets, pack.number),
-                **pieces.as_lists(offsets),
-                "ids": arrays.as_lists(ids[order], offsets),
-                "text": pa.array(texts, pa.binary()),
-            }
-        )
+        blocks = {"bucket": stops, "pack": np.full_like(stops, sender)}
+        for name, values in zip(pieces._fields[1:], pieces[1:]):
+            narrowed = values if name == "ids" else values.astype(np.int32)
+            blocks[name] = arrays.as_lists(narrowed, offsets)
+        blocks["text"] = pa.array(texts, pa.binary())
+        ways = self.routes.next_stops(level + 1, sender, copies["pack"].to_numpy() % self.buckets)
+        riders = copies.append_column("bucket", pa.array(ways))
+        return pa.concat_tables([pa.table(blocks), riders], promote_options="default")
 
 
 def _hashes(digits: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
@@ -323,9 +393,27 @@ def _is_repeated(values: np.ndarray) -> np.ndarray:
     return repeated
 
 
-def _is_listed(anchors: np.ndarray, blocks: pa.Table, tags: str) -> np.ndarray:
-    listed = _per_element(blocks, "bucket", tags) << 32 | _flat(blocks, tags) & 0xFFFFFFFF
-    return pc.is_in(anchors, pa.array(listed)).to_numpy(zero_copy_only=False)
+def _is_among(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    return pc.is_in(values, pa.array(listed)).to_numpy(zero_copy_only=False)
+
+
+def _as_anchor_lists(anchors: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    halves = {"buckets": anchors >> 32, "tags": anchors}
+    return {name: arrays.as_lists(half.astype(np.int32), offsets) for name, half in halves.items()}
+
+
+def _anchors(blocks: pa.Table) -> np.ndarray:
+    return _flat(blocks, "buckets") << 32 | _flat(blocks, "tags") & 0xFFFFFFFF
+
+
+def _crowded_anchors(answers: pa.Table) -> np.ndarray:
+    return _anchors(answers)[_flat(answers, "is_crowded") == 1]
+
+
+def _listings(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All anchors of a node's lists, the list of each, and whether it is new to that list."""
+    anchors, block = _anchors(blocks), pc.list_parent_indices(blocks["tags"]).to_numpy()
+    return anchors, block, arrays.is_first(anchors) | arrays.is_first(block)
 
 
 def _blocks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -335,9 +423,4 @@ def _blocks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _flat(blocks: pa.Table, lists: str) -> np.ndarray:
-    return blocks[lists].combine_chunks().flatten().to_numpy().astype(np.int64)
-
-
-def _per_element(blocks: pa.Table, column: str, lists: str) -> np.ndarray:
-    """A column's value for every element of the row's list."""
-    return np.repeat(blocks[column].to_numpy(), pc.list_value_length(blocks[lists]).to_numpy())
+    return blocks[lists].combine_chunks().flatten().cast(pa.int64()).to_numpy()

@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 
 from roastledger.llm import queries, repeats
 from roastledger.llm.repeats import remove_repeats
+from roastledger.llm.routes import Routes
 from roastledger.llm.suffix_sort import sort_suffixes, wide_digits
 from tests.llm.corpus import documents, executed_plan, prose, with_clashing_columns
 from tests.support import assert_rows, data_folder
@@ -74,8 +75,11 @@ def test_sample_report_equals_brute_force(spark):
     assert executed_plan(report).count("ReusedExchange") == 2
 
 
-@pytest.mark.parametrize(("length", "crowded_share"), [(3, 1), (13, 1), (50, 1), (13, 0), (50, 0)])
-def test_patchworks_of_shared_passages(spark, monkeypatch, length, crowded_share):
+@pytest.mark.parametrize(
+    ("length", "crowded_share", "fan_out"),
+    [(3, 1, 32), (13, 1, 32), (50, 1, 32), (13, 0, 32), (50, 0, 32), (50, 1, 6), (13, 1e-5, 3)],
+)
+def test_patchworks_of_shared_passages(spark, monkeypatch, length, crowded_share, fan_out):
     monkeypatch.setattr(repeats, "CROWDED_SHARE", crowded_share)
     chance, stock = random.Random(length), prose(0, 300) + "ab" * 90 + "\0" * 120
 
@@ -85,7 +89,7 @@ def test_patchworks_of_shared_passages(spark, monkeypatch, length, crowded_share
 
     ids = chance.sample(range(-100, 100), 150)
     rows = [(doc_id, "".join(patch() for _ in range(chance.randint(0, 5)))) for doc_id in ids]
-    assert_removal(remove_repeats(documents(spark, rows), length), rows, length)
+    assert_removal(remove_repeats(documents(spark, rows), length, fan_out=fan_out), rows, length)
 
 
 def test_odd_rows(spark):
@@ -107,6 +111,30 @@ def test_a_passage_in_every_document_leaves_a_pack_once(monkeypatch):
     assert (sent, settled) == (len(passage) - 49, 199 * (len(passage) - 49))
 
 
+def test_with_the_buckets_of_a_hundred_terabytes_a_pack_still_sends_few_blocks():
+    packs, buckets = 10**14 >> 23, 10**14 >> 21
+    steps = repeats._Steps(50, buckets, crowd=99, routes=Routes.between(packs, buckets, 4096))
+    pack = pa.table({"doc_id": [1], "text": [prose(7, 40_000).encode()], "pack": [packs - 1]})
+    lists = steps.list_anchors(pack)
+    assert len(pc.list_flatten(lists["tags"])) > 10_000 and len(lists) < 400
+
+
+def test_a_passage_in_every_pack_is_thinned_out_at_every_level():
+    passage, routes = prose(8, 30).encode(), Routes.between(packs=27, buckets=27, fan_out=3)
+    steps = repeats._Steps(length=50, buckets=27, crowd=99, routes=routes)
+    packs = [pa.table({"doc_id": [n], "text": [passage], "pack": [n]}) for n in range(27)]
+    asked = [by_key(map(steps.list_anchors, packs), "bucket")]
+    for level in (1, 2):
+        asked.append(by_key((steps.relay_anchors(node, level) for node in asked[-1]), "bucket"))
+    assert {len(node) for nodes in asked for node in nodes} == {3}
+
+    blocks = map(steps.cut_pieces, packs, by_key(map(steps.keep_shared, asked[0]), "pack"))
+    for level, copies_left in ((1, 9), (2, 3)):
+        blocks = [steps.relay_pieces(node, level) for node in by_key(blocks, "bucket")]
+        sent = pa.concat_tables(blocks).filter(pc.field("text").is_valid())
+        assert pc.sum(pc.list_flatten(sent["counts"])).as_py() == copies_left * (len(passage) - 49)
+
+
 def test_the_ends_of_a_line_in_every_document_are_dealt_over_the_buckets():
     line, ids = prose(6, 12), np.arange(4_000)
     texts = [f"{prose(2 * n, 9)}\n{line}\n{prose(2 * n + 1, 9)}".encode() for n in ids.tolist()]

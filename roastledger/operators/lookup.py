@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,7 @@ def lookup_join(
     spread_by: Sequence[str],
     match_nulls: bool = False,
     key_profile: DataFrame | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Join `rows` to a lookup `table` on equal keys. `how` is `left` or `inner`.
@@ -40,7 +41,8 @@ def lookup_join(
 
     Keys are counted in a sample of `key_profile`, by default `rows` itself. Give one if the keys
     can be read more cheaply elsewhere. The sample only decides which way a row takes.
-    `broadcast_bytes` lowers the session's limit for this one join.
+    `prepare` cleans or filters rows, keys untouched, once they have parted ways, so that no row
+    pays for it twice. `broadcast_bytes` lowers the session's limit for this one join.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup join is 'left' or 'inner', not {how!r}")
@@ -48,7 +50,7 @@ def lookup_join(
     limit = limit if broadcast_bytes is None else min(limit, broadcast_bytes)
     table, size = sizing.measured(table)
     if size <= limit:
-        return join.plain(rows, F.broadcast(table))
+        return join.plain(prepare(rows), F.broadcast(table))
 
     # Equal keys of different types hash differently, so both sides are hashed as the wider one.
     common = rows.select(*on).union(table.select(*on)).schema
@@ -57,11 +59,11 @@ def lookup_join(
     counts = checkpoint(keys.sample(PROFILE_FRACTION, seed=0).groupBy("key").count())
     head = _most_asked_for(counts, table, key, limit)
     if head is None:
-        return join.salted(rows, table, key, counts)
+        return join.salted(prepare(rows), table, key, counts)
 
     (near, far), (sent, kept) = (_split(side, key, head) for side in (rows, table))
-    tail = join.salted(far, kept, key, _split(counts, F.col("key"), head)[1])
-    return join.plain(near, F.broadcast(sent)).union(tail)
+    tail = join.salted(prepare(far), kept, key, _split(counts, F.col("key"), head)[1])
+    return join.plain(prepare(near), F.broadcast(sent)).union(tail)
 
 
 def _most_asked_for(

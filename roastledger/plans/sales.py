@@ -54,16 +54,16 @@ def build_fact(
     """
     require_columns(dimension.columns, ["sku", "unit_lbs"], "The SKU dimension")
     taken = {*dimension.columns, "lbs", "unit_price", "channel"} - {"sku"}
-    lines = lines.withColumnsRenamed(
+    lines = TRANSACTIONS.check(lines).withColumnsRenamed(
         {name: f"line_{name}" for name in lines.columns if name.lower() in taken}
     )
     matched = lookup_join(
-        analysed_lines(lines, window),
+        lines,
         dimension.where(F.col("unit_lbs").isNotNull()),
         ["sku"],
         "inner",
         spread_by=["row_id"],
-        key_profile=lines,
+        prepare=lambda some: analysed_lines(some, window),
         broadcast_bytes=broadcast_bytes,
     )
     columns = dict.fromkeys(lines.columns + dimension.columns)

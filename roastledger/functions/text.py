@@ -36,7 +36,7 @@ def first_word(text: Column | str) -> Column:
 
 def null_if_missing(text: Column) -> Column:
     """Null for an empty text or a missing-value word; any other text unchanged."""
-    return F.when(~text.isin(*MISSING_WORDS), text)
+    return F.when(~F.array_contains(F.lit(list(MISSING_WORDS)), text), text)
 
 
 def is_number(text: Column) -> Column:

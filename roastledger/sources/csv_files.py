@@ -21,6 +21,7 @@ from roastledger.sources.folders import (
     remove_temporary_folder,
     write_text,
 )
+from roastledger.sources.parallel import at_once
 from roastledger.sources.scratch import checkpoint, release, scratch_folder, spool
 
 FILE_COLUMN = "_file_name"
@@ -93,15 +94,10 @@ def read_csv_exports(
     feed = replace(feed, fields=(*feed.fields, *extras))
     classified = deliveries.classify_records(records, [feed], headers)
 
-    places = range(len(feed.fields))
-    texts = [deliveries.field_at("positions", place).alias(f"text_{place}") for place in places]
-    typed = [feed.fields[place].parse(F.col(f"text_{place}")) for place in places]
     rejected = F.when(F.isnotnull("reason"), F.struct(*deliveries.QUARANTINE_COLUMNS))
-    parsed = spool(
-        classified.where(~F.col("status").isin("header", "blank"))
-        .select("row_id", *texts, F.col("file_name").alias(FILE_COLUMN), rejected.alias(_REJECTED))
-        .select("row_id", *typed, FILE_COLUMN, _REJECTED)
-    )
+    body = classified.where(~F.col("status").isin("header", "blank"))
+    body = body.withColumns({FILE_COLUMN: F.col("file_name"), _REJECTED: rejected})
+    parsed = spool(deliveries.bind_fields(body, feed, "row_id", FILE_COLUMN, _REJECTED))
     release(scanned)
     is_good = F.isnull(f"{_REJECTED}.reason")
     _set_aside(parsed.where(~is_good).select(f"{_REJECTED}.*"), quarantine)
@@ -118,14 +114,17 @@ def _undeclared_fields(headers: DataFrame, feed: Feed, path: str) -> list[Field]
     names = F.slice(names, 1, len(feed.fields)) if feed.leading_only else names
     named = headers.select("file_name", F.coalesce(names, F.array()).alias("names"))
     is_sound = F.size(F.array_except(F.lit(required), "names")) == 0
-    file_name, header = named.orderBy(is_sound, "file_name").first() or (path, [])
-    require_columns(header, required, file_name)
-
     known = ["", *(field.header for field in feed.fields)]
     others = named.select("file_name", F.posexplode("names")).where(~F.col("col").isin(known))
     first_seen = others.groupBy("col").agg(F.min(F.struct("file_name", "pos")).alias("place"))
+    worst, found = at_once(
+        headers.sparkSession, named.orderBy(is_sound, "file_name").first, first_seen.collect
+    )
+    file_name, header = worst or (path, [])
+    require_columns(header, required, file_name)
+
     taken, extras = {"row_id", FILE_COLUMN, _REJECTED, *(field.name for field in feed.fields)}, []
-    for heading, _ in sorted(first_seen.collect(), key=lambda row: row.place):
+    for heading, _ in sorted(found, key=lambda row: row.place):
         name = heading
         while name.lower() in taken:
             name = f"extra_{name}"

@@ -21,7 +21,7 @@ from roastledger.operators.ordering import running_totals
 from roastledger.sources.csv_splits import SETTLED, settle_splits
 from roastledger.sources.feeds import InputError
 from roastledger.sources.folders import exists, literal
-from roastledger.sources.scratch import checkpoint, spool
+from roastledger.sources.scratch import spool
 
 _SPLIT = ["file_name", "split"]
 
@@ -59,7 +59,7 @@ def scan_splits(spark: SparkSession, path: str) -> DataFrame:
 
 def number_records(scanned: DataFrame) -> DataFrame:
     """The `read_records` of what `scan_splits` found."""
-    splits = checkpoint(_chain(scanned.where(F.isnull("split_line")).select(*_SPLIT, "summary.*")))
+    splits = _chain(scanned.where(F.isnull("split_line")).select(*_SPLIT, "summary.*"))
     pieces = scanned.where(F.isnotnull("split_line")).drop("summary")
     rank = F.least(_in_its_case("rank"), "records")
     is_part = _in_its_case("is_part") | (F.col("runs_on") & (rank == F.col("records")))

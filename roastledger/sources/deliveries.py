@@ -130,17 +130,26 @@ def file_report(classified: DataFrame) -> DataFrame:
     )
 
 
-def field_at(positions: str, place: int) -> Column:
-    """The unquoted text of the field that an array of positions, counted from 1, points to."""
-    return unquote(F.get("fields", (F.get(positions, place) - 1).cast("int")))
+def bind_fields(classified: DataFrame, feed: Feed, *kept: str) -> DataFrame:
+    """The `kept` columns, then the feed's typed fields.
+
+    Quotes are undone for a whole record at once. Done field by field, it would make the generated
+    method too long for the JVM to compile.
+    """
+    names = [f"_field_{place}" for place in range(len(feed.fields))]
+    places = ((F.get("positions", place) - 1).cast("int") for place in range(len(names)))
+    unquoted = F.when(F.col("record_text").contains('"'), F.transform("fields", unquote))
+    return (
+        classified.withColumn("fields", unquoted.otherwise(F.col("fields")))
+        .select(*kept, *(F.get("fields", at).alias(name) for at, name in zip(places, names)))
+        .select(*kept, *(field.parse(F.col(name)) for field, name in zip(feed.fields, names)))
+    )
 
 
 def typed_records(classified: DataFrame, feed: Feed) -> DataFrame:
     """A feed's good records with `row_id`, `file_name` and its declared, typed fields."""
     good = classified.where((F.col("feed") == feed.name) & (F.col("status") == "good"))
-    texts = [field_at("positions", place).alias(f.name) for place, f in enumerate(feed.fields)]
-    typed = {field.name: field.parse(F.col(field.name)) for field in feed.fields}
-    return good.select("row_id", "file_name", *texts).withColumns(typed)
+    return bind_fields(good, feed, "row_id", "file_name")
 
 
 def rejected_records(classified: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -53,6 +54,7 @@ def infer_times(
     forms: Sequence[str] = COMMON_FORMS,
     stated_forms: Sequence[str] = (),
     column: str = "created_at",
+    tally: DataFrame | None = None,
 ) -> InferredTimes:
     """Parse a text column, settling the order of day and month for each value of `export`.
 
@@ -62,18 +64,12 @@ def infer_times(
     export's order is null, as is unreadable text. The report counts `line_count`,
     `month_first_votes`, `day_first_votes`, `refused_lines` and all `unread_lines`.
 
-    The vote is one aggregate, and only its result goes back to the rows.
+    The vote is one aggregate, and only its result goes back to the rows. Rows that are only a part
+    of their exports need the `tally` of the whole, which the report then describes.
     """
     read = _with_readings(rows.withColumn("_export", export), F.col(column), forms, stated_forms)
     month_first, day_first = (F.isnotnull(f"_{order}") for order in _ORDERS)
-    counts = read.groupBy(F.col("_export").alias("export")).agg(
-        F.count("*").alias("line_count"),
-        F.count_if(month_first & ~day_first).alias("month_first_votes"),
-        F.count_if(day_first & ~month_first).alias("day_first_votes"),
-        F.count_if(month_first & day_first).alias("either_way"),
-        F.count("_certain").alias("certain"),
-    )
-    report = checkpoint(_count_votes(counts))
+    report = checkpoint(settle_votes(_tally(read) if tally is None else tally))
 
     orders = report.select("export", "day_order").toDF("_export", "_order")
     settled = lookup_join(read, orders, ["_export"], spread_by=["row_id"], match_nulls=True)
@@ -86,6 +82,33 @@ def infer_times(
     )
 
 
+def tally_votes(
+    rows: DataFrame,
+    export: Column,
+    forms: Sequence[str] = COMMON_FORMS,
+    stated_forms: Sequence[str] = (),
+    column: str = "created_at",
+) -> DataFrame:
+    """The counts behind each `export`'s vote. They add up over any parts of an export."""
+    named = rows.withColumn("_export", export)
+    return _tally(_with_readings(named, F.col(column), forms, stated_forms))
+
+
+def add_tallies(*tallies: DataFrame) -> DataFrame:
+    """The tally of several sets of rows together."""
+    stacked = reduce(DataFrame.unionByName, tallies)
+    sums = (F.sum(name).alias(name) for name in stacked.drop("export").columns)
+    return stacked.groupBy("export").agg(*sums)
+
+
+def overturned(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each `export` whose texts in the tally `before` read differently under the tally `after`."""
+    old = settle_votes(before).where(F.col("day_order") != "none").select("export", "day_order")
+    both = old.union(settle_votes(after).select(old.columns))
+    orders = both.groupBy("export").agg(F.count_distinct("day_order").alias("orders"))
+    return orders.where(F.col("orders") > 1).select("export")
+
+
 def _with_readings(
     rows: DataFrame, text: Column, forms: Sequence[str], stated_forms: Sequence[str]
 ) -> DataFrame:
@@ -113,7 +136,19 @@ def _with_readings(
     )
 
 
-def _count_votes(counts: DataFrame) -> DataFrame:
+def _tally(read: DataFrame) -> DataFrame:
+    month_first, day_first = (F.isnotnull(f"_{order}") for order in _ORDERS)
+    return read.groupBy(F.col("_export").alias("export")).agg(
+        F.count("*").alias("line_count"),
+        F.count_if(month_first & ~day_first).alias("month_first_votes"),
+        F.count_if(day_first & ~month_first).alias("day_first_votes"),
+        F.count_if(month_first & day_first).alias("either_way"),
+        F.count("_certain").alias("certain"),
+    )
+
+
+def settle_votes(tally: DataFrame) -> DataFrame:
+    """The report of `infer_times` that follows from a tally."""
     month_first, day_first = (F.col(f"{order}_votes") for order in _ORDERS)
     in_doubt, is_tied = month_first + day_first + F.col("either_way"), month_first == day_first
     order = (
@@ -123,7 +158,7 @@ def _count_votes(counts: DataFrame) -> DataFrame:
         .otherwise("day_first")
     )
     settled = F.when(is_tied, 0).otherwise(F.greatest(month_first, day_first) + F.col("either_way"))
-    return counts.select(
+    return tally.select(
         *("export", "line_count", month_first, day_first, order.alias("day_order")),
         F.when(is_tied, in_doubt).otherwise(0).alias("refused_lines"),
         (F.col("line_count") - F.col("certain") - settled).alias("unread_lines"),

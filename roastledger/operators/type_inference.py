@@ -7,10 +7,13 @@ odd value at the very end still counts. No value is ever lost to a guess.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NullType, NumericType
 
 from roastledger.functions.text import is_number, quoted
 from roastledger.operators.lookup import lookup_join
@@ -42,8 +45,41 @@ def infer_types(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
 
 def with_inferred_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cast these text columns to their inferred types. One without values stays text."""
-    kinds = infer_types(rows, columns).items()
-    return rows.withColumns({c: rows[quoted(c)].cast(kind) for c, kind in kinds if kind in TYPES})
+    return with_types(rows, infer_types(rows, columns))
+
+
+def with_types(rows: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+    """Cast the text columns that have one of the `TYPES` among `kinds`."""
+    typed = [name for name, own in rows.dtypes if own == "string" and kinds.get(name) in TYPES]
+    return rows.withColumns({name: rows[quoted(name)].cast(kinds[name]) for name in typed})
+
+
+def merge_types(parts: Iterable[Mapping[str, str]]) -> dict[str, str]:
+    """What `infer_types` would say of several sets of rows together, from what it said of each."""
+    merged: dict[str, str] = {}
+    for kinds in parts:
+        for name, kind in kinds.items():
+            found = {kind, merged.get(name, "empty")} - {"empty"}
+            wider = "double" if found == {"bigint", "double"} else "string"
+            merged[name] = wider if len(found) > 1 else next(iter(found), "empty")
+    return merged
+
+
+def union_widened(parts: Sequence[DataFrame]) -> DataFrame:
+    """Stack tables by column name. A column that they type differently, numbers aside, is text.
+
+    A plain union would go the other way, and read the code 007 as the number 7.
+    """
+    families = defaultdict(set)
+    for field in (field for part in parts for field in part.schema if field.dataType != NullType()):
+        is_numeric = isinstance(field.dataType, NumericType)
+        families[field.name.lower()].add("number" if is_numeric else field.dataType.typeName())
+
+    def widened(part: DataFrame) -> DataFrame:
+        mixed = [name for name in part.columns if len(families[name.lower()]) > 1]
+        return part.withColumns({name: part[quoted(name)].cast("string") for name in mixed})
+
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(widened, parts))
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

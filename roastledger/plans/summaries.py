@@ -65,6 +65,14 @@ def summarise_totals(totals: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
+def revised_skus(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each `sku`, once, whose listings in two dimensions differ in what the summaries use."""
+    used = ("sku", "unit_lbs", *PRODUCT_FILTERS)
+    signed = before.select(*used, F.lit(-1).alias("sign")).union(after.select(*used, F.lit(1)))
+    listings = signed.groupBy(*used).agg(F.sum("sign").alias("net"))
+    return listings.where("net != 0").select("sku").distinct()
+
+
 def summary_month() -> Column:
     """The `month_end` of a summary row."""
     return month_end(F.make_date("year", "month", F.lit(1)))

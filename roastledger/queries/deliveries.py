@@ -27,6 +27,7 @@ from roastledger.sources.feeds import (
 )
 from roastledger.sources.scratch import scratch_folder, spool
 from roastledger.stores.catalog import CatalogStore
+from roastledger.stores.change_feed import SummaryFeed
 from roastledger.stores.customers import CustomerRegister
 from roastledger.stores.dimension import DimensionStore
 from roastledger.stores.history import CatalogHistory
@@ -157,6 +158,23 @@ def summary_restatement(
     return summaries.restate(SalesAnalysis(spark, inputs.get, settings, totals=totals).summaries)
 
 
+def catalog_change_feed(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store: str | None = None
+) -> DataFrame:
+    """Log the summary groups that delivered sheets and SKU lists insert, update or empty.
+
+    The log's first entries, with `round_no` 1, insert the summaries as they were before.
+    """
+    before = SalesAnalysis.from_folder(spark, folder, settings)
+    after = _after_deliveries(before, store, SKU_HEADER, SKU_DETAIL, SKU_LIST)
+    lines, feed = before.input(TRANSACTIONS), SummaryFeed(spark, _place(spark, store, "changes"))
+    if not feed.exists():
+        feed.start(before.dimension)
+    feed.follow(lines, settings.window, round_no=1)
+    feed.follow(lines, settings.window, dimension=after.dimension)
+    return feed.changes()
+
+
 def delivery_impact(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store: str | None = None
 ) -> DataFrame:

@@ -8,6 +8,7 @@ import inspect
 import json
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +22,8 @@ from roastledger.session import build_session
 from roastledger.settings import DEFAULTS, DateWindow, ProductRules, Settings
 from roastledger.sources.archive import SalesArchive
 from roastledger.sources.deliveries import read_files, recover
-from roastledger.sources.feeds import CUSTOMERS, FEEDS, TRANSACTIONS, InputError
-from roastledger.sources.folders import exists
-from roastledger.sources.inputs import is_parquet, locate
+from roastledger.sources.feeds import CUSTOMERS, FEEDS, SKU_LIST, TRANSACTIONS, InputError
+from roastledger.sources.inputs import csv_inputs, is_given, is_parquet, locate, read_exports
 from roastledger.sources.releases import Releases
 from roastledger.stores.change_feed import SummaryFeed
 from roastledger.stores.fact import FactStore, content_digest
@@ -178,14 +178,37 @@ def _refresh(analysis: SalesAnalysis, args: argparse.Namespace) -> exports.Repor
     """Once the ledger is founded, the named files are delivered, or else the input folder's."""
     spark, settings = analysis.spark, analysis.settings
     ledger, paths = Ledger(spark, args.output, settings), settings.input_paths
-    if not ledger.exists() or (args.input and not paths):
-        located = {feed.name: locate(spark, args.input, feed, settings) for feed in FEEDS}
-        paths = {n: path for n, path in located.items() if not is_parquet(path)}
-        paths = {name: path for name, path in paths.items() if exists(spark, path)}
-    figures = ledger.refresh_from_files(paths) if ledger.exists() else ledger.found(analysis, paths)
+    if not ledger.exists():
+        figures = ledger.found_from_files(args.input)
+    elif args.input and not paths:
+        figures = ledger.refresh_from_files(csv_inputs(spark, args.input, settings))
+    else:
+        figures = ledger.refresh_from_files(paths)
     return {"output": ledger.outputs(), **figures}
 
 
+def _archive(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> exports.Report:
+    """Store the lines as they were written. Those of a CSV file follow all archived ones."""
+    archive = SalesArchive.under(spark, args.output, settings)
+    lines = read_exports(spark, args.input, TRANSACTIONS, replace(settings, infer_types=False))
+    has_own_ids = is_parquet(locate(spark, args.input, TRANSACTIONS, settings))
+    archive.add(args.batch, lines if has_own_ids else archive.after_stored_lines(lines))
+    return {"finished_batches": archive.batches(), **archive.skipping(settings.window)}
+
+
+def _changes(analysis: SalesAnalysis, args: argparse.Namespace) -> exports.Report:
+    """The stored dimension stays unless another one, or any of its inputs, is given."""
+    spark, settings = analysis.spark, analysis.settings
+    feed, revised = SummaryFeed(spark, args.output), None
+    given = (is_given(spark, args.input, each, settings) for each in (*SHEETS, SKU_LIST))
+    if not feed.exists():
+        feed.start(analysis.dimension)
+    elif args.dimension or any(given):
+        revised = analysis.dimension
+    months = feed.follow(analysis.input(TRANSACTIONS), settings.window, dimension=revised)
+    return {"months_rewritten": list(map(str, months))}
+
+
 def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> exports.Report:
     analysis = SalesAnalysis.from_folder(spark, args.input, settings)
     if getattr(args, "dimension", None):
@@ -213,15 +236,9 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> e
             store.load(args.batch, lines, analysis.dimension, delivery)
             return {"finished_batches": store.finished_batches()}
         case "archive":
-            archive = SalesArchive(spark, args.output, settings.window.time_forms)
-            archive.add(args.batch, analysis.input(TRANSACTIONS))
-            return {"finished_batches": archive.batches(), **archive.skipping(settings.window)}
+            return _archive(spark, args, settings)
         case "changes":
-            feed = SummaryFeed(spark, args.output)
-            if not feed.exists():
-                feed.start(analysis.dimension)
-            months = feed.follow(analysis.input(TRANSACTIONS), settings.window)
-            return {"months_rewritten": list(map(str, months))}
+            return _changes(analysis, args)
         case "history":
             history = CatalogHistory(spark, args.output)
             if history.exists():
@@ -251,8 +268,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if args.start >= args.end:
         parser.error("--start must come before --end")
-    if args.archive and args.command == "refresh":
-        parser.error("a ledger keeps all lines, but --archive gives only those of the window")
+    if args.archive and args.command in ("refresh", "archive"):
+        parser.error("this store keeps all lines, but --archive gives only those of the window")
     try:
         figures = _run(build_session(), args, _settings(args))
     except InputError as error:

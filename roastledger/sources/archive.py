@@ -20,7 +20,9 @@ from pyspark.sql.types import StructType
 
 from roastledger.functions.numbers import nan_to_null, total
 from roastledger.operators.time_filter import with_wall_time
-from roastledger.settings import DateWindow
+from roastledger.operators.type_inference import infer_types, merge_types, union_widened, with_types
+from roastledger.settings import DateWindow, Settings
+from roastledger.sources.export_times import with_export, with_standard_times
 from roastledger.sources.feeds import TRANSACTIONS, InputError, require_columns
 from roastledger.sources.folders import literal, publishing, read_text, write_text
 from roastledger.sources.tables import BatchTable
@@ -35,13 +37,31 @@ class SalesArchive:
     """One segment per `loaded_month`, the last day of the month of `loaded_on`; null is one too.
 
     Lines are added in numbered batches, each with its own files and zones, so adding reads nothing
-    that is stored. The further `time_forms` decide the zones, and must stay the same.
+    that is stored. The further `time_forms` and `infer_times` decide the zones, and must stay the
+    same. An export with an ambiguous day order is refused unless there is a `quarantine` folder.
+
+    Each batch also notes which types its undeclared columns allow. A window can so be typed by all
+    archived values without opening another file.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, time_forms: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        time_forms: Sequence[str] = (),
+        infer_times: bool = False,
+        quarantine: str | None = None,
+    ):
         self._spark = spark
         self._batches = BatchTable(spark, folder)
-        self._time_forms = tuple(time_forms)
+        window = DateWindow(time_forms=tuple(time_forms))
+        self._settings = Settings(window, quarantine=quarantine, infer_times=infer_times)
+
+    @classmethod
+    def under(cls, spark: SparkSession, folder: str, settings: Settings) -> SalesArchive:
+        """The archive that reads times as a run with these settings does."""
+        forms = settings.window.time_forms
+        return cls(spark, folder, forms, settings.infer_times, settings.quarantine)
 
     def batches(self) -> list[int]:
         return self._batches.batches()
@@ -51,21 +71,33 @@ class SalesArchive:
         if self._batches.has(batch):
             return
         require_columns(TRANSACTIONS.check(lines).columns, ["loaded_on"], "An archived input")
-        timed = lines.withColumn(_TIME, F.col("created_at"))
-        timed = with_wall_time(timed, DateWindow(time_forms=self._time_forms), _TIME)
+        for earlier in self.batches()[-1:]:
+            self._layout_of(earlier)
+        timed = with_standard_times(with_export(lines), TRANSACTIONS, self._settings, into=_TIME)
+        timed = with_wall_time(timed, self._settings.window, _TIME)
         timed = timed.withColumn(_DAY, F.to_date(_TIME))
         order = (_SEGMENT, _TIME, "row_id")
         placed = timed.withColumn(_SEGMENT, F.last_day("loaded_on")).repartitionByRange(*order)
-        layout = {"schema": timed.schema.json(), "time_forms": self._time_forms}
-        for earlier in self.batches()[-1:]:
-            self._schema_of(earlier)
         with publishing(self._spark, self._batches.folder, f"batch={batch}") as draft:
             writer = placed.sortWithinPartitions(*order).write.partitionBy(_SEGMENT)
             writer.option("maxRecordsPerFile", file_lines).parquet(f"{draft}/lines")
             written = self._spark.read.schema(placed.schema).parquet(literal(f"{draft}/lines"))
             _map_zones(written, batch).write.parquet(f"{draft}/zones")
+            layout = {
+                "schema": timed.schema.json(),
+                "time_forms": self._settings.window.time_forms,
+                "infer_times": self._settings.infer_times,
+                "types": _undeclared_types(written.drop(_SEGMENT, _TIME, _DAY)),
+            }
             write_text(self._spark, f"{draft}/layout.json", json.dumps(layout))
 
+    def after_stored_lines(self, lines: DataFrame) -> DataFrame:
+        """Lines that are numbered from the start, with `row_id` moved past all archived ones."""
+        if not self.batches():
+            return lines
+        last = self.zones().agg(F.zeroifnull(F.max("last_row_id"))).first()[0]
+        return lines.withColumn("row_id", F.col("row_id") + last)
+
     def zones(self) -> DataFrame:
         """One row per file and `sale_month`, null for invalid times: `lines` and their extremes."""
         if not (batches := self.batches()):
@@ -85,9 +117,17 @@ class SalesArchive:
             )
         )
 
-    def lines(self, window: DateWindow) -> DataFrame:
-        """The raw lines sold inside the window. Only files with a zone in it are opened."""
-        return self._open([window]).drop(_TIME, _DAY)
+    def lines(self, window: DateWindow, typed: bool = False) -> DataFrame:
+        """The raw lines sold inside the window. Only files with a zone in it are opened.
+
+        Inferred times come as ISO text. With `typed`, each undeclared text column gets the
+        narrowest type that holds its values in the whole archive.
+        """
+        found = self._open([window])
+        if self._settings.infer_times:
+            found = found.withColumn("created_at", F.col(_TIME).cast("string"))
+        kinds = (self._layout_of(batch)["types"] for batch in self.batches()) if typed else ()
+        return with_types(found.drop(_TIME, _DAY), merge_types(kinds))
 
     def look_up(self, requests: Sequence[DateWindow]) -> DataFrame:
         """The `line_count` and `net_sales` of each request, from 1, in each segment that it opens.
@@ -136,20 +176,22 @@ class SalesArchive:
         by_batch = dict(files.groupBy("batch").agg(F.collect_list("file")).collect())
         by_schema = defaultdict(list)
         for batch, names in sorted({self.batches()[-1]: [], **by_batch}.items()):
-            by_schema[self._schema_of(batch)] += [self._path(batch, name) for name in names]
-        parts = (
+            by_schema[self._layout_of(batch)["schema"]] += [self._path(batch, n) for n in names]
+        parts = [
             self._spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(*paths)
             for schema, paths in by_schema.items()
-        )
-        together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        return together.where(in_any(_DAY, _DAY))
+        ]
+        return union_widened(parts).where(in_any(_DAY, _DAY))
 
-    def _schema_of(self, batch: int) -> str:
-        """Zones made with other time forms would hide lines, so such a batch is refused."""
+    def _layout_of(self, batch: int) -> dict:
+        """Zones from another reading of the times would hide lines, so such a batch is refused."""
         layout = json.loads(read_text(self._spark, f"{self._batches.path(batch)}/layout.json"))
-        if tuple(layout["time_forms"]) != self._time_forms:
+        if tuple(layout["time_forms"]) != self._settings.window.time_forms:
             raise InputError(f"The archive was made with the time forms {layout['time_forms']}")
-        return layout["schema"]
+        if layout["infer_times"] != self._settings.infer_times:
+            how = "with" if layout["infer_times"] else "without"
+            raise InputError(f"The archive was made {how} inferred times, and must be used so")
+        return layout
 
     def _path(self, batch: int, name: str) -> str:
         return literal(f"{self._batches.path(batch)}/{name}")
@@ -161,7 +203,18 @@ def _map_zones(written: DataFrame, batch: int) -> DataFrame:
         F.substring_index("_metadata.file_path", "/", -3).alias("file"),
         F.col(_SEGMENT).alias("loaded_month"),
         F.last_day(_TIME).alias("sale_month"),
-    ).agg(F.count("*").alias("lines"), F.min(_TIME).alias("earliest"), F.max(_TIME).alias("latest"))
+    ).agg(
+        F.count("*").alias("lines"),
+        F.min(_TIME).alias("earliest"),
+        F.max(_TIME).alias("latest"),
+        F.max("row_id").cast("long").alias("last_row_id"),
+    )
+
+
+def _undeclared_types(lines: DataFrame) -> dict[str, str]:
+    """The inferred type of each undeclared text column, and the own type of the others."""
+    own = dict(lines.drop("row_id", *(field.name for field in TRANSACTIONS.fields)).dtypes)
+    return own | infer_types(lines, [name for name, kind in own.items() if kind == "string"])
 
 
 def _is_inside(window: DateWindow, earliest: str, latest: str) -> Column:

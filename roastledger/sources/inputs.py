@@ -2,23 +2,15 @@
 
 from __future__ import annotations
 
-import logging
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from roastledger.functions.csv_text import WRITER_OPTIONS
-from roastledger.functions.text import quoted
-from roastledger.operators.time_inference import InferredTimes, infer_times
 from roastledger.settings import Settings
 from roastledger.sources.archive import SalesArchive
-from roastledger.sources.csv_files import FILE_COLUMN, read_csv_exports
-from roastledger.sources.deliveries import quarantine
-from roastledger.sources.feeds import TRANSACTIONS, Feed, InputError
+from roastledger.sources.csv_files import read_csv_exports
+from roastledger.sources.export_times import with_export, with_standard_times
+from roastledger.sources.feeds import FEEDS, TRANSACTIONS, Feed, InputError
 from roastledger.sources.folders import exists, literal
 
-log = logging.getLogger(__name__)
-
 
 def locate(spark: SparkSession, folder: str | None, feed: Feed, settings: Settings) -> str:
     """The feed's own path in the settings, or else its table or its CSV input in the folder."""
@@ -38,60 +30,34 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def is_given(spark: SparkSession, folder: str | None, feed: Feed, settings: Settings) -> bool:
+    """Whether the settings name this input or the folder holds it."""
+    if feed.name in settings.input_paths:
+        return True
+    return folder is not None and exists(spark, locate(spark, folder, feed, settings))
+
+
+def csv_inputs(spark: SparkSession, folder: str | None, settings: Settings) -> dict[str, str]:
+    """The paths of those inputs that exist as CSV, by feed name."""
+    located = {feed.name: locate(spark, folder, feed, settings) for feed in FEEDS}
+    return {n: path for n, path in located.items() if not is_parquet(path) and exists(spark, path)}
+
+
 def read_input(
     spark: SparkSession, folder: str | None, feed: Feed, settings: Settings
 ) -> DataFrame:
-    """One input, from the archive or wherever `locate` finds it, with its columns checked.
-
-    For inferring times, an export is a CSV file, or a table's rows with one `loaded_on`.
-    """
+    """One input, from the archive or wherever `locate` finds it, with its columns checked."""
     if feed is TRANSACTIONS and settings.archive:
-        archive = SalesArchive(spark, settings.archive, settings.window.time_forms)
-        return archive.lines(settings.window)
-    path = locate(spark, folder, feed, settings)
-    if is_parquet(path):
-        rows = feed.check(spark.read.parquet(literal(path)))
-        export = F.col("loaded_on") if "loaded_on" in rows.columns else F.lit(path)
-        return with_standard_times(rows, feed, export, settings)
-    rows = read_csv_exports(spark, path, feed, settings.quarantine, settings.infer_types)
-    return with_standard_times(rows, feed, F.col(FILE_COLUMN), settings).drop(FILE_COLUMN)
+        archive = SalesArchive.under(spark, settings.archive, settings)
+        return archive.lines(settings.window, settings.infer_types)
+    return with_standard_times(read_exports(spark, folder, feed, settings), feed, settings)
 
 
-def with_standard_times(
-    rows: DataFrame, feed: Feed, export: Column, settings: Settings
+def read_exports(
+    spark: SparkSession, folder: str | None, feed: Feed, settings: Settings
 ) -> DataFrame:
-    """Under `infer_times`, rewrite `created_at` as ISO text, which every job reads; null if unread.
-
-    Lines of an export with an ambiguous day order stop the job, unless there is a quarantine.
-    """
-    if not settings.infer_times or ("created_at", "string") not in rows.dtypes:
-        return rows
-    inferred = infer_times(rows, export, stated_forms=settings.window.time_forms)
-    refuse_ambiguous(inferred, feed, export, settings.quarantine)
-    parsed = inferred.rows.toDF(*rows.columns, "_day_order").drop("_day_order")
-    return parsed.withColumn("created_at", F.col("created_at").cast("string"))
-
-
-def refuse_ambiguous(
-    inferred: InferredTimes, feed: Feed, export: Column, folder: str | None
-) -> None:
-    """Quarantine the refused lines with their raw text, each once, or else stop with an error."""
-    example = F.min(F.when(F.col("refused_lines") > 0, F.col("export")))
-    sums = (F.zeroifnull(F.sum(name)) for name in ("refused_lines", "unread_lines"))
-    refused, unread, first = inferred.report.agg(*sums, example).first()
-    log.info("Times of %s: %d lines unread, %d of them refused", feed.name, unread, refused)
-    if not refused:
-        return
-    if folder is None:
-        raise InputError(
-            f"Nothing in the export {first} shows whether the day or the month comes first. Lines "
-            f"in doubt: {refused}. State the time form, or name a quarantine folder to go on."
-        )
-    own = [quoted(name) for name in inferred.refused.drop("row_id", FILE_COLUMN).columns]
-    records = inferred.refused.select(
-        *(F.lit(feed.name).alias("feed"), export.cast("string").alias("file_name"), "row_id"),
-        F.lit(None).cast("long").alias("first_line"),
-        F.to_csv(F.struct(*own), WRITER_OPTIONS).alias("record_text"),
-        *(F.lit("refused").alias("status"), F.lit("ambiguous day order").alias("reason")),
-    )
-    quarantine(records, f"{folder}/{feed.name}")
+    """An input with its times as they were written, and `with_export`: what a store should keep."""
+    path = locate(spark, folder, feed, settings)
+    if is_parquet(path):
+        return with_export(feed.check(spark.read.parquet(literal(path))), path)
+    return read_csv_exports(spark, path, feed, settings.quarantine, settings.infer_types)

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastledger import exports
 from roastledger.analysis import SalesAnalysis
+from roastledger.operators.time_inference import add_tallies, overturned
 from roastledger.plans.revisions import apply_delivery
-from roastledger.plans.summaries import PRODUCT_FILTERS, summarise_totals, summary_month
+from roastledger.plans.summaries import revised_skus, summarise_totals, summary_month
 from roastledger.plans.totals import add_totals, monthly_figures, total_lines
 from roastledger.settings import DEFAULTS, Settings
 from roastledger.sources import deliveries
+from roastledger.sources.csv_files import FILE_COLUMN
+from roastledger.sources.export_times import tally_parts, with_export, with_standard_times
 from roastledger.sources.feeds import (
     CUSTOMERS,
     FEEDS,
@@ -26,7 +30,7 @@ from roastledger.sources.feeds import (
     Feed,
     InputError,
 )
-from roastledger.sources.inputs import with_standard_times
+from roastledger.sources.inputs import csv_inputs, read_exports
 from roastledger.sources.intake import FileRegister, Intake
 from roastledger.sources.parallel import at_once, side_by_side
 from roastledger.sources.scratch import checkpoint, save
@@ -34,6 +38,16 @@ from roastledger.sources.tables import MonthlyTable, TableSet, months_of
 
 # Rows of these feeds only ever add up, so a file of theirs may grow but not change.
 _APPEND_ONLY = (TRANSACTIONS.name, CUSTOMERS.name)
+# The settings that decide in which month, if any, a row counts.
+_TIMING = ("window", "infer_times")
+
+
+class _Votes(NamedTuple):
+    """The tallies of all exports and of those just delivered; None if no time is inferred."""
+
+    of_all: DataFrame | None = None
+    of_delivered: DataFrame | None = None
+    is_overturned: bool = False
 
 
 class Ledger:
@@ -46,7 +60,10 @@ class Ledger:
     A refresh redoes only what its delivery touches. Sale lines are read once, into totals per SKU
     and month. New lines rewrite their own months, and a revised product the months in which its
     SKUs sold. The dimension and the customer count stay until their own feeds bring something.
-    Only a change of the window or the time forms has the stored lines totalled again.
+
+    Times are stored as they were written. Under `infer_times`, the votes of a file's tail are added
+    to those of its start. The stored lines are totalled again only if that overturns the file's day
+    order, or if the window or the way of reading times changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
@@ -69,12 +86,19 @@ class Ledger:
         if self.exists():
             return {}
         inputs = dict(zip(FEEDS, analysis.inputs(*FEEDS)))
+        inputs |= {feed: with_export(inputs[feed]) for feed in (TRANSACTIONS, CUSTOMERS)}
         with self._tables.next_version() as draft:
             if csv_paths:
                 records = deliveries.read_files(self._spark, csv_paths)
                 self._files.record(self._files.take_in(records), draft)
             return self._update(self._save(inputs, draft), draft)
 
+    def found_from_files(self, folder: str | None) -> exports.Report:
+        """`found` on the inputs in this folder, or where the settings name them."""
+        spark, settings = self._spark, self._settings
+        written = SalesAnalysis(spark, lambda feed: read_exports(spark, folder, feed, settings))
+        return self.found(written, csv_inputs(spark, folder, settings))
+
     def refresh(self, records: DataFrame | None = None) -> exports.Report:
         """Take in what is new in a table like `csv_records` or in the settings, and republish.
 
@@ -122,7 +146,8 @@ class Ledger:
 
         def typed(feed: Feed) -> DataFrame:
             rows = deliveries.typed_records(intake.classified, feed)
-            return with_standard_times(rows, feed, F.col("file_name"), self._settings)
+            is_timed = feed.name in _APPEND_ONLY
+            return rows.withColumnRenamed("file_name", FILE_COLUMN) if is_timed else rows
 
         return self._save({feed: typed(feed) for feed in FEEDS if feed.name in present}, draft)
 
@@ -131,7 +156,7 @@ class Ledger:
         return dict(zip(rows, saved))
 
     def _described_settings(self) -> dict[str, str]:
-        return {n: repr(getattr(self._settings, n)) for n in ("window", "rules", "forecast_year")}
+        return {n: repr(getattr(self._settings, n)) for n in (*_TIMING, "rules", "forecast_year")}
 
     def _changed_settings(self) -> set[str]:
         stored = self._tables.read_note("settings") or {}
@@ -148,14 +173,15 @@ class Ledger:
             return save(getattr(merged, name), f"{draft}/{name}")
 
         products = ("rules", SKU_HEADER, SKU_DETAIL, SKU_LIST)
+        retimed = not changed.isdisjoint(_TIMING)
         dimension, growth, (totals, stale) = at_once(
             self._spark,
             lambda: kept_up("dimension", *products),
-            lambda: kept_up("customer_growth", "window", CUSTOMERS),
-            lambda: self._update_totals(new.get(TRANSACTIONS), "window" in changed, draft),
+            lambda: kept_up("customer_growth", *_TIMING, CUSTOMERS),
+            lambda: self._update_totals(new.get(TRANSACTIONS), retimed, draft),
         )
         if stale is not None and not changed.isdisjoint(products):
-            revised = _revised_skus(self._tables.read("dimension"), dimension)
+            revised = revised_skus(self._tables.read("dimension"), dimension)
             stale = sorted({*stale, *months_of(totals.join(revised, "sku", "left_semi"))})
 
         touched = totals if stale is None else totals.where(F.col("month_end").isin(stale))
@@ -178,16 +204,36 @@ class Ledger:
     ) -> tuple[DataFrame, list[date] | None]:
         """The totals as they will be, and the months in which they differ; None for all."""
         table, window = MonthlyTable(self._tables, "totals"), self._settings.window
-        if afresh:
-            parts = [part for part in (*self._stored(TRANSACTIONS), lines) if part is not None]
-            totals = reduce(add_totals, (total_lines(part, window) for part in parts))
-            return table.rewrite(draft, totals), None
-        if lines is None:
+        if lines is None and not afresh:
             return table.read(), []
-        added = checkpoint(total_lines(lines, window))
+
+        def total(part: DataFrame, tally: DataFrame | None) -> DataFrame:
+            timed = with_standard_times(part, TRANSACTIONS, self._settings, tally)
+            return total_lines(timed, window)
+
+        def all_lines() -> list[DataFrame]:
+            return [part for part in (*self._stored(TRANSACTIONS), lines) if part is not None]
+
+        votes = self._update_votes(all_lines() if afresh else [lines], afresh, draft)
+        if afresh or votes.is_overturned:
+            totals = reduce(add_totals, (total(part, votes.of_all) for part in all_lines()))
+            return table.rewrite(draft, totals), None
+        added = checkpoint(total(lines, votes.of_delivered))
         months = months_of(added)
         return table.rewrite(draft, add_totals(table.read(months), added), months), months
 
+    def _update_votes(self, parts: Sequence[DataFrame], afresh: bool, draft: str) -> _Votes:
+        """Add these lines' votes on the day order to the stored ones, or `afresh` to none."""
+        if not (tallies := tally_parts(parts, self._settings)):
+            return _Votes()
+        if afresh or not self._tables.latest("time_votes"):
+            after = save(add_tallies(*tallies), f"{draft}/time_votes")
+            return _Votes(after, after)
+        before, added = self._tables.read("time_votes"), checkpoint(add_tallies(*tallies))
+        after = save(add_tallies(before, added), f"{draft}/time_votes")
+        delivered = after.join(added, "export", "left_semi")
+        return _Votes(after, delivered, not overturned(before, after).isEmpty())
+
     def _stored(self, feed: Feed) -> tuple[DataFrame | None, DataFrame | None]:
         """A feed's founding rows, and those that were delivered since."""
         first, *later = self._tables.versions() or [0]
@@ -195,11 +241,5 @@ class Ledger:
 
     def _merged(self, feed: Feed, new: Mapping[Feed, DataFrame]) -> DataFrame:
         first, *later = (rows for rows in (*self._stored(feed), new.get(feed)) if rows is not None)
-        return apply_delivery(feed, first, reduce(DataFrame.unionByName, later)) if later else first
-
-
-def _revised_skus(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The SKUs whose listings differ in anything that the outputs use."""
-    used = ("sku", "unit_lbs", *PRODUCT_FILTERS)
-    signed = before.select(*used, F.lit(-1).alias("sign")).union(after.select(*used, F.lit(1)))
-    return signed.groupBy(*used).agg(F.sum("sign").alias("net")).where("net != 0").select("sku")
+        rows = apply_delivery(feed, first, reduce(DataFrame.unionByName, later)) if later else first
+        return with_standard_times(rows, feed, self._settings) if feed is CUSTOMERS else rows

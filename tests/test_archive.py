@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from roastledger import DateWindow, InputError, cli, exports
+from roastledger import DateWindow, InputError, SalesAnalysis, Settings, cli, exports
 from roastledger.operators.time_filter import keep_window
 from roastledger.sources.archive import SalesArchive
 from roastledger.sources.feeds import TRANSACTIONS
@@ -89,3 +89,54 @@ def test_the_command_line_summarises_from_an_archive(spark, tmp_path: Path, caps
     options = [f"--input={others}", f"--archive={tmp_path}/archive", f"--output={tmp_path}/out"]
     cli.main(["summaries", *options])
     assert_rows(exports.read_summaries(spark, f"{tmp_path}/out"), shop.SUMMARIES)
+
+
+def archive_files(folder: Path, files: list[list[tuple]], *options: str) -> str:
+    """Archive one CSV file per batch. A line is its time text, `till`, `weight` and `gift`."""
+    header = [*(field.header for field in TRANSACTIONS.required), "till", "weight", "gift"]
+    for batch, lines in enumerate(files):
+        records = [header, *([text, "K,1,10,10,DTC,", *extras] for text, *extras in lines)]
+        (folder / f"{batch}.csv").write_text("".join(f"{','.join(r)}\n" for r in records))
+        paths = [f"--transactions={folder}/{batch}.csv", f"--output={folder}/archive"]
+        cli.main(["archive", *paths, f"--batch={batch}", *options])
+    return f"{folder}/archive"
+
+
+def april_lines(spark, archive: str, **settings):
+    analysis = SalesAnalysis.from_folder(spark, None, Settings(APRIL, archive=archive, **settings))
+    return analysis.input(TRANSACTIONS)
+
+
+def test_csv_batches_follow_each_other_and_are_typed_by_all_archived_values(spark, tmp_path):
+    files = [
+        [("2016-04-01", "+7", "1", "True")],
+        [("2016-09-01", "007", "2.5", "")],
+        [("2016-04-02", "8", "3", "false")],
+    ]
+    archive = archive_files(tmp_path, files, "--infer-types")
+    # Damaged on purpose: September's values must count without being read again.
+    for file in tmp_path.glob("archive/batch=1/lines/*/*.parquet"):
+        file.write_bytes(b"unreadable")
+    typed = april_lines(spark, archive, infer_types=True).select("row_id", "till", "weight", "gift")
+    assert [kind for _, kind in typed.dtypes] == ["bigint", "string", "double", "boolean"]
+    assert_rows(typed, [(1, "+7", 1.0, True), (3, "8", 3.0, False)])
+    as_written = april_lines(spark, archive).select("till", "weight", "gift")
+    assert_rows(as_written, [("+7", "1", "True"), ("8", "3", "false")])
+
+
+def test_a_column_that_batches_type_differently_loses_no_value(spark, tmp_path):
+    archive, line = SalesArchive(spark, str(tmp_path)), arrivals(spark, ("2016-04-05", None))
+    for batch, till in enumerate((7, "007", True)):
+        archive.add(batch, line.withColumn("till", F.lit(till)))
+    for infer_types in (False, True):
+        assert_rows(archive.lines(APRIL, infer_types).select("till"), zip(("7", "007", "true")))
+
+
+def test_inferred_times_decide_the_zones_while_the_texts_stay(spark, tmp_path):
+    texts = ["25/3/2016", "1/4/2016", "4/1/2016", "5 Apr 2016 2:07 PM"]
+    archive = archive_files(tmp_path, [list(zip(texts))], "--infer-times")
+    found = keep_window(april_lines(spark, archive, infer_times=True), APRIL).select("created_at")
+    assert_rows(found, [(datetime(2016, 4, 1),), (datetime(2016, 4, 5, 14, 7),)])
+    assert_rows(spark.read.parquet(f"{archive}/batch=0/lines").select("created_at"), zip(texts))
+    with pytest.raises(InputError, match="with inferred times"):
+        april_lines(spark, archive)

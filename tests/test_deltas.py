@@ -4,6 +4,7 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from roastledger import DateWindow, InputError, Settings, cli, exports
 from roastledger.plans.summaries import SUMMARY_KEYS
@@ -78,12 +79,45 @@ def test_a_resent_export_is_followed_through_corrections_stops_and_a_new_window(
     assert_rebuilt(corrected, later)
 
 
+def test_a_revised_dimension_moves_only_its_skus_even_while_their_lines_change(
+    spark, dimension, tmp_path
+):
+    def export(lines):
+        return frame(spark, TRANSACTIONS, numbered(lines))
+
+    feed = SummaryFeed(spark, str(tmp_path))
+    feed.start(dimension)
+    feed.follow(export(shop.LINES))
+    origin = F.when(F.col("sku") == SALE[1], "Kenya").otherwise(F.col("origin"))
+    revised, lines = dimension.withColumn("origin", origin), [*shop.LINES[1:], SALE]
+    assert feed.follow(export(lines), dimension=revised) == [JANUARY, FEBRUARY]
+    shown = ("channel", "month", "origin", "change", "added_rows", "removed_rows", "sales")
+    assert_rows(
+        feed.changes().where("round_no = 2").select(*shown),
+        [
+            ("b2b", 1, "Brazil", "delete", 0, 1, None),
+            ("b2b", 2, "Brazil", "delete", 0, 1, None),
+            ("b2b", 2, "Kenya", "insert", 2, 0, 20.0),
+            ("b2c", 1, "Brazil", "update", 0, 1, 3.0),
+            ("b2c", 1, "Kenya", "insert", 1, 0, 5.0),
+        ],
+    )
+    assert_rows(feed.summaries(), shop.analysis(spark, transactions=lines).using(revised).summaries)
+    assert feed.follow(export(lines), dimension=revised) == []
+
+
 def test_the_command_line_follows_an_export_under_any_name(spark, tmp_path, capsys):
     inputs = shop.write_tables(tmp_path / "in", transactions=[])
-    shop.write_csv_input(tmp_path / "again", TRANSACTIONS, [SALE])
-    runs = {f"--input={inputs}": [], f"--transactions={tmp_path}/again": [FEBRUARY]}
-    for option, months in runs.items():
-        cli.main(["changes", option, f"--output={tmp_path}/feed"])
+    shop.write_csv_input(tmp_path / "again", TRANSACTIONS, [SALE, shop.LINES[7]])
+    shop.write_csv_input(tmp_path / "sheet", SKU_DETAIL, [("BR2", "Kenya", "Light"), *shop.DETAIL])
+    again = f"--transactions={tmp_path}/again"
+    runs = {
+        (f"--input={inputs}",): [],
+        (again,): [FEBRUARY, MARCH],
+        (again, f"--input={inputs}", f"--sku-detail={tmp_path}/sheet"): [MARCH],
+    }
+    for options, months in runs.items():
+        cli.main(["changes", *options, f"--output={tmp_path}/feed"])
         assert json.loads(capsys.readouterr().out)["months_rewritten"] == list(map(str, months))
 
 
@@ -130,6 +164,27 @@ def test_a_ledger_loads_a_grown_export_follows_the_window_and_refuses_an_edited_
         ledger.refresh_from_files({"transactions": str(export)})
 
 
+def test_a_ledger_reads_times_by_the_vote_of_whole_files_and_restates_when_it_turns(
+    spark, tmp_path, capsys
+):
+    inputs, export, texts = shop.write_tables(tmp_path / "in"), tmp_path / "sales.csv", []
+
+    def append(*more, options=("--infer-times",)):
+        """Grow the export by five-pound sales; returns the months rewritten and pounds by month."""
+        texts.extend(more)
+        shop.write_csv_input(export, TRANSACTIONS, [(text, *SALE[1:]) for text in texts])
+        paths = [f"--input={inputs}", f"--transactions={export}", f"--output={tmp_path}/ledger"]
+        cli.main(["refresh", *paths, *options])
+        report = json.loads(capsys.readouterr().out)
+        published = exports.read_summaries(spark, report["output"]).select("month", "sales")
+        return report.get("months_rewritten"), dict(published.collect())
+
+    assert append("25/3/2015", "1/4/2015", options=()) == ("all", {1: 5})
+    assert append() == ("all", {3: 5, 4: 5})
+    assert append("6/2/2015") == ([str(FEBRUARY)], {2: 5, 3: 5, 4: 5})
+    assert append("7/20/2015", "7/21/2015") == ("all", {1: 5, 6: 5, 7: 10})
+
+
 def test_a_catalog_history_grows_file_by_file(spark, tmp_path, interrupt):
     history = CatalogHistory(spark, str(tmp_path))
     history.found(*shop.analysis(spark).inputs(*SHEETS))

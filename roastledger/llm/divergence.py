@@ -12,9 +12,11 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -27,12 +29,15 @@ from roastledger.sources.scratch import spool
 
 # A task sends its counts on when it holds this many, and a block of terms has this many shares.
 HELD_COUNTS, BLOCK_SHARES = 1 << 20, 1 << 21
+# A tile of the distance matrix has at most this many sources on a side.
+TILE_SOURCES = 1 << 10
 
 _LETTERS_ONLY = bytes(
     byte if byte >= 0x80 or bytes([byte]).isalpha() else 0x20 for byte in range(256)
 ).lower()
 _GROUP, _TERM = ["lang", "source"], ["lang", "term"]
-_DISTANCES = "lang string, source string, distances array<long>"
+_TILE = ["lang", "block", "down", "across"]
+_DISTANCES = "lang string, source string, first_slot int, distances array<long>"
 _SPARSE_ROWS = (
     "lang string, term binary, documents long, lang_count long, "
     "sources array<string>, counts array<long>"
@@ -63,7 +68,9 @@ class Audit:
         return F.zeroifnull(F.call_function("div", scaled, whole) + 1)
 
 
-def audit_sources(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
+def audit_sources(
+    docs: DataFrame, audit: Audit = Audit(), tile_sources: int = TILE_SOURCES
+) -> DataFrame:
     """Rows of `lang`, `source`, `part`, `item`, `value` and `rank`, for every source of a language.
 
     In part `pair` the items are the language's other sources, valued by the sum of the absolute
@@ -74,12 +81,15 @@ def audit_sources(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
     A null text, language or source is empty. A source without terms still has its pairs, which
     are 0 if the language keeps no term. Repeated rows count each time, other columns are ignored,
     and no documents give no rows. A very long text costs three times its bytes and its distinct
-    terms. The result, and so one block's part of it, is quadratic in a language's sources.
+    terms. The result is quadratic in a language's sources, but a task holds only one tile of it,
+    with `tile_sources` on a side. That size changes no value.
     """
+    if tile_sources < 1:
+        raise ValueError(f"A tile holds at least one source, not {tile_sources}")
     texts = docs.select(*(text_or_empty(name).alias(name) for name in (*_GROUP, "text")))
     counts = spool(kept_term_counts(texts, audit.min_documents))
     groups = spool(_describe_groups(texts, counts, audit))
-    groups = groups.withColumn("blocks", _blocks_per_language(groups))
+    groups = groups.withColumn("blocks", _blocks_per_language(groups, tile_sources))
     shares = lookup_join(counts, groups, _GROUP, "inner", spread_by=["term"])
     shares = shares.withColumn("share", audit.share(F.col("count"), "total"))
 
@@ -88,7 +98,7 @@ def audit_sources(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
     order = [F.desc("value"), "item"]
     overused = top_per_group(terms.where(F.col("value") > 0), _GROUP, order, audit.top_terms)
     place = F.row_number().over(Window.partitionBy(_GROUP).orderBy(*order))
-    pairs = _distances(shares, groups).withColumn("place", place)
+    pairs = _distances(shares, groups, tile_sources).withColumn("place", place)
 
     def as_part(rows: DataFrame, part: str) -> DataFrame:
         rank = F.col("place").alias("rank")
@@ -197,53 +207,94 @@ def _describe_groups(texts: DataFrame, counts: DataFrame, audit: Audit) -> DataF
     )
 
 
-def _blocks_per_language(groups: DataFrame) -> Column:
+def _blocks_per_language(groups: DataFrame, tile_sources: int) -> Column:
     """Enough blocks of terms to bound each one's memory, and to give every task a few."""
     shares = groups.agg(F.zeroifnull(F.sum("kept_terms"))).first()[0]
     size = min(BLOCK_SHARES, shares / (4 * shuffle_partitions(groups.sparkSession)))
-    # A block answers with slots squared numbers, so it gets at least as many terms as slots.
-    terms_per_block = F.greatest(size / F.col("slots"), "slots")
-    return F.greatest(F.ceil(F.col("kept_terms") / terms_per_block), F.lit(1))
+    # A block answers with a square of numbers, so it gets at least a side's length of terms.
+    side = F.least("slots", F.lit(tile_sources))
+    return F.greatest(F.ceil(F.col("kept_terms") / F.greatest(size / side, side)), F.lit(1))
 
 
-def _distances(shares: DataFrame, groups: DataFrame) -> DataFrame:
-    """The `value` of each source and other source, as `item`, summed over blocks of terms."""
+def _distances(shares: DataFrame, groups: DataFrame, tile_sources: int) -> DataFrame:
+    """The `value` of each source and other source, as `item`, summed over blocks of terms.
 
-    def in_blocks(rows: DataFrame, block: Column, *names: str) -> GroupedData:
-        keyed = rows.select("lang", block, *names).toDF("lang", "block", *names)
-        return spread_out(keyed, "lang", "block").groupBy("lang", "block")
+    Sources form bands, and a tile compares the band `down` with the band `across`. A source's
+    shares go to the tiles in its band's row and column.
+    """
+    band, bands = F.floor(F.col("slot") / tile_sources), F.ceil(F.col("slots") / tile_sources)
+    step = F.explode(F.sequence(1 - bands, bands - 1)).alias("step")
+    down, across = (F.pmod(band + way("step", F.lit(0)), bands) for way in (F.least, F.greatest))
+
+    def in_tiles(rows: DataFrame, block: Column, *names: str) -> GroupedData:
+        copies = rows.withColumn("band", band).withColumn("block", block).select("*", step)
+        keyed = copies.select("lang", "block", down, across, *names).toDF(*_TILE, *names)
+        return spread_out(keyed, *_TILE).groupBy(_TILE)
 
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     by_source = (
-        in_blocks(shares, F.pmod(F.xxhash64("term"), "blocks"), "term", "slot", "share")
-        .cogroup(in_blocks(groups, every_block, "source", "slot", "least"))
-        .applyInArrow(_distances_in_block, _DISTANCES)
-        .groupBy(_GROUP)
+        in_tiles(shares, F.pmod(F.xxhash64("term"), "blocks"), "term", "slot", "share")
+        .cogroup(in_tiles(groups, every_block, "source", "slot", "band", "least", "kept_terms"))
+        .applyInArrow(_distances_in_tile, _DISTANCES)
+        .groupBy(*_GROUP, "first_slot")
         .applyInArrow(_add_distances, _DISTANCES)
-        .select(*_GROUP, F.posexplode("distances").alias("slot", "value"))
+        .select(*_GROUP, "first_slot", F.posexplode("distances").alias("slot", "value"))
+        .withColumn("slot", F.col("first_slot") + F.col("slot"))
     )
     names = groups.select("lang", "slot", "source").toDF("lang", "slot", "item")
     return by_source.join(names, ["lang", "slot"]).where(F.col("item") != F.col("source"))
 
 
-def _distances_in_block(cells: pa.Table, sources: pa.Table) -> pa.Table:
-    """Start from the distances as if no source had any term, and correct them cell by cell."""
-    sources, terms = sources.sort_by("slot"), cells["term"].combine_chunks().dictionary_encode()
-    least, slots = sources["least"].to_numpy(), cells["slot"].to_numpy()
-    rows, apart = terms.indices.to_numpy(), np.abs(least[:, None] - least)
-    shares = np.tile(least, (len(terms.dictionary), 1))
-    shares[rows, slots] = cells["share"].to_numpy()
-    distances = len(shares) * apart
-    for slot in np.unique(slots):
-        others = shares[rows[slots == slot]]
-        own = others[:, [slot]]
-        distances[slot] += (np.abs(own - others) - np.abs(least[slot] - others)).sum(axis=0)
-        distances[:, slot] += (np.abs(own - least) - apart[slot]).sum(axis=0)
-    return _with_distances(sources, distances)
+class _Band(NamedTuple):
+    """One side of a tile. `shares`, and whether a source `has` a term, go by term and source."""
+
+    sources: pa.Table
+    least: np.ndarray
+    shares: np.ndarray
+    has: np.ndarray
+
+    @classmethod
+    def of(cls, cells: pa.Table, terms: pa.DictionaryArray, sources: pa.Table) -> _Band:
+        sources = sources.sort_by("slot")
+        least, places = sources["least"].to_numpy(), cells["slot"].to_numpy() - _first_slot(sources)
+        own = (places >= 0) & (places < len(sources))
+        shares = np.tile(least, (len(terms.dictionary), 1))
+        has, found = np.zeros(shares.shape, bool, "F"), (terms.indices.to_numpy()[own], places[own])
+        shares[found], has[found] = cells["share"].to_numpy()[own], True
+        return cls(sources, least, shares, has)
+
+    def terms_by_source(self) -> Iterator[tuple[int, np.ndarray]]:
+        return ((at, np.flatnonzero(self.has[:, at])) for at in np.flatnonzero(self.has.any(0)))
+
+
+def _distances_in_tile(cells: pa.Table, sources: pa.Table) -> pa.Table:
+    """Start from the distances as if no source had any term, and correct them cell by cell.
+
+    The first block counts that start, for all of the language's terms.
+    """
+    terms = cells["term"].combine_chunks().dictionary_encode()
+    down, across = (
+        _Band.of(cells, terms, sources.filter(pc.equal(sources["band"], sources[side])))
+        for side in ("down", "across")
+    )
+    apart = np.abs(down.least[:, None] - across.least)
+    distances = apart * (0 if sources["block"][0].as_py() else sources["kept_terms"][0].as_py())
+    for at, own_terms in down.terms_by_source():
+        own, others = down.shares[own_terms, at, None], across.shares[own_terms]
+        distances[at] += (np.abs(own - others) - np.abs(down.least[at] - others)).sum(axis=0)
+    for at, own_terms in across.terms_by_source():
+        own = across.shares[own_terms, at, None]
+        distances[:, at] += (np.abs(own - down.least) - apart[:, at]).sum(axis=0)
+    first_slot = pa.array(np.full(len(distances), _first_slot(across.sources), np.int32))
+    return _with_distances(down.sources.append_column("first_slot", first_slot), distances)
+
+
+def _first_slot(sources: pa.Table) -> int:
+    return sources["slot"][0].as_py()
 
 
 def _add_distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up what all blocks say of one source."""
+    """Add up what all blocks say of one source and one band."""
     total = 0
     for batch in batches:
         total += batch["distances"].flatten().to_numpy().reshape(len(batch), -1).sum(axis=0)
@@ -253,4 +304,4 @@ def _add_distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _with_distances(sources: pa.Table, distances: np.ndarray) -> pa.Table:
     offsets = np.arange(len(sources) + 1) * distances.shape[1]
     lists = arrays.as_lists(distances.ravel(), offsets)
-    return sources.select(_GROUP).append_column("distances", lists)
+    return sources.select([*_GROUP, "first_slot"]).append_column("distances", lists)

@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -71,6 +72,15 @@ def test_odd_rows_without_broadcasts(spark, as_if_large):
     assert_rows(audit_sources(docs.withColumn("term", F.lit(0)), audit), plain_audit(rows, audit))
 
 
+@pytest.mark.parametrize("tile_sources", [1, 4])
+def test_more_sources_than_a_tile_holds_give_the_same_distances(spark, tile_sources):
+    rows = [("en", f"site {n}", f"{prose(n, 5 * n)} {'q' * n}") for n in range(11)] * 2
+    rows += [("de", "a", "eins zwei"), ("de", "b", "zwei drei"), ("rare", "a", "once")]
+    rows, audit = [*rows, ("rare", None, None)], Audit(min_documents=2, top_terms=3)
+    tiled = audit_sources(frame(spark, DOCUMENTS, rows), audit, tile_sources)
+    assert_rows(tiled, plain_audit(rows, audit))
+
+
 def test_a_task_that_fills_up_sends_its_counts_on_and_loses_none(monkeypatch):
     monkeypatch.setattr(divergence, "HELD_COUNTS", 300)
     monkeypatch.setattr(divergence, "PORTION_SIZE", 500)

@@ -26,7 +26,6 @@ from roastledger.llm.simhash import find_near_copies
 from roastledger.llm.token_counts import token_count
 from roastledger.llm.vocabulary import Vocabulary
 from roastledger.operators.lookup import lookup_join
-from roastledger.sources.scratch import spool
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 QUERY_EVERY, NEIGHBOURS = 50, 5
@@ -154,8 +153,7 @@ def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding's code and error, its label's total error, and a digest of the codebooks."""
     vector = quantize("embedding", CODE_SCALE).alias("vector")
     vectors = read_table(spark, folder, "embeddings").select("vec_id", "label", vector)
-    codebooks = vector_codes.train_codebooks(vectors, CODE_PARTS, CODE_ENTRIES, CODE_PASSES)
-    coded = spool(vector_codes.encode(vectors, codebooks))
+    codebooks, coded = vector_codes.compress(vectors, CODE_PARTS, CODE_ENTRIES, CODE_PASSES)
     by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
     digest = sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
     return lookup_join(coded, by_label, ["label"], spread_by=["vec_id"], match_nulls=True).select(

@@ -11,7 +11,8 @@ comparing every part with every entry.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
@@ -21,13 +22,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
+from roastledger.functions.text import quoted
 from roastledger.llm import arrays
 from roastledger.llm.columns import PORTION_SIZE, convert_column, private_names
 from roastledger.sources.scratch import release, spool
 
 _FAR = np.iinfo(np.int64).max
 # Between passes a vector is kept as 32-bit integers. A portion's first row carries its `totals`.
-_STATE = "vector binary, code binary, totals array<long>"
+_STATE = (
+    StructType()
+    .add("vector", BinaryType())
+    .add("code", BinaryType())
+    .add("totals", ArrayType(LongType()))
+)
 _CODED = StructType().add("code", BinaryType()).add("error", LongType())
 
 
@@ -53,21 +60,48 @@ def train_codebooks(
 
     Nothing but the sums per entry is shuffled, and only the latest assignments stay stored.
     """
+    with _fitted(vectors, [], parts, entries, passes) as (codebooks, _):
+        return codebooks
+
+
+def compress(
+    vectors: DataFrame, parts: int = 8, entries: int = 16, passes: int = 6
+) -> tuple[np.ndarray, DataFrame]:
+    """The codebooks of `train_codebooks`, and the same vectors as `encode` gives them, stored.
+
+    The final assignment starts from the balls of the last pass, so their stable cores skip it too.
+    For that the other columns travel through every pass; if they are wide, `encode` is cheaper.
+    """
+    others = vectors.drop("vector", *_CODED.names).columns
+    with _fitted(vectors, others, parts, entries, passes) as (codebooks, state):
+        schema = StructType([*state.schema[: len(others)], *_CODED])
+        coded = spool(state.mapInArrow(partial(_assign_for_good, codebooks), schema))
+    return codebooks, coded.toDF(*others, *_CODED.names)
+
+
+@contextmanager
+def _fitted(
+    vectors: DataFrame, carried: Sequence[str], parts: int, entries: int, passes: int
+) -> Iterator[tuple[np.ndarray, DataFrame]]:
+    """The codebooks and, until the block ends, the last state after the `carried` columns."""
     if parts < 1 or not 1 <= entries <= 256 or passes < 0:
         raise ValueError(f"Cannot fit {parts} codebooks of {entries} entries in {passes} passes")
-    vectors = _usable(vectors.select("vec_id", "vector"))
-    seeds = vectors.orderBy(F.asc_nulls_last("vec_id"), "vector").limit(entries).collect()
+    vectors = _usable(vectors)
+    by_id = vectors.select("vec_id", "vector").orderBy(F.asc_nulls_last("vec_id"), "vector")
+    seeds = by_id.limit(entries).collect()
     longest = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
     shape = (parts, len(seeds), math.ceil(longest / parts))
     codebooks = _cut(pa.array([row.vector for row in seeds], pa.list_(pa.int64())), shape)
 
-    state, stored = vectors.select("vector"), []
+    numbers = (f"c{place}" for place in range(len(carried)))
+    state, stored = vectors.select(*map(quoted, carried), "vector").toDF(*numbers, "vector"), []
+    schema = StructType([*state.schema[:-1], *_STATE])
     for _ in range(passes if seeds else 0):
-        state = spool(state.mapInArrow(partial(_assign_and_total, codebooks), _STATE))
+        state = spool(state.mapInArrow(partial(_assign_and_total, codebooks), schema))
         release(*stored)
         codebooks, stored = _means(state, codebooks), [state]
+    yield codebooks, state
     release(*stored)
-    return codebooks
 
 
 def encode(vectors: DataFrame, codebooks: np.ndarray) -> DataFrame:
@@ -75,6 +109,7 @@ def encode(vectors: DataFrame, codebooks: np.ndarray) -> DataFrame:
 
     Ties go to the lower entry. Null vectors and those with a null component are dropped. All other
     rows stay, and so do their columns but for those with the two new names. Nothing is shuffled.
+    Empty codebooks, and vectors longer than those they were fitted to, are refused.
     """
 
     def to_codes(lists: pa.Array) -> pa.Array:
@@ -87,12 +122,20 @@ def encode(vectors: DataFrame, codebooks: np.ndarray) -> DataFrame:
 
 
 def decode(rows: DataFrame, codebooks: np.ndarray) -> DataFrame:
-    """Replace each `code` that `encode` gave by the `vector` that it stands for."""
+    """Replace each `code` that `encode` gave by the `vector` that it stands for.
+
+    A code that is null, or does not fit these codebooks, gives a null vector.
+    """
+    parts, entries, width = codebooks.shape
 
     def to_vectors(codes: pa.Array) -> pa.Array:
-        chosen = arrays.bytes_of(codes)[0].reshape(len(codes), len(codebooks))
-        vectors = codebooks[np.arange(len(codebooks)), chosen]
-        return arrays.as_lists(vectors.ravel(), np.arange(len(codes) + 1) * vectors[0].size)
+        data, offsets = arrays.bytes_of(codes.fill_null(b""))
+        fits = np.diff(offsets) == parts
+        fits[arrays.owners_from(offsets)[data >= entries]] = False
+        chosen = data[offsets[:-1][fits, None] + np.arange(parts)]
+        bounds = arrays.offsets_from(fits * parts * width).astype(np.int32)
+        components = codebooks[np.arange(parts), chosen].ravel()
+        return pa.ListArray.from_arrays(bounds, components, mask=pa.array(~fits))
 
     return convert_column(rows, "code", "vector", ArrayType(LongType()), to_vectors)
 
@@ -155,6 +198,8 @@ def _assign(
     points: np.ndarray, codebooks: np.ndarray, codes: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """Codes by part and vector, and errors by vector. New vectors start in the first ball."""
+    if not codebooks.size:
+        raise ValueError("Codebooks that were fitted to no vector cannot encode one")
     codes = np.zeros(points.shape[:2], np.int64) if codes is None else codes
     nearest, errors, _ = zip(*map(reassign, points, codebooks, codes))
     return np.array(nearest), np.sum(errors, axis=0)
@@ -164,21 +209,39 @@ def _assign_and_total(
     codebooks: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     parts, entries, width = codebooks.shape
+    for carried, points, balls in _portions_of_state(batches, codebooks.shape):
+        codes, _ = _assign(points, codebooks, balls)
+        totals = np.zeros((parts, entries, width + 1), np.int64)
+        np.add.at(totals, (np.arange(parts)[:, None], codes), np.insert(points, width, 1, axis=2))
+        on_first_row = np.minimum(np.arange(codes.shape[1] + 1), 1) * totals.size
+        yield pa.record_batch(
+            {
+                **carried,
+                "vector": _as_rows(points, np.int32),
+                "code": _as_rows(codes, np.uint8),
+                "totals": arrays.as_lists(totals.ravel(), on_first_row),
+            }
+        )
+
+
+def _assign_for_good(
+    codebooks: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for carried, points, balls in _portions_of_state(batches, codebooks.shape):
+        codes, errors = _assign(points, codebooks, balls)
+        yield pa.record_batch({**carried, "code": _as_rows(codes, np.uint8), "error": errors})
+
+
+def _portions_of_state(
+    batches: Iterator[pa.RecordBatch], shape: tuple[int, ...]
+) -> Iterator[tuple[dict[str, pa.Array], np.ndarray, np.ndarray | None]]:
+    """The carried columns, the points and, after the first pass, their balls."""
+    parts, _, width = shape
     for batch in batches:
+        carried = batch.column_names[: batch.column_names.index("vector")]
         for portion in arrays.portions(np.arange(len(batch) + 1) * parts * width, PORTION_SIZE):
-            points, codes = _read_state(batch[portion], codebooks.shape)
-            codes, _ = _assign(points, codebooks, codes)
-            totals = np.zeros((parts, entries, width + 1), np.int64)
-            chosen = (np.arange(parts)[:, None], codes)
-            np.add.at(totals, chosen, np.insert(points, width, 1, axis=2))
-            on_first_row = np.minimum(np.arange(codes.shape[1] + 1), 1) * totals.size
-            yield pa.record_batch(
-                {
-                    "vector": _as_rows(points, np.int32),
-                    "code": _as_rows(codes, np.uint8),
-                    "totals": arrays.as_lists(totals.ravel(), on_first_row),
-                }
-            )
+            rows = batch[portion]
+            yield {name: rows[name] for name in carried}, *_read_state(rows, shape)
 
 
 def _read_state(

@@ -10,8 +10,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from roastledger.functions.text import quoted
 from roastledger.llm import queries
-from roastledger.llm.vector_codes import decode, encode, reassign, train_codebooks
+from roastledger.llm.vector_codes import compress, decode, encode, reassign, train_codebooks
 from tests.llm.corpus import assert_not_shuffled, with_clashing_columns
 from tests.support import assert_matches_sql, assert_rows, data_folder
 
@@ -99,6 +100,24 @@ def test_uneven_vectors_are_padded_and_decode_to_their_entries(spark):
     assert_rows(decode(coded, codebooks).select("vec_id", "vector", "error"), expected)
 
 
+@pytest.mark.parametrize("passes", [0, 2])
+def test_starting_from_the_last_balls_gives_the_codes_of_a_fresh_encoding(spark, passes):
+    rows = list(enumerate(np.random.default_rng(1).integers(-3, 3, (60, 4)).tolist()))
+    vectors = spark.createDataFrame([*rows, rows[0], (None, [1]), (61, None)], VECTORS)
+    vectors = with_clashing_columns(vectors).selectExpr("*", "1 AS totals", "2 AS c0", "3 AS code")
+    codebooks, coded = compress(vectors, parts=2, entries=5, passes=passes)
+    afresh = encode(vectors, train_codebooks(vectors, parts=2, entries=5, passes=passes))
+    assert codebooks.shape == (2, 5, 2) and sorted(coded.columns) == sorted(afresh.columns)
+    assert_rows(coded, afresh.select(*map(quoted, coded.columns)))
+
+
+def test_null_and_foreign_codes_decode_to_null(spark):
+    codes = [b"\x01\x00", None, b"", b"\x00", b"\x00\x02", b"\x00\x01\x00", b"\x00\x01"]
+    rows = spark.createDataFrame(list(enumerate(codes)), "n int, code binary").coalesce(1)
+    decoded = decode(rows, np.array([[[1], [2]], [[3], [4]]])).orderBy("n").collect()
+    assert [row.vector for row in decoded] == [[2, 3], *[None] * 5, [1, 4]]
+
+
 def test_components_whose_distances_would_overflow_are_refused(spark):
     with pytest.raises(ValueError, match="beyond"):
         train_codebooks(spark.createDataFrame([(1, [-(2**63)])], VECTORS))
@@ -108,3 +127,4 @@ def test_no_vectors_give_empty_codebooks_and_no_rows(spark):
     vectors = spark.createDataFrame([], VECTORS)
     codebooks = train_codebooks(vectors)
     assert codebooks.size == 0 and encode(vectors, codebooks).collect() == []
+    assert compress(vectors)[1].collect() == []

@@ -16,6 +16,7 @@ from roastledger.plans import audits, matching, sales
 from roastledger.settings import DEFAULTS, DateWindow, Settings
 from roastledger.sources.archive import SalesArchive
 from roastledger.sources.feeds import SKU_LIST, TRANSACTIONS
+from roastledger.sources.inputs import read_exports
 from roastledger.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -56,8 +57,8 @@ def sales_archive_lookup(
 ) -> DataFrame:
     """Archive the lines by month of arrival, and total some date windows from what they open."""
     place = f"{store}/archive" if store else scratch_folder(spark, "archive")
-    archive = SalesArchive(spark, place, settings.window.time_forms)
-    archive.add(0, SalesAnalysis.from_folder(spark, folder, settings).input(TRANSACTIONS))
+    archive = SalesArchive.under(spark, place, settings)
+    archive.add(0, read_exports(spark, folder, TRANSACTIONS, settings))
     for window in requests:
         log.info("Request for %s to %s: %s", window.start, window.end, archive.skipping(window))
     return archive.look_up(requests)

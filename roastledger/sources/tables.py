@@ -8,6 +8,7 @@ one writer at a time.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roastledger.operators.dedup import keep_last
+from roastledger.operators.type_inference import union_widened
 from roastledger.sources.folders import (
     child_names,
     exists,
@@ -181,11 +183,21 @@ class BatchTable:
         batches = self.batches() if batches is None else batches
         if not batches:
             raise FileNotFoundError(f"Nothing has been stored in {self.folder} yet")
-        layout = json.loads(read_text(self.spark, f"{self.path(max(batches))}/{_SCHEMA_FILE}"))
-        reader = self.spark.read.schema(StructType.fromJson(layout).add("batch", "long"))
+        reader = self.spark.read.schema(self._schema_of(max(batches)).add("batch", "long"))
         paths = (literal(self.path(batch)) for batch in batches)
         return reader.option("basePath", self.folder).parquet(*paths)
 
+    def read_widened(self) -> DataFrame:
+        """All rows of batches that may differ in their columns or types; see `union_widened`."""
+        alike = defaultdict(list)
+        for batch in self.batches():
+            alike[self._schema_of(batch).simpleString()].append(batch)
+        return union_widened([self.read(batches) for batches in alike.values()] or [self.read()])
+
+    def _schema_of(self, batch: int) -> StructType:
+        layout = read_text(self.spark, f"{self.path(batch)}/{_SCHEMA_FILE}")
+        return StructType.fromJson(json.loads(layout))
+
 
 @dataclass(frozen=True)
 class KeyedTable:

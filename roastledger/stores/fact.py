@@ -62,8 +62,11 @@ class FactStore:
         return self._table.read().where(near & (F.col("delivery_id") == delivery)).select("row_id")
 
     def read(self, month: date | None = None) -> DataFrame:
-        """The whole fact, or just the month that holds the given day."""
-        fact = self._table.read().drop("batch")
+        """The whole fact, or just the month that holds the given day.
+
+        An undeclared column that the batches typed differently gets a type that holds them all.
+        """
+        fact = self._table.read_widened().drop("batch")
         return fact if month is None else fact.where(F.col("month_end") == F.last_day(F.lit(month)))
 
     def monthly_report(self) -> DataFrame:

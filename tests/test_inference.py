@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 from roastledger import DateWindow, InputError, SalesAnalysis, Settings
 from roastledger.functions.times import compile_form, parse_in_form
 from roastledger.operators.time_inference import infer_times
-from roastledger.operators.type_inference import infer_types, profile_columns, with_inferred_types
+from roastledger.operators.type_inference import (
+    infer_types,
+    merge_types,
+    profile_columns,
+    with_inferred_types,
+)
 from roastledger.session import session_conf
 from roastledger.sources.feeds import CUSTOMERS, TRANSACTIONS
 from roastledger.sources.tables import BatchTable
+from roastledger.stores.fact import FactStore
 from tests import shop
 from tests.support import assert_rows, frame, numbered
 
@@ -166,3 +172,22 @@ def test_typed_columns_reach_the_fact_on_request(spark, tmp_path):
     assert set(dict(extras().dtypes).values()) == {"string"}
     expected = [("42", 7, "02134", True, None), ("43", 8, "94110", False, 1.25)]
     assert_rows(extras(infer_types=True), expected)
+
+
+def test_types_merged_from_single_values_are_those_of_the_whole_column(spark):
+    cases = [(kind, values) for kind, columns in COLUMNS.items() for values in columns]
+    names = [f"c{place}" for place in range(len(cases))]
+    schema, rows = ", ".join(f"{name} string" for name in names), zip(*(v for _, v in cases))
+    parts = [infer_types(frame(spark, schema, [row]), names) for row in rows]
+    for ordered in (parts, parts[::-1]):
+        assert list(merge_types(ordered).values()) == [kind for kind, _ in cases]
+
+
+def test_a_stored_fact_reads_batches_whose_extra_columns_were_typed_differently(spark, tmp_path):
+    store = FactStore(spark, str(tmp_path))
+    dimension = frame(spark, "sku string, unit_lbs double", [("CSBRA05WB", 5)])
+    batches = ({"till": 7, "tip": 1, "gift": True}, {"till": "007", "tip": 0.5})
+    for batch, extras in enumerate(batches):
+        lines = frame(spark, TRANSACTIONS, [(batch, *shop.LINES[0])])
+        store.load(batch, lines.withColumns({n: F.lit(v) for n, v in extras.items()}), dimension)
+    assert_rows(store.read().select("till", "tip", "gift"), [("7", 1.0, True), ("007", 0.5, None)])

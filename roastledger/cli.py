@@ -187,11 +187,16 @@ def _refresh(analysis: SalesAnalysis, args: argparse.Namespace) -> exports.Repor
     return {"output": ledger.outputs(), **figures}
 
 
+def _has_own_ids(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> bool:
+    """Whether a line keeps its `row_id` from run to run. In CSV files it starts over."""
+    return bool(settings.archive) or is_parquet(locate(spark, args.input, TRANSACTIONS, settings))
+
+
 def _archive(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> exports.Report:
     """Store the lines as they were written. Those of a CSV file follow all archived ones."""
     archive = SalesArchive.under(spark, args.output, settings)
     lines = read_exports(spark, args.input, TRANSACTIONS, replace(settings, infer_types=False))
-    has_own_ids = is_parquet(locate(spark, args.input, TRANSACTIONS, settings))
+    has_own_ids = _has_own_ids(spark, args, settings)
     archive.add(args.batch, lines if has_own_ids else archive.after_stored_lines(lines))
     return {"finished_batches": archive.batches(), **archive.skipping(settings.window)}
 
@@ -231,8 +236,7 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> e
         case "load":
             store = FactStore(spark, args.output, settings.window)
             lines = analysis.input(TRANSACTIONS)
-            has_own_ids = is_parquet(locate(spark, args.input, TRANSACTIONS, settings))
-            delivery = "" if has_own_ids else content_digest(lines)
+            delivery = "" if _has_own_ids(spark, args, settings) else content_digest(lines)
             store.load(args.batch, lines, analysis.dimension, delivery)
             return {"finished_batches": store.finished_batches()}
         case "archive":
@@ -270,6 +274,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("--start must come before --end")
     if args.archive and args.command in ("refresh", "archive"):
         parser.error("this store keeps all lines, but --archive gives only those of the window")
+    if args.infer_times and args.command == "follow":
+        parser.error("a stream never sees a whole export to infer times from; use --time-form")
     try:
         figures = _run(build_session(), args, _settings(args))
     except InputError as error:

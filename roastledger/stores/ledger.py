@@ -81,7 +81,8 @@ class Ledger:
         """Store the five raw inputs and publish their outputs, unless that has been done.
 
         `csv_paths` names the files that they were read from, by feed, so that such a file brings
-        only its new records when it is delivered later.
+        only its new records when it is delivered later. Times that the analysis has inferred are
+        final; `found_from_files` keeps their texts instead.
         """
         if self.exists():
             return {}

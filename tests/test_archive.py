@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from roastledger import DateWindow, InputError, SalesAnalysis, Settings, cli, exports
 from roastledger.operators.time_filter import keep_window
 from roastledger.sources.archive import SalesArchive
-from roastledger.sources.feeds import TRANSACTIONS
+from roastledger.sources.feeds import FEEDS, TRANSACTIONS
+from roastledger.stores.fact import FactStore
 from tests import shop
 from tests.support import assert_rows, frame, numbered
 
@@ -140,3 +141,16 @@ def test_inferred_times_decide_the_zones_while_the_texts_stay(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{archive}/batch=0/lines").select("created_at"), zip(texts))
     with pytest.raises(InputError, match="with inferred times"):
         april_lines(spark, archive)
+
+
+def test_loading_again_from_a_grown_archive_adds_only_its_new_lines(spark, tmp_path):
+    inputs, archive = shop.write_tables(tmp_path / "in"), SalesArchive(spark, f"{tmp_path}/raw")
+    tables = (feed for feed in FEEDS if feed is not TRANSACTIONS)
+    paths = [f"--{feed.name.replace('_', '-')}={inputs}/{feed.table}.parquet" for feed in tables]
+    paths += [f"--archive={tmp_path}/raw", f"--output={tmp_path}/fact"]
+    for batch in range(2):
+        line = frame(spark, TRANSACTIONS, numbered([shop.LINES[batch]]))
+        archive.add(batch, archive.after_stored_lines(line))
+        cli.main(["load", *paths, f"--batch={batch}"])
+    fact = FactStore(spark, f"{tmp_path}/fact").read()
+    assert_rows(fact.select("row_id", "lbs"), [(1, 10.0), (2, 15.0)])

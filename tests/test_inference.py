@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from roastledger import DateWindow, InputError, SalesAnalysis, Settings
+from roastledger import DateWindow, InputError, SalesAnalysis, Settings, cli
 from roastledger.functions.times import compile_form, parse_in_form
 from roastledger.operators.time_inference import infer_times
 from roastledger.operators.type_inference import (
@@ -111,6 +111,12 @@ def test_jobs_infer_each_files_times_only_on_request(spark, tmp_path):
     assert new_customers(infer_times=True, window=stated) == [3, 4, 5, 7]
 
 
+def test_a_stream_refuses_to_infer_times_rather_than_drop_their_lines(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["follow", "fact", f"--inbox={tmp_path}", f"--output={tmp_path}", "--infer-times"])
+    assert "use --time-form" in capsys.readouterr().err
+
+
 COLUMNS = {
     "empty": [[None, None]],
     "boolean": [["TRUE", "false"], ["True", None]],

@@ -18,12 +18,13 @@ from roastledger import exports, queries
 from roastledger.analysis import SalesAnalysis
 from roastledger.functions.channels import CHANNELS
 from roastledger.functions.times import compile_form
-from roastledger.session import build_session
+from roastledger.session import build_session, session_conf
 from roastledger.settings import DEFAULTS, DateWindow, ProductRules, Settings
 from roastledger.sources.archive import SalesArchive
 from roastledger.sources.deliveries import read_files, recover
 from roastledger.sources.feeds import CUSTOMERS, FEEDS, SKU_LIST, TRANSACTIONS, InputError
 from roastledger.sources.inputs import csv_inputs, is_given, is_parquet, locate, read_exports
+from roastledger.sources.publishing import METHOD_KEY, METHODS, published, unused_attempts
 from roastledger.sources.releases import Releases
 from roastledger.stores.change_feed import SummaryFeed
 from roastledger.stores.fact import FactStore, content_digest
@@ -84,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--infer-times", action="store_true", help="work out each export's time form")
     job.add_argument("--infer-types", action="store_true", help="type undeclared CSV columns")
     job.add_argument("--archive", help="read the window's sale lines from this `archive` folder")
+    job.add_argument("--publish-by", choices=METHODS, help="by default, what suits the storage")
 
     parser = argparse.ArgumentParser(prog="roastledger", description="Coffee sales analytics.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -113,6 +115,8 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--every", help="such as '5 minutes'; by default, stop when caught up")
     for command in (fact, load, follow, release, changes):
         command.add_argument("--dimension", help="output folder of an earlier `dimension` or `run`")
+    where = commands.add_parser("where", help="list a folder's results and unused attempts")
+    where.add_argument("--output", required=True, help="the folder of an earlier job")
     commands.add_parser("list", help="describe the reports")
     return parser
 
@@ -270,14 +274,21 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, report in reports().items():
             print(f"{name:30} {inspect.getdoc(report).splitlines()[0]}")
         return
+    if args.command == "where":
+        place = (build_session(), args.output)
+        found = {"published": published(*place), "unused": unused_attempts(*place)}
+        print(json.dumps(found, indent=2))
+        return
     if args.start >= args.end:
         parser.error("--start must come before --end")
     if args.archive and args.command in ("refresh", "archive"):
         parser.error("this store keeps all lines, but --archive gives only those of the window")
     if args.infer_times and args.command == "follow":
         parser.error("a stream never sees a whole export to infer times from; use --time-form")
+    spark = build_session()
     try:
-        figures = _run(build_session(), args, _settings(args))
+        with session_conf(spark, {METHOD_KEY: args.publish_by} if args.publish_by else {}):
+            figures = _run(spark, args, _settings(args))
     except InputError as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     print(json.dumps({"output": args.output, **figures}, indent=2))

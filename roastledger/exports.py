@@ -1,8 +1,8 @@
 """Jobs that run the analysis and publish its results as files.
 
-A job's outputs appear together under `<output folder>/current`, or not at all. Running it again
-replaces them, so after a stop it is simply started again. Give each job its own output folder.
-That takes a rename; `release_dashboard` does without, and writes one named file per output.
+A job's outputs appear together in the folder that `current_outputs` names, or not at all. Running
+it again replaces them, so after a stop it is simply started again. Give each job its own output
+folder. Each output is a folder of parts; `release_dashboard` writes one named file instead.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ from roastledger.plans.totals import monthly_figures
 from roastledger.settings import DEFAULTS, Settings
 from roastledger.sources.csv_files import read_csv_text, write_csv
 from roastledger.sources.feeds import FEEDS, require_columns
-from roastledger.sources.folders import publishing
 from roastledger.sources.parallel import at_once, side_by_side
+from roastledger.sources.publishing import location, publishing
 from roastledger.sources.releases import Release, Releases
 from roastledger.sources.scratch import checkpoint, save
 
@@ -72,10 +72,15 @@ class Results(NamedTuple):
 
 
 def replacing_outputs(spark: SparkSession, output_folder: str) -> AbstractContextManager[str]:
-    """A draft folder that becomes `<output_folder>/current` once the block succeeds."""
+    """A draft folder that becomes the `current_outputs` once the block succeeds."""
     return publishing(spark, output_folder, CURRENT, replace=True)
 
 
+def current_outputs(spark: SparkSession, output_folder: str) -> str:
+    """`<output_folder>/current`, or on an object store the folder that the last commit names."""
+    return location(spark, output_folder, CURRENT)
+
+
 def export_dimension(analysis: SalesAnalysis, output_folder: str) -> None:
     """Publish the SKU dimension as the CSV output `sku_dimension`."""
     with replacing_outputs(analysis.spark, output_folder) as draft:
@@ -188,7 +193,7 @@ def _write_forecast(series: DataFrame, settings: Settings, folder: str) -> list[
 
 
 def _reported(output_folder: str, **figures: Any) -> Report:
-    log.info("Published %s/%s: %s", output_folder, CURRENT, figures)
+    log.info("Published in %s: %s", output_folder, figures)
     return figures
 
 
@@ -196,7 +201,11 @@ def read_output(
     spark: SparkSession, output_folder: str, name: str, types: dict[str, str]
 ) -> DataFrame:
     """Read a published CSV output back, as text except for the columns in `types`."""
-    rows = read_csv_text(spark, f"{output_folder}/{CURRENT}/{name}")
+    return _read_typed(spark, current_outputs(spark, output_folder), name, types)
+
+
+def _read_typed(spark: SparkSession, outputs: str, name: str, types: dict[str, str]) -> DataFrame:
+    rows = read_csv_text(spark, f"{outputs}/{name}")
     require_columns(rows.columns, types, f"The output {name}")
     return rows.withColumns({column: F.col(column).cast(kind) for column, kind in types.items()})
 
@@ -208,8 +217,9 @@ def read_dimension(spark: SparkSession, output_folder: str) -> DataFrame:
 
 def read_summaries(spark: SparkSession, output_folder: str) -> DataFrame:
     """The three published channel files as one table again."""
+    outputs = current_outputs(spark, output_folder)
     b2c, b2b, retail = (
-        read_output(spark, output_folder, name, _SUMMARY_TYPES).withColumn("channel", F.lit(name))
+        _read_typed(spark, outputs, name, _SUMMARY_TYPES).withColumn("channel", F.lit(name))
         for name in CHANNELS
     )
     together = b2c.unionByName(b2b.unionByName(retail), allowMissingColumns=True)
@@ -218,10 +228,11 @@ def read_summaries(spark: SparkSession, output_folder: str) -> DataFrame:
 
 def measure_outputs(spark: SparkSession, output_folder: str) -> DataFrame:
     """Read a full run's outputs back and give each one's control totals: rows and pounds."""
+    outputs = current_outputs(spark, output_folder)
 
     def measure(name: str) -> DataFrame:
         pounds = POUNDS_COLUMNS[name]
-        return read_output(spark, output_folder, name, {pounds: "double"}).agg(
+        return _read_typed(spark, outputs, name, {pounds: "double"}).agg(
             F.lit(name).alias("output_name"),
             F.count("*").alias("row_count"),
             total(pounds).alias("total_lbs"),

@@ -24,7 +24,8 @@ from roastledger.operators.type_inference import infer_types, merge_types, union
 from roastledger.settings import DateWindow, Settings
 from roastledger.sources.export_times import with_export, with_standard_times
 from roastledger.sources.feeds import TRANSACTIONS, InputError, require_columns
-from roastledger.sources.folders import literal, publishing, read_text, write_text
+from roastledger.sources.folders import literal, read_text, write_text
+from roastledger.sources.publishing import publishing
 from roastledger.sources.tables import BatchTable
 
 FILE_LINES = 5_000_000
@@ -71,7 +72,7 @@ class SalesArchive:
         if self._batches.has(batch):
             return
         require_columns(TRANSACTIONS.check(lines).columns, ["loaded_on"], "An archived input")
-        for earlier in self.batches()[-1:]:
+        for earlier in list(self._batches.paths().values())[-1:]:
             self._layout_of(earlier)
         timed = with_standard_times(with_export(lines), TRANSACTIONS, self._settings, into=_TIME)
         timed = with_wall_time(timed, self._settings.window, _TIME)
@@ -100,9 +101,9 @@ class SalesArchive:
 
     def zones(self) -> DataFrame:
         """One row per file and `sale_month`, null for invalid times: `lines` and their extremes."""
-        if not (batches := self.batches()):
+        if not (paths := self._batches.paths().values()):
             raise InputError(f"Nothing has been archived in {self._batches.folder} yet")
-        return self._spark.read.parquet(*(self._path(batch, "zones") for batch in batches))
+        return self._spark.read.parquet(*(literal(f"{path}/zones") for path in paths))
 
     def segments(self) -> DataFrame:
         """One row per segment: its size, its extreme valid times and its `sale_months`."""
@@ -126,7 +127,8 @@ class SalesArchive:
         found = self._open([window])
         if self._settings.infer_times:
             found = found.withColumn("created_at", F.col(_TIME).cast("string"))
-        kinds = (self._layout_of(batch)["types"] for batch in self.batches()) if typed else ()
+        paths = self._batches.paths().values() if typed else ()
+        kinds = (self._layout_of(path)["types"] for path in paths)
         return with_types(found.drop(_TIME, _DAY), merge_types(kinds))
 
     def look_up(self, requests: Sequence[DateWindow]) -> DataFrame:
@@ -174,18 +176,19 @@ class SalesArchive:
 
         files = self.zones().where(in_any("earliest", "latest")).select("batch", "file").distinct()
         by_batch = dict(files.groupBy("batch").agg(F.collect_list("file")).collect())
-        by_schema = defaultdict(list)
-        for batch, names in sorted({self.batches()[-1]: [], **by_batch}.items()):
-            by_schema[self._layout_of(batch)["schema"]] += [self._path(batch, n) for n in names]
+        by_schema, paths = defaultdict(list), self._batches.paths()
+        for batch, names in sorted({max(paths): [], **by_batch}.items()):
+            schema = self._layout_of(paths[batch])["schema"]
+            by_schema[schema] += [literal(f"{paths[batch]}/{name}") for name in names]
         parts = [
-            self._spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(*paths)
-            for schema, paths in by_schema.items()
+            self._spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(*alike)
+            for schema, alike in by_schema.items()
         ]
         return union_widened(parts).where(in_any(_DAY, _DAY))
 
-    def _layout_of(self, batch: int) -> dict:
+    def _layout_of(self, batch_path: str) -> dict:
         """Zones from another reading of the times would hide lines, so such a batch is refused."""
-        layout = json.loads(read_text(self._spark, f"{self._batches.path(batch)}/layout.json"))
+        layout = json.loads(read_text(self._spark, f"{batch_path}/layout.json"))
         if tuple(layout["time_forms"]) != self._settings.window.time_forms:
             raise InputError(f"The archive was made with the time forms {layout['time_forms']}")
         if layout["infer_times"] != self._settings.infer_times:
@@ -193,9 +196,6 @@ class SalesArchive:
             raise InputError(f"The archive was made {how} inferred times, and must be used so")
         return layout
 
-    def _path(self, batch: int, name: str) -> str:
-        return literal(f"{self._batches.path(batch)}/{name}")
-
 
 def _map_zones(written: DataFrame, batch: int) -> DataFrame:
     return written.groupBy(

@@ -48,6 +48,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getFileStatus(hadoop_path).isDirectory()
+
+
+def scheme_of(spark: SparkSession, path: str) -> str:
+    """The kind of storage that holds a path, such as `hdfs` or `s3a`."""
+    return _resolve(spark, path)[0].getUri().getScheme()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of what a folder holds; none if it does not exist."""
     file_system, hadoop_path = _resolve(spark, folder)
@@ -98,7 +108,7 @@ def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
 
 
 @contextmanager
-def publishing(spark: SparkSession, parent: str, name: str, replace: bool = False) -> Iterator[str]:
+def renamed_draft(spark: SparkSession, parent: str, name: str, replace: bool) -> Iterator[str]:
     """Yield a hidden path to write to; on success it becomes `<parent>/<name>` in one rename.
 
     Readers therefore see all of a result or none of it. With `replace`, an earlier result of

@@ -25,8 +25,9 @@ from roastledger.functions.evaluation import computed_once
 from roastledger.sources.csv_files import write_csv_file
 from roastledger.sources.csv_records import read_records
 from roastledger.sources.feeds import InputError
-from roastledger.sources.folders import child_names, file_size, read_text, write_text
+from roastledger.sources.folders import file_size, read_text, write_text
 from roastledger.sources.parallel import side_by_side
+from roastledger.sources.publishing import CommitLog
 
 
 class Entry(NamedTuple):
@@ -66,16 +67,16 @@ class Releases:
     folder: str
 
     def numbers(self) -> list[int]:
-        return sorted(set(map(_number_of, self._commits())))
+        return sorted(set(map(_number_of, self._log.entries())))
 
     def current(self) -> Release:
         """Resolve this once and read all files from it, so that they belong together."""
-        if not (commits := self._commits()):
+        if not (commits := self._log.entries()):
             raise InputError(f"Nothing has been released in {self.folder} yet")
         return self._open(commits[-1])
 
     def get(self, number: int) -> Release:
-        for name in self._commits():
+        for name in self._log.entries():
             if _number_of(name) == number:
                 return self._open(name)
         raise InputError(f"There is no release {number} in {self.folder}")
@@ -108,18 +109,15 @@ class Releases:
         """Make an earlier release current again."""
         return self._commit(self.get(number).folder.rpartition("/")[2])
 
+    @property
+    def _log(self) -> CommitLog:
+        """The folders that have been current, in that order."""
+        return CommitLog(self.spark, f"{self.folder}/commits")
+
     def _commit(self, name: str) -> Release:
-        steps = [int(commit.partition(".")[0]) for commit in self._commit_files()]
-        write_text(self.spark, f"{self.folder}/commits/{max(steps, default=0) + 1:010}.{name}", "")
+        self._log.append(name)
         return self._open(name)
 
-    def _commit_files(self) -> list[str]:
-        return [n for n in child_names(self.spark, f"{self.folder}/commits") if n[0].isdigit()]
-
-    def _commits(self) -> list[str]:
-        """The folders that have been current, in that order."""
-        return [commit.partition(".")[2] for commit in self._commit_files()]
-
     def _open(self, name: str) -> Release:
         manifest = json.loads(read_text(self.spark, f"{self.folder}/{name}/manifest.json"))
         files = {file_name: Entry(**entry) for file_name, entry in manifest["files"].items()}

@@ -1,18 +1,19 @@
 """Four ways of keeping plain Parquet folders between runs.
 
-Every write goes to a draft and becomes visible in one rename, so an interrupted job leaves the
-earlier state readable, and nothing already stored is overwritten or deleted. Each folder takes
-one writer at a time.
+Every write goes to a draft and is published in one step, so an interrupted job leaves the earlier
+state readable, and nothing already stored is overwritten or deleted. That holds on object stores
+too; see `publishing`. Each folder takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,27 +22,23 @@ from pyspark.sql.types import StructType
 
 from roastledger.operators.dedup import keep_last
 from roastledger.operators.type_inference import union_widened
-from roastledger.sources.folders import (
-    child_names,
-    exists,
-    literal,
-    publishing,
-    read_text,
-    write_text,
-)
+from roastledger.sources.folders import child_names, exists, literal, read_text, write_text
+from roastledger.sources.publishing import ATTEMPT_COLUMN, is_logged, published, publishing
 
 # A partitioned batch without rows has no data file to take its schema from.
 _SCHEMA_FILE = "_schema.json"
 
 
-def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    names = child_names(spark, folder)
-    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+def _numbered(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
+    """The paths of the results named `<prefix><number>`, in the order of their numbers."""
+    paths = published(spark, folder)
+    numbers = sorted(int(name.removeprefix(prefix)) for name in paths if name.startswith(prefix))
+    return {number: paths[f"{prefix}{number}"] for number in numbers}
 
 
 @dataclass(frozen=True)
 class TableSet:
-    """Tables that belong together and change together, in `<folder>/version=<number>`.
+    """Tables that belong together and change together, published as `version=<number>`.
 
     A version need only hold the tables that it replaces or adds to.
     """
@@ -49,11 +46,12 @@ class TableSet:
     spark: SparkSession
     folder: str
 
-    def versions(self) -> list[int]:
+    def paths(self) -> dict[int, str]:
+        """Where each version lies, oldest first."""
         return _numbered(self.spark, self.folder, "version=")
 
-    def path(self, version: int) -> str:
-        return f"{self.folder}/version={version}"
+    def versions(self) -> list[int]:
+        return list(self.paths())
 
     def next_number(self) -> int:
         return max(self.versions(), default=-1) + 1
@@ -67,7 +65,7 @@ class TableSet:
 
     def latest(self, name: str) -> str | None:
         """The path of a table in the newest version that holds it."""
-        paths = (f"{self.path(version)}/{name}" for version in reversed(self.versions()))
+        paths = (f"{version}/{name}" for version in reversed(self.paths().values()))
         return next((path for path in paths if exists(self.spark, path)), None)
 
     def read(self, name: str) -> DataFrame:
@@ -76,12 +74,15 @@ class TableSet:
             raise FileNotFoundError(f"Nothing has been stored in {self.folder} yet")
         return self.spark.read.parquet(literal(path))
 
+    def parts(self, name: str, versions: Sequence[int] | None = None) -> list[str]:
+        """The paths at which these versions, by default all, added to a table."""
+        chosen = (path for n, path in self.paths().items() if versions is None or n in versions)
+        return [f"{path}/{name}" for path in chosen if exists(self.spark, f"{path}/{name}")]
+
     def read_all(self, name: str, versions: Sequence[int] | None = None) -> DataFrame | None:
         """The rows that these versions, by default all, added to a table; None if none did."""
-        versions = self.versions() if versions is None else versions
-        paths = [f"{self.path(version)}/{name}" for version in versions]
-        held = [literal(path) for path in paths if exists(self.spark, path)]
-        return self.spark.read.parquet(*held) if held else None
+        held = self.parts(name, versions)
+        return self.spark.read.parquet(*map(literal, held)) if held else None
 
     def write_note(self, draft: str, name: str, content: Any) -> None:
         """Keep a little JSON with the version that is being written."""
@@ -137,8 +138,9 @@ class MonthlyTable:
     def _open(
         self, layout: dict, months: Sequence[date] | None, drafts: dict[int, str]
     ) -> DataFrame:
+        versions = self.tables.paths() | drafts
         paths = [
-            literal(f"{drafts.get(version) or self.tables.path(version)}/{self.name}/of={month}")
+            literal(f"{versions[version]}/{self.name}/of={month}")
             for month, version in layout["holders"].items()
             if months is None or date.fromisoformat(month) in months
         ]
@@ -147,25 +149,26 @@ class MonthlyTable:
 
 @dataclass(frozen=True)
 class BatchTable:
-    """An append-only table of numbered batches, each in `<folder>/batch=<number>`.
+    """An append-only table of numbered batches, each published as `batch=<number>`.
 
-    A batch's folder is also the record that the batch is finished.
+    That a batch is published is also the record that it is finished.
     """
 
     spark: SparkSession
     folder: str
 
-    def batches(self) -> list[int]:
+    def paths(self) -> dict[int, str]:
+        """Where each batch lies, by ascending number."""
         return _numbered(self.spark, self.folder, "batch=")
 
+    def batches(self) -> list[int]:
+        return list(self.paths())
+
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
 
     def has(self, batch: int) -> bool:
-        return exists(self.spark, self.path(batch))
-
-    def path(self, batch: int) -> str:
-        return f"{self.folder}/batch={batch}"
+        return batch in self.paths()
 
     def append(self, batch: int, rows: DataFrame, partition_by: str | None = None) -> None:
         """Store the rows as this batch, unless it is stored already."""
@@ -180,23 +183,29 @@ class BatchTable:
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default all, each with its `batch` number."""
-        batches = self.batches() if batches is None else batches
-        if not batches:
-            raise FileNotFoundError(f"Nothing has been stored in {self.folder} yet")
-        reader = self.spark.read.schema(self._schema_of(max(batches)).add("batch", "long"))
-        paths = (literal(self.path(batch)) for batch in batches)
-        return reader.option("basePath", self.folder).parquet(*paths)
+        paths = self.paths()
+        return self._open(paths if batches is None else {batch: paths[batch] for batch in batches})
 
     def read_widened(self) -> DataFrame:
         """All rows of batches that may differ in their columns or types; see `union_widened`."""
-        alike = defaultdict(list)
-        for batch in self.batches():
-            alike[self._schema_of(batch).simpleString()].append(batch)
-        return union_widened([self.read(batches) for batches in alike.values()] or [self.read()])
-
-    def _schema_of(self, batch: int) -> StructType:
-        layout = read_text(self.spark, f"{self.path(batch)}/{_SCHEMA_FILE}")
-        return StructType.fromJson(json.loads(layout))
+        alike = defaultdict(dict)
+        for batch, path in self.paths().items():
+            alike[self._schema_at(path).simpleString()][batch] = path
+        return union_widened([self._open(paths) for paths in alike.values()] or [self.read()])
+
+    def _open(self, paths: Mapping[int, str]) -> DataFrame:
+        """One scan for the batches that were renamed into place, and one for those in the log."""
+        if not paths:
+            raise FileNotFoundError(f"Nothing has been stored in {self.folder} yet")
+        schema, by_layout = self._schema_at(paths[max(paths)]), defaultdict(list)
+        for path in paths.values():
+            by_layout[is_logged(self.folder, path)].append(literal(path))
+        reader = self.spark.read.schema(schema.add("batch", "long")).option("basePath", self.folder)
+        scans = (reader.parquet(*alike).drop(ATTEMPT_COLUMN) for alike in by_layout.values())
+        return reduce(DataFrame.unionByName, scans)
+
+    def _schema_at(self, path: str) -> StructType:
+        return StructType.fromJson(json.loads(read_text(self.spark, f"{path}/{_SCHEMA_FILE}")))
 
 
 @dataclass(frozen=True)

@@ -54,7 +54,7 @@ class Ledger:
     """Keeps the dashboard feed and the wholesale forecast equal to a full rebuild as files arrive.
 
     Each refresh is one version: the rows it brought, the files it loaded, the records it set aside
-    and its outputs. All appear in one rename, so a failed refresh leaves the last one in place and
+    and its outputs. All appear in one step, so a failed refresh leaves the last one in place and
     is simply run again.
 
     A refresh redoes only what its delivery touches. Sale lines are read once, into totals per SKU
@@ -131,7 +131,7 @@ class Ledger:
 
     def outputs(self) -> str:
         """The folder whose `current` holds the latest CSV outputs. It never changes afterwards."""
-        return self._tables.path(self._tables.versions()[-1])
+        return list(self._tables.paths().values())[-1]
 
     def _receive(self, intake: Intake, draft: str) -> dict[Feed, DataFrame]:
         """Store the good records of the feeds that have any."""

@@ -29,7 +29,8 @@ class ObjectStore:
         self._real, self._creations = real, creations
 
     def __getattr__(self, action):
-        assert action in ("create", "exists", "getFileStatus", "listStatus", "open"), action
+        allowed = ("create", "exists", "getFileStatus", "getUri", "listStatus", "open")
+        assert action in allowed, action
         if action == "create" and next(self._creations) <= 0:
             raise OSError("connection lost")
         return getattr(self._real, action)

@@ -109,6 +109,18 @@ def overturned(before: DataFrame, after: DataFrame) -> DataFrame:
     return orders.where(F.col("orders") > 1).select("export")
 
 
+def with_possible_times(
+    rows: DataFrame,
+    column: str,
+    forms: Sequence[str] = COMMON_FORMS,
+    stated_forms: Sequence[str] = (),
+) -> DataFrame:
+    """One row for each time that a text could mean under any vote; one with null if it has none."""
+    read = _with_readings(rows, F.col(column), forms, stated_forms)
+    times = F.array_distinct(F.array_compact(F.array("_certain", "_month_first", "_day_first")))
+    return read.withColumn(column, F.explode_outer(times)).select(*map(quoted, rows.columns))
+
+
 def _with_readings(
     rows: DataFrame, text: Column, forms: Sequence[str], stated_forms: Sequence[str]
 ) -> DataFrame:

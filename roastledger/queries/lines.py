@@ -16,7 +16,7 @@ from roastledger.plans import audits, matching, sales
 from roastledger.settings import DEFAULTS, DateWindow, Settings
 from roastledger.sources.archive import SalesArchive
 from roastledger.sources.feeds import SKU_LIST, TRANSACTIONS
-from roastledger.sources.inputs import read_exports
+from roastledger.sources.inputs import mapped_lines, read_exports
 from roastledger.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -64,6 +64,16 @@ def sales_archive_lookup(
     return archive.look_up(requests)
 
 
+def month_scan_costs(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store: str | None = None
+) -> DataFrame:
+    """Map the times in the lines' files, and show what each sale month then costs to read."""
+    place = f"{store}/zones" if store else scratch_folder(spark, "zones")
+    zone_map = mapped_lines(spark, folder, place, settings)
+    zone_map.update()
+    return zone_map.scan_costs()
+
+
 def enrich_transactions(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS, broadcast_share: float = 0.25
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 
 # Pounds in one package, by the unit code inside a SKU.
@@ -77,6 +77,11 @@ class DateWindow:
         """Number of calendar months that the window touches."""
         return self.month_position(self.last_day.year, self.last_day.month)
 
+    def differences(self, other: DateWindow) -> list[DateWindow]:
+        """The stretches of days that lie in only one of the two windows."""
+        days = sorted([self.start, self.end, other.start, other.end])
+        return [replace(self, start=a, end=b) for a, b in (days[:2], days[2:]) if a < b]
+
     def month_index(self, year: int, month: int) -> int:
         """Number of a calendar month, counting the origin month as 1."""
         return (year - self.origin_month.year) * 12 + month - self.origin_month.month + 1
@@ -111,7 +116,8 @@ class Settings:
 
     With `infer_times`, each export's way of writing times is worked out from its texts. With
     `infer_types`, undeclared CSV columns get the types that their values allow. With an `archive`
-    folder, the sale lines come from there, and only from the files that the window needs.
+    folder, the sale lines come from there, and only from the files that the window needs. With a
+    `zone_map` folder they stay in their Parquet input, of which only those files are opened.
     """
 
     window: DateWindow = field(default_factory=DateWindow)
@@ -122,6 +128,7 @@ class Settings:
     infer_times: bool = False
     infer_types: bool = False
     archive: str | None = None
+    zone_map: str | None = None
 
 
 DEFAULTS = Settings()

@@ -27,6 +27,7 @@ from roastledger.sources.feeds import TRANSACTIONS, InputError, require_columns
 from roastledger.sources.folders import literal, read_text, write_text
 from roastledger.sources.publishing import publishing
 from roastledger.sources.tables import BatchTable
+from roastledger.sources.zone_map import overlaps
 
 FILE_LINES = 5_000_000
 
@@ -137,7 +138,7 @@ class SalesArchive:
         A request opens the segments that hold one of its calendar months.
         """
         sold = self._open(requests).select(
-            _each(requests, lambda window: _is_inside(window, _DAY, _DAY)),
+            _each(requests, lambda window: overlaps(window, _DAY, _DAY)),
             F.last_day("loaded_on").alias("loaded_month"),
             nan_to_null("line_item_net_sales").alias("net_sales"),
             F.lit(1).alias("line"),
@@ -161,7 +162,7 @@ class SalesArchive:
         figures = []
         for name, identity, is_opened in (
             ("segments", F.struct("loaded_month"), _is_month_of(window)(F.col("sale_month"))),
-            ("files", F.struct("batch", "file"), _is_inside(window, "earliest", "latest")),
+            ("files", F.struct("batch", "file"), overlaps(window)),
         ):
             opened = F.count_distinct(F.when(is_opened, identity))
             skipped = F.count_distinct(identity) - opened
@@ -172,7 +173,7 @@ class SalesArchive:
         """The lines inside any window. The list of files is the one Spark needs to plan a scan."""
 
         def in_any(earliest: str, latest: str) -> Column:
-            return reduce(operator.or_, (_is_inside(each, earliest, latest) for each in windows))
+            return reduce(operator.or_, (overlaps(each, earliest, latest) for each in windows))
 
         files = self.zones().where(in_any("earliest", "latest")).select("batch", "file").distinct()
         by_batch = dict(files.groupBy("batch").agg(F.collect_list("file")).collect())
@@ -217,12 +218,6 @@ def _undeclared_types(lines: DataFrame) -> dict[str, str]:
     return own | infer_types(lines, [name for name, kind in own.items() if kind == "string"])
 
 
-def _is_inside(window: DateWindow, earliest: str, latest: str) -> Column:
-    """Whether any day from `earliest` to `latest` lies in the window."""
-    first, last = (F.col(name).cast("date") for name in (earliest, latest))
-    return (first < window.end) & (last >= window.start)
-
-
 def _is_month_of(window: DateWindow) -> Callable[[Column], Column]:
     return lambda month: month.between(window.start, F.last_day(F.lit(window.last_day)))
 

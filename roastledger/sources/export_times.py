@@ -30,7 +30,7 @@ def with_export(rows: DataFrame, name: str = "") -> DataFrame:
 def tally_parts(parts: Sequence[DataFrame], settings: Settings) -> list[DataFrame]:
     """The `tally_votes` of each of these parts of an input whose times are to be inferred."""
     forms = settings.window.time_forms
-    voting = (part for part in parts if _is_inferred(part, settings))
+    voting = (part for part in parts if is_inferred(part, settings))
     return [tally_votes(part, F.col(FILE_COLUMN), stated_forms=forms) for part in voting]
 
 
@@ -49,7 +49,7 @@ def with_standard_times(
     """
     if into != "created_at":
         rows = rows.withColumn(into, F.col("created_at"))
-    if not _is_inferred(rows, settings):
+    if not is_inferred(rows, settings):
         return rows.drop(FILE_COLUMN)
     export, forms = F.col(FILE_COLUMN), settings.window.time_forms
     inferred = infer_times(rows, export, stated_forms=forms, column=into, tally=tally)
@@ -59,7 +59,8 @@ def with_standard_times(
     return parsed.withColumn(into, F.col(into).cast("string"))
 
 
-def _is_inferred(rows: DataFrame, settings: Settings) -> bool:
+def is_inferred(rows: DataFrame, settings: Settings) -> bool:
+    """Whether times are to be inferred, and these rows have them as text."""
     return settings.infer_times and ("created_at", "string") in rows.dtypes
 
 

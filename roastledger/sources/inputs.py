@@ -10,6 +10,7 @@ from roastledger.sources.csv_files import read_csv_exports
 from roastledger.sources.export_times import with_export, with_standard_times
 from roastledger.sources.feeds import FEEDS, TRANSACTIONS, Feed, InputError
 from roastledger.sources.folders import exists, literal
+from roastledger.sources.zone_map import ZoneMap
 
 
 def locate(spark: SparkSession, folder: str | None, feed: Feed, settings: Settings) -> str:
@@ -43,6 +44,15 @@ def csv_inputs(spark: SparkSession, folder: str | None, settings: Settings) -> d
     return {n: path for n, path in located.items() if not is_parquet(path) and exists(spark, path)}
 
 
+def mapped_lines(
+    spark: SparkSession, folder: str | None, map_folder: str, settings: Settings
+) -> ZoneMap:
+    """The zone map of the sale lines that `locate` finds."""
+    if not is_parquet(path := locate(spark, folder, TRANSACTIONS, settings)):
+        raise InputError(f"Only Parquet files can be mapped; archive the lines of {path} instead")
+    return ZoneMap(spark, map_folder, [path], settings)
+
+
 def read_input(
     spark: SparkSession, folder: str | None, feed: Feed, settings: Settings
 ) -> DataFrame:
@@ -50,6 +60,8 @@ def read_input(
     if feed is TRANSACTIONS and settings.archive:
         archive = SalesArchive.under(spark, settings.archive, settings)
         return archive.lines(settings.window, settings.infer_types)
+    if feed is TRANSACTIONS and settings.zone_map:
+        return mapped_lines(spark, folder, settings.zone_map, settings).lines(settings.window)
     return with_standard_times(read_exports(spark, folder, feed, settings), feed, settings)
 
 

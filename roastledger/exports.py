@@ -115,14 +115,21 @@ def release_dashboard(analysis: SalesAnalysis, folder: str, number: int | None =
     and keeps the order of the SKU list otherwise.
     """
     dimension = stored(analysis.dimension)
-    summaries = checkpoint(analysis.using(dimension).summaries)
+    return release_tables(dimension, analysis.using(dimension).summaries, folder, number)
+
+
+def release_tables(
+    dimension: DataFrame, summaries: DataFrame, folder: str, number: int | None = None
+) -> Release:
+    """`release_dashboard` from a dimension and summaries that exist already."""
+    summaries = stored(summaries.select(*SUMMARY_KEYS, "sales", "unit_price"))
     outputs = {
         f"{channel}.csv": _channel_file(summaries.orderBy(*SUMMARY_KEYS), channel)
         for channel in CHANNELS
     }
     listed = dimension.orderBy(~is_documented(), "sku_row_id").select(*DIMENSION_COLUMNS)
     outputs[DIMENSION_FILE] = listed.drop("sku_row_id")
-    return Releases(analysis.spark, folder).publish(outputs, number)
+    return Releases(dimension.sparkSession, folder).publish(outputs, number)
 
 
 def full_run(

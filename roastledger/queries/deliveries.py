@@ -6,13 +6,16 @@ application. A table is built from the inputs when the store lacks it; later run
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastledger.analysis import SalesAnalysis
+from roastledger.exports import read_summaries
 from roastledger.functions.products import name_or_unknown
 from roastledger.operators.sizing import stored
-from roastledger.plans.summaries import compare_sales
+from roastledger.plans.summaries import compare_sales, summary_month
 from roastledger.settings import DEFAULTS, Settings
 from roastledger.sources import deliveries
 from roastledger.sources.feeds import (
@@ -31,6 +34,7 @@ from roastledger.stores.change_feed import SummaryFeed
 from roastledger.stores.customers import CustomerRegister
 from roastledger.stores.dimension import DimensionStore
 from roastledger.stores.history import CatalogHistory
+from roastledger.stores.ledger import Ledger
 from roastledger.stores.summaries import SummaryStore
 
 
@@ -175,6 +179,23 @@ def catalog_change_feed(
     return feed.changes()
 
 
+def month_close(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store: str | None = None
+) -> DataFrame:
+    """Move a ledger's window over its last month, and mark the summaries that were `restated`.
+
+    A new ledger is founded on the days before that month, if the window has any.
+    """
+    place, window = _place(spark, store, "ledger"), settings.window
+    first_day = window.last_day.replace(day=1)
+    before = replace(window, end=first_day) if window.start < first_day else window
+    Ledger(spark, place, replace(settings, window=before)).found_from_files(folder)
+    ledger = Ledger(spark, place, settings)
+    months = ledger.refresh().get("months_rewritten", [])
+    restated = F.lit(True) if months == "all" else summary_month().cast("string").isin(months)
+    return read_summaries(spark, ledger.outputs()).withColumn("restated", restated)
+
+
 def delivery_impact(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store: str | None = None
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
@@ -16,7 +17,7 @@ from roastledger.operators.time_inference import add_tallies, overturned
 from roastledger.plans.revisions import apply_delivery
 from roastledger.plans.summaries import revised_skus, summarise_totals, summary_month
 from roastledger.plans.totals import add_totals, monthly_figures, total_lines
-from roastledger.settings import DEFAULTS, Settings
+from roastledger.settings import DEFAULTS, DateWindow, Settings
 from roastledger.sources import deliveries
 from roastledger.sources.csv_files import FILE_COLUMN
 from roastledger.sources.export_times import tally_parts, with_export, with_standard_times
@@ -30,24 +31,30 @@ from roastledger.sources.feeds import (
     Feed,
     InputError,
 )
+from roastledger.sources.folders import literal
 from roastledger.sources.inputs import csv_inputs, read_exports
 from roastledger.sources.intake import FileRegister, Intake
 from roastledger.sources.parallel import at_once, side_by_side
+from roastledger.sources.releases import Release
 from roastledger.sources.scratch import checkpoint, save
 from roastledger.sources.tables import MonthlyTable, TableSet, months_of
+from roastledger.sources.zone_map import ZoneMap, overlaps
 
 # Rows of these feeds only ever add up, so a file of theirs may grow but not change.
 _APPEND_ONLY = (TRANSACTIONS.name, CUSTOMERS.name)
-# The settings that decide in which month, if any, a row counts.
-_TIMING = ("window", "infer_times")
+# The settings that decide which time a text stands for.
+_READING = ("time_forms", "infer_times")
 
 
 class _Votes(NamedTuple):
-    """The tallies of all exports and of those just delivered; None if no time is inferred."""
+    """The tallies of all exports and of those just delivered, and the exports whose order turned.
+
+    Each is None if there is nothing of its kind.
+    """
 
     of_all: DataFrame | None = None
     of_delivered: DataFrame | None = None
-    is_overturned: bool = False
+    overturned: DataFrame | None = None
 
 
 class Ledger:
@@ -62,8 +69,9 @@ class Ledger:
     SKUs sold. The dimension and the customer count stay until their own feeds bring something.
 
     Times are stored as they were written. Under `infer_times`, the votes of a file's tail are added
-    to those of its start. The stored lines are totalled again only if that overturns the file's day
-    order, or if the window or the way of reading times changes.
+    to those of its start. If that overturns the file's day order, or if the window moves, just the
+    months concerned are totalled again, from the stored files that a `ZoneMap` finds for them. The
+    map is brought up to date only then. A new way of reading times totals everything again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
@@ -133,6 +141,15 @@ class Ledger:
         """The folder whose `current` holds the latest CSV outputs. It never changes afterwards."""
         return list(self._tables.paths().values())[-1]
 
+    def release(self, folder: str) -> Release:
+        """Publish the latest version as single dashboard files, without reading a sale line.
+
+        Version n is release n + 1, so a release that was interrupted is made up by calling this
+        again, and one that is committed stays as it is. The folder must be this ledger's alone.
+        """
+        tables = self._tables.read("dimension"), MonthlyTable(self._tables, "summaries").read()
+        return exports.release_tables(*tables, folder, self._tables.next_number())
+
     def _receive(self, intake: Intake, draft: str) -> dict[Feed, DataFrame]:
         """Store the good records of the feeds that have any."""
         changed = intake.files.where(F.col("rewritten") & F.col("feed").isin(*_APPEND_ONLY)).first()
@@ -157,7 +174,8 @@ class Ledger:
         return dict(zip(rows, saved))
 
     def _described_settings(self) -> dict[str, str]:
-        return {n: repr(getattr(self._settings, n)) for n in (*_TIMING, "rules", "forecast_year")}
+        own = {n: getattr(self._settings, n) for n in ("infer_times", "rules", "forecast_year")}
+        return {name: str(value) for name, value in (vars(self._settings.window) | own).items()}
 
     def _changed_settings(self) -> set[str]:
         stored = self._tables.read_note("settings") or {}
@@ -174,11 +192,11 @@ class Ledger:
             return save(getattr(merged, name), f"{draft}/{name}")
 
         products = ("rules", SKU_HEADER, SKU_DETAIL, SKU_LIST)
-        retimed = not changed.isdisjoint(_TIMING)
+        retimed = not changed.isdisjoint(_READING)
         dimension, growth, (totals, stale) = at_once(
             self._spark,
             lambda: kept_up("dimension", *products),
-            lambda: kept_up("customer_growth", *_TIMING, CUSTOMERS),
+            lambda: kept_up("customer_growth", "start", "end", *_READING, CUSTOMERS),
             lambda: self._update_totals(new.get(TRANSACTIONS), retimed, draft),
         )
         if stale is not None and not changed.isdisjoint(products):
@@ -204,41 +222,72 @@ class Ledger:
         self, lines: DataFrame | None, afresh: bool, draft: str
     ) -> tuple[DataFrame, list[date] | None]:
         """The totals as they will be, and the months in which they differ; None for all."""
-        table, window = MonthlyTable(self._tables, "totals"), self._settings.window
-        if lines is None and not afresh:
-            return table.read(), []
-
-        def total(part: DataFrame, tally: DataFrame | None) -> DataFrame:
-            timed = with_standard_times(part, TRANSACTIONS, self._settings, tally)
-            return total_lines(timed, window)
-
-        def all_lines() -> list[DataFrame]:
-            return [part for part in (*self._stored(TRANSACTIONS), lines) if part is not None]
-
-        votes = self._update_votes(all_lines() if afresh else [lines], afresh, draft)
-        if afresh or votes.is_overturned:
-            totals = reduce(add_totals, (total(part, votes.of_all) for part in all_lines()))
+        table, delivered = MonthlyTable(self._tables, "totals"), [] if lines is None else [lines]
+        if afresh:
+            parts = self._stored(TRANSACTIONS) + delivered
+            tally = self._update_votes(parts, afresh, draft).of_all
+            totals = reduce(add_totals, (self._total(part, tally) for part in parts))
             return table.rewrite(draft, totals), None
-        added = checkpoint(total(lines, votes.of_delivered))
-        months = months_of(added)
-        return table.rewrite(draft, add_totals(table.read(months), added), months), months
+
+        votes = self._update_votes(delivered, afresh, draft)
+        restated, parts = self._restate(votes)
+        parts += [self._total(part, votes.of_delivered) for part in delivered]
+        if not parts:
+            return table.read(), []
+        added = checkpoint(reduce(add_totals, parts))
+        months = sorted({*restated, *months_of(added)})
+        kept = table.read([month for month in months if month not in restated])
+        return table.rewrite(draft, add_totals(kept, added), months), months
+
+    def _total(self, lines: DataFrame, tally: DataFrame | None) -> DataFrame:
+        timed = with_standard_times(lines, TRANSACTIONS, self._settings, tally)
+        return total_lines(timed, self._settings.window)
+
+    def _restate(self, votes: _Votes) -> tuple[list[date], list[DataFrame]]:
+        """The months in which stored lines now count differently, and their totals in parts."""
+        earlier = self._tables.read_note("settings")
+        before = DateWindow(*(date.fromisoformat(earlier[edge]) for edge in ("start", "end")))
+        moved = self._settings.window.differences(before)
+        if not moved and votes.overturned is None:
+            return [], []
+
+        place = f"{self._tables.folder}/zones"
+        stored = self._stored_paths(TRANSACTIONS)
+        maps = [ZoneMap(self._spark, place, paths, self._settings) for paths in stored]
+        for zone_map in maps:
+            zone_map.update()
+        zones = reduce(DataFrame.unionByName, (zone_map.zones() for zone_map in maps))
+        reached = zones.where(reduce(operator.or_, map(overlaps, moved), F.lit(False)))
+        if votes.overturned is not None:
+            turned = votes.overturned.toDF("turned")
+            reached = reached.union(zones.join(turned, F.equal_null("export", "turned"), "semi"))
+        if not (months := months_of(reached)):
+            return [], []
+        wanted = F.col("month_end").isin(months)
+        return months, [self._total(each.open(wanted), votes.of_all).where(wanted) for each in maps]
 
     def _update_votes(self, parts: Sequence[DataFrame], afresh: bool, draft: str) -> _Votes:
         """Add these lines' votes on the day order to the stored ones, or `afresh` to none."""
+        has_votes = self._settings.infer_times and not afresh and self._tables.latest("time_votes")
+        before = self._tables.read("time_votes") if has_votes else None
         if not (tallies := tally_parts(parts, self._settings)):
-            return _Votes()
-        if afresh or not self._tables.latest("time_votes"):
+            return _Votes(before)
+        if before is None:
             after = save(add_tallies(*tallies), f"{draft}/time_votes")
             return _Votes(after, after)
-        before, added = self._tables.read("time_votes"), checkpoint(add_tallies(*tallies))
+        added = checkpoint(add_tallies(*tallies))
         after = save(add_tallies(before, added), f"{draft}/time_votes")
-        delivered = after.join(added, "export", "left_semi")
-        return _Votes(after, delivered, not overturned(before, after).isEmpty())
+        delivered, turned = after.join(added, "export", "left_semi"), overturned(before, after)
+        return _Votes(after, delivered, None if turned.isEmpty() else turned)
 
-    def _stored(self, feed: Feed) -> tuple[DataFrame | None, DataFrame | None]:
-        """A feed's founding rows, and those that were delivered since."""
+    def _stored_paths(self, feed: Feed) -> list[list[str]]:
+        """Where a feed's founding rows lie, and those delivered since. Their columns may differ."""
         first, *later = self._tables.versions() or [0]
-        return self._tables.read_all(feed.table, [first]), self._tables.read_all(feed.table, later)
+        parts = (self._tables.parts(feed.table, versions) for versions in ([first], later))
+        return list(filter(None, parts))
+
+    def _stored(self, feed: Feed) -> list[DataFrame]:
+        return [self._spark.read.parquet(*map(literal, part)) for part in self._stored_paths(feed)]
 
     def _merged(self, feed: Feed, new: Mapping[Feed, DataFrame]) -> DataFrame:
         first, *later = (rows for rows in (*self._stored(feed), new.get(feed)) if rows is not None)

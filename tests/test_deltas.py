@@ -182,7 +182,9 @@ def test_a_ledger_reads_times_by_the_vote_of_whole_files_and_restates_when_it_tu
     assert append("25/3/2015", "1/4/2015", options=()) == ("all", {1: 5})
     assert append() == ("all", {3: 5, 4: 5})
     assert append("6/2/2015") == ([str(FEBRUARY)], {2: 5, 3: 5, 4: 5})
-    assert append("7/20/2015", "7/21/2015") == ("all", {1: 5, 6: 5, 7: 10})
+    either_order = ["01-31", "02-28", "03-31", "04-30", "06-30", "07-31"]
+    restated = [f"2015-{month_end}" for month_end in either_order]
+    assert append("7/20/2015", "7/21/2015") == (restated, {1: 5, 6: 5, 7: 10})
 
 
 def test_a_catalog_history_grows_file_by_file(spark, tmp_path, interrupt):

@@ -7,14 +7,16 @@ from pathlib import Path
 
 import pytest
 
-from roastledger import DateWindow, cli, exports
+from roastledger import DateWindow, Settings, cli, exports
 from roastledger.session import session_conf
 from roastledger.sources import folders, publishing
 from roastledger.sources.archive import SalesArchive
 from roastledger.sources.feeds import TRANSACTIONS
 from roastledger.sources.tables import BatchTable, KeyedTable
+from roastledger.stores.ledger import Ledger
 from tests import shop
 from tests.support import assert_rows, frame, numbered
+from tests.test_deltas import delivery
 from tests.test_releases import ObjectStore
 
 BY_LOG = {publishing.METHOD_KEY: publishing.LOG}
@@ -119,6 +121,25 @@ def test_an_archive_needs_no_rename(spark, bucket):
     assert_rows(march.select("created_at"), expected)
 
 
+def test_a_ledger_moves_its_window_by_months_and_releases_files_without_a_rename(spark, bucket):
+    late = ("2015-01-20", "CSBRA05WB", 1, 40, 40, "Wholesale", None)
+    Ledger(spark, f"{bucket}/ledger").found(shop.analysis(spark))
+    moved = Settings(DateWindow(date(2015, 1, 16), date(2017, 11, 1)))
+    ledger = Ledger(spark, f"{bucket}/ledger", moved)
+    record = ",".join(map(str, late[:-1]))
+    report = ledger.refresh(delivery(spark, (TRANSACTIONS, "a.csv", record)))
+    assert report["months_rewritten"] == ["2015-01-31", "2017-09-30"]
+
+    rebuilt = shop.analysis(spark, moved, transactions=[*shop.LINES, late])
+    summaries = rebuilt.summaries.collect()
+    assert_rows(exports.read_summaries(spark, ledger.outputs()), summaries)
+    assert report["coverage"] == rebuilt.coverage.first().asDict()
+    release = ledger.release(f"{bucket}/web")
+    assert release.number == 2 and ledger.release(f"{bucket}/web") == release
+    wholesale = [(row.month, row.sales) for row in summaries if row.channel == "b2b"]
+    assert_rows(release.read()["b2b.csv"].select("month", "sales"), wholesale)
+
+
 def test_the_command_line_publishes_by_log_and_says_where(spark, tmp_path, capsys):
     inputs, output = shop.write_tables(tmp_path / "in"), f"{tmp_path}/out"
     cli.main(["summaries", f"--input={inputs}", f"--output={output}", "--publish-by=log"])

@@ -23,7 +23,14 @@ from roastledger.settings import DEFAULTS, DateWindow, ProductRules, Settings
 from roastledger.sources.archive import SalesArchive
 from roastledger.sources.deliveries import read_files, recover
 from roastledger.sources.feeds import CUSTOMERS, FEEDS, SKU_LIST, TRANSACTIONS, InputError
-from roastledger.sources.inputs import csv_inputs, is_given, is_parquet, locate, read_exports
+from roastledger.sources.inputs import (
+    csv_inputs,
+    is_given,
+    is_parquet,
+    locate,
+    mapped_lines,
+    read_exports,
+)
 from roastledger.sources.publishing import METHOD_KEY, METHODS, published, unused_attempts
 from roastledger.sources.releases import Releases
 from roastledger.stores.change_feed import SummaryFeed
@@ -84,7 +91,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--quarantine", help="set unreadable CSV records aside here and go on")
     job.add_argument("--infer-times", action="store_true", help="work out each export's time form")
     job.add_argument("--infer-types", action="store_true", help="type undeclared CSV columns")
-    job.add_argument("--archive", help="read the window's sale lines from this `archive` folder")
+    skipping = job.add_mutually_exclusive_group()
+    skipping.add_argument("--archive", help="read the window's lines from this `archive` folder")
+    skipping.add_argument("--zone-map", help="skip files of lines by this `index` folder")
     job.add_argument("--publish-by", choices=METHODS, help="by default, what suits the storage")
 
     parser = argparse.ArgumentParser(prog="roastledger", description="Coffee sales analytics.")
@@ -107,7 +116,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--batch", type=int, required=True, help="this delivery's number")
     changes = commands.add_parser("changes", parents=[job], help="follow a re-sent export")
     commands.add_parser("history", parents=[job], help="keep every version of each product")
-    commands.add_parser("refresh", parents=[job], help="take new files into a store and republish")
+    commands.add_parser("index", parents=[job], help="map the times in Parquet files of lines")
+    refresh = commands.add_parser("refresh", parents=[job], help="take in new files and republish")
+    refresh.add_argument("--release-to", metavar="DIR", help="also release the dashboard's files")
     commands.add_parser("recover", parents=[job], help="split damaged CSV files into records")
     follow = commands.add_parser("follow", parents=[job], help="keep a result current as a stream")
     follow.add_argument("job", choices=LIVE_JOBS)
@@ -188,6 +199,8 @@ def _refresh(analysis: SalesAnalysis, args: argparse.Namespace) -> exports.Repor
         figures = ledger.refresh_from_files(csv_inputs(spark, args.input, settings))
     else:
         figures = ledger.refresh_from_files(paths)
+    if args.release_to:
+        figures["release"] = ledger.release(args.release_to).folder
     return {"output": ledger.outputs(), **figures}
 
 
@@ -245,6 +258,9 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> e
             return {"finished_batches": store.finished_batches()}
         case "archive":
             return _archive(spark, args, settings)
+        case "index":
+            zone_map = mapped_lines(spark, args.input, args.output, settings)
+            return {"files_mapped": zone_map.update(), **zone_map.skipping(settings.window)}
         case "changes":
             return _changes(analysis, args)
         case "history":
@@ -281,8 +297,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if args.start >= args.end:
         parser.error("--start must come before --end")
-    if args.archive and args.command in ("refresh", "archive"):
-        parser.error("this store keeps all lines, but --archive gives only those of the window")
+    if (args.archive or args.zone_map) and args.command in ("refresh", "archive", "index"):
+        parser.error("this command takes all lines, so none can be skipped for the window")
+    if args.infer_times and (args.zone_map or args.command == "index"):
+        parser.error("times are inferred from whole exports; use --time-form, or an archive")
     if args.infer_times and args.command == "follow":
         parser.error("a stream never sees a whole export to infer times from; use --time-form")
     spark = build_session()

@@ -13,6 +13,7 @@ import pyarrow as pa
 
 # An odd multiplier with well-spread bits: 2^64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_WEIGHT_OF_PLACE = np.cumprod(np.full(64, GOLDEN))
 
 
 def offsets_of(values: pa.Array) -> np.ndarray:
@@ -90,6 +91,13 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def hashes_of(texts: pa.Array) -> np.ndarray:
+    """A quick unsigned 64-bit hash of each non-empty text, for tables that verify their hits."""
+    data, offsets = bytes_of(texts)
+    places = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+    return scramble(np.add.reduceat(_WEIGHT_OF_PLACE[places & 63] * data, offsets[:-1]))
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes are ASCII white space: a space, or tab to carriage return."""
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))

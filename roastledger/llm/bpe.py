@@ -114,21 +114,21 @@ class Speculator:
         self._token_at = np.full(size + len(edges), -1)
         self._token_at[list(nodes.values())] = list(nodes)
 
-    def encode(self, words: list[str]) -> list[bytes]:
+    def encode(self, words: pa.Array) -> pa.Array:
         """The ids of each word, packed as 32-bit integers."""
         tokens, offsets = self.propose(words)
         word = arrays.owners_from(offsets)
         pairs = np.flatnonzero(word[:-1] == word[1:])
         any_rank = np.full(len(pairs), len(self._rank_of_pair))
         fits = self.compatible(tokens[pairs], tokens[pairs + 1], any_rank)
-        failing = np.unique(word[pairs[~fits]]).tolist()
+        failing = np.flatnonzero(np.bincount(word[pairs[~fits]]))
 
-        encoded = _packed(tokens, offsets)
-        for index, ids in zip(failing, _packed(*self.merge([words[each] for each in failing]))):
-            encoded[index] = ids
-        return encoded
+        both = [_packed(tokens, offsets), _packed(*self.merge(words.take(failing)))]
+        chosen = np.arange(len(words))
+        chosen[failing] = len(words) + np.arange(len(failing))
+        return pa.concat_arrays(both).take(chosen)
 
-    def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def merge(self, words: pa.Array | list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The exact tokens with offsets. In each pass, every word applies its lowest-rank merge."""
         tokens, offsets = self._symbols(words)
         word, is_long = arrays.owners_from(offsets), np.diff(offsets) > LOCKSTEP_BYTES
@@ -150,13 +150,13 @@ class Speculator:
             places = places[stays]
         return tokens[tokens != GONE], arrays.offsets_from(tokens != GONE)[offsets]
 
-    def _symbols(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _symbols(self, words: pa.Array | list[str]) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = arrays.bytes_of(pa.array(words, pa.string()))
         symbols, last = np.take(self._vocabulary.inner_symbols, data), offsets[1:] - 1
         symbols[last] = np.take(self._vocabulary.final_symbols, data[last])
         return symbols, offsets
 
-    def propose(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def propose(self, words: pa.Array | list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Cover each word from the left with the longest tokens; returns them with offsets."""
         symbols, offsets = self._symbols(words)
         inside = np.ones(len(symbols) + 1, bool)
@@ -203,6 +203,5 @@ class Speculator:
         return fits
 
 
-def _packed(tokens: np.ndarray, offsets: np.ndarray) -> list[bytes]:
-    data, bounds = tokens.astype(np.int32).tobytes(), (offsets * _ID_BYTES).tolist()
-    return [data[start:stop] for start, stop in zip(bounds, bounds[1:])]
+def _packed(tokens: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return arrays.as_texts(tokens.astype(np.int32).view(np.uint8), offsets * _ID_BYTES, pa.binary())

@@ -21,8 +21,9 @@ def token_count(text: Column | str, vocabulary: Vocabulary) -> Column:
     whole by one task, in about ten times its bytes.
     """
 
-    def count_words(words: list[str]) -> list[int]:
-        return [len(each) - vocabulary.merge(each) for each in map(vocabulary.symbols, words)]
+    def count_words(words: pa.Array) -> pa.Array:
+        symbols = map(vocabulary.symbols, words.to_numpy(zero_copy_only=False))
+        return pa.array([len(each) - vocabulary.merge(each) for each in symbols], pa.int64())
 
     for_added = dict.fromkeys(vocabulary.added.values(), 1)
     memo = WordMemo(vocabulary, count_words, for_added, sum, pa.int64())

@@ -27,8 +27,9 @@ _SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}
 
 # Basic Latin through Latin Extended-B: no combining marks, and nothing that NFC changes.
 _LATIN = "".join(map(chr, range(0x250)))
-# One word of ASCII letters and small Latin-1 letters, which lower-casing leaves as they are.
-_PLAIN_WORD = "^ ?[A-Za-zß-öø-ÿ]+$"
+# One word of Latin-1 letters, which every Unicode version lower-cases alike.
+_PLAIN_WORD = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+_ASCII_SPACES = " \t\n\v\f\r"
 
 # The normalizer and pre-tokenizer of the two families of vocabularies that are supported.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
@@ -122,13 +123,15 @@ class Vocabulary:
             words += [spelled_bytes(word).decode() for word, _ in spelled]
         return words
 
-    def plain_words(self, texts: pa.Array) -> tuple[np.ndarray, list[str]]:
+    def plain_words(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """Which texts are just one word of the commonest kind, and those words, found in bulk."""
-        is_plain = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        pattern = f"^[{_ASCII_SPACES if self._folds else ' '}]?{_PLAIN_WORD}$"
+        is_plain = pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
         is_plain &= not any(special.isalpha() for special in self.added)
         words = texts.filter(is_plain)
-        words = pc.ascii_ltrim(pc.ascii_lower(words), " ") if self._folds else words
-        return is_plain, words.to_numpy(zero_copy_only=False).tolist()
+        if self._folds:
+            words = pc.utf8_lower(pc.ascii_ltrim(words, _ASCII_SPACES))
+        return is_plain, words
 
     def symbols(self, word: str) -> list[int]:
         """A word before any merge: one token per byte."""

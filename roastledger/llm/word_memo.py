@@ -3,82 +3,131 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from itertools import chain, filterfalse
+from itertools import chain
+from string import punctuation
 from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from roastledger.llm import arrays
 from roastledger.llm.vocabulary import Vocabulary
 
 # Larger portions than usual, since more of their words are repeats.
 TEXT_PORTION = 4 << 20
-MOST_WORDS = 500_000
+MEMO_BYTES = 32 << 20
 PIECES_AT_ONCE = 10_000
 
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_BYTES_PER_SLOT = 8
 
 Result = TypeVar("Result")
+Solver = Callable[[pa.Array], pa.Array]
+
+
+class TextCache:
+    """Texts and their results, in Arrow arrays that start afresh beyond `most_bytes`.
+
+    A text's hash names one slot, and the slot the latest text that came to it. Every hit is checked
+    byte by byte, so two texts in one slot cost only the time to solve one of them again.
+    """
+
+    def __init__(self, kind: pa.DataType, most_bytes: int) -> None:
+        self._kind, self._most_bytes = kind, most_bytes
+        # The slots are made on first use, so that they are not shipped with every task.
+        self._start_afresh(slots=0)
+
+    def look_up(self, texts: pa.Array, solve: Solver) -> pa.Array:
+        """The results of these non-empty texts, in order; `solve` gets the unknown ones."""
+        if not len(self._places) or self._texts.nbytes + self._results.nbytes > self._most_bytes:
+            self._start_afresh(self._most_bytes // _BYTES_PER_SLOT + 1)
+        slots = arrays.hashes_of(texts) % len(self._places)
+        places = self._places[slots]
+        is_new = pc.not_equal(self._texts.take(places), texts).to_numpy(zero_copy_only=False)
+        if is_new.any():
+            new = texts.filter(is_new).dictionary_encode()
+            places[is_new] = len(self._texts) + new.indices.to_numpy()
+            self._places[slots] = places
+            self._add(new.dictionary, solve)
+        return self._results.take(places)
+
+    def _add(self, texts: pa.Array, solve: Solver) -> None:
+        parts = (texts.slice(at, PIECES_AT_ONCE) for at in range(0, len(texts), PIECES_AT_ONCE))
+        self._results = pa.concat_arrays([self._results, *map(solve, parts)])
+        self._texts = pa.concat_arrays([self._texts, texts])
+
+    def _start_afresh(self, slots: int) -> None:
+        """Unused slots point to an empty text, which equals none that is looked up."""
+        self._places = np.zeros(slots, np.int32)
+        self._texts, self._results = pa.array([""]), pa.nulls(1, self._kind)
 
 
 class WordMemo(Generic[Result]):
-    """Remembers what `solve` gave for up to MOST_WORDS words, and starts afresh beyond that.
+    """Remembers what `solve` gave for an array of words, in little more than MEMO_BYTES.
 
     `for_added` holds the results for the ids of special strings, and `combine` joins the results
-    of consecutive words.
+    of consecutive words. Only a new piece that is not one plain word becomes a Python object.
     """
 
     def __init__(
         self,
         vocabulary: Vocabulary,
-        solve: Callable[[list[str]], Iterable[Result]],
+        solve: Solver,
         for_added: Mapping[int, Result],
         combine: Callable[[Iterable[Result]], Result],
         kind: pa.DataType,
     ) -> None:
         self._vocabulary, self._solve, self._combine, self._kind = vocabulary, solve, combine, kind
         self._for_added = for_added
-        self._known: dict[str | int, Result] = dict(for_added)
+        self._words, self._pieces = TextCache(kind, MEMO_BYTES), TextCache(kind, MEMO_BYTES // 8)
 
     def by_piece(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The result for every piece of the texts in order, and each text's offsets in them."""
         data, offsets = arrays.bytes_of(texts)
         cuts = self._safe_cuts(data, offsets)
         pieces = arrays.as_texts(data, cuts).dictionary_encode()
-        results: list[Result] = []
-        for start in range(0, len(pieces.dictionary), PIECES_AT_ONCE):
-            results += self._results(pieces.dictionary.slice(start, PIECES_AT_ONCE))
-        return pa.array(results, self._kind).take(pieces.indices), np.searchsorted(cuts, offsets)
-
-    def _results(self, pieces: pa.Array) -> list[Result]:
-        if len(self._known) > MOST_WORDS:
-            self._known = dict(self._for_added)
-        is_plain, sole = self._vocabulary.plain_words(pieces)
-        others = pieces.filter(~is_plain).to_numpy(zero_copy_only=False)
-        split, known = list(map(self._vocabulary.words, others)), self._known
-        if new := list(set(filterfalse(known.__contains__, chain(sole, *split)))):
-            known.update(zip(new, self._solve(new)))
-        results = np.empty(len(pieces), object)
-        results[is_plain] = np.fromiter(map(known.__getitem__, sole), object)
-        combined = (self._combine(map(known.__getitem__, words)) for words in split)
-        results[~is_plain] = np.fromiter(combined, object)
-        return results.tolist()
+        return self._results(pieces.dictionary).take(pieces.indices), np.searchsorted(cuts, offsets)
+
+    def _results(self, pieces: pa.Array) -> pa.Array:
+        is_plain, words = self._vocabulary.plain_words(pieces)
+        plain = self._words.look_up(words, self._solve)
+        others = self._pieces.look_up(pieces.filter(~is_plain), self._word_by_word)
+        places = np.where(is_plain, is_plain.cumsum(), len(words) + (~is_plain).cumsum()) - 1
+        return pa.concat_arrays([plain, others]).take(places)
+
+    def _word_by_word(self, pieces: pa.Array) -> pa.Array:
+        split = list(map(self._vocabulary.words, pieces.to_numpy(zero_copy_only=False)))
+        words = list(set(chain(*split)).difference(self._for_added))
+        results = self._words.look_up(pa.array(words, pa.string()), self._solve)
+        known = dict(zip(words, results.to_numpy(zero_copy_only=False).tolist())) | self._for_added
+        return pa.array([self._combine(map(known.__getitem__, each)) for each in split], self._kind)
 
     def _safe_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Cut where no splitting or normalising spans: before white space that a word follows,
-        and between an ASCII letter and the full stop or comma that white space follows.
+        and between a Latin-1 letter and a punctuation mark that no special string holds.
         """
         space, cut = arrays.is_space(data), np.zeros(len(data) + 1, bool)
         last = np.flatnonzero(space[:-1] & ~space[1:])
         doubtful = [*_WIDE_SPACE_LEADS, *(text.encode()[0] for text in self._vocabulary.added)]
-        cut[last[~np.isin(data[last + 1], doubtful)]] = True
-        if not any(text.endswith((".", ",")) for text in self._vocabulary.added):
-            marks = last[last > 1] - 1
-            folded = data[marks - 1] | 0x20
-            ends_word = (folded >= ord("a")) & (folded <= ord("z"))
-            cut[marks[ends_word & np.isin(data[marks], list(b".,"))]] = True
+        cut[last[~_is_one_of(data[last + 1], doubtful)]] = True
+        marks = set(punctuation.encode()).difference("".join(self._vocabulary.added).encode())
+        letter = _ends_letter(data)
+        after_word = np.flatnonzero(letter[:-1] & ~(letter | space)[1:]) + 1
+        cut[after_word[_is_one_of(data[after_word], marks)]] = True
         cut[offsets - 1] = False
         cut[offsets] = True
         return np.flatnonzero(cut)
+
+
+def _is_one_of(data: np.ndarray, wanted: Iterable[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(wanted))[data]
+
+
+def _ends_letter(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 are an ASCII letter, or the last of À to ÿ apart from × and ÷."""
+    folded = data | 0x20
+    letter = (folded >= ord("a")) & (folded <= ord("z"))
+    letter[1:] |= (data[:-1] == 0xC3) & (folded[1:] != 0xB7)
+    return letter

@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -35,8 +36,9 @@ TRICKY = [
     "a" * 3_001 + " " + "!" * 777 + "ab" * 500,
     "".join(map(chr, range(0x300))),
     " ".join(f"a{chr(point)}B" for point in range(0x300)),
+    "\n".join(f"{chr(point)}{mark}s" for point in range(0x180) for mark in "'.|="),
 ]
-PARTS = [*"abtesAİΣéß÷1'!., \n\t\xa0\x85\x1f\u0301\u2003", "'ll", "the", "<|endoftext|>", "😀"]
+PARTS = [*"abtesAİΣÉéß÷1'!.,= \n\t\xa0\x85\x1f\u0301\u2003", "'ll", "the", "<|endoftext|>", "😀"]
 
 
 def library_ids(library: Tokenizer, text: str | None) -> list[int]:
@@ -68,11 +70,32 @@ def test_any_text_gets_the_librarys_ids(vocabulary, speculator, library, texts):
     assert memo_ids(vocabulary, speculator, texts) == [library_ids(library, text) for text in texts]
 
 
-def test_a_full_memo_starts_afresh_without_harm(vocabulary, speculator, library, monkeypatch):
-    monkeypatch.setattr(word_memo, "MOST_WORDS", 20)
+def test_a_full_memo_starts_afresh_without_harm(vocabulary, library, monkeypatch):
+    monkeypatch.setattr(word_memo, "MEMO_BYTES", 400)
     monkeypatch.setattr(word_memo, "PIECES_AT_ONCE", 30)
-    text = prose(1, 300) + "<|endoftext|>"
-    assert memo_ids(vocabulary, speculator, [text]) == [library_ids(library, text)]
+    to_ids = bpe.encoder(vocabulary)
+    for text in 2 * [prose(1, 300) + "<|endoftext|>", *TRICKY]:
+        assert to_ids(pa.array([text])).to_pylist() == [library_ids(library, text)]
+
+
+@given(st.lists(st.lists(st.text("abé\0", min_size=1, max_size=3))), st.sampled_from([0, 60, 900]))
+def test_a_cache_gives_each_text_its_own_result_however_few_slots_it_has(batches, most_bytes):
+    cache = word_memo.TextCache(pa.string(), most_bytes)
+    for texts in batches:
+        found = cache.look_up(pa.array(texts, pa.string()), pc.utf8_upper)
+        assert found.to_pylist() == [text.upper() for text in texts]
+
+
+def test_a_roomy_cache_solves_each_text_once():
+    cache, solved = word_memo.TextCache(pa.string(), word_memo.MEMO_BYTES), []
+
+    def solve(texts: pa.Array) -> pa.Array:
+        solved.extend(texts.to_pylist())
+        return texts
+
+    for texts in (["ab", "ba", "ab"], ["ba", "c"], ["c", "ab"]):
+        cache.look_up(pa.array(texts), solve)
+    assert solved == ["ab", "ba", "c"]
 
 
 def test_verification_fails_exactly_the_wrong_proposals(vocabulary, speculator):

@@ -29,6 +29,7 @@ def lookup_join(
     key_profile: DataFrame | None = None,
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     broadcast_bytes: int | None = None,
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Join `rows` to a lookup `table` on equal keys. `how` is `left` or `inner`.
 
@@ -43,6 +44,8 @@ def lookup_join(
     can be read more cheaply elsewhere. The sample only decides which way a row takes.
     `prepare` cleans or filters rows, keys untouched, once they have parted ways, so that no row
     pays for it twice. `broadcast_bytes` lowers the session's limit for this one join.
+    `arrange` partitions the result by columns of `rows`. Those that meet a broadcast are arranged
+    before the join, so that the table's columns stay out of that shuffle.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup join is 'left' or 'inner', not {how!r}")
@@ -50,7 +53,7 @@ def lookup_join(
     limit = limit if broadcast_bytes is None else min(limit, broadcast_bytes)
     table, size = sizing.measured(table)
     if size <= limit:
-        return join.plain(prepare(rows), F.broadcast(table))
+        return join.plain(arrange(prepare(rows)), F.broadcast(table))
 
     # Equal keys of different types hash differently, so both sides are hashed as the wider one.
     common = rows.select(*on).union(table.select(*on)).schema
@@ -59,11 +62,11 @@ def lookup_join(
     counts = checkpoint(keys.sample(PROFILE_FRACTION, seed=0).groupBy("key").count())
     head = _most_asked_for(counts, table, key, limit)
     if head is None:
-        return join.salted(prepare(rows), table, key, counts)
+        return arrange(join.salted(prepare(rows), table, key, counts))
 
     (near, far), (sent, kept) = (_split(side, key, head) for side in (rows, table))
     tail = join.salted(prepare(far), kept, key, _split(counts, F.col("key"), head)[1])
-    return join.plain(prepare(near), F.broadcast(sent)).union(tail)
+    return join.plain(arrange(prepare(near)), F.broadcast(sent)).union(arrange(tail))
 
 
 def _most_asked_for(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,12 +47,14 @@ def build_fact(
     dimension: DataFrame,
     window: DateWindow = DEFAULTS.window,
     broadcast_bytes: int | None = None,
+    arrange: Callable[[DataFrame], DataFrame] = lambda lines: lines,
 ) -> DataFrame:
     """One row per analysed line and weighed dimension row with the same `sku`.
 
     A SKU that is listed twice therefore doubles its lines. `lbs` is the line's weight and
     `unit_price` its price per pound. A passed-through column whose name the fact needs for
-    something else is kept as `line_<name>`. `broadcast_bytes` is that of `lookup_join`.
+    something else is kept as `line_<name>`. `broadcast_bytes` and `arrange` are those of
+    `lookup_join`.
     """
     require_columns(dimension.columns, ["sku", "unit_lbs"], "The SKU dimension")
     taken = {*dimension.columns, "lbs", "unit_price", "channel"} - {"sku"}
@@ -65,6 +69,7 @@ def build_fact(
         spread_by=["row_id"],
         prepare=lambda some: analysed_lines(some, window),
         broadcast_bytes=broadcast_bytes,
+        arrange=arrange,
     )
     columns = dict.fromkeys(lines.columns + dimension.columns)
     ids_first = sorted(columns, key=lambda name: name not in ("row_id", "sku_row_id"))

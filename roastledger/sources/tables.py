@@ -170,15 +170,21 @@ class BatchTable:
     def has(self, batch: int) -> bool:
         return batch in self.paths()
 
-    def append(self, batch: int, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Store the rows as this batch, unless it is stored already."""
+    def append(
+        self, batch: int, rows: DataFrame, partition_by: str | None = None, arranged: bool = False
+    ) -> None:
+        """Store the rows as this batch, unless it is stored already.
+
+        They are shuffled by `partition_by` to make few files, unless they come `arranged` that way.
+        """
         if self.has(batch):
             return
         with publishing(self.spark, self.folder, f"batch={batch}") as draft:
             if partition_by is None:
                 rows.write.parquet(draft)
             else:
-                rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(draft)
+                together = rows if arranged else rows.hint("rebalance", partition_by)
+                together.write.partitionBy(partition_by).parquet(draft)
             write_text(self.spark, f"{draft}/{_SCHEMA_FILE}", rows.schema.json())
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from roastledger.functions.numbers import total
 from roastledger.functions.times import month_end
+from roastledger.operators import sizing
 from roastledger.plans.sales import analysed_lines, build_fact
 from roastledger.settings import DEFAULTS, DateWindow
 from roastledger.sources.tables import BatchTable
@@ -22,11 +23,20 @@ def content_digest(lines: DataFrame) -> str:
     return sha256(str(tuple(lines.agg(*sums).first())).encode()).hexdigest()[:32]
 
 
+def _by_month(lines: DataFrame) -> DataFrame:
+    """Bring each month's lines together, a large month in several parts."""
+    month = "_" * max(map(len, lines.columns)) + "month"
+    return lines.withColumn(month, month_end()).hint("rebalance", month).drop(month)
+
+
 class FactStore:
     """The fact, partitioned by sale month within each batch.
 
     A late line is added to its own month without that month being rewritten. A line is known
     by its `delivery_id` and its `row_id`, which must be unique within a batch.
+
+    Fact rows are about twice as wide as lines. So replayed lines are found by their ids alone, and
+    wherever the dimension is broadcast, lines go to their month before they meet it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, window: DateWindow = DEFAULTS.window):
@@ -45,11 +55,19 @@ class FactStore:
         """
         if self._table.has(batch):
             return
-        fact = build_fact(lines, dimension, self._window)
+        new = self._not_yet_stored(lines, delivery) if self.finished_batches() else lines
+        fact = build_fact(new, dimension, self._window, arrange=_by_month)
         fact = fact.withColumns({"delivery_id": F.lit(delivery), "month_end": month_end()})
-        if self.finished_batches():
-            fact = fact.join(self._stored_lines_near(lines, delivery), "row_id", "left_anti")
-        self._table.append(batch, fact, partition_by="month_end")
+        self._table.append(batch, fact, partition_by="month_end", arranged=True)
+
+    def _not_yet_stored(self, lines: DataFrame, delivery: str) -> DataFrame:
+        """The lines less the replayed ones. Whole lines are shuffled only if those are many."""
+        stored = self._stored_lines_near(lines, delivery)
+        replayed, size = sizing.measured(lines.select("row_id").join(stored, "row_id", "left_semi"))
+        if size == 0:
+            return lines
+        fits = size <= sizing.broadcast_limit(lines.sparkSession)
+        return lines.join(F.broadcast(replayed) if fits else replayed, "row_id", "left_anti")
 
     def _stored_lines_near(self, lines: DataFrame, delivery: str) -> DataFrame:
         """Stored ids in the batch's months and id range; the rest of the table is not read."""

@@ -12,10 +12,11 @@ from pyspark.sql import SparkSession
 
 
 class Task(NamedTuple):
-    """The rows that a task wrote to a shuffle, and those that it received from one."""
+    """The rows that a task wrote to a shuffle and received from one, and the bytes it wrote."""
 
     shuffled: int
     received: int
+    shuffled_bytes: int
 
 
 @contextmanager
@@ -41,5 +42,6 @@ def logged_tasks(spark: SparkSession, folder: Path) -> Iterator[list[Task]]:
         listener.stop()
     for event in map(json.loads, (folder / "events").read_bytes().splitlines()):
         if metrics := event.get("Task Metrics"):
-            written = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
-            tasks.append(Task(written, metrics["Shuffle Read Metrics"]["Total Records Read"]))
+            written = metrics["Shuffle Write Metrics"]
+            rows, size = written["Shuffle Records Written"], written["Shuffle Bytes Written"]
+            tasks.append(Task(rows, metrics["Shuffle Read Metrics"]["Total Records Read"], size))

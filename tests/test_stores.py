@@ -26,6 +26,7 @@ from roastledger.stores.fact import FactStore
 from roastledger.stores.ledger import Ledger
 from roastledger.stores.summaries import SummaryStore
 from tests import shop
+from tests.event_log import logged_tasks
 from tests.support import assert_rows, frame, numbered, write_file
 
 
@@ -187,3 +188,18 @@ def test_the_stored_fact_equals_the_batch_fact_whatever_the_deliveries(spark, tm
     assert_rows(january.select("row_id"), zip([1, 5, 6, 7, 16]))
     february = store.monthly_report().where("month(month_end) = 2")
     assert_rows(february, [(date(2015, 2, 28), 3, 3, 15.75, None)])
+
+
+def test_loading_shuffles_no_broadcast_attributes_even_with_replayed_lines(spark, tmp_path):
+    sku = (F.col("id") % 500).cast("string")
+    story = F.concat(*(F.sha2(F.concat(sku, F.lit(f"/{n}")), 512) for n in range(8)))
+    listed = {"sku": sku, "unit_lbs": F.lit(1.0), "story": story}
+    dimension = spark.range(500).withColumns(listed).drop("id")
+    one_line = frame(spark, TRANSACTIONS, [(0, "2016-03-05", None, 1, 9, 9)])
+    lines = one_line.crossJoin(spark.range(9_000)).withColumns({"row_id": F.col("id"), "sku": sku})
+    lines, store = spool(lines.drop("id")), FactStore(spark, f"{tmp_path}/fact")
+    store.load(0, lines.where("row_id % 3 = 0"), dimension)
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        store.load(1, lines, dimension)
+    assert_rows(store.monthly_report(), [(date(2016, 3, 31), 9_000, 9_000, 9_000.0, None)])
+    assert sum(task.shuffled_bytes for task in tasks) < 9_000 * 100

@@ -13,6 +13,8 @@ from roastledger.sources.scratch import checkpoint
 
 MEMORY_LIMIT_KEY = "spark.roastledger.lookupMemoryBytes"
 DEFAULT_MEMORY_LIMIT = 128 * 1024 * 1024
+PART_BYTES_KEY = "spark.roastledger.partBytes"
+DEFAULT_PART_BYTES = 32 * 1024 * 1024
 
 
 def memory_limit(spark: SparkSession) -> int:
@@ -87,3 +89,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def spread_out(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Use every shuffle partition, for rows that are small now but about to multiply."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *by)
+
+
+def in_parts(rows: DataFrame, size: int, *by: Column | str) -> DataFrame:
+    """Shuffle rows that decode or expand to `size` bytes, into more parts the larger that is.
+
+    Grouping by these keys and any others then takes no further shuffle, and what a task holds
+    does not grow with the table. Spark would size the parts by their compressed bytes.
+    """
+    spark = rows.sparkSession
+    part_bytes = int(spark.conf.get(PART_BYTES_KEY, str(DEFAULT_PART_BYTES)))
+    return rows.repartition(max(size // part_bytes + 1, spark.sparkContext.defaultParallelism), *by)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roastledger.operators.sizing import decoded_size, in_parts, row_bytes
 from roastledger.operators.time_filter import keep_window
-from roastledger.plans.sales import SALE_IDENTITY, is_fake_line, without_nan
+from roastledger.plans.sales import AMOUNTS, SALE_IDENTITY, is_fake_line, without_nan
 from roastledger.settings import DEFAULTS, DateWindow
 from roastledger.sources.tables import BatchTable, KeyedTable
 from roastledger.streaming.inbox import Inbox
@@ -57,16 +60,32 @@ class LiveTakings:
         self._totals.upsert(self._changed_totals(batch), batch)
 
     def _not_yet_counted(self, lines: DataFrame, batch: int) -> DataFrame:
-        sales = lines.select("sale_date", *SALE_IDENTITY).distinct()
+        """Each sale once, unless an earlier batch has it.
+
+        One shuffle settles both. It is sized for this batch, since the stream's own number of
+        partitions is fixed at its first start.
+        """
+        sales = lines.select("sale_date", *SALE_IDENTITY, F.lit(batch).cast("long").alias("batch"))
+        arrived = sales.agg(F.collect_set("sale_date"), F.zeroifnull(F.sum(row_bytes(sales))))
+        days, size = arrived.first()
+        if (earlier := self._counted_on(days, batch)) is not None:
+            sales, size = sales.unionByName(earlier), size + decoded_size(earlier)
+        # Spark groups by normalised doubles, and would shuffle again if parts went by raw ones.
+        return (
+            in_parts(sales, size, *(name for name in SALE_IDENTITY if name not in AMOUNTS))
+            .groupBy(*SALE_IDENTITY)
+            .agg(*(F.min(name).alias(name) for name in ("sale_date", "batch")))
+            .where(F.col("batch") == batch)
+            .select("sale_date", *SALE_IDENTITY)
+        )
+
+    def _counted_on(self, days: list[date], batch: int) -> DataFrame | None:
+        """The sales of these days that were counted before this batch; None if there are none."""
         if not self._totals.exists():
-            return sales
-        same_days = F.col("sale_date").isin(lines.agg(F.collect_set("sale_date")).first()[0])
+            return None
+        same_days = F.col("sale_date").isin(days)
         since = self._totals.read().where(same_days).agg(F.min("first_batch")).first()[0]
-        if since is None:
-            return sales
-        earlier = self._counted.read(range(since, batch)).where(same_days)
-        same_sale = [sales[name].eqNullSafe(earlier[name]) for name in SALE_IDENTITY]
-        return sales.join(earlier, same_sale, "left_anti")
+        return None if since is None else self._counted.read(range(since, batch)).where(same_days)
 
     def _changed_totals(self, batch: int) -> DataFrame:
         """New totals for the groups in this batch, each with the `first_batch` it counted in."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roastledger.operators import lookup
 from roastledger.queries.definitions import defining_sql
+from roastledger.session import session_conf
 from roastledger.sources import folders
 from roastledger.sources.feeds import CUSTOMERS, FEEDS, TRANSACTIONS
 from roastledger.sources.scratch import spool
@@ -18,6 +19,7 @@ from roastledger.streaming.forecast import LiveForecast
 from roastledger.streaming.inbox import Inbox
 from roastledger.streaming.takings import LiveTakings
 from tests import shop
+from tests.event_log import logged_tasks
 from tests.support import assert_matches_sql, assert_rows, frame, numbered, write_file
 
 # One sale sent four times: twice in time, once too late, and once without a day of arrival.
@@ -151,3 +153,16 @@ def test_takings_survive_a_crash_between_their_tables(spark, tmp_path, store, ta
         finish(job.start(inbox))
     finish(job.start(inbox))
     assert_matches_sql(job.read(), defining_sql("daily_takings"), tables)
+
+
+def test_takings_split_a_large_batch_whatever_the_streams_partitions(spark, tmp_path):
+    sales = [("2015-01-03", "A", 1, 9, 9, "DTC", None, str(n)) for n in range(12_000)]
+    for name, rows in (("1", sales[:8_000]), ("2", sales[4_000:] + sales[-10:])):
+        write_file(tmp_path / "inbox" / f"{name}.parquet", TRANSACTIONS, numbered(rows))
+    inbox = Inbox(spark, f"{tmp_path}/inbox", TRANSACTIONS, files_per_batch=1, partitions=1)
+    job = LiveTakings(spark, f"{tmp_path}/store")
+    small_parts = session_conf(spark, {"spark.roastledger.partBytes": "100000"})
+    with small_parts, logged_tasks(spark, tmp_path / "log") as tasks:
+        finish(job.start(inbox))
+    assert_rows(job.read(), [(date(2015, 1, 3), "DTC", 12_000, 108_000.0, 0)])
+    assert max(task.received for task in tasks) < 1_200

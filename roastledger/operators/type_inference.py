@@ -8,15 +8,18 @@ odd value at the very end still counts. No value is ever lost to a guess.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType, NumericType
+from pyspark.sql.types import NullType, NumericType, StructType
 
 from roastledger.functions.text import is_number, quoted
 from roastledger.operators.lookup import lookup_join
+from roastledger.operators.sizing import decoded_size, in_parts
+from roastledger.sources.scratch import spool
 
 # From the narrowest. A column that fits none is a string, and one without values is `empty`.
 TYPES = ("boolean", "bigint", "double")
@@ -87,26 +90,57 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], by: Sequence[str] =
 
     `filled` and `distinct_values` count typed values, so 1.5 and 1.50 are one. Numbers have their
     `total`, in which true is 1, and strings their `least_text`.
+
+    Values are told apart in parts of a fixed size, so a column of ids needs more tasks as it
+    grows, not larger ones.
     """
     keys, text, kind = [*by, "column_name"], F.col("text"), F.col("column_type")
-    cells = rows.unpivot(list(by), list(map(quoted, columns)), "column_name", "text")
-    texts = cells.groupBy(*keys, "text").agg(F.count("text").alias("times"))
-    types = cells.groupBy(*keys).agg(column_type(text).alias("column_type"))
+    texts = spool(_count_texts(rows, list(columns), list(by)))
+    types = texts.groupBy(*keys).agg(column_type(text).alias("column_type"))
     typed = lookup_join(texts, types, keys, spread_by=["text"], match_nulls=True)
 
     value = {name: F.when(kind == name, text.cast(name)) for name in (*TYPES, "string")}
+    # Equal values get one spelling. Adding zero turns minus zero into zero.
+    plain = (value["boolean"], value["bigint"], value["double"] + 0.0, text)
+    spelled = typed.withColumn("text", F.coalesce(*(each.cast("string") for each in plain)))
+    distinct = (
+        in_parts(spelled, decoded_size(texts), *keys, "text")
+        .groupBy(*keys, kind, text)
+        .agg(F.sum("times").alias("times"))
+    )
     whole = F.coalesce(value["bigint"], value["boolean"].cast("long")).cast("decimal(19)")
     sums = (F.sum(number * F.col("times")).cast("double") for number in (whole, value["double"]))
-    return typed.groupBy(*keys, kind).agg(
+    return distinct.groupBy(*keys, kind).agg(
         F.sum("times").alias("filled"),
-        F.count_distinct(F.when(text.isNotNull(), F.struct(*value.values()))).alias(
-            "distinct_values"
-        ),
+        F.count(text).alias("distinct_values"),
         F.coalesce(*sums).alias("total"),
         F.min(value["string"]).alias("least_text"),
     )
 
 
+def _count_texts(rows: DataFrame, columns: list[str], by: list[str]) -> DataFrame:
+    """How many `times` a group has each `text` under each `column_name`; 0 for the null text.
+
+    Every Arrow batch is counted by itself, so a text can have several rows. That thins out common
+    texts, while a grouping's first step would hold all different texts of a scan task at once.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups, texts = batch.columns[: len(by)], batch.columns[len(by) :]
+            for name, text in zip(columns, texts):
+                cells = pa.table([*groups, text], names=keys).group_by(keys, use_threads=False)
+                counts = cells.aggregate([("text", "count")]).select([*keys, "text_count"])
+                named = [*counts.columns, pa.repeat(name, len(counts))]
+                yield from pa.table(named, names=schema.names).to_batches()
+
+    keys = [*by, "text"]
+    schema = StructType(list(rows.select(*by).schema)).add("text", "string")
+    schema = schema.add("times", "long").add("column_name", "string")
+    texts = (rows[quoted(name)].cast("string").alias(f"_{n}") for n, name in enumerate(columns))
+    return rows.select(*by, *texts).mapInArrow(count, schema)
+
+
 def _types_that_fit(text: Column) -> Column:
     boolean, bigint, double = (1 << place for place in range(len(TYPES)))
     return (

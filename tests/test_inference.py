@@ -20,6 +20,7 @@ from roastledger.sources.feeds import CUSTOMERS, TRANSACTIONS
 from roastledger.sources.tables import BatchTable
 from roastledger.stores.fact import FactStore
 from tests import shop
+from tests.event_log import logged_tasks
 from tests.support import assert_rows, frame, numbered
 
 LAYOUTS = {
@@ -161,6 +162,17 @@ def test_each_export_is_typed_and_measured_by_itself(spark):
     )
 
 
+def test_a_column_of_ids_is_profiled_in_parts_of_a_fixed_size(spark, tmp_path):
+    zero = F.when(F.col("id") % 2 == 0, "-0.0").otherwise("0")
+    rows = spark.range(60_000).select(F.col("id").cast("string"), zero.alias("zero"))
+    small_parts = session_conf(spark, {"spark.roastledger.partBytes": "100000"})
+    with small_parts, logged_tasks(spark, tmp_path) as tasks:
+        profile = profile_columns(rows, ["id", "zero"]).collect()
+    ids = ("id", "bigint", 60_000, 60_000, float(sum(range(60_000))), None)
+    assert_rows(profile, [ids, ("zero", "double", 60_000, 1, 0.0, None)])
+    assert max(task.received for task in tasks) < 4_000
+
+
 def test_typed_columns_reach_the_fact_on_request(spark, tmp_path):
     header = ",".join(field.header for field in TRANSACTIONS.required)
     (tmp_path / "transactions.csv").write_text(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roastledger.operators.lookup import lookup_join
 from roastledger.operators.ordering import running_totals, top_per_group
+from roastledger.operators.sizing import broadcast_limit, in_parts, row_bytes
 from roastledger.plans.sales import is_purchase
 from roastledger.sources.parallel import at_once
 from roastledger.sources.scratch import spool
@@ -22,6 +23,9 @@ NEIGHBOURS = 30
 PRIOR_PAIRS = 100
 
 _HOLDING = ("customer_id", "sku_index")
+_LISTS = ("offers", "votes")
+# About what a product key and a number take in a list.
+_ENTRY_BYTES = 24
 
 
 def recommend_products(sales: DataFrame, cutoff: date, places: int = 10) -> DataFrame:
@@ -31,22 +35,34 @@ def recommend_products(sales: DataFrame, cutoff: date, places: int = 10) -> Data
     and their channel votes for its bestsellers; both favour what has sold lately. Any product that
     someone bought before the cutoff can be offered, and ties go to the smaller `sku_index`. Sales
     from the cutoff on decide only `bought_later`. The seller's own cafes take no part.
+
+    A product's votes are one list, which is unpacked, added up and ranked in the task that holds
+    the buyer. The lists of popular products are broadcast, and only the others are shuffled there.
     """
     holdings = spool(_holdings(sales, cutoff))
     history = holdings.where("owned")
     products = spool(_products(history))
-    by_neighbours, by_channel = at_once(
+    history_bytes = history.count() * _ENTRY_BYTES
+    (popular, others), by_channel = at_once(
         sales.sparkSession,
-        lambda: _neighbour_votes(history, products),
+        lambda: _neighbour_votes(_pairs(history, history_bytes), products),
         lambda: _bestseller_votes(history, products, places),
     )
+    by_neighbours = lookup_join(
+        history.select(*_HOLDING), others, ["sku_index"], "inner", spread_by=["customer_id"]
+    ).drop("sku_index")
+    flags = ("owned", "bought_later")
+    held = holdings.select("customer_id", *_single_vote(F.lit(None).cast("long")), *flags)
+    ballots = by_neighbours.unionByName(by_channel).unionByName(held, allowMissingColumns=True)
+    # A row's flags are about its first product, not the neighbours appended to it.
+    is_own = F.col("position") == 0
     candidates = (
-        by_neighbours.unionByName(by_channel)
-        .unionByName(holdings.select(*_HOLDING, "owned", "bought_later"), allowMissingColumns=True)
+        _with_popular_votes(in_parts(ballots, history_bytes * NEIGHBOURS, "customer_id"), popular)
+        .select("*", F.posexplode_outer("offers").alias("position", "sku_index"))
         .groupBy(*_HOLDING)
         .agg(
-            F.sum("votes").alias("votes"),
-            *((F.count_if(flag) > 0).alias(flag) for flag in ("owned", "bought_later")),
+            F.sum(F.get("votes", "position")).alias("votes"),
+            *((F.count_if(is_own & F.col(flag)) > 0).alias(flag) for flag in flags),
         )
         .where(F.isnotnull("votes") & ~F.col("owned"))
     )
@@ -59,6 +75,20 @@ def _in_millionths(share: Column) -> Column:
     return F.floor(share * 1_000_000) + 1
 
 
+def _single_vote(votes: Column) -> list[Column]:
+    """The lists `offers` and `votes` for just the row's own product."""
+    return [F.array("sku_index").alias("offers"), F.array(votes).alias("votes")]
+
+
+def _with_popular_votes(ballots: DataFrame, popular: DataFrame) -> DataFrame:
+    """Append each popular product's lists to the rows which say that it is `owned`."""
+    lists = F.broadcast(popular.toDF("voter", "more_offers", "more_votes"))
+    voter = F.when(F.col("owned"), F.get("offers", 0))
+    longer = {name: F.coalesce(F.concat(name, f"more_{name}"), name) for name in _LISTS}
+    joined = ballots.join(lists, voter == F.col("voter"), "left")
+    return joined.withColumns(longer).select(ballots.columns)
+
+
 def _holdings(sales: DataFrame, cutoff: date) -> DataFrame:
     """One row per customer and product, which is `owned` if it was bought before the cutoff."""
     time = F.col("created_at")
@@ -92,18 +122,30 @@ def _products(history: DataFrame) -> DataFrame:
     )
 
 
-def _neighbour_votes(history: DataFrame, products: DataFrame) -> DataFrame:
-    """Votes for the nearest neighbours of each owned product. A pair seen once is chance."""
+def _pairs(history: DataFrame, history_bytes: int) -> DataFrame:
+    """How many customers tried two products close together: counted one way round, given both."""
     in_order = Window.partitionBy("customer_id").orderBy("first_bought", "sku_index")
     earlier = F.collect_list("sku_index").over(in_order.rowsBetween(-PAIRED_WITH, -1))
-    both_ways = F.stack(F.lit(2), "sku_index", "other", "other", "sku_index")
-    pairs = spool(
-        history.withColumn("earlier", earlier)
-        .select("sku_index", F.explode("earlier").alias("other"))
-        .select(both_ways.alias("sku_index", "other"))
-        .groupBy("sku_index", "other")
+    tried = in_parts(history, history_bytes * PAIRED_WITH, "customer_id")
+    own, other = F.col("sku_index"), F.col("other")
+    counts = spool(
+        tried.withColumn("earlier", earlier)
+        .select(own, F.explode("earlier").alias("other"))
+        .groupBy(
+            F.when(own < other, own).otherwise(other).alias("low"),
+            F.when(own < other, other).otherwise(own).alias("high"),
+        )
         .count()
     )
+    both_ways = F.stack(F.lit(2), "low", "high", "high", "low")
+    return counts.select(both_ways.alias("sku_index", "other"), "count")
+
+
+def _neighbour_votes(pairs: DataFrame, products: DataFrame) -> list[DataFrame]:
+    """Each product's nearest neighbours as `offers` with `votes`. A pair seen once is chance.
+
+    First come the products with most pairs, as many as can be broadcast, and then the others.
+    """
     links = pairs.where(F.col("count") > 1)
     for table in (
         pairs.groupBy("sku_index").agg(F.sum("count").alias("pairs")),
@@ -111,10 +153,17 @@ def _neighbour_votes(history: DataFrame, products: DataFrame) -> DataFrame:
     ):
         links = lookup_join(links, table, table.columns[:1], spread_by=["sku_index", "other"])
     share = (F.col("count") - 1) / (F.col("pairs") + PRIOR_PAIRS) * F.col("freshness")
-    links = links.select("sku_index", "other", _in_millionths(share).alias("votes"))
+    links = links.select("sku_index", "pairs", "other", _in_millionths(share).alias("votes"))
     nearest = top_per_group(links, ["sku_index"], [F.desc("votes"), "other"], NEIGHBOURS)
-    voted = lookup_join(history, nearest, ["sku_index"], "inner", spread_by=["customer_id"])
-    return voted.select("customer_id", F.col("other").alias("sku_index"), "votes")
+    lists = (
+        nearest.groupBy("sku_index", "pairs")
+        .agg(F.collect_list(F.struct(F.col("other").alias("offers"), "votes")).alias("nearest"))
+        .select("sku_index", "pairs", "nearest.offers", "nearest.votes")
+    )
+    order = [F.desc("pairs"), "sku_index"]
+    ranked = spool(running_totals(lists, order, {"bytes": row_bytes(lists)}))
+    fits = F.col("bytes") <= broadcast_limit(pairs.sparkSession)
+    return [ranked.where(side).select("sku_index", *_LISTS) for side in (fits, ~fits)]
 
 
 def _bestseller_votes(history: DataFrame, products: DataFrame, places: int) -> DataFrame:
@@ -132,4 +181,4 @@ def _bestseller_votes(history: DataFrame, products: DataFrame, places: int) -> D
         .withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("products") + places - 1)))
     )
     voted = lookup_join(asked, ranked, ["wholesale", "rank"], "inner", spread_by=["customer_id"])
-    return voted.select(*_HOLDING, "votes")
+    return voted.select("customer_id", *_single_vote(F.col("votes")))

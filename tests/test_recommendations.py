@@ -3,8 +3,12 @@
 from collections import Counter, defaultdict
 from datetime import date, datetime
 from itertools import islice
+from random import Random
 
-from roastledger.models.recommendations import recommend_products
+from roastledger.models.recommendations import NEIGHBOURS, recommend_products
+from roastledger.operators.sizing import MEMORY_LIMIT_KEY
+from roastledger.session import session_conf
+from tests.event_log import logged_tasks
 from tests.support import assert_rows, frame
 
 CUTOFF = date(2017, 3, 1)
@@ -71,3 +75,15 @@ def test_only_purchases_count_and_few_candidates_are_all_offered(spark, as_if_la
 
 def test_no_history_gives_no_advice(spark):
     assert recommend_products(frame(spark, SALES, bought("late", "A", AFTER)), CUTOFF).isEmpty()
+
+
+def test_votes_are_not_shuffled_one_by_one(spark, tmp_path):
+    shelf, random = [f"P{n}" for n in range(400)], Random(0)
+    baskets = [random.sample(shelf, 8) for _ in range(400)]
+    rows = [row for n, basket in enumerate(baskets * 4) for row in bought(str(n), basket)]
+    with logged_tasks(spark, tmp_path) as tasks:
+        advice = recommend_products(frame(spark, SALES, rows), CUTOFF).collect()
+    assert len(advice) == 10 * 4 * len(baskets)
+    assert sum(task.shuffled for task in tasks) < len(rows) * NEIGHBOURS / 2
+    with session_conf(spark, {MEMORY_LIMIT_KEY: "200000"}):
+        assert_rows(recommend_products(frame(spark, SALES, rows), CUTOFF), advice)

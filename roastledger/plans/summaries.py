@@ -65,6 +65,51 @@ def summarise_totals(totals: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
+def totals_by_product(totals: DataFrame, dimension: DataFrame) -> DataFrame:
+    """One join of `total_lines` with the dimension, reduced to what `split_product_totals` needs.
+
+    Its size goes with the dashboard's groups, not with the SKUs. Listings that the dashboard does
+    not show have null attributes. A SKU's `lines` count with only one of its listings.
+    """
+    weight, of_sku = F.col("unit_lbs"), Window.partitionBy("sku").orderBy(*PRODUCT_FILTERS)
+    whole_sku = of_sku.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    has_weight = (weight != 0) & ~F.isnan(weight)
+    is_shown = reduce(operator.and_, map(F.isnotnull, PRODUCT_FILTERS), has_weight)
+    listings = dimension.where(F.isnotnull("sku") & weight.isNotNull()).select(
+        *("sku", weight, *(F.when(is_shown, F.col(name)).alias(name) for name in PRODUCT_FILTERS)),
+        F.count("*").over(whole_sku).alias("fact_rows"),
+        F.row_number().over(of_sku).alias("listing"),
+    )
+    return (
+        totals.join(listings, "sku", "left")
+        .groupBy("month_end", "channel", "source", "fact_rows", *PRODUCT_FILTERS)
+        .agg(
+            F.sum(F.when(F.col("listing") > 1, 0).otherwise(F.col("lines"))).alias("lines"),
+            F.sum(weight * F.col("quantity")).alias("lbs"),
+            F.sum("priced_lines").alias("priced_lines"),
+            F.sum(weight * F.col("priced_quantity")).alias("sales"),
+            F.sum(F.try_divide("prices", weight)).alias("prices"),
+        )
+    )
+
+
+def split_product_totals(by_product: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What `summarise_totals` and `monthly_figures` give, both from `totals_by_product`."""
+    summaries = (
+        by_product.where(F.col("priced_lines") > 0)
+        .dropna(subset=["channel", *PRODUCT_FILTERS])
+        .withColumns({"year": F.year("month_end"), "month": F.month("month_end")})
+        .groupBy(*SUMMARY_KEYS)
+        .agg(
+            F.sum("sales").alias("sales"),
+            (F.sum("prices") / F.sum("priced_lines")).alias("unit_price"),
+            F.sum("priced_lines").alias("fact_rows"),
+        )
+    )
+    sizes = by_product.groupBy("month_end", "channel", F.zeroifnull("fact_rows").alias("fact_rows"))
+    return summaries, sizes.agg(*(F.sum(name).alias(name) for name in ("lines", "lbs")))
+
+
 def revised_skus(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each `sku`, once, whose listings in two dimensions differ in what the summaries use."""
     used = ("sku", "unit_lbs", *PRODUCT_FILTERS)

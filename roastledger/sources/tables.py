@@ -99,11 +99,17 @@ def months_of(rows: DataFrame) -> list[date]:
     return sorted(rows.agg(F.collect_set("month_end")).first()[0])
 
 
+def _holders(layout: dict | None) -> dict[str, list[int]]:
+    """The versions that hold each month. Older notes name one version instead of a list."""
+    holders = layout["holders"] if layout else {}
+    return {month: held if isinstance(held, list) else [held] for month, held in holders.items()}
+
+
 @dataclass(frozen=True)
 class MonthlyTable:
     """A table of a `TableSet`, with a `month_end`, of which a version rewrites only some months.
 
-    A note beside it says which version holds each month.
+    A note beside it says which versions hold each month.
     """
 
     tables: TableSet
@@ -122,15 +128,30 @@ class MonthlyTable:
         self, draft: str, rows: DataFrame, months: Sequence[date] | None = None
     ) -> DataFrame:
         """Put the rows in place of these months, by default of all; returns the whole new table."""
+        return self._write(draft, rows, months, adding=False)
+
+    def add(self, draft: str, rows: DataFrame, replacing: Sequence[date] = ()) -> DataFrame:
+        """`rewrite` the months in `replacing`, and lay the other rows beside the stored ones."""
+        return self._write(draft, rows, replacing, adding=True)
+
+    def layers(self) -> dict[date, int]:
+        """How many versions hold rows of each month."""
+        held = _holders(self.tables.read_note(self.name))
+        return {date.fromisoformat(month): len(versions) for month, versions in held.items()}
+
+    def _write(
+        self, draft: str, rows: DataFrame, months: Sequence[date] | None, adding: bool
+    ) -> DataFrame:
         version, holders = self.tables.next_number(), {}
-        if months is not None and (earlier := self.tables.read_note(self.name)):
-            replaced = set(map(str, months))
-            holders = {m: held for m, held in earlier["holders"].items() if m not in replaced}
+        if months is not None:
+            earlier, replaced = _holders(self.tables.read_note(self.name)), set(map(str, months))
+            holders = {month: held for month, held in earlier.items() if month not in replaced}
         by_month = rows.withColumn("of", F.col("month_end")).hint("rebalance", "of")
         by_month.write.partitionBy("of").parquet(f"{draft}/{self.name}")
         for folder in child_names(self.tables.spark, f"{draft}/{self.name}"):
             if folder.startswith("of="):
-                holders[folder.removeprefix("of=")] = version
+                month = folder.removeprefix("of=")
+                holders[month] = [*holders.get(month, []), version] if adding else [version]
         layout = {"schema": rows.schema.jsonValue(), "holders": holders}
         self.tables.write_note(draft, self.name, layout)
         return self._open(layout, None, {version: draft})
@@ -141,8 +162,9 @@ class MonthlyTable:
         versions = self.tables.paths() | drafts
         paths = [
             literal(f"{versions[version]}/{self.name}/of={month}")
-            for month, version in layout["holders"].items()
+            for month, held in _holders(layout).items()
             if months is None or date.fromisoformat(month) in months
+            for version in held
         ]
         return self.tables.spark.read.schema(StructType.fromJson(layout["schema"])).parquet(*paths)
 

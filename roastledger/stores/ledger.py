@@ -15,8 +15,13 @@ from roastledger import exports
 from roastledger.analysis import SalesAnalysis
 from roastledger.operators.time_inference import add_tallies, overturned
 from roastledger.plans.revisions import apply_delivery
-from roastledger.plans.summaries import revised_skus, summarise_totals, summary_month
-from roastledger.plans.totals import add_totals, monthly_figures, total_lines
+from roastledger.plans.summaries import (
+    revised_skus,
+    split_product_totals,
+    summary_month,
+    totals_by_product,
+)
+from roastledger.plans.totals import add_totals, total_lines
 from roastledger.settings import DEFAULTS, DateWindow, Settings
 from roastledger.sources import deliveries
 from roastledger.sources.csv_files import FILE_COLUMN
@@ -40,6 +45,9 @@ from roastledger.sources.scratch import checkpoint, save
 from roastledger.sources.tables import MonthlyTable, TableSet, months_of
 from roastledger.sources.zone_map import ZoneMap, overlaps
 
+# A month's totals lie in at most this many versions before they are summed into one again.
+MOST_LAYERS = 8
+
 # Rows of these feeds only ever add up, so a file of theirs may grow but not change.
 _APPEND_ONLY = (TRANSACTIONS.name, CUSTOMERS.name)
 # The settings that decide which time a text stands for.
@@ -67,6 +75,7 @@ class Ledger:
     A refresh redoes only what its delivery touches. Sale lines are read once, into totals per SKU
     and month. New lines rewrite their own months, and a revised product the months in which its
     SKUs sold. The dimension and the customer count stay until their own feeds bring something.
+    New totals are stored beside the earlier ones, so a late line does not copy its month's totals.
 
     Times are stored as they were written. Under `infer_times`, the votes of a file's tail are added
     to those of its start. If that overturns the file's day order, or if the window moves, just the
@@ -200,14 +209,12 @@ class Ledger:
             lambda: self._update_totals(new.get(TRANSACTIONS), retimed, draft),
         )
         if stale is not None and not changed.isdisjoint(products):
-            revised = revised_skus(self._tables.read("dimension"), dimension)
-            stale = sorted({*stale, *months_of(totals.join(revised, "sku", "left_semi"))})
+            others = totals.where(~F.col("month_end").isin(stale))
+            stale = sorted({*stale, *self._months_revised(others, dimension)})
 
         touched = totals if stale is None else totals.where(F.col("month_end").isin(stale))
-        anew = {
-            "summaries": summarise_totals(touched, dimension).select("*", summary_month()),
-            "figures": monthly_figures(touched, dimension),
-        }
+        summaries, figures = split_product_totals(checkpoint(totals_by_product(touched, dimension)))
+        anew = {"summaries": summaries.select("*", summary_month()), "figures": figures}
         summaries, figures = side_by_side(
             self._spark,
             lambda name: MonthlyTable(self._tables, name).rewrite(draft, anew[name], stale),
@@ -218,6 +225,13 @@ class Ledger:
         report = exports.write_outputs(results, self._settings, f"{draft}/{exports.CURRENT}")
         return {**report, "months_rewritten": "all" if stale is None else list(map(str, stale))}
 
+    def _months_revised(self, totals: DataFrame, dimension: DataFrame) -> list[date]:
+        """The months of these totals with a SKU that the stored dimension lists differently."""
+        if totals.isEmpty():
+            return []
+        revised = revised_skus(self._tables.read("dimension"), dimension)
+        return months_of(totals.join(revised, "sku", "left_semi"))
+
     def _update_totals(
         self, lines: DataFrame | None, afresh: bool, draft: str
     ) -> tuple[DataFrame, list[date] | None]:
@@ -236,8 +250,10 @@ class Ledger:
             return table.read(), []
         added = checkpoint(reduce(add_totals, parts))
         months = sorted({*restated, *months_of(added)})
-        kept = table.read([month for month in months if month not in restated])
-        return table.rewrite(draft, add_totals(kept, added), months), months
+        layers = table.layers()
+        full = [m for m in months if m not in restated and layers.get(m, 0) >= MOST_LAYERS]
+        rows = add_totals(table.read(full), added) if full else added
+        return table.add(draft, rows, replacing=[*restated, *full]), months
 
     def _total(self, lines: DataFrame, tally: DataFrame | None) -> DataFrame:
         timed = with_standard_times(lines, TRANSACTIONS, self._settings, tally)

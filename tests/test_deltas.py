@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from roastledger import DateWindow, InputError, Settings, cli, exports
-from roastledger.plans.summaries import SUMMARY_KEYS
+from roastledger.plans.summaries import (
+    SUMMARY_KEYS,
+    split_product_totals,
+    summarise_totals,
+    totals_by_product,
+)
+from roastledger.plans.totals import monthly_figures
 from roastledger.sources.feeds import DELIVERIES, SKU_DETAIL, SKU_HEADER, TRANSACTIONS
 from roastledger.sources.scratch import spool
 from roastledger.stores.change_feed import SummaryFeed
@@ -216,3 +222,34 @@ def test_a_catalog_history_grows_file_by_file(spark, tmp_path, interrupt):
     )
     assert [history.as_of(revision).count() for revision in range(4)] == [6, 6, 7, 7]
     assert_rows(history.quarantined().select("file_name", "reason"), [("a.csv", "broken quoting")])
+
+
+def test_a_late_line_copies_its_months_totals_only_once_the_layers_are_full(
+    spark, dimension, tmp_path, monkeypatch
+):
+    def lines_totalled_in(version):
+        totals = spark.read.parquet(f"{tmp_path}/version={version}/totals")
+        return totals.where(F.col("month_end") == FEBRUARY).agg(F.sum("lines")).first()[0]
+
+    ledger, record = Ledger(spark, str(tmp_path)), "2015-02-11,CSBRA05WB,1,40,40,Wholesale,"
+    ledger.found(shop.analysis(spark))
+    ledger.refresh(delivery(spark, (TRANSACTIONS, "a.csv", record)))
+    assert lines_totalled_in(1) == 1
+
+    monkeypatch.setattr("roastledger.stores.ledger.MOST_LAYERS", 2)
+    ledger.refresh(delivery(spark, (TRANSACTIONS, "b.csv", record)))
+    assert lines_totalled_in(2) == lines_totalled_in(0) + 2
+    for version in (1, 2):
+        rebuilt = shop.analysis(spark, transactions=[*shop.LINES, *[SALE] * version])
+        published = exports.read_summaries(spark, f"{tmp_path}/version={version}")
+        assert_rows(published, rebuilt.using(dimension).summaries)
+
+
+def test_one_join_gives_both_summaries_and_figures_even_for_odd_listings(spark, dimension):
+    weights = F.explode(F.lit([0.0, 2.0, None]))
+    relisted = dimension.where(F.col("sku") == SALE[1]).withColumn("unit_lbs", weights)
+    listings = spool(dimension.union(relisted).union(relisted.withColumn("type", F.lit(None))))
+    totals = spool(shop.analysis(spark).totals)
+    summaries, figures = split_product_totals(spool(totals_by_product(totals, listings)))
+    assert_rows(summaries, summarise_totals(totals, listings))
+    assert_rows(figures, monthly_figures(totals, listings))

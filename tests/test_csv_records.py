@@ -9,7 +9,8 @@ import pytest
 
 from roastledger import InputError
 from roastledger.session import session_conf
-from roastledger.sources.csv_files import read_csv_feed
+from roastledger.sources import deliveries
+from roastledger.sources.csv_files import read_csv_exports, read_csv_feed
 from roastledger.sources.csv_records import read_records
 from roastledger.sources.deliveries import read_files, recover
 from roastledger.sources.feeds import CUSTOMERS, TRANSACTIONS
@@ -130,3 +131,52 @@ def test_recovery_accounts_for_every_line_of_every_file(spark, tmp_path):
     )
     held = BatchTable(spark, f"{tmp_path}/held").read()
     assert_rows(held.select("first_line", "record_text"), [(5, 'x,"y'), (2, "K1,Kenya")])
+
+
+def test_only_irregular_records_take_a_second_pass(spark, tmp_path, monkeypatch):
+    classify, judged = deliveries.classify_records, []
+
+    def watched(records, *arguments):
+        judged.extend(row.record_no for row in records.collect())
+        return classify(records, *arguments)
+
+    monkeypatch.setattr(deliveries, "classify_records", watched)
+    lines = [HEADER, *map(sale, range(1, 1001))]
+    lines[10], lines[500] = sale(10, note=b'"a, ""b""\nc"'), sale(500, price=b" 9e0")
+    (tmp_path / "sales.csv").write_bytes(b"\r\n".join(lines))
+    rows = read_csv_feed(spark, f"{tmp_path}/sales.csv", TRANSACTIONS)
+    assert {1, 501} <= set(judged) <= {1, 11, 501}
+    expected = [(n, f"K{n}", 9.0, 'a, "b"\nc' if n == 10 else None) for n in range(1, 1001)]
+    assert_rows(rows.select("row_id", "sku", "price", "note"), expected)
+
+
+@pytest.mark.parametrize(("split_bytes", "batch_lines"), [(700, 10_000), (20_000, 7)])
+def test_records_typed_in_passing_equal_those_bound_one_by_one(
+    spark, tmp_path, split_bytes, batch_lines
+):
+    chance, folder = random.Random(0), tmp_path / "sales"
+    texts = [b"a", b" 007 ", b"", b"NA", b'"NA"', b'""', b"none", b"\xc3\xa9", b"\xef\xbb\xbfa"] * 9
+    texts += [b'"a,b"', b'"a""b"', b'"a\nb"', b'"\r\n"', b'",\n,"', b"a\\", b"\0", b'"\0,"'] * 3
+    texts += [b'a"b', b'"a', b'a"', b'"a"b', b"a\rb", b"a,b", b"a\nb", b"\n\n"]
+    numbers = [b"1", b"-0", b"0.1", b'"2.5"', b"9007199254740993", b"0.30000000000000004", b""] * 9
+    numbers += [b"NaN", b"12.", b".5", b"+2", b" 3 ", b"1e999", b"inf", b"5d", b"$1", b"9" * 30]
+    days = [b"2016-02-29", b"1999-12-31", b"null"] * 9
+    days += [b"2015-02-29", b"2016-13-01", b"2016-00-00", b"2016-3-5", b"2016", b"1800-01-01"]
+    stocks = [texts, numbers, numbers, numbers, texts, texts, texts, texts, days, texts]
+    folder.mkdir()
+    for name, last in enumerate([b"", b"\xff,1,1,1,,,,,,", b'"open']):
+        records = [b",".join(map(chance.choice, stocks)) for _ in range(500)]
+        lines = [HEADER + b",loaded_on,sku", *records]
+        ended = b"".join(line + chance.choice([b"\n", b"\r\n"]) for line in lines)
+        (folder / f"{name}.csv").write_bytes(ended + last)
+
+    classified = deliveries.classify_records(read_files(spark, {"transactions": str(folder)}))
+    batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_lines)}
+    with small_splits(spark, split_bytes), session_conf(spark, batches):
+        rows = read_csv_exports(spark, str(folder), TRANSACTIONS, f"{tmp_path}/held")
+    expected = deliveries.typed_records(classified, TRANSACTIONS)
+    found, wanted = ([repr(tuple(row)) for row in side.collect()] for side in (rows, expected))
+    assert len(found) > 1000 and sorted(found) == sorted(wanted)
+    shown = ("file_name", "row_id", "first_line", "reason")
+    held = BatchTable(spark, f"{tmp_path}/held/transactions").read()
+    assert_rows(held.select(*shown), deliveries.rejected_records(classified).select(*shown))

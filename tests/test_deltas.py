@@ -20,6 +20,7 @@ from roastledger.stores.change_feed import SummaryFeed
 from roastledger.stores.history import SHEETS, CatalogHistory
 from roastledger.stores.ledger import Ledger
 from tests import shop
+from tests.event_log import logged_tasks
 from tests.support import assert_rows, frame, numbered
 
 JANUARY, FEBRUARY, MARCH = date(2015, 1, 31), date(2015, 2, 28), date(2015, 3, 31)
@@ -85,6 +86,25 @@ def test_a_resent_export_is_followed_through_corrections_stops_and_a_new_window(
     assert_rebuilt(corrected, later)
 
 
+def test_the_lines_of_a_new_month_are_counted_without_being_shuffled(
+    spark, dimension, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("roastledger.stores.change_feed.CELLS_PER_MONTH", 4)
+    feed, window = SummaryFeed(spark, f"{tmp_path}/feed"), DateWindow(end=date(2015, 3, 10))
+    feed.start(dimension)
+    feed.follow(frame(spark, TRANSACTIONS, numbered([SALE] * 2)), window)
+
+    times = ("2015-03-09 10:00:00", " 2015-03-09", "3/9/2015", "2015-03-09T10:00:00Z", "2015-03-10")
+    march = [(time, *SALE[1:4], net, *SALE[5:]) for time in times for net in range(500)]
+    export = spool(frame(spark, TRANSACTIONS, numbered([SALE, *march])))
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        assert feed.follow(export, window) == [FEBRUARY, MARCH]
+    assert sum(task.shuffled for task in tasks) < 500
+    shown = ("month", "change", "added_rows", "removed_rows", "sales")
+    expected = [(2, "update", 0, 1, 5.0), (3, "insert", 2000, 0, 10_000.0)]
+    assert_rows(feed.changes().where("round_no = 2").select(*shown), expected)
+
+
 def test_a_revised_dimension_moves_only_its_skus_even_while_their_lines_change(
     spark, dimension, tmp_path
 ):
